@@ -15,7 +15,7 @@ from tallyworks.plans.retail.tables import DATE_COLUMNS
 from tallyworks.sources.tables import read_table
 
 
-def check_rules(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+def _check_rules(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """One row per rule with ``rows_checked`` and ``rows_failed``, from one pass. A rule that gives null fails."""
     passed = (F.count_if(rule).alias(name) for name, rule in rules.items())
     total = F.col("total")
@@ -40,9 +40,9 @@ def extract_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "completions": figure("completions").isNotNull(),
     }
     return union_by_name(
-        check_rules(read_incidents(spark, data_dir).join(codes, "code", "left"), incident_rules),
-        check_rules(log, {"log_date": is_date(F.col("log_date"), ISO_DATE)}),
-        check_rules(lines, {name: is_date(F.col(name), US_DATE) for name in DATE_COLUMNS}),
-        check_rules(subscribers, {"total_charges": is_number(F.col("total_charges"))}),
-        check_rules(returns, housing_rules),
+        _check_rules(read_incidents(spark, data_dir).join(codes, "code", "left"), incident_rules),
+        _check_rules(log, {"log_date": is_date(F.col("log_date"), ISO_DATE)}),
+        _check_rules(lines, {name: is_date(F.col(name), US_DATE) for name in DATE_COLUMNS}),
+        _check_rules(subscribers, {"total_charges": is_number(F.col("total_charges"))}),
+        _check_rules(returns, housing_rules),
     )

@@ -19,17 +19,13 @@ fences AS (
     FROM (SELECT customer_id FROM customers ORDER BY xxhash64(customer_id), customer_id LIMIT 1023)
 ),
 blocked AS (
-    SELECT *,
+    SELECT * EXCEPT (ids),
+           -- A binary search for the number of fences that the id has passed.
            aggregate(
-               array(512, 256, 128, 64, 32, 16, 8, 4, 2, 1),
-               named_struct('ids', (SELECT ids FROM fences), 'passed', 0),
-               (search, step) -> named_struct(
-                   'ids', search.ids,
-                   'passed', search.passed + if(get(search.ids, search.passed + step - 1) <= customer_id, step, 0)
-               ),
-               search -> search.passed
+               array(512, 256, 128, 64, 32, 16, 8, 4, 2, 1), 0,
+               (passed, step) -> passed + if(get(ids, passed + step - 1) <= customer_id, step, 0)
            ) AS block
-    FROM buyers
+    FROM (SELECT *, (SELECT ids FROM fences) AS ids FROM buyers)
 ),
 measured AS (
     SELECT *, stack(2, 'r', bigint(-recency_days), 'f', frequency) AS (measure, value) FROM blocked
