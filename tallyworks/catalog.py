@@ -1,4 +1,4 @@
-"""All queries by name, for the command line and for notebooks."""
+"""All queries, jobs and streams by name, for the command line and for notebooks."""
 
 import inspect
 from collections.abc import Callable
@@ -6,15 +6,53 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.plans.churn import queries as churn
+from tallyworks.plans.churn.jobs import score_base, write_churn_report
 from tallyworks.plans.dashboard import queries as dashboard
+from tallyworks.plans.dashboard.jobs import write_dashboard
+from tallyworks.plans.forecast import jobs as forecast_jobs
 from tallyworks.plans.forecast import queries as forecast
 from tallyworks.plans.incidents import queries as incidents
+from tallyworks.plans.incidents.jobs import load_delay_workbooks, write_delay_report
 from tallyworks.plans.quality import queries as quality
+from tallyworks.plans.retail import jobs as retail_jobs
 from tallyworks.plans.retail import queries as retail
 from tallyworks.streaming import queries as streams
+from tallyworks.streaming.churn import append_churn_scores
+from tallyworks.streaming.customers import track_customers
+from tallyworks.streaming.incidents import append_clean_delays, track_monthly_delays
+from tallyworks.streaming.sales import track_monthly_sales
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+# Each takes (spark, input folder, output folder).
+JOBS = {
+    "delay-workbooks": load_delay_workbooks,
+    "delay-report": write_delay_report,
+    "order-files": retail_jobs.load_order_files,
+    "retail-tables": retail_jobs.build_tables,
+    "retail-reports": retail_jobs.run_report_suite,
+    "product-export": retail_jobs.export_products,
+    "order-upsert": retail_jobs.upsert_lines,
+    "retail-increment": retail_jobs.load_increment,
+    "dashboard": write_dashboard,
+    "churn-report": write_churn_report,
+    "churn-scores": score_base,
+    "housing-workbooks": forecast_jobs.load_housing_workbooks,
+    "housing-upsert": forecast_jobs.upsert_returns,
+    "holdout-metrics": forecast_jobs.store_holdout_metrics,
+    "forecast-publish": forecast_jobs.publish_feeds,
+    "forecast-refresh": forecast_jobs.refresh_feeds,
+}
+
+# Each takes (spark, input folder, output folder, pace).
+STREAMS = {
+    "clean-delays": append_clean_delays,
+    "monthly-delays": track_monthly_delays,
+    "monthly-sales": track_monthly_sales,
+    "customer-activity": track_customers,
+    "churn-scoring": append_churn_scores,
+}
+
 
 def all_queries() -> dict[str, Query]:
     """The public functions of the ``queries`` modules, domain by domain."""

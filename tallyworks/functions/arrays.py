@@ -1,4 +1,4 @@
-"""Statistics of short numeric arrays, such as the months of one series."""
+"""Statistics of short numeric arrays, such as the months of one series. Positions count from 0."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -8,9 +8,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def double_array(values: Sequence[float | None]) -> Column:
+    """A constant array of finite doubles and nulls, sent to Spark in one piece."""
+    items = ", ".join("NULL" if value is None else f"{float(value)!r}D" for value in values)
+    return F.expr(f"CAST(array({items}) AS array<double>)")
+
+
 def tail(values: Column, length: int) -> Column:
     """The last ``length`` elements, or all of them if there are fewer."""
-    return F.slice(values, F.greatest(F.size(values) - (length - 1), F.lit(1)), length)
+    return F.reverse(F.slice(F.reverse(values), 1, length))
 
 
 def array_sum(values: Column) -> Column:

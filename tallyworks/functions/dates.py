@@ -79,9 +79,14 @@ def hour_from_text(time: Column) -> Column:
     return to_integer(F.substring_index(time, ":", 1))
 
 
-def months_apart(later: Column, earlier: Column) -> Column:
-    """Calendar months between two dates, ignoring the day of the month."""
-    return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
+def month_number(date: Column) -> Column:
+    """Months since January of the year 0. Their difference counts calendar months, whatever the days."""
+    return F.year(date) * 12 + F.month(date) - 1
+
+
+def month_start(number: Column) -> Column:
+    """The first day of the month with that ``month_number``."""
+    return F.make_date(F.floor(number / 12).cast("int"), F.pmod(number, 12) + 1, F.lit(1))
 
 
 def cyclic_encode(value: Column, period: int = 12) -> tuple[Column, Column]:

@@ -1,12 +1,13 @@
 """Numbers from text, and rounding that does not depend on the order in which partitions are added."""
 
 import math
+import sys
 from enum import Enum
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyworks.functions.text import WHITE_SPACE
+from tallyworks.functions.text import WHITE_SPACE, trim
 
 _INTEGER = r"[+-]?\d++"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
@@ -19,26 +20,29 @@ class Rounding(Enum):
     HALF_EVEN = "to the even neighbour"
 
 
-def _padded(text: Column, pattern: str) -> Column:
-    return F.regexp_extract(text, rf"\A{WHITE_SPACE}*+({pattern}){WHITE_SPACE}*+\z", 1)
-
-
-def is_number(text: Column) -> Column:
-    """Whether trimmed text is a finite decimal number, with optional sign and exponent. Never null."""
-    return F.coalesce(F.abs(_padded(text, _DECIMAL).try_cast("double")) < math.inf, F.lit(False))
+def _cast_if_matching(text: Column, pattern: str, kind: str) -> Column:
+    return F.when(text.rlike(rf"\A{WHITE_SPACE}*+{pattern}{WHITE_SPACE}*+\z"), trim(text).try_cast(kind))
 
 
 def to_number(text: Column, thousands: str | None = None) -> Column:
-    """The double that the text spells, else null. Unlike a cast it rejects ``nan``, ``inf``, ``1d`` and hex."""
+    """The finite decimal number that the trimmed text spells, with optional sign and exponent; else null.
+
+    A bare cast would also accept ``nan``, ``inf``, ``1d`` and hexadecimal. None of those survives an appended
+    exponent, so ordinary numbers are cast that way, and only the rest pay for a regular expression.
+    """
     if thousands:
         text = F.replace(text, F.lit(thousands))
-    number = _padded(text, _DECIMAL).try_cast("double")
-    return F.when(F.abs(number) < math.inf, number)
+    looks_ordinary = text.between("-", ":") & (F.octet_length(text) < sys.float_info.max_10_exp)
+    unusual = _cast_if_matching(text, _DECIMAL, "double")
+    return F.coalesce(
+        F.when(looks_ordinary, F.concat(text, F.lit("e0")).try_cast("double")),
+        F.when(F.abs(unusual) < math.inf, unusual),
+    )
 
 
 def to_integer(text: Column) -> Column:
     """The 32-bit integer that the trimmed text spells, else null."""
-    return _padded(text, _INTEGER).try_cast("int")
+    return _cast_if_matching(text, _INTEGER, "int")
 
 
 def round_half_even(value: Column, digits: int = 0) -> Column:

@@ -1,6 +1,6 @@
 """Exact medians, robust spreads and conformal quantiles."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,33 +9,38 @@ from pyspark.sql import functions as F
 MAD_TO_DEVIATION = 1.4826
 
 
+def robust_spread(median_deviation: Column, floor: float) -> Column:
+    """A median absolute deviation on the scale of a standard deviation, but at least ``floor``."""
+    return F.greatest(MAD_TO_DEVIATION * median_deviation, F.lit(floor))
+
+
 def median_and_spread(
-    rows: DataFrame, by: Sequence[str], value: str, weight: Column, floor: float, *others: Column
+    counts: DataFrame, by: Sequence[str], value: str, count: str, floor: float, *others: Column
 ) -> DataFrame:
-    """Each group's exact ``median`` and its ``spread``: the scaled median absolute deviation, at least ``floor``.
+    """Each group's exact ``median`` and robust ``spread``, from the count of each of its distinct values.
 
-    One task reads a group's rows, so reduce large groups to one row per distinct value first and give the
-    count as ``weight``. Further aggregates ride along in the same shuffle.
+    Further aggregates ride along in the same shuffle.
     """
-    centred = rows.withColumn("median", F.percentile(value, 0.5, weight).over(Window.partitionBy(*by)))
-    deviation = F.percentile(F.abs(F.col(value) - F.col("median")), 0.5, weight)
-    spread = F.greatest(MAD_TO_DEVIATION * deviation, F.lit(floor))
+    centred = counts.withColumn("median", F.percentile(value, 0.5, F.col(count)).over(Window.partitionBy(*by)))
+    spread = robust_spread(F.percentile(F.abs(F.col(value) - F.col("median")), 0.5, F.col(count)), floor)
     return centred.groupBy(*by).agg(F.max("median").alias("median"), spread.alias("spread"), *others)
 
 
-def conformal_quantiles(ranked: DataFrame, by: Sequence[str], value: str, bands: Sequence[int]) -> DataFrame:
-    """Each group's size ``n`` and its ``quantiles``: one ``(band, q_lo, q_hi)`` for each central band in percent.
+def conformal_bands(size: str, value_at: Callable[[Column], Column], bands: Sequence[int]) -> Column:
+    """One ``(band, q_lo, q_hi)`` for each central band in percent, given a sample's size and its k-th smallest value.
 
-    The rows carry ``position`` and ``group_size`` in ascending order of the value. The ends are observed values,
-    at ranks widened for a finite sample, so that a new value falls inside with at least the band's probability.
+    The ends are observed values, at ranks widened for a finite sample, so that a new value falls inside with at
+    least the band's probability.
     """
-
-    def value_at(rank: Column) -> Column:
-        return F.max(F.when(F.col("position") == rank, F.col(value)))
-
     ends = []
     for band in bands:
-        lowest = F.expr(f"greatest((group_size + 1) * {100 - band} div 200, 1)")
-        highest = F.col("group_size") + 1 - lowest
-        ends.append(F.struct(F.lit(band).alias("band"), value_at(lowest).alias("q_lo"), value_at(highest).alias("q_hi")))
-    return ranked.groupBy(*by).agg(F.count("*").alias("n"), F.array(*ends).alias("quantiles"))
+        lowest = F.expr(f"greatest((bigint(`{size}`) + 1) * {100 - band} div 200, 1)")
+        low, high = value_at(lowest), value_at(F.col(size) + 1 - lowest)
+        ends.append(F.struct(F.lit(band).alias("band"), low.alias("q_lo"), high.alias("q_hi")))
+    return F.array(*ends)
+
+
+def conformal_quantiles(ranked: DataFrame, by: Sequence[str], value: str, bands: Sequence[int]) -> DataFrame:
+    """Each group's size ``n`` and its conformal ``quantiles``, from rows that ``with_position`` has ranked by value."""
+    quantiles = conformal_bands("group_size", lambda rank: F.max(F.when(F.col("position") == rank, F.col(value))), bands)
+    return ranked.groupBy(*by).agg(F.count("*").alias("n"), quantiles.alias("quantiles"))

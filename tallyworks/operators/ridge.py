@@ -1,66 +1,46 @@
 """Many ridge regressions from one pass over the data."""
 
-import datetime
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tallyworks.functions.arrays import dot
-from tallyworks.functions.labels import case_label
 
-_MODEL = "origin date, alpha double, train_rows bigint, intercept double, coef array<double>"
+@dataclass(frozen=True)
+class Moments:
+    """The summed cross products of ``(1, features..., label)``: all that ridge needs to know of a set of rows.
 
+    Moments of disjoint sets add up, so one pass serves every training window and every penalty.
+    """
 
-def fit_ridge(
-    rows: DataFrame,
-    by: Sequence[str],
-    features: Sequence[str],
-    label: str,
-    time: str,
-    origins: Sequence[datetime.date],
-    alphas: Sequence[float],
-) -> DataFrame:
-    """One model per group, origin and penalty, trained on the group's rows up to and including the origin.
+    products: np.ndarray
 
-    A model minimises the squared error plus ``alpha`` times its squared coefficients; the intercept is free.
-    Spark adds up the cross products of the columns between one origin and the next. Running totals of those
-    few sums are the normal equations of every origin, so the solver sees one row per origin and never the data.
-    An origin without training rows has no model. The rows must hold no nulls.
-    """
-    origins, alphas = sorted(set(origins)), [float(alpha) for alpha in alphas]
-    terms = ["1D", *(f"`{name}`" for name in (*features, label))]
-    products = ", ".join(f"sum({left} * {right})" for left, right in combinations_with_replacement(terms, 2))
-    first_origin = case_label({index: F.col(time) <= origin for index, origin in enumerate(origins)})
-    sums = (
-        rows.where(F.col(time) <= origins[-1])
-        .groupBy(*by, first_origin.alias("first_origin"))
-        .agg(F.expr(f"array({products})").alias("products"))
-    )
-    size = len(terms)
+    def __add__(self, other: "Moments") -> "Moments":
+        return Moments(self.products + other.products)
 
-    def solve(group: tuple, spans: pd.DataFrame) -> pd.DataFrame:
-        upper, models = np.triu_indices(size), []
-        spans = spans.sort_values("first_origin")
-        for index in range(spans["first_origin"].min(), len(origins)):
-            moments = np.empty((size, size))
-            moments[upper] = moments.T[upper] = spans["products"][spans["first_origin"] <= index].sum()
-            count = moments[0, 0]
-            means = moments[0, 1:] / count
-            scatter = moments[1:, 1:] - count * np.outer(means, means)
-            for alpha in alphas:
-                coef = np.linalg.solve(scatter[:-1, :-1] + alpha * np.eye(size - 2), scatter[:-1, -1])
-                models.append((*group, origins[index], alpha, int(count), means[-1] - means[:-1] @ coef, coef))
-        return pd.DataFrame(models)
+    @property
+    def rows(self) -> int:
+        """The number of rows that were summed."""
+        return int(self.products[0, 0])
 
-    schema = StructType([*(rows.schema[name] for name in by), *StructType.fromDDL(_MODEL)])
-    return sums.groupBy(*by).applyInPandas(solve, schema)
+    def ridge(self, alpha: float) -> tuple[float, list[float]]:
+        """The free intercept and the coefficients that minimise squared error plus ``alpha`` times their squares."""
+        means = self.products[0, 1:] / self.rows
+        scatter = self.products[1:, 1:] - self.rows * np.outer(means, means)
+        coefficients = np.linalg.solve(scatter[:-1, :-1] + alpha * np.eye(len(means) - 1), scatter[:-1, -1])
+        return float(means[-1] - means[:-1] @ coefficients), coefficients.tolist()
 
 
-def predict(features: Sequence[Column]) -> Column:
-    """The prediction of the ``fit_ridge`` model that has been joined to the row."""
-    return F.col("intercept") + dot(F.col("coef"), features)
+def sum_moments(rows: DataFrame, by: Sequence[Column | str], features: Sequence[str], label: str) -> dict[tuple, Moments]:
+    """The moments of each of a few groups of any size. The rows must hold no nulls."""
+    terms = ["1D", *(f"`{name}`" for name in (*features, label))]
+    products = ", ".join(f"sum({left} * {right})" for left, right in combinations_with_replacement(terms, 2))
+    upper, moments = np.triu_indices(len(terms)), {}
+    for *group, sums in rows.groupBy(*by).agg(F.expr(f"array({products}) AS sums")).collect():
+        matrix = np.empty((len(terms), len(terms)))
+        matrix[upper] = matrix.T[upper] = sums
+        moments[tuple(group)] = Moments(matrix)
+    return moments

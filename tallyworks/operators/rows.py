@@ -1,11 +1,11 @@
 """Choosing, stacking and completing rows."""
 
 import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -40,22 +40,14 @@ def fan_out(variants: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*structs))
 
 
-def _row_per_key(rows: DataFrame, key: Sequence[str], order: Column, choose: Callable) -> DataFrame:
-    chosen = [choose(name, order).alias(name) for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(*chosen).select(rows.columns)
+def first_row_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The first whole row of each key in the given order. Null is a key like any other.
 
-
-def first_row_per_key(rows: DataFrame, key: Sequence[str], order: Column) -> DataFrame:
-    """The whole row with the lowest ``order`` for each key, nulls included. Null is a key like any other.
-
-    This is an aggregate, so a hot key is reduced before the shuffle and unused columns are never read.
+    Spark keeps only each task's first row per key before the shuffle, so a hot key costs no more than a rare one.
+    The hash spares the sort from comparing ids that share a long prefix.
     """
-    return _row_per_key(rows, key, order, F.min_by)
-
-
-def last_row_per_key(rows: DataFrame, key: Sequence[str], order: Column) -> DataFrame:
-    """As ``first_row_per_key``, with the highest ``order``."""
-    return _row_per_key(rows, key, order, F.max_by)
+    rank = F.row_number().over(Window.partitionBy(F.xxhash64(*key), *key).orderBy(*order))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
 def first_non_null(value: Column, order: Column) -> Column:

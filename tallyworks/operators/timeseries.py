@@ -6,24 +6,21 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
-def fill_months(rows: DataFrame, by: Sequence[str], month: str, zeroed: Sequence[str] = ()) -> DataFrame:
-    """Insert the months missing between each series' own first and last month, flagged as ``inserted``.
+def fill_months(rows: DataFrame, month: str, by: Sequence[str] = ()) -> DataFrame:
+    """Insert the month numbers missing between each series' own first and last, with 0 in all other columns.
 
-    In an inserted month the ``zeroed`` columns are 0, and all others carry on from the month before.
-    Each row generates the gap that follows it, which saves the join with a calendar.
+    They are flagged as ``inserted``. Each row generates the gap that follows it, which saves a join with a calendar.
     """
     following = F.lead(month).over(Window.partitionBy(*by).orderBy(month))
-    gap = F.coalesce(F.months_between(following, month).cast("int") - 1, F.lit(0))
-    steps = rows.withColumn("_gap", gap).withColumn("_step", F.explode(F.sequence(F.lit(0), F.col("_gap"))))
-    inserted = F.col("_step") > 0
-    values = {name: F.when(inserted, 0).otherwise(F.col(name)) for name in zeroed}
-    filled = steps.withColumns({month: F.add_months(month, F.col("_step")), **values, "inserted": inserted})
-    return filled.drop("_gap", "_step")
+    steps = rows.withColumn("_until", F.coalesce(following - 1, month)).withColumn("_month", F.explode(F.sequence(month, "_until")))
+    inserted = F.col("_month") > F.col(month)
+    zeroed = (F.when(inserted, 0).otherwise(F.col(name)).alias(name) for name in rows.columns if name not in (month, *by))
+    return steps.select(*by, F.col("_month").alias(month), *zeroed, inserted.alias("inserted"))
 
 
-def rolling_mean(value: str, series: WindowSpec, length: int) -> Column:
-    """The mean of the last ``length`` rows including this one, or of as many as there are."""
-    return F.avg(value).over(series.rowsBetween(1 - length, 0))
+def rolling_mean(value: str, series: WindowSpec, length: int | None) -> Column:
+    """The mean of the last ``length`` rows including this one, or of as many as there are; of all so far for None."""
+    return F.avg(value).over(series.rowsBetween(Window.unboundedPreceding if length is None else 1 - length, 0))
 
 
 def trailing_level(value: str, series: WindowSpec, length: int, min_rows: int) -> Column:

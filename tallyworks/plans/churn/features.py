@@ -1,9 +1,9 @@
 """Encoding, splitting and scaling subscribers for the churn model."""
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -44,7 +44,7 @@ class Feature:
     column: str
     level: str | None
     mean: float | None
-    scale: float | None
+    scale: float
 
     @property
     def name(self) -> str:
@@ -84,54 +84,51 @@ def with_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = 42)
     return rows.withColumn("split", F.when(held_out, "test").otherwise("train"))
 
 
-def _scaled(column: str, level: str | None, count: int, total: Fraction, squares: Fraction) -> Feature:
-    if not count:
-        return Feature(column, level, None, None)
-    mean = total / count
-    return Feature(column, level, float(mean), math.sqrt(squares / count - mean**2) or 1.0)
-
-
-def _level_totals(rows: DataFrame, is_training: Column) -> list[Row]:
-    """For each level of each categorical column, exact sums over the training rows that have it."""
-    amounts = {"rows": F.lit(1), "churned": F.col("churn_flag")}
-    for name in NUMERIC:
-        exact = F.col(name).cast("decimal(12,2)")
-        amounts |= {name: exact, f"{name}_squared": exact * exact}
-    combinations = rows.groupBy(*CATEGORICAL, is_training.alias("is_training")).agg(
-        *(F.sum(amount).alias(name) for name, amount in amounts.items())
-    )
-    levels = (
-        combinations.select("*", fan_out({"column": name, "level": _level(name)} for name in CATEGORICAL))
+def _profile(rows: DataFrame, is_training: Column) -> list[Row]:
+    """Statistics over the training rows, for each numeric column and for each level that any row has."""
+    cells = [{"column": name, "level": _level(name), "value": None} for name in CATEGORICAL]
+    cells += [{"column": name, "level": None, "value": F.col(name).cast("double")} for name in NUMERIC]
+    trains = F.col("trains")
+    value = F.when(trains, F.col("value"))
+    profile = (
+        rows.withColumn("trains", is_training)
+        .select("trains", "churn_flag", fan_out(cells))
         .groupBy("column", "level")
-        .agg(*(F.sum(F.when(F.col("is_training"), F.col(name)).otherwise(0)).alias(name) for name in amounts))
+        .agg(
+            F.count_if(trains).alias("rows"),
+            F.count_if(trains & (F.col("churn_flag") == 1)).alias("churned"),
+            F.avg(value).alias("mean"),
+            F.when(F.min(value) < F.max(value), F.stddev_pop(value)).otherwise(1.0).alias("scale"),
+        )
         .orderBy("level")
         .take(MAX_LEVELS + 1)
     )
-    if len(levels) > MAX_LEVELS:
-        raise ValueError(f"The categorical columns have more than {MAX_LEVELS} levels in all.")
-    return levels
+    if len(profile) > MAX_LEVELS:
+        raise ValueError(f"The columns of the churn model have more than {MAX_LEVELS} levels in all.")
+    return profile
 
 
 def learn_encoding(rows: DataFrame, is_training: Column | None = None) -> Encoding:
     """Find the levels among all rows, and the scaling among the training rows (by default all), in one pass.
 
     Each column's first level in code point order is the baseline and gets no feature. Scaling uses the
-    population deviation, or 1 for a constant feature. The sums are exact, so partitioning cannot change it.
+    population deviation, or 1 for a constant feature.
     """
-    levels = _level_totals(rows, F.lit(True) if is_training is None else is_training)
-    by_column = {name: [level for level in levels if level["column"] == name] for name in CATEGORICAL}
-
-    def total(amount: str) -> Fraction:
-        return sum((Fraction(level[amount]) for level in by_column[CATEGORICAL[0]]), Fraction())
-
-    count, churned = int(total("rows")), int(total("churned"))
-    indicators = [
-        _scaled(name, level["level"], count, Fraction(level["rows"]), Fraction(level["rows"]))
-        for name in CATEGORICAL
-        for level in by_column[name][1:]
-    ]
-    numbers = [_scaled(name, None, count, total(name), total(f"{name}_squared")) for name in NUMERIC]
-    return Encoding(indicators + numbers, count - churned, churned)
+    profile = defaultdict(list)
+    for cell in _profile(rows, F.lit(True) if is_training is None else is_training):
+        profile[cell["column"]].append(cell)
+    count, churned = (sum(cell[name] for cell in profile[NUMERIC[0]]) for name in ("rows", "churned"))
+
+    def indicator(cell: Row) -> Feature:
+        share = cell["rows"] / count if count else None
+        return Feature(cell["column"], cell["level"], share, math.sqrt(share * (1 - share)) if share not in (None, 0, 1) else 1.0)
+
+    def number(name: str) -> Feature:
+        mean, scale = next(((cell["mean"], cell["scale"]) for cell in profile[name]), (None, 1.0))
+        return Feature(name, None, mean, scale)
+
+    indicators = [indicator(cell) for name in CATEGORICAL for cell in profile[name][1:]]
+    return Encoding([*indicators, *map(number, NUMERIC)], count - churned, churned)
 
 
 def feature_values(rows: DataFrame, features: Sequence[Feature]) -> DataFrame:

@@ -7,6 +7,8 @@ from tallyworks.plans.churn.features import model_rows
 from tallyworks.plans.churn.model import ChurnModel, train
 from tallyworks.sources.tables import checkpoint, read_table, write_table, write_tables
 
+MODEL_FOLDER = "model"
+
 
 def write_churn_report(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Profile churn, train and test the model, store the findings with four report tables, and return the findings."""
@@ -24,14 +26,14 @@ def write_churn_report(spark: SparkSession, data_dir: str, output_dir: str) -> D
     return write_tables(spark, tables, output_dir)["churn_findings"]
 
 
-def store_model(spark: SparkSession, data_dir: str, model_dir: str) -> None:
-    """Train on all usable subscribers, and store the model with its levels and scaling."""
-    train(model_rows(read_table(spark, data_dir, "subscribers"))).save(spark, model_dir)
+def store_model(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    """Train on all usable subscribers, and store the ``model`` with its levels and scaling."""
+    train(model_rows(read_table(spark, data_dir, "subscribers"))).save(spark, f"{output_dir}/{MODEL_FOLDER}")
 
 
 def score_base(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Store a model trained on the whole base as ``model``, and its ``scores`` for that base; return the scores."""
-    store_model(spark, data_dir, f"{output_dir}/model")
-    model = ChurnModel.load(spark, f"{output_dir}/model")
+    store_model(spark, data_dir, output_dir)
+    model = ChurnModel.load(spark, f"{output_dir}/{MODEL_FOLDER}")
     scores = model.score(model_rows(read_table(spark, data_dir, "subscribers")))
     return write_table(scores.select("subscriber_id", "churn_flag", "churn_prob"), f"{output_dir}/scores")

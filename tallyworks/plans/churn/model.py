@@ -3,11 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.operators.logistic import fit_logistic
 from tallyworks.operators.rows import literal_table
 from tallyworks.plans.churn.features import CATEGORICAL, NUMERIC, Feature, learn_encoding
 from tallyworks.sources.tables import write_table
@@ -65,10 +64,10 @@ class ChurnModel:
         return cls(features, tuple(row["coef"] for row in rows), rows[0]["intercept"])
 
 
-def train(rows: DataFrame, inverse_penalty: float = 1.0, max_iterations: int = 2000) -> ChurnModel:
+def train(rows: DataFrame, penalty: float = 1.0) -> ChurnModel:
     """Fit the model on the ``train`` rows of a split, or on all model rows if they are not split.
 
-    It minimises the weighted sum of log losses plus half the squared coefficients over ``inverse_penalty``.
+    It minimises the weighted sum of log losses plus ``penalty`` times half the squared coefficients.
     Both classes weigh the same in total. Subscribers who are alike are merged into one weighted row first.
     """
     is_training = F.col("split") == "train" if "split" in rows.columns else F.lit(True)
@@ -78,17 +77,11 @@ def train(rows: DataFrame, inverse_penalty: float = 1.0, max_iterations: int = 2
     size = encoding.stayed + encoding.churned
     class_size = F.when(F.col("churn_flag") == 1, float(encoding.churned)).otherwise(float(encoding.stayed))
     alike = rows.where(is_training).groupBy(*CATEGORICAL, *NUMERIC, "churn_flag").count()
-    examples = alike.select(
-        array_to_vector(F.array(*(feature.z() for feature in encoding.features))).alias("features"),
-        F.col("churn_flag").alias("label"),
-        (F.col("count") * (size / 2) / class_size).alias("weight"),
+    intercept, coefficients = fit_logistic(
+        alike,
+        features=[feature.z() for feature in encoding.features],
+        label=F.col("churn_flag"),
+        weight=F.col("count") * (size / 2) / class_size,
+        penalty=penalty,
     )
-    # MLlib averages the loss over the total weight, which is the number of rows, so the penalty shrinks with it.
-    fitted = LogisticRegression(
-        weightCol="weight",
-        regParam=1 / (inverse_penalty * size),
-        standardization=False,
-        maxIter=max_iterations,
-        tol=1e-10,
-    ).fit(examples)
-    return ChurnModel(tuple(encoding.features), tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
+    return ChurnModel(tuple(encoding.features), tuple(coefficients), intercept)

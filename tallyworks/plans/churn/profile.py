@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.labels import bin_values
-from tallyworks.functions.numbers import Rounding, is_number, round_quotient, to_number
+from tallyworks.functions.numbers import Rounding, round_quotient, to_number
 from tallyworks.operators.ranking import numbered
 from tallyworks.operators.rows import fan_out
 
@@ -19,9 +19,9 @@ TENURE_BANDS = ("0-6m", "7-12m", "13-24m", "25-48m", "49-72m")
 
 def clean_subscribers(subscribers: DataFrame) -> DataFrame:
     """The subscribers whose total charges are a number, with ``churn_flag`` 1 where churn is exactly ``Yes``."""
-    charges = F.col("total_charges")
+    charges = to_number(F.col("total_charges"))
     churned = F.col("churn").eqNullSafe("Yes").cast("int")
-    return subscribers.where(is_number(charges)).withColumns({"total_charges": to_number(charges), "churn_flag": churned})
+    return subscribers.where(charges.isNotNull()).withColumns({"total_charges": charges, "churn_flag": churned})
 
 
 def _counts() -> list[Column]:

@@ -31,3 +31,9 @@ class ForecastConfig:
 
     scenarios: Mapping[str, int] = field(default_factory=SCENARIOS.copy)
     rate_ramp: int = 6
+
+    def __post_init__(self):
+        if self.holdout not in self.backtest_lags:
+            raise ValueError("The bands are calibrated on the holdout, so its length must be one of the backtest lags.")
+        if self.default_alpha not in self.alphas:
+            raise ValueError("The default penalty must be one of the alphas.")

@@ -2,56 +2,47 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import cyclic_encode
 from tallyworks.operators.timeseries import trailing_level
-from tallyworks.plans.forecast.panel import SERIES, in_time_order
+from tallyworks.plans.forecast.panel import TARGETS, in_time_order
+from tallyworks.plans.forecast.rates import Calendar
 from tallyworks.plans.forecast.recursion import FLOW_LAGS, LEVEL_MONTHS, MIN_LEVEL_MONTHS, RATE_LAGS, STOCK_LAGS
+from tallyworks.plans.forecast.series import each_month
 
 _LAGGED = {f"{name}_lag{lag}": (name, lag) for name, lags in (("ys", FLOW_LAGS), ("ucs", STOCK_LAGS)) for lag in lags}
-FEATURES = (*_LAGGED, "month_sin", "month_cos", "rate_d12")
+FEATURES: Sequence[str] = (*_LAGGED, "month_sin", "month_cos", "rate_d12")
 
 
-def with_features(smooth: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Add ``level``, the label ``ys``, the features, and whether the row is ``complete`` enough to train on.
+def with_levels(smoothed: DataFrame) -> DataFrame:
+    """Add to district months ``level``, the mean ``y`` of the year before, and ``ys`` and ``ucs`` relative to theirs."""
+    months, columns = in_time_order(), {}
+    for target in TARGETS:
+        y, uc = f"{target}_y", f"{target}_uc"
+        level, stock_level = (trailing_level(name, months, LEVEL_MONTHS, MIN_LEVEL_MONTHS) for name in (y, uc))
+        columns[f"{target}_level"] = level
+        columns[f"{target}_ys"] = F.try_divide(y, level)
+        columns[f"{target}_ucs"] = F.try_divide(uc, stock_level)
+    return smoothed.withColumns(columns)
 
-    ``calendar`` gives the ``rate`` of every month. Levels and features look only at earlier months.
+
+def feature_rows(series: DataFrame, calendar: Calendar, only: range | None = None) -> DataFrame:
+    """One row per series and month, with the label ``ys``, the features, and whether all are known (``complete``).
+
+    The features look only at earlier months.
     """
-    series = in_time_order()
-    levels = smooth.join(calendar.select("period", "rate"), "period", "left").withColumns(
-        {
-            "level": trailing_level("y", series, LEVEL_MONTHS, MIN_LEVEL_MONTHS),
-            "stock_level": trailing_level("uc", series, LEVEL_MONTHS, MIN_LEVEL_MONTHS),
-        }
-    )
-    scaled = levels.withColumns({"ys": F.try_divide("y", "level"), "ucs": F.try_divide("uc", "stock_level")})
-    month_sin, month_cos = cyclic_encode(F.month("period"))
-    newer_rate, older_rate = (F.lag("rate", lag).over(series) for lag in RATE_LAGS)
-    features = scaled.withColumns(
+    at, month = F.col("at"), F.col("month")
+    month_sin, month_cos = cyclic_encode(month % 12 + 1)
+    newer_rate, older_rate = (calendar.rate(month - lag) for lag in RATE_LAGS)
+    rows = each_month(series, only).withColumns(
         {
-            **{feature: F.lag(name, lag).over(series) for feature, (name, lag) in _LAGGED.items()},
+            **{feature: F.get(name, at - lag) for feature, (name, lag) in _LAGGED.items()},
             "month_sin": month_sin,
             "month_cos": month_cos,
-            "rate_d12": F.coalesce(newer_rate - older_rate, F.lit(0.0)),
+            "rate_d12": F.coalesce(F.when(at >= max(RATE_LAGS), newer_rate - older_rate), F.lit(0.0)),
+            "ys": F.get("ys", at),
         }
     )
-    complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in ("ys", *_LAGGED)))
-    return features.withColumn("complete", complete).drop("stock_level", "ucs")
-
-
-def pack_series(months: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per gap-free series: its ``start`` month, and the given columns as arrays in time order.
-
-    The calendar bounds the arrays. In this form every later step on a single series needs no shuffle.
-    """
-    history = F.sort_array(F.collect_list(F.struct("period", *columns)))
-    packed = months.groupBy(SERIES).agg(F.min("period").alias("start"), history.alias("history"), *aggregates)
-    return packed.withColumns({name: F.col("history")[name] for name in columns}).drop("history")
-
-
-def training_rows() -> Column:
-    """Aggregate: a series' complete feature rows in time order, as the array ``training``."""
-    complete = F.when(F.col("complete"), F.struct("period", "ys", *FEATURES))
-    return F.sort_array(F.collect_list(complete)).alias("training")
+    return rows.withColumn("complete", F.expr(" AND ".join(f"{name} IS NOT NULL" for name in ("ys", *_LAGGED))))

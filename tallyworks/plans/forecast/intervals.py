@@ -4,17 +4,15 @@ Regular series pool their holdout errors, each in units of its own typical error
 bursts would distort that pool, so each of those is calibrated on its own backtest errors.
 """
 
-import datetime
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.arrays import array_median, tail
 from tallyworks.functions.labels import case_label
 from tallyworks.functions.numbers import clamp, safe_ratio
-from tallyworks.operators.quantiles import conformal_quantiles, median_and_spread
+from tallyworks.operators.quantiles import conformal_bands, conformal_quantiles, robust_spread
 from tallyworks.operators.ranking import with_position
 from tallyworks.operators.rows import fan_out
-from tallyworks.functions.arrays import tail
 from tallyworks.plans.forecast.panel import SERIES
 from tallyworks.plans.forecast.projection import by_month
 
@@ -37,17 +35,39 @@ def _error_scale() -> Column:
     return F.coalesce("error_scale", F.lit(DEFAULT_ERROR_SCALE))
 
 
-def error_scales(backtest: DataFrame, cutoff: datetime.date) -> DataFrame:
-    """Each series' robust ``error_scale``, from its few dozen backtest errors up to the cutoff."""
-    early = backtest.where((F.col("origin") < cutoff) & (F.col("period") <= cutoff))
-    spreads = median_and_spread(early, SERIES, "resid", F.lit(1), MIN_ERROR_SCALE, F.count("*").alias("points"))
-    return spreads.select(*SERIES, "points", F.col("spread").alias("error_scale"))
+def error_profiles(backtest: DataFrame, cutoff: Column) -> DataFrame:
+    """What the few dozen backtest errors of each series say about it.
+
+    ``error_scale`` is the robust spread of its ``points`` errors up to the cutoff, or null without any.
+    ``holdout`` holds its errors from the cutoff. An intermittent series also gets its own ``quantiles``,
+    from all its ``n`` errors.
+    """
+    resid = F.col("resid")
+    gathered = backtest.groupBy(*SERIES, "intermittent").agg(
+        F.sort_array(F.collect_list(F.when(F.col("intermittent"), resid))).alias("ordered"),
+        F.collect_list(F.when(F.col("period") <= cutoff, resid)).alias("early"),
+        F.collect_list(F.when(F.col("origin") == cutoff, F.struct("h", resid))).alias("holdout"),
+    )
+    centred = gathered.withColumns(
+        {"n": F.size("ordered").cast("long"), "points": F.size("early").cast("long"), "centre": array_median(F.col("early"))}
+    ).withColumn("deviations", F.transform("early", lambda resid: F.abs(resid - F.col("centre"))))
+    spread = robust_spread(array_median(F.col("deviations")), MIN_ERROR_SCALE)
+    own = conformal_bands("n", lambda rank: F.element_at("ordered", rank.cast("int")), BANDS)
+    return centred.select(
+        *SERIES,
+        "intermittent",
+        "points",
+        F.when(F.col("centre").isNotNull(), spread).alias("error_scale"),
+        "holdout",
+        "n",
+        F.when(F.col("intermittent"), own).alias("quantiles"),
+    )
 
 
-def calibration_scores(holdout: DataFrame, scales: DataFrame) -> DataFrame:
+def calibration_scores(profiles: DataFrame) -> DataFrame:
     """The standardized holdout errors ``z`` of all regular series, ranked within their horizon ``bucket``."""
-    regular = holdout.where(~F.col("intermittent")).join(scales, SERIES, "left")
-    scores = regular.select(_bucket().alias("bucket"), (F.col("resid") / _error_scale()).alias("z"))
+    errors = profiles.where(~F.col("intermittent")).select("*", F.inline("holdout"))
+    scores = errors.select(_bucket().alias("bucket"), (F.col("resid") / _error_scale()).alias("z"))
     return with_position(scores, ["z"], by=["bucket"])
 
 
@@ -56,19 +76,9 @@ def pooled_quantiles(scores: DataFrame) -> DataFrame:
     return conformal_quantiles(scores, ["bucket"], "z", BANDS)
 
 
-def own_quantiles(backtest: DataFrame) -> DataFrame:
-    """The ends of each band for each intermittent series, from its errors at all origins and horizons."""
-    series = Window.partitionBy(SERIES)
-    ranked = backtest.where("intermittent").withColumns(
-        {"position": F.row_number().over(series.orderBy("resid")), "group_size": F.count("*").over(series)}
-    )
-    return conformal_quantiles(ranked, SERIES, "resid", BANDS)
-
-
-def by_band(quantiles: DataFrame) -> DataFrame:
+def by_band(calibrated: DataFrame, *keys: str) -> DataFrame:
     """Calibrated quantiles with one row per ``band``."""
-    keys = [name for name in quantiles.columns if name not in ("n", "quantiles")]
-    return quantiles.select("*", F.inline("quantiles")).select(*keys, "band", "n", "q_lo", "q_hi")
+    return calibrated.select(*keys, "n", F.inline_outer("quantiles")).select(*keys, "band", "n", "q_lo", "q_hi")
 
 
 def coverage(scores: DataFrame, pooled: DataFrame) -> DataFrame:
@@ -80,36 +90,29 @@ def coverage(scores: DataFrame, pooled: DataFrame) -> DataFrame:
     return bands.select("band", "points", "inside", safe_ratio(F.col("inside"), F.col("points")).alias("coverage"))
 
 
-def with_bounds(paths: DataFrame, scales: DataFrame, own: DataFrame, pooled: DataFrame) -> DataFrame:
+def with_bounds(paths: DataFrame, profiles: DataFrame, pooled: DataFrame) -> DataFrame:
     """One row per forecast month, with ``lower_<band>`` and ``upper_<band>``; null where nothing was calibrated.
 
-    The per-series tables are joined while a path is still one row. A band need not contain its forecast.
+    The profiles are joined while a path is still one row. A band need not contain its forecast.
     """
-    intermittent, size = F.col("intermittent"), F.element_at("scale", -1)
-    sized = paths.select(
-        *SERIES,
-        "origin",
-        "path",
-        "intermittent",
-        size.alias("size"),
-        (CAP_FACTOR * F.greatest(size, F.array_max(tail(F.col("y"), CAP_MONTHS)))).alias("cap"),
-    )
-    own = own.select(*SERIES, F.col("quantiles").alias("own_quantiles"))
-    months = by_month(sized.join(scales, SERIES, "left").join(own, SERIES, "left"))
-    h, forecast = F.col("h"), F.col("forecast")
+    intermittent, h, forecast = F.col("intermittent"), F.col("h"), F.col("forecast")
+    peak = F.array_max(tail(F.col("y"), CAP_MONTHS))
+    sized = paths.select(*SERIES, "origin", "path", "intermittent", F.element_at("scale", -1).alias("size"), peak.alias("peak"))
+    own = profiles.select(*SERIES, "error_scale", F.col("quantiles").alias("own_quantiles"))
+    months = by_month(sized.join(own, SERIES, "left")).join(pooled, _bucket() == F.col("bucket"), "left")
     widening = F.when(h <= CALIBRATED_MONTHS, 1.0).otherwise(clamp(F.sqrt(h / LAST_BUCKET_MIDDLE), high=MAX_WIDENING))
-    calibrated = months.join(pooled, _bucket() == F.col("bucket"), "left").withColumns(
+    calibrated = months.withColumns(
         {
             "quantiles": F.when(intermittent, F.col("own_quantiles")).otherwise(F.col("quantiles")),
             "unit": F.when(intermittent, 1.0).otherwise(_error_scale()) * F.col("size") * widening,
+            "cap": F.greatest(CAP_FACTOR * F.greatest("size", "peak"), forecast),
         }
     )
-    bounds = {}
+    bounds = []
     for index, band in enumerate(BANDS):
         lower, upper = (forecast + F.col("quantiles")[index][end] * F.col("unit") for end in ("q_lo", "q_hi"))
-        bounds[f"lower_{band}"] = clamp(lower, low=0.0)
-        bounds[f"upper_{band}"] = clamp(upper, low=0.0, high=F.greatest("cap", forecast))
-    return calibrated.withColumns(bounds).select(*SERIES, "intermittent", "h", "period", "forecast", *bounds)
+        bounds += [clamp(lower, 0.0).alias(f"lower_{band}"), clamp(upper, 0.0, F.col("cap")).alias(f"upper_{band}")]
+    return calibrated.select(*SERIES, "intermittent", "h", "period", "forecast", *bounds)
 
 
 def bounds_by_band(bounded: DataFrame) -> DataFrame:

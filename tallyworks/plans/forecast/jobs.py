@@ -42,7 +42,7 @@ def upsert_returns(spark: SparkSession, data_dir: str, output_dir: str) -> DataF
 
 def _kept_metrics(run: ForecastRun, output_dir: str) -> DataFrame:
     folder = f"{output_dir}/holdout_metrics"
-    return materialize_if_missing(run.returns.sparkSession, folder, lambda: accuracy.holdout_metrics(run.holdout))
+    return materialize_if_missing(run.spark, folder, lambda: accuracy.holdout_metrics(run.holdout))
 
 
 def store_holdout_metrics(
@@ -61,12 +61,12 @@ def _publish(run: ForecastRun, metrics: DataFrame, output_dir: str) -> dict[str,
         "scenario_forecast": run.scenarios,
         "backtest_receipts": run.receipts,
         "backtest_summary": accuracy.receipt_summary(run.receipts),
-        "construction_backlog": outlook.published_backlog(outlook.backlog(run.baseline)),
+        "construction_backlog": outlook.published_backlog(outlook.backlog(run.series, run.baseline)),
         "rate_sensitivity": run.sensitivity,
         "forecast_diagnostics": accuracy.diagnostics(metrics, run.series, run.top_features),
         "forecast_run_summary": summary.select(items),
     }
-    return export_tables(run.returns.sparkSession, feeds, output_dir)
+    return export_tables(run.spark, feeds, output_dir)
 
 
 def publish_feeds(spark: SparkSession, data_dir: str, output_dir: str, config: ForecastConfig | None = None) -> DataFrame:

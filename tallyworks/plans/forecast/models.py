@@ -1,55 +1,106 @@
 """Fitting and tuning one ridge model per target, pooled over all districts."""
 
-import datetime
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import add
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.ridge import fit_ridge, predict
+from tallyworks.functions.arrays import dot
+from tallyworks.functions.dates import month_start
+from tallyworks.functions.labels import case_label
+from tallyworks.operators.ridge import sum_moments
 from tallyworks.operators.rows import literal_table
 from tallyworks.plans.forecast.config import ForecastConfig
 from tallyworks.plans.forecast.features import FEATURES
 from tallyworks.plans.forecast.panel import SERIES
 
-_CANDIDATE = ["target", "alpha"]
 
+class Model(NamedTuple):
+    """A target's model, trained on all complete rows up to and including the month number ``origin``."""
 
-def fit_models(training: DataFrame, origins: Sequence[datetime.date], alphas: Sequence[float]) -> DataFrame:
-    """A model for every target, origin and penalty, from complete feature rows."""
-    return fit_ridge(training, ["target"], FEATURES, "ys", "period", origins, alphas)
+    target: str
+    origin: int
+    alpha: float
+    train_rows: int
+    intercept: float
+    coef: list[float]
 
+    def top_features(self, k: int = 3) -> str:
+        """The names of the ``k`` largest absolute coefficients, largest first."""
+        strongest = sorted(zip(FEATURES, self.coef), key=lambda pair: -abs(pair[1]))
+        return " | ".join(name for name, _ in strongest[:k])
 
-def named_coefficients(models: DataFrame) -> DataFrame:
-    """The models with one column per coefficient."""
-    return models.withColumns({f"coef_{name}": F.col("coef")[i] for i, name in enumerate(FEATURES)}).drop("coef")
 
+class Trial(NamedTuple):
+    """How one penalty did for one target on the validation months."""
 
-def select_alpha(validation: DataFrame, models: DataFrame, targets: Sequence[str], config: ForecastConfig) -> DataFrame:
-    """Each penalty's ``loss`` on feature rows that its model has not seen, and which one is ``chosen`` per target.
+    target: str
+    alpha: float
+    series_count: int
+    loss: float | None
+    chosen: bool
+
+
+def model_table(spark: SparkSession, models: Iterable[Model]) -> DataFrame:
+    """Models as a table. The configuration bounds its size, so it may be broadcast."""
+    schema = "target string, origin int, alpha double, train_rows bigint, intercept double, coef array<double>"
+    return literal_table(spark, models, schema)
+
+
+def coefficient_table(spark: SparkSession, models: Iterable[Model]) -> DataFrame:
+    """Models for reading: the origin as a date, and one column per coefficient."""
+    named = {f"coef_{name}": F.col("coef")[slot] for slot, name in enumerate(FEATURES)}
+    return model_table(spark, models).withColumns({"origin": month_start(F.col("origin")), **named}).drop("coef")
+
+
+def trial_table(spark: SparkSession, trials: Iterable[Trial]) -> DataFrame:
+    """Trials as a table."""
+    return literal_table(spark, trials, "target string, alpha double, series_count bigint, loss double, chosen boolean")
+
+
+def top_feature_table(spark: SparkSession, models: Iterable[Model]) -> DataFrame:
+    """The strongest features of one model per target."""
+    return literal_table(spark, ((m.target, m.top_features()) for m in models), "target string, top_features string")
+
+
+def fit_models(training: DataFrame, origins: Iterable[int], alphas: Sequence[float]) -> list[Model]:
+    """A model for every target, penalty and origin that has training rows, from one pass over those rows."""
+    origins = sorted(set(origins))
+    first_origin = case_label({origin: F.col("month") <= origin for origin in origins}, origins[-1] + 1)
+    spans = sum_moments(training, ["target", first_origin], FEATURES, "ys")
+    models = []
+    for target in sorted({target for target, _ in spans}):
+        for origin in origins:
+            known = [spans[key] for key in sorted(spans) if key[0] == target and key[1] <= origin]
+            if known:
+                moments = reduce(add, known)
+                models += [Model(target, origin, alpha, moments.rows, *moments.ridge(alpha)) for alpha in alphas]
+    return models
+
+
+def try_alphas(validation: DataFrame, models: Iterable[Model], targets: Iterable[str], config: ForecastConfig) -> list[Trial]:
+    """Score each penalty's model one step ahead on complete rows that it has not seen, and choose one per target.
 
     The loss is the mean of the series' mean absolute errors, so each series has one vote. Ties go to the
     smaller penalty; where nothing can be scored, the default is chosen.
     """
-    pairs = [(target, alpha) for target in targets for alpha in config.alphas]
-    grid = literal_table(validation.sparkSession, pairs, "target string, alpha double")
-    error = F.abs(F.col("ys") - predict([F.col(name) for name in FEATURES]))
-    losses = (
-        validation.withColumn("alpha", F.explode(F.lit([float(alpha) for alpha in config.alphas])))
-        .join(models, _CANDIDATE, "left")
+    prediction = F.col("intercept") + dot(F.col("coef"), [F.col(name) for name in FEATURES])
+    scores = (
+        validation.join(F.broadcast(model_table(validation.sparkSession, models)), "target", "left")
         .groupBy(*SERIES, "alpha")
-        .agg(F.avg(error).alias("error"))
-        .groupBy(_CANDIDATE)
-        .agg(F.count("*").alias("series_count"), F.avg("error").alias("loss"))
+        .agg(F.avg(F.abs(F.col("ys") - prediction)).alias("error"))
+        .groupBy("target", "alpha")
+        .agg(F.count("*").alias("series"), F.avg("error").alias("loss"))
+        .collect()
     )
-    loss = F.col("loss")
-    preference = Window.partitionBy("target").orderBy(loss, loss.isNull() & (F.col("alpha") != config.default_alpha), "alpha")
-    scored = grid.join(losses, _CANDIDATE, "left").na.fill({"series_count": 0})
-    return scored.withColumn("chosen", F.row_number().over(preference) == 1)
-
-
-def top_features(models: DataFrame, k: int = 3) -> DataFrame:
-    """The names of each model's ``k`` largest absolute coefficients, largest first, as one text."""
-    sized = F.transform("coef", lambda coef, slot: F.struct((-F.abs(coef)).alias("rank"), slot.alias("slot")))
-    names = F.transform(F.slice(F.sort_array(sized), 1, k), lambda entry: F.lit(list(FEATURES))[entry["slot"]])
-    return models.select("target", F.array_join(names, " | ").alias("top_features"))
+    trials = []
+    for target in targets:
+        own = [row for row in scores if row["target"] == target]
+        losses = {row["alpha"]: row["loss"] for row in own if row["loss"] is not None}
+        best = min(sorted(losses), key=losses.get, default=config.default_alpha)
+        series_count = own[0]["series"] if own else 0
+        trials += [Trial(target, alpha, series_count, losses.get(alpha), alpha == best) for alpha in config.alphas]
+    return trials

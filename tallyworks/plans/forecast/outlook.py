@@ -12,7 +12,8 @@ from tallyworks.plans.forecast.accuracy import FEED_NAMES
 from tallyworks.plans.forecast.config import MODEL_NAME
 from tallyworks.plans.forecast.intervals import BANDS
 from tallyworks.plans.forecast.panel import SERIES, TOTAL_DISTRICT
-from tallyworks.plans.forecast.projection import by_month, history_by_month
+from tallyworks.plans.forecast.projection import by_month
+from tallyworks.plans.forecast.series import each_month
 
 OWN_BANDS, POOLED_BANDS = "Empirical (burst-reported series)", "Conformal (pooled, holdout-calibrated)"
 
@@ -48,7 +49,7 @@ def scenarios(paths: DataFrame) -> DataFrame:
 def unified(series: DataFrame, bounded: DataFrame) -> DataFrame:
     """The smoothed history, followed by the baseline forecast with its bands."""
     bounds = [f"{side}_{band}" for band in BANDS for side in ("lower", "upper")]
-    history = history_by_month(series).select(*FEED_NAMES, F.lit("Historical").alias("data_type"), _shown("actual"))
+    history = each_month(series).select(*FEED_NAMES, F.lit("Historical").alias("data_type"), _shown("actual"))
     forecast = bounded.select(
         *FEED_NAMES,
         F.lit("Forecast").alias("data_type"),
@@ -65,7 +66,7 @@ def unified(series: DataFrame, bounded: DataFrame) -> DataFrame:
 def timeline(series: DataFrame, paths: DataFrame) -> DataFrame:
     """History and forecast as one unrounded ``value`` per series and month."""
     kept = (*SERIES, "intermittent", "period")
-    history = history_by_month(series).select(*kept, F.col("actual").alias("value"), F.lit(False).alias("is_forecast"))
+    history = each_month(series).select(*kept, F.col("actual").alias("value"), F.lit(False).alias("is_forecast"))
     return history.union(by_month(paths).select(*kept, "forecast", F.lit(True)))
 
 
@@ -100,19 +101,19 @@ def what_if(months: DataFrame, sensitivity: DataFrame, shocks_bp: Sequence[int]
     )
 
 
-def backlog(paths: DataFrame) -> DataFrame:
+def backlog(series: DataFrame, paths: DataFrame) -> DataFrame:
     """Each forecast beside what the units under construction imply, at the pace they were finished in the past."""
     y, uc = F.col("y"), F.col("uc")
     followed = F.slice(uc, 1, F.greatest(F.size(uc) - BUILD_MONTHS, F.lit(0)))
     ratios = F.transform(followed, lambda stock, i: F.when(stock > 0, array_sum(F.slice(y, i + 2, BUILD_MONTHS)) / stock))
-    measured = paths.select(
+    expected = paths.select(*SERIES, array_sum(F.slice("path", 1, BUILD_MONTHS)).alias("expected"))
+    measured = series.select(
         "district",
         "target",
         array_mean(tail(uc, 3)).alias("stock"),
         array_sum(tail(y, 12)).alias("last_year"),
         F.array_compact(ratios).alias("ratios"),
-        array_sum(F.slice("path", 1, BUILD_MONTHS)).alias("expected"),
-    )
+    ).join(expected, SERIES, "left")
     stock, last_year, conversion = F.col("stock"), F.col("last_year"), array_median(F.col("ratios"))
     values = stock, last_year, F.when(last_year > 0, stock / (last_year / 12)), conversion, conversion * stock, F.col("expected")
     named = (value.alias(name) for value, name in zip(values, BACKLOG_DIGITS, strict=True))

@@ -1,9 +1,13 @@
-"""From raw monthly returns to smooth, gap-free series."""
+"""From raw monthly returns to smooth, gap-free series.
+
+The steps work on *district months*: one row per district and ``month`` number, with a column ``<target>_<field>``
+for each target. The windows then sort a third of the rows that they would with one row per series.
+"""
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyworks.functions.dates import ISO_MONTH, as_date, is_date
+from tallyworks.functions.dates import ISO_MONTH, as_date, is_date, month_number, month_start
 from tallyworks.functions.numbers import to_number
 from tallyworks.operators.rows import fan_out
 from tallyworks.operators.timeseries import fill_months, rolling_mean
@@ -17,8 +21,8 @@ MEASURES = {"y": "completions", "uc": "under_construction"}
 
 
 def in_time_order() -> WindowSpec:
-    """The months of one series."""
-    return Window.partitionBy(SERIES).orderBy("period")
+    """The months of one district."""
+    return Window.partitionBy("district").orderBy("month")
 
 
 def has_real_month() -> Column:
@@ -41,54 +45,47 @@ def figure(column: str) -> Column:
     return to_number(F.col(column), thousands=",")
 
 
-def build_panel(returns: DataFrame) -> DataFrame:
-    """``y`` and ``uc`` per target, district and reported month, with the total of all districts as one more district."""
+def reported_months(returns: DataFrame) -> DataFrame:
+    """The district months that have returns, with the summed ``y`` and ``uc``. The total is one more district."""
     parsed = returns.where(counts_in_panel() & has_real_month()).select(
         "district",
         "dwelling_type",
-        as_date(F.col("report_month"), ISO_MONTH).alias("period"),
-        *(figure(column).alias(measure) for measure, column in MEASURES.items()),
+        month_number(as_date(F.col("report_month"), ISO_MONTH)).alias("month"),
+        *(F.coalesce(figure(column), F.lit(0.0)).alias(measure) for measure, column in MEASURES.items()),
     )
     sums = [
-        F.coalesce(F.sum(F.when(F.col("dwelling_type").isin(*types), F.col(measure))), F.lit(0.0)).alias(target + measure)
+        F.sum(F.when(F.col("dwelling_type").isin(*types), F.col(measure)).otherwise(0.0)).alias(f"{target}_{measure}")
         for target, types in TARGETS.items()
         for measure in MEASURES
     ]
-    months = parsed.groupingSets([["period", "district"], ["period"]], "period", "district").agg(*sums)
-    by_target = fan_out({"target": target, **{m: F.col(target + m) for m in MEASURES}} for target in TARGETS)
-    return months.select("district", "period", by_target).select(
-        "target",
-        F.coalesce("district", F.lit(TOTAL_DISTRICT)).alias("district"),
-        "period",
-        *MEASURES,
-        F.col("district").isNull().alias("is_total"),
-    )
+    months = parsed.groupingSets([["month", "district"], ["month"]], "month", "district")
+    return months.agg(*sums).na.fill({"district": TOTAL_DISTRICT})
 
 
-def smooth_panel(panel: DataFrame, months: int) -> DataFrame:
-    """Count each series' missing months as 0, then take trailing means. ``reported`` keeps the raw ``y``, if any."""
-    dense = fill_months(panel, SERIES, "period", zeroed=list(MEASURES))
-    return dense.select(
-        *SERIES,
-        "period",
-        *(rolling_mean(measure, in_time_order(), months).alias(measure) for measure in MEASURES),
-        "inserted",
-        F.when(~F.col("inserted"), F.col("y")).alias("reported"),
-    )
+def smooth(reported: DataFrame, length: int) -> DataFrame:
+    """Count each district's missing months as 0, then take trailing means. ``reported`` keeps the raw ``y``."""
+    months, names = in_time_order(), [f"{target}_{measure}" for target in TARGETS for measure in MEASURES]
+    raw = {f"{target}_reported": F.col(f"{target}_y") for target in TARGETS}
+    dense = fill_months(reported, "month", by=["district"])
+    return dense.withColumns({**raw, **{name: rolling_mean(name, months, length) for name in names}})
 
 
-def with_scale(smooth: DataFrame) -> DataFrame:
-    """Add the series' ``scale`` as of each month: its last year's mean, kept from collapsing in a run of zeros."""
-    long_run = F.avg("y").over(in_time_order().rowsBetween(Window.unboundedPreceding, 0))
-    return smooth.withColumn("scale", F.greatest(rolling_mean("y", in_time_order(), 12), long_run / 2, F.lit(1.0)))
+def with_scale(smoothed: DataFrame) -> DataFrame:
+    """Add each series' ``scale`` as of each month: its last year's mean, kept from collapsing in a run of zeros."""
+    months = in_time_order()
 
+    def scale(y: str) -> Column:
+        return F.greatest(rolling_mean(y, months, 12), rolling_mean(y, months, None) / 2, F.lit(1.0))
 
-def intermittency(reported: str, share: float) -> list[Column]:
-    """Aggregates over a series' raw ``y``. It is ``intermittent`` if at least ``share`` of its reports are 0."""
-    months, zeros = F.count(reported), F.count_if(F.col(reported) == 0)
-    return [
-        months.alias("months"),
-        zeros.alias("zero_months"),
-        (zeros / months).alias("zero_share"),
-        (zeros / months >= share).alias("intermittent"),
-    ]
+    return smoothed.withColumns({f"{target}_scale": scale(f"{target}_y") for target in TARGETS})
+
+
+def by_target(*fields: str) -> Column:
+    """A generator that turns a district's row into one row per ``target``, with that target's fields."""
+    return fan_out({"target": target, **{field: F.col(f"{target}_{field}") for field in fields}} for target in TARGETS)
+
+
+def as_panel(months: DataFrame, fields: list[str], *shared: Column | str) -> DataFrame:
+    """District months with one row per series and ``period``: the fields of the target, then shared columns."""
+    period = month_start(F.col("month")).alias("period")
+    return months.select("*", by_target(*fields)).select(*SERIES, period, *fields, *shared)

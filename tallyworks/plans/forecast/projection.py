@@ -1,6 +1,6 @@
-"""Forecasting packed series from an origin. Series meet only the few models, so nothing here shuffles."""
+"""Forecasting series from an origin. Series meet only the few models, so nothing here shuffles."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -8,100 +8,97 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.arrays import array_mean, tail
-from tallyworks.functions.dates import months_apart
-from tallyworks.operators.ridge import predict
+from tallyworks.functions.dates import month_start
 from tallyworks.operators.rows import fan_out
 from tallyworks.plans.forecast import recursion
 from tallyworks.plans.forecast.config import ForecastConfig
-from tallyworks.plans.forecast.features import FEATURES
+from tallyworks.plans.forecast.models import Model, model_table
 from tallyworks.plans.forecast.panel import SERIES
-from tallyworks.plans.forecast.rates import shocked_rate
+from tallyworks.plans.forecast.rates import Calendar, phase_in
 
 # The recursion travels with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(recursion)
 
+_HISTORIES = ("y", "uc", "ys", "ucs")
 
-def with_history_length(starts: DataFrame) -> DataFrame:
+
+def _with_history_length(starts: DataFrame) -> DataFrame:
     """Add the number of months ``known`` at each row's ``origin``, and drop series that have not begun by then."""
-    begun = starts.where(F.col("start") <= F.col("origin"))
-    return begun.withColumn("known", F.least(months_apart(F.col("origin"), F.col("start")) + 1, F.size("y")))
-
-
-def launch(series: DataFrame, models: DataFrame, config: ForecastConfig) -> DataFrame:
-    """Each series with each of its target's models, and its ``bias``: the limited mean of its last errors there."""
-    seen = tail(F.filter("training", lambda row: row["period"] <= F.col("origin")), config.bias_months)
-    errors = F.transform(seen, lambda row: row["ys"] - predict([row[name] for name in FEATURES]))
-    limited = F.least(F.greatest(array_mean(F.col("errors")), F.lit(-config.max_bias)), F.lit(config.max_bias))
-    bias = F.when(F.size("errors") >= config.min_bias_months, limited).otherwise(0.0)
-    paired = with_history_length(series.join(models, "target")).withColumn("errors", errors)
-    return paired.withColumns({"rows_used": F.size("errors"), "bias": bias}).drop("training", "errors")
-
-
-def with_path(launches: DataFrame, horizon: int, config: ForecastConfig, shock_bp: Column | int = 0) -> DataFrame:
-    """Add ``path``, the forecast for each month of the horizon, while the rate moves by ``shock_bp``."""
-    damping = config.damping
-
-    @F.arrow_udf("array<double>")
-    def forecast(y: pa.Array, uc: pa.Array, rate: pa.Array, coef: pa.Array, offset: pa.Array, month: pa.Array) -> pa.Array:
-        matrices = [
-            np.ascontiguousarray(lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1).T)
-            for lists in (y, uc, rate, coef)
-        ]
-        paths = recursion.continue_series(*matrices, offset.to_numpy(), month.to_numpy(), damping)
-        return pa.ListArray.from_arrays(np.arange(0, paths.size + 1, horizon), paths.T.ravel())
-
-    def remembered(column: str) -> Column:
-        padding = F.array_repeat(F.lit(None).cast("double"), recursion.MEMORY)
-        return F.slice(F.concat(padding, column), F.col("known") + 1, recursion.MEMORY)
-
-    future_rates = F.transform(
-        F.sequence(F.lit(1), F.lit(horizon)),
-        lambda h: shocked_rate(F.col("origin_rate"), F.lit(shock_bp), h, config.rate_ramp),
-    )
-    rates, offset = F.concat(remembered("rate"), future_rates), F.col("intercept") + F.col("bias")
-    return launches.withColumn("path", forecast(remembered("y"), remembered("uc"), rates, "coef", offset, F.month("origin")))
-
-
-def with_scenario_paths(launches: DataFrame, scenarios: Mapping[str, int], config: ForecastConfig) -> DataFrame:
+    elapsed = F.col("origin") - F.col("start") + 1
+    return starts.where(elapsed > 0).withColumn("known", F.least(elapsed, F.size("y")))
+
+
+def launch(series: DataFrame, models: Iterable[Model]) -> DataFrame:
+    """Each series with each model of its target at whose origin it has begun."""
+    return _with_history_length(series.join(F.broadcast(model_table(series.sparkSession, models)), "target"))
+
+
+def with_path(
+    launches: DataFrame, horizon: int, calendar: Calendar, config: ForecastConfig, shock_bp: Column | int = 0
+) -> DataFrame:
+    """Add ``path``, the forecast for each month of the horizon, while the rate moves by ``shock_bp``.
+
+    Each prediction is corrected by the series' ``bias``: the limited mean of its last ``rows_used`` errors.
+    A series that ended before the origin is continued as though there were no gap.
+    """
+    rates = np.array(calendar.rates, dtype=float), calendar.first
+    phases = np.array(phase_in(horizon, config.rate_ramp))
+    months, min_months, limit, damping = config.bias_months, config.min_bias_months, config.max_bias, config.damping
+
+    @F.arrow_udf("rows_used int, bias double, path array<double>")
+    def run_forward(shock: pa.Array, coef: pa.Array, *columns: pa.Array) -> pa.Array:
+        histories, numbers = columns[: len(_HISTORIES)], (column.to_numpy() for column in columns[len(_HISTORIES) :])
+        batch = recursion.Launches(*histories, coef.flatten().to_numpy().reshape(len(coef), -1).T, *numbers, *rates)
+        errors = np.ma.masked_invalid(batch.last_errors(months))
+        used = errors.count(axis=0).astype(np.int32)
+        bias = np.where(used >= min_months, errors.mean(axis=0).filled(0).clip(-limit, limit), 0.0)
+        paths = batch.forecast(bias, np.outer(phases, shock.to_numpy() / 100), damping)
+        path = pa.ListArray.from_arrays(np.arange(0, paths.size + 1, horizon), paths.T.ravel())
+        return pa.StructArray.from_arrays([used, bias, path], ["rows_used", "bias", "path"])
+
+    outcome = run_forward(F.lit(shock_bp), "coef", *_HISTORIES, "intercept", "start", "known", "origin")
+    return launches.withColumn("outcome", outcome).select("*", "outcome.*")
+
+
+def with_scenario_paths(
+    launches: DataFrame, scenarios: Mapping[str, int], calendar: Calendar, config: ForecastConfig
+) -> DataFrame:
     """Each launch once per ``scenario``, with the ``path`` under that change of rate in basis points."""
     variants = launches.select("*", fan_out({"scenario": name, "shock_bp": bp} for name, bp in scenarios.items()))
-    return with_path(variants, config.horizon, config, F.col("shock_bp"))
+    return with_path(variants, config.horizon, calendar, config, F.col("shock_bp"))
 
 
-def by_month(paths: DataFrame) -> DataFrame:
-    """One row per month of each path, with ``h``, ``period`` and ``forecast``."""
-    months = paths.select("*", F.posexplode_outer("path").alias("step", "forecast"))
-    h = F.col("step") + 1
-    return months.withColumns({"h": h, "period": F.add_months("origin", h)}).drop("step", "path")
+def _dated(steps: DataFrame) -> DataFrame:
+    origin = F.col("origin")
+    return steps.withColumns({"origin": month_start(origin), "period": month_start(origin + F.col("h"))})
 
 
-def history_by_month(series: DataFrame) -> DataFrame:
-    """One row per month of each series' smoothed history, with ``period`` and ``actual``."""
-    months = series.select("*", F.posexplode_outer("y").alias("step", "actual"))
-    return months.withColumn("period", F.add_months("start", F.col("step"))).drop("step")
+def by_month(paths: DataFrame) -> DataFrame:
+    """One row per month of each path, with ``h``, ``forecast``, and the dates ``origin`` and ``period``."""
+    months = paths.select("*", F.posexplode_outer("path").alias("step", "forecast"))
+    return _dated(months.withColumn("h", F.col("step") + 1))
 
 
 def _naive() -> Column:
     """The benchmark for month ``h``: the last known year over again, or the last value if there is less than a year."""
     known = F.col("known")
-    return F.col("y")[F.when(known >= 12, known - 12 + (F.col("h") - 1) % 12).otherwise(known - 1)].alias("naive")
+    return F.col("y")[F.when(known >= 12, known - 12 + (F.col("h") - 1) % 12).otherwise(known - 1)]
 
 
-def seasonal_naive(series: DataFrame, horizons: Mapping[object, int]) -> DataFrame:
+def seasonal_naive(series: DataFrame, horizons: Mapping[int, int]) -> DataFrame:
     """The benchmark forecast from each origin, as many months ahead as ``horizons`` gives for it."""
     starts = series.select("*", fan_out({"origin": origin, "horizon": months} for origin, months in horizons.items()))
-    steps = with_history_length(starts).withColumn("h", F.explode(F.sequence(F.lit(1), "horizon")))
-    return steps.select(*SERIES, "origin", "h", F.add_months("origin", F.col("h")).alias("period"), _naive())
+    steps = _with_history_length(starts).withColumn("h", F.explode(F.sequence(F.lit(1), "horizon")))
+    return _dated(steps).select(*SERIES, "origin", "h", "period", _naive().alias("naive"))
 
 
-def backtest(launches: DataFrame, config: ForecastConfig) -> DataFrame:
-    """Forecast months that have since been observed, with ``actual``, the ``naive`` benchmark and ``resid``.
+def replay(launches: DataFrame, calendar: Calendar, config: ForecastConfig) -> DataFrame:
+    """Forecast the months that have since been observed, with ``actual``, the ``naive`` benchmark and ``resid``.
 
     ``resid`` is the model's error in units of the series' scale at the origin.
     """
     known = F.col("known")
-    months = by_month(with_path(launches.where(known < F.size("y")), config.holdout, config))
-    actual = F.get("y", known + F.col("h") - 1)
-    resid = (actual - F.col("forecast")) / F.col("scale")[known - 1]
-    return months.where(actual.isNotNull()).select("*", actual.alias("actual"), _naive(), resid.alias("resid"))
+    months = by_month(with_path(launches.where(known < F.size("y")), config.holdout, calendar, config))
+    actual = F.get("y", known + F.col("step"))
+    resid = (actual - F.col("forecast")) / F.get("scale", known - 1)
+    return months.where(actual.isNotNull()).withColumns({"actual": actual, "naive": _naive(), "resid": resid})

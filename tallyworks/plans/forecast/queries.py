@@ -1,10 +1,11 @@
 """Forecast steps over a folder of raw tables. Those that store something write to a new scratch folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyworks.plans.forecast import accuracy, intervals, jobs, models, outlook, panel, projection, rates
+from tallyworks.functions.dates import month_start
+from tallyworks.plans.forecast import accuracy, features, intervals, jobs, models, outlook, panel, projection, rates
 from tallyworks.plans.forecast.config import ForecastConfig
-from tallyworks.plans.forecast.features import FEATURES, pack_series
 from tallyworks.plans.forecast.panel import SERIES
 from tallyworks.plans.forecast.run import ForecastRun
 from tallyworks.sources.folders import scratch_folder
@@ -31,23 +32,23 @@ def housing_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly completions and stock of each district and target, and of all districts together."""
-    return panel.build_panel(_returns(spark, data_dir))
+    is_total = (F.col("district") == panel.TOTAL_DISTRICT).alias("is_total")
+    return panel.as_panel(panel.reported_months(_returns(spark, data_dir)), ["y", "uc"], is_total)
 
 
 def panel_smooth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel without gaps, as three-month means."""
-    return _run(spark, data_dir).smooth.drop("reported")
+    return panel.as_panel(_run(spark, data_dir).smoothed, ["y", "uc"], "inserted")
 
 
 def series_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each series as of each month."""
-    return panel.with_scale(_run(spark, data_dir).smooth).select(*SERIES, "period", "scale")
+    return panel.as_panel(panel.with_scale(_run(spark, data_dir).smoothed), ["scale"])
 
 
 def intermittent_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which series are reported in bursts."""
-    flags = panel.intermittency("y", ForecastConfig().intermittent_share)
-    return panel_build(spark, data_dir).groupBy(SERIES).agg(*flags)
+    return _run(spark, data_dir).packed().drop("start")
 
 
 def driver_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,25 +63,26 @@ def rate_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label and the eight features of every series and month."""
-    return _run(spark, data_dir).features.select(*SERIES, "period", "level", "ys", *FEATURES, "complete")
+    run = _run(spark, data_dir)
+    rows = features.feature_rows(run.packed("y", "level", "ys", "ucs"), run.calendar)
+    return rows.select(*SERIES, "period", F.get("level", "at").alias("level"), "ys", *features.FEATURES, "complete")
 
 
 def forecast_seasonal_naive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark forecast, over the holdout and into the future."""
     run = _run(spark, data_dir)
-    horizons = {run.cutoff: run.config.holdout, run.origin(0): run.config.horizon}
-    return projection.seasonal_naive(pack_series(run.smooth, ["y"]), horizons)
+    horizons = {run.cutoff: run.config.holdout, run.calendar.end: run.config.horizon}
+    return projection.seasonal_naive(run.packed("y"), horizons)
 
 
 def ridge_fit_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of the pooled model for every target, origin and penalty."""
-    run = _run(spark, data_dir)
-    return models.named_coefficients(run.fit(run.features.where("complete")))
+    return models.coefficient_table(spark, _run(spark, data_dir).all_models)
 
 
 def ridge_select_alpha(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation loss of each penalty, and each target's choice."""
-    return _run(spark, data_dir).alpha_choice
+    return models.trial_table(spark, _run(spark, data_dir).trials)
 
 
 def forecast_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +92,9 @@ def forecast_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correction that each series adds to the pooled model at each origin."""
-    return _run(spark, data_dir).launches().select(*SERIES, "origin", "rows_used", "bias")
+    run = _run(spark, data_dir)
+    corrected = projection.with_path(run.launches(), 1, run.calendar, run.config)
+    return corrected.select(*SERIES, month_start(F.col("origin")).alias("origin"), "rows_used", "bias")
 
 
 def forecast_recursive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +125,7 @@ def backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_wape_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the error grows with the months ahead."""
-    return accuracy.wape_by_horizon(_run(spark, data_dir).backtest)
+    return accuracy.wape_by_horizon(rolling_origin_backtest(spark, data_dir))
 
 
 def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,18 +135,17 @@ def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def residual_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' typical forecast error before the holdout."""
-    run = _run(spark, data_dir)
-    return intervals.error_scales(run.backtest, run.cutoff)
+    return _run(spark, data_dir).error_profiles.where("points > 0").select(*SERIES, "points", "error_scale")
 
 
 def conformal_calibrate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The band ends that regular series share, by horizon."""
-    return intervals.by_band(intervals.pooled_quantiles(_run(spark, data_dir).calibration_scores))
+    return intervals.by_band(intervals.pooled_quantiles(_run(spark, data_dir).calibration_scores), "bucket")
 
 
 def intermittent_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The band ends of each burst-reported series."""
-    return intervals.by_band(intervals.own_quantiles(_run(spark, data_dir).backtest))
+    return intervals.by_band(_run(spark, data_dir).error_profiles.where("intermittent"), *SERIES)
 
 
 def interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +183,8 @@ def what_if_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def construction_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """A plausibility check of each forecast against the units being built."""
-    return outlook.backlog(_run(spark, data_dir).baseline)
+    run = _run(spark, data_dir)
+    return outlook.backlog(run.series, run.baseline)
 
 
 def forecast_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:

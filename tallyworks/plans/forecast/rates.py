@@ -1,9 +1,14 @@
 """The mortgage rate that all series share. These tables have one row per month, whatever the size of the input."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.dates import ISO_MONTH, parse_date
+from tallyworks.functions.arrays import double_array
+from tallyworks.functions.dates import ISO_MONTH, month_number, parse_date
 from tallyworks.operators.rows import fan_out, first_non_null
 from tallyworks.operators.timeseries import fill_gaps
 from tallyworks.plans.forecast.config import ForecastConfig
@@ -32,9 +37,36 @@ def monthly_rates(returns: DataFrame) -> DataFrame:
     )
 
 
-def shocked_rate(rate: Column, shock_bp: Column, h: Column, ramp: int) -> Column:
-    """The rate ``h`` months on, when a change in basis points is phased in evenly over ``ramp`` months."""
-    return rate + shock_bp / 100 * F.least(h / ramp, F.lit(1.0))
+@dataclass(frozen=True)
+class Calendar:
+    """The number of the panel's last month, and the latest known rate in each month from number ``first`` on."""
+
+    end: int
+    first: int
+    rates: Sequence[float | None]
+
+    @cached_property
+    def _rates(self) -> Column:
+        return double_array(self.rates)
+
+    def rate(self, month: Column) -> Column:
+        """The rate in the month of that number."""
+        return F.get(self._rates, month - self.first)
+
+
+def read_calendar(returns: DataFrame) -> Calendar:
+    """The calendar of the returns. That of an empty panel ends in month 0, before any series could start."""
+    rows = monthly_rates(returns).select(month_number(F.col("period")).alias("month"), "rate", "in_panel").collect()
+    reported, rates = {row["month"]: row["rate"] for row in rows}, []
+    first = min(reported, default=0)
+    for month in range(first, max(reported, default=-1) + 1):
+        rates.append(reported[month] if month in reported else rates[-1])
+    return Calendar(max((row["month"] for row in rows if row["in_panel"]), default=0), first, rates)
+
+
+def phase_in(horizon: int, ramp: int) -> list[float]:
+    """The share of a change of rate that has taken effect in each month, when it is spread over ``ramp`` months."""
+    return [min(h / ramp, 1.0) for h in range(1, horizon + 1)]
 
 
 def rate_paths(rates: DataFrame, config: ForecastConfig) -> DataFrame:
@@ -42,9 +74,6 @@ def rate_paths(rates: DataFrame, config: ForecastConfig) -> DataFrame:
     last = rates.where("in_panel").agg(F.max("period").alias("end"), F.max_by("rate", "period").alias("rate"))
     scenarios = fan_out({"scenario": name, "shock_bp": shock} for name, shock in config.scenarios.items())
     steps = last.where(F.col("end").isNotNull()).select("*", scenarios)
-    return steps.withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(config.horizon)))).select(
-        "scenario",
-        "h",
-        F.add_months("end", F.col("h")).alias("period"),
-        shocked_rate(F.col("rate"), F.col("shock_bp"), F.col("h"), config.rate_ramp).alias("rate"),
-    )
+    months = steps.select("*", F.posexplode(double_array(phase_in(config.horizon, config.rate_ramp))).alias("step", "share"))
+    h, rate = F.col("step") + 1, F.col("rate") + F.col("shock_bp") / 100 * F.col("share")
+    return months.select("scenario", h.alias("h"), F.add_months("end", h).alias("period"), rate.alias("rate"))

@@ -1,53 +1,103 @@
-"""The one forecast step that a window cannot express: each month's prediction is an input of the next.
+"""Running a model forward, which no window can express: each month's prediction is an input of the next.
 
-This runs inside tasks, on a batch of series at once. Arrays have one row per month and one column per series,
-with NaN before a series starts.
+This runs inside tasks, on an Arrow batch of series at once. Matrices have one column per series, and NaN stands
+for an unknown value. Months are numbered, and positions count from the start of a series.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 import numpy as np
+import pyarrow as pa
 
 # How far back the model looks, in months.
 LEVEL_MONTHS, MIN_LEVEL_MONTHS = 12, 6
 FLOW_LAGS = (1, 3, 6)
 STOCK_LAGS = (6, 12)
 RATE_LAGS = (6, 18)
-MEMORY = LEVEL_MONTHS + max(STOCK_LAGS)
 
 MIN_LEVEL = 1e-6
 
+_MEMORY = max(LEVEL_MONTHS, *FLOW_LAGS, *STOCK_LAGS, *RATE_LAGS)
+
+Lookback = Callable[[int], np.ndarray]
+
+
+def _pick(lists: pa.Array, at: np.ndarray) -> np.ndarray:
+    """Each series' values at its positions; NaN before its start."""
+    values = lists.values.to_numpy(zero_copy_only=False)
+    return np.where(at >= 0, values[lists.offsets.to_numpy()[:-1] + np.maximum(at, 0)], np.nan)
+
+
+def _mean(window: np.ndarray, min_known: int = 1) -> np.ndarray:
+    known = np.count_nonzero(~np.isnan(window), axis=0)
+    return np.nansum(window, axis=0) / np.where(known >= min_known, known, np.nan)
+
+
+def _level(months: list[np.ndarray]) -> np.ndarray:
+    level = _mean(np.array(months[-LEVEL_MONTHS:]), MIN_LEVEL_MONTHS)
+    return np.where(level != 0, level, np.nan)
+
+
+@dataclass(frozen=True)
+class Launches:
+    """Series of which the first ``known`` months may be used, each with a model, and the shared monthly rates."""
+
+    y: pa.Array
+    uc: pa.Array
+    ys: pa.Array
+    ucs: pa.Array
+    coef: np.ndarray
+    intercept: np.ndarray
+    start: np.ndarray
+    known: np.ndarray
+    origin: np.ndarray
+    rates: np.ndarray
+    first_rate_month: int
+
+    def _rate(self, at: np.ndarray) -> np.ndarray:
+        return np.where(at >= 0, self.rates[self.start + np.maximum(at, 0) - self.first_rate_month], np.nan)
+
+    def _predict(self, month: np.ndarray, ys: Lookback, ucs: Lookback, rate: Lookback) -> np.ndarray:
+        """The model's ``ys`` for a month, given the values so many months earlier. An unknown lag counts as level."""
+        lagged = np.nan_to_num([*map(ys, FLOW_LAGS), *map(ucs, STOCK_LAGS)], nan=1.0)
+        angle = 2 * np.pi * (month % 12 + 1) / 12
+        features = [*lagged, np.sin(angle), np.cos(angle), np.nan_to_num(rate(RATE_LAGS[0]) - rate(RATE_LAGS[1]))]
+        return self.intercept + sum(coef * feature for coef, feature in zip(self.coef, features, strict=True))
+
+    def last_errors(self, count: int) -> np.ndarray:
+        """The one-step errors of the last ``count`` complete months that are known, however old; NaN if fewer."""
+        has_ys, has_ucs = (lists.values.is_valid().to_numpy(zero_copy_only=False) for lists in (self.ys, self.ucs))
+        complete = np.flatnonzero(
+            np.all([*(np.roll(has_ys, lag) for lag in (0, *FLOW_LAGS)), *(np.roll(has_ucs, lag) for lag in STOCK_LAGS)], 0)
+        )
+        first = self.ys.offsets.to_numpy()[:-1]
+        newest = np.searchsorted(complete, first + self.known) - np.arange(count)[:, None]
+        at = np.append(-1, complete)[np.maximum(newest, 0)] - first
+        # A month that is too early borrowed its lags from the series before it in the batch, or belongs to that one.
+        at[at < max(*FLOW_LAGS, *STOCK_LAGS)] = -1
+        return _pick(self.ys, at) - self._predict(
+            self.start + at,
+            lambda lag: _pick(self.ys, at - lag),
+            lambda lag: _pick(self.ucs, at - lag),
+            lambda lag: self._rate(at - lag),
+        )
+
+    def forecast(self, bias: np.ndarray, rate_changes: np.ndarray, damping: float) -> np.ndarray:
+        """One row of ``y`` for each row of changes to the origin's rate. The stock is held flat.
 
-def _level(values: np.ndarray, month: int) -> np.ndarray:
-    """The mean of the months before this one; NaN if there are too few or it is 0."""
-    window = values[month - LEVEL_MONTHS : month]
-    known, total = np.count_nonzero(~np.isnan(window), axis=0), np.nansum(window, axis=0)
-    return total / np.where((known >= MIN_LEVEL_MONTHS) & (total != 0), known, np.nan)
-
-
-def continue_series(
-    y: np.ndarray,
-    uc: np.ndarray,
-    rate: np.ndarray,
-    coef: np.ndarray,
-    offset: np.ndarray,
-    origin_month: np.ndarray,
-    damping: float,
-) -> np.ndarray:
-    """Forecast from the last ``MEMORY`` months of ``y`` and ``uc``, for as many months as ``rate`` runs beyond them.
-
-    The stock is held flat. Predictions are relative to the trailing level, and are damped towards it.
-    """
-    horizon = len(rate) - MEMORY
-    fallback_level = np.maximum(np.nanmean(y[-LEVEL_MONTHS:], axis=0), MIN_LEVEL)
-    y, uc = (np.pad(values, ((0, horizon), (0, 0)), mode="edge") for values in (y, uc))
-    ys, ucs = np.full_like(y, np.nan), np.full_like(y, np.nan)
-    for month in range(LEVEL_MONTHS, len(y)):
-        level, h = _level(y, month), month - MEMORY + 1
-        if h > 0:
-            angle = 2 * np.pi * ((origin_month + h - 1) % 12 + 1) / 12
-            lagged = [*(ys[month - lag] for lag in FLOW_LAGS), *(ucs[month - lag] for lag in STOCK_LAGS)]
-            rate_change = np.nan_to_num(rate[month - RATE_LAGS[0]] - rate[month - RATE_LAGS[1]])
-            features = np.nan_to_num([*lagged, np.sin(angle), np.cos(angle), rate_change], nan=1.0)
-            relative = damping**h * (offset + (coef * features).sum(axis=0)) + 1 - damping**h
-            y[month] = np.maximum(relative * np.where(level > 0, level, fallback_level), 0.0)
-        ys[month], ucs[month] = y[month] / level, uc[month] / _level(uc, month)
-    return y[MEMORY:]
+        Predictions are relative to the trailing level, and are damped towards it.
+        """
+        recent = self.known + np.arange(-_MEMORY, 0)[:, None]
+        y, uc, ys, ucs = (list(_pick(lists, recent)) for lists in (self.y, self.uc, self.ys, self.ucs))
+        rate, last_rate = list(self._rate(recent)), self._rate(self.origin - self.start)
+        fallback_level = np.maximum(_mean(np.array(y[-LEVEL_MONTHS:])), MIN_LEVEL)
+        for h, change in enumerate(rate_changes, start=1):
+            predicted = self._predict(self.origin + h, lambda lag: ys[-lag], lambda lag: ucs[-lag], lambda lag: rate[-lag])
+            relative, level = damping**h * (predicted + bias) + 1 - damping**h, _level(y)
+            y.append(np.maximum(relative * np.where(level > 0, level, fallback_level), 0.0))
+            ys.append(y[-1] / level)
+            ucs.append(uc[-1] / _level(uc))
+            uc.append(uc[-1])
+            rate.append(last_rate + change)
+        return np.array(y[_MEMORY:])

@@ -1,126 +1,101 @@
 """One forecast run, whose steps are computed on demand and at most once."""
 
-import datetime
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.dates import month_start
 from tallyworks.operators.joins import broadcast_if_small
 from tallyworks.operators.rows import side_by_side
-from tallyworks.operators.timeseries import fill_months
-from tallyworks.plans.forecast import accuracy, features, intervals, models, outlook, panel, projection, rates
+from tallyworks.plans.forecast import accuracy, features, intervals, models, outlook, panel, projection
 from tallyworks.plans.forecast.config import ForecastConfig
-from tallyworks.plans.forecast.panel import SERIES
-from tallyworks.sources.tables import stage
+from tallyworks.plans.forecast.models import Model, Trial
+from tallyworks.plans.forecast.rates import Calendar, read_calendar
+from tallyworks.plans.forecast.series import pack_series
+from tallyworks.sources.tables import checkpoint, run_together
 
 
 class ForecastRun:
     """All tables that follow from one set of housing returns and one configuration.
 
-    The returns are read twice: for the calendar, and for ``series``, which is stored with one row per series.
-    Everything else is derived from that table and from a few rows of models and quantiles.
+    The returns are read twice: for the calendar, and for ``series``, which is checkpointed with one row per
+    series. Everything else is derived from that table and from a few models and quantiles.
     """
 
     def __init__(self, returns: DataFrame, config: ForecastConfig | None = None):
+        self.spark = returns.sparkSession
         self.returns = returns
         self.config = config or ForecastConfig()
 
     @cached_property
-    def calendar(self) -> DataFrame:
-        """Every month of the reported span, with the latest rate known in it."""
-        return broadcast_if_small(fill_months(rates.monthly_rates(self.returns), [], "period"))
-
-    @cached_property
-    def end(self) -> datetime.date | None:
-        """The panel's last month; None if the panel is empty."""
-        return max((row["period"] for row in self.calendar.where("in_panel AND NOT inserted").collect()), default=None)
-
-    def origin(self, lag: int) -> datetime.date:
-        """The month ``lag`` months before the end. For an empty panel any month will do."""
-        end = self.end or datetime.date(2000, 1, 1)
-        years, month = divmod(end.month - 1 - lag, 12)
-        return datetime.date(end.year + years, month + 1, 1)
-
-    @property
-    def cutoff(self) -> datetime.date:
-        """The last month before the holdout."""
-        return self.origin(self.config.holdout)
-
-    @property
-    def tuning_origin(self) -> datetime.date:
-        """The last month before the validation months, which end at the cutoff."""
-        return self.origin(self.config.holdout + self.config.validation)
+    def calendar(self) -> Calendar:
+        """The panel's last month, and the rate in every month."""
+        return read_calendar(self.returns)
 
     @property
-    def backtest_origins(self) -> list[datetime.date]:
-        """The months from which the forecast is replayed."""
-        return [self.origin(lag) for lag in self.config.backtest_lags]
+    def cutoff(self) -> int:
+        """The number of the last month before the holdout."""
+        return self.calendar.end - self.config.holdout
 
     @cached_property
-    def smooth(self) -> DataFrame:
-        """The gap-free, smoothed panel. Every later "actual" is one of these values."""
-        return panel.smooth_panel(panel.build_panel(self.returns), self.config.smoothing)
+    def smoothed(self) -> DataFrame:
+        """The gap-free, smoothed district months. Every later "actual" is one of these values."""
+        return panel.smooth(panel.reported_months(self.returns), self.config.smoothing)
 
-    @cached_property
-    def features(self) -> DataFrame:
-        """The smoothed panel with its scale and features."""
-        return features.with_features(panel.with_scale(self.smooth), self.calendar)
+    def packed(self, *fields: str) -> DataFrame:
+        """One row per series, with these of its monthly fields as arrays. Spark prunes the windows of the others."""
+        months = features.with_levels(panel.with_scale(self.smoothed))
+        return pack_series(months, fields, self.config.intermittent_share)
 
     @cached_property
     def series(self) -> DataFrame:
-        """One stored row per series, with its months as arrays."""
-        flags = panel.intermittency("reported", self.config.intermittent_share)
-        packed = features.pack_series(self.features, ["y", "uc", "rate", "scale"], features.training_rows(), *flags)
-        return stage(packed, "forecast-series")
-
-    @cached_property
-    def training(self) -> DataFrame:
-        """The complete feature rows, read back from the stored series."""
-        return self.series.select(*SERIES, F.inline("training"))
+        """The checkpointed series with all that the models need. The calendar is read at the same time."""
+        steps = [lambda: checkpoint(self.packed("y", "uc", "ys", "ucs", "scale")), lambda: self.calendar]
+        return run_together(self.spark, steps)[0]
 
-    def fit(self, training: DataFrame) -> DataFrame:
-        """The models of every penalty at every origin that the run needs."""
-        origins = [*self.backtest_origins, self.tuning_origin, self.cutoff, self.origin(0)]
-        return models.fit_models(training, origins, self.config.alphas)
+    def examples(self, only: range | None = None) -> DataFrame:
+        """The complete feature rows of all months, or of those with the given numbers."""
+        return features.feature_rows(self.series, self.calendar, only).where("complete")
 
     @cached_property
-    def all_models(self) -> DataFrame:
-        """The fitted models of all penalties."""
-        return broadcast_if_small(self.fit(self.training))
+    def all_models(self) -> list[Model]:
+        """The models of every penalty, at every origin that tuning, backtests and the final forecast need."""
+        lags = (*self.config.backtest_lags, self.config.holdout + self.config.validation, 0)
+        return models.fit_models(self.examples(), (self.calendar.end - lag for lag in lags), self.config.alphas)
 
     @cached_property
-    def alpha_choice(self) -> DataFrame:
-        """Each penalty's loss on the validation months, which lie before the holdout."""
-        period = F.col("period")
-        validation = self.training.where((period > self.tuning_origin) & (period <= self.cutoff))
-        candidates = self.all_models.where(F.col("origin") == self.tuning_origin)
-        return models.select_alpha(validation, candidates, list(panel.TARGETS) if self.end else [], self.config)
+    def trials(self) -> list[Trial]:
+        """Each penalty's loss on the validation months, which end at the cutoff."""
+        fitted, origin = self.all_models, self.cutoff - self.config.validation
+        validation = self.examples(range(origin + 1, self.cutoff + 1))
+        targets = panel.TARGETS if self.calendar.end else ()
+        return models.try_alphas(validation, (model for model in fitted if model.origin == origin), targets, self.config)
 
-    @cached_property
-    def models(self) -> DataFrame:
-        """The models of the chosen penalties, with the rate at their origin.
+    def chosen_models(self, lags: Sequence[int] | None = None) -> list[Model]:
+        """The models of the chosen penalties, at the origins that many months before the end; by default at all.
 
         The choice made at the cutoff serves earlier origins too, which is a small look ahead for them.
         """
-        origin_rates = self.calendar.select(F.col("period").alias("origin"), F.col("rate").alias("origin_rate"))
-        chosen = self.alpha_choice.where("chosen").select("target", "alpha").join(self.all_models, ["target", "alpha"])
-        return broadcast_if_small(chosen.join(origin_rates, "origin", "left"))
+        choices = {(trial.target, trial.alpha) for trial in self.trials if trial.chosen}
+        chosen = [model for model in self.all_models if (model.target, model.alpha) in choices]
+        return [model for model in chosen if lags is None or self.calendar.end - model.origin in lags]
 
-    def launches(self, origins: list[datetime.date] | None = None) -> DataFrame:
-        """Each series ready to be forecast from the given origins, by default from all."""
-        wanted = self.models if origins is None else self.models.where(F.col("origin").isin(origins))
-        return projection.launch(self.series, wanted, self.config)
+    def launches(self, lags: Sequence[int] | None = None) -> DataFrame:
+        """Each series ready to be forecast with each of ``chosen_models``."""
+        return projection.launch(self.series, self.chosen_models(lags))
 
     @cached_property
     def backtest(self) -> DataFrame:
         """The replayed forecasts from all backtest origins."""
-        return projection.backtest(self.launches(self.backtest_origins), self.config)
+        return projection.replay(self.launches(self.config.backtest_lags), self.calendar, self.config)
 
     @cached_property
     def holdout(self) -> DataFrame:
         """The replayed forecast from the cutoff."""
-        return projection.backtest(accuracy.with_seasonal_error(self.launches([self.cutoff])), self.config)
+        launches = accuracy.with_seasonal_error(self.launches([self.config.holdout]))
+        return projection.replay(launches, self.calendar, self.config)
 
     @cached_property
     def receipts(self) -> DataFrame:
@@ -128,14 +103,14 @@ class ForecastRun:
         return accuracy.receipts(self.holdout)
 
     @cached_property
-    def error_scales(self) -> DataFrame:
-        """Each series' typical error before the holdout."""
-        return stage(intervals.error_scales(self.backtest, self.cutoff), "error-scales")
+    def error_profiles(self) -> DataFrame:
+        """Each series' backtest errors, summed up and checkpointed."""
+        return checkpoint(intervals.error_profiles(self.backtest, month_start(F.lit(self.cutoff))))
 
     @cached_property
     def calibration_scores(self) -> DataFrame:
         """The ranked holdout errors of the regular series."""
-        return intervals.calibration_scores(self.holdout, self.error_scales)
+        return intervals.calibration_scores(self.error_profiles)
 
     @cached_property
     def pooled_quantiles(self) -> DataFrame:
@@ -150,43 +125,45 @@ class ForecastRun:
     @cached_property
     def final_launches(self) -> DataFrame:
         """Each series with the model that has seen all data."""
-        return self.launches([self.origin(0)])
+        return self.launches([0])
 
     @cached_property
     def baseline(self) -> DataFrame:
         """Each series' forecast path under a flat rate."""
-        return projection.with_path(self.final_launches, self.config.horizon, self.config)
+        return projection.with_path(self.final_launches, self.config.horizon, self.calendar, self.config)
+
+    def scenario_paths(self, scenarios: Mapping[str, int]) -> DataFrame:
+        """Each series' forecast path under each named change of the rate, in basis points."""
+        return projection.with_scenario_paths(self.final_launches, scenarios, self.calendar, self.config)
 
     @cached_property
     def bounded(self) -> DataFrame:
         """The baseline month by month, with its bands."""
-        own = intervals.own_quantiles(self.backtest)
-        return intervals.with_bounds(self.baseline, self.error_scales, own, self.pooled_quantiles)
+        return intervals.with_bounds(self.baseline, self.error_profiles, self.pooled_quantiles)
 
     @cached_property
     def scenarios(self) -> DataFrame:
         """The forecast under each configured scenario."""
-        return outlook.scenarios(projection.with_scenario_paths(self.final_launches, self.config.scenarios, self.config))
+        return outlook.scenarios(self.scenario_paths(self.config.scenarios))
 
     @cached_property
     def sensitivity(self) -> DataFrame:
         """How the forecast responds to a higher rate."""
-        paths = projection.with_scenario_paths(self.final_launches, outlook.SENSITIVITY_SCENARIOS, self.config)
-        return outlook.rate_sensitivity(paths)
+        return outlook.rate_sensitivity(self.scenario_paths(outlook.SENSITIVITY_SCENARIOS))
 
     @cached_property
     def top_features(self) -> DataFrame:
         """The strongest features of each target's final model."""
-        return models.top_features(self.models.where(F.col("origin") == self.origin(0)))
+        return models.top_feature_table(self.spark, self.chosen_models([0]))
 
     def summary(self, metrics: DataFrame) -> DataFrame:
         """One row on the whole run, given its holdout metrics: data span, error against the benchmark, coverage."""
-        end = F.lit(self.end).cast("date")
+        end = F.max(F.col("start") + F.size("y") - 1)
         span = self.series.agg(
             F.count("*").alias("series_count"),
-            F.min("start").alias("data_start"),
-            end.alias("data_end"),
-            F.add_months(end, 1 - self.config.holdout).alias("holdout_start"),
+            month_start(F.min("start")).alias("data_start"),
+            month_start(end).alias("data_end"),
+            month_start(end + 1 - self.config.holdout).alias("holdout_start"),
         )
         wins = metrics.agg(F.count_if(accuracy.beats_naive()).alias("series_beating_naive"))
         bands = (F.max(F.when(F.col("band") == b, F.col("coverage"))).alias(f"coverage_{b}") for b in intervals.BANDS)

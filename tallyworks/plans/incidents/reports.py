@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.functions.dates import month_number, month_start
 from tallyworks.functions.numbers import Rounding, round_quotient, safe_ratio
 from tallyworks.operators.quantiles import median_and_spread
 from tallyworks.operators.ranking import join_ordered, numbered, top_k, top_k_per_group
@@ -89,8 +90,9 @@ def unknown_codes(tallies: DataFrame, codes: DataFrame) -> DataFrame:
 def monthly_trend(tallies: DataFrame) -> DataFrame:
     """Delays per calendar month from the first to the last dated one, with zeros for an empty month."""
     months = tally_by(tallies, "month_start").where(F.col("month_start").isNotNull())
-    dense = fill_months(months, [], "month_start", zeroed=["incidents", "total_min"])
-    return dense.drop("inserted").withColumn("total_hours", _hours())
+    dense = fill_months(months.select(month_number(F.col("month_start")).alias("month"), "incidents", "total_min"), "month")
+    first_day = month_start(F.col("month")).alias("month_start")
+    return dense.select(first_day, "incidents", "total_min", _hours().alias("total_hours"))
 
 
 def hourly_profile(tallies: DataFrame) -> DataFrame:
@@ -118,7 +120,7 @@ def station_scorecard(tallies: DataFrame, codes: DataFrame, causes: int = 3) ->
     named = tallies.where(F.col("station_clean").isNotNull())
     totals = F.sum("incidents").alias("incidents"), F.sum("total_min").alias("total_min")
     lengths = tally_by(named, *station, "min_delay")
-    profile = median_and_spread(lengths, station, "min_delay", F.col("incidents"), MIN_SPREAD, *totals)
+    profile = median_and_spread(lengths, station, "min_delay", "incidents", MIN_SPREAD, *totals)
 
     explained = tally_by(with_cause(named, codes).where(F.col("cause").isNotNull()), *station, "cause")
     costliest = top_k_per_group(explained, station, [F.desc("total_min"), "cause"], causes)

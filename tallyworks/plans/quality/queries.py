@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import ISO_DATE, US_DATE, is_date
-from tallyworks.functions.numbers import is_number
+from tallyworks.functions.numbers import to_number
 from tallyworks.operators.rows import fan_out, union_by_name
 from tallyworks.plans.forecast.panel import figure, has_real_month, is_surveyed
 from tallyworks.plans.incidents.clean import line_name, lost_time
@@ -43,6 +43,6 @@ def extract_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         _check_rules(read_incidents(spark, data_dir).join(codes, "code", "left"), incident_rules),
         _check_rules(log, {"log_date": is_date(F.col("log_date"), ISO_DATE)}),
         _check_rules(lines, {name: is_date(F.col(name), US_DATE) for name in DATE_COLUMNS}),
-        _check_rules(subscribers, {"total_charges": is_number(F.col("total_charges"))}),
+        _check_rules(subscribers, {"total_charges": to_number(F.col("total_charges")).isNotNull()}),
         _check_rules(returns, housing_rules),
     )

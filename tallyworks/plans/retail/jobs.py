@@ -12,7 +12,7 @@ from tallyworks.plans.retail import tables
 from tallyworks.plans.retail.store import RetailStore
 from tallyworks.sources.csv_extracts import parse_csv_extracts
 from tallyworks.sources.csv_tables import describe_exports, export_tables, write_csv
-from tallyworks.sources.schemas import SCHEMAS
+from tallyworks.sources.schemas import declared_schema
 from tallyworks.sources.tables import cached, read_table, row_counts, write_tables
 
 
@@ -21,7 +21,7 @@ def ingest_order_files(files: DataFrame, output_dir: str) -> DataFrame:
 
     Records with more fields than their header go to ``quarantine``.
     """
-    raw = StructType.fromDDL(SCHEMAS["order_lines"])
+    raw = declared_schema("order_lines")
     typed = StructType([StructField(c.name, DateType()) if c.name in tables.DATE_COLUMNS else c for c in raw])
     with cached(parse_csv_extracts(files, typed, US_DATE)) as records:
         overlong = F.col("overlong_record").isNotNull()

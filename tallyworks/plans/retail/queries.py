@@ -43,6 +43,16 @@ def retail_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.load_increment(spark, data_dir, scratch_folder(spark, "retail-store"))
 
 
+def retail_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per customer, from their first valid line."""
+    return tables.CUSTOMER.rows(_lines(spark, data_dir))
+
+
+def retail_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per product, from its first valid line."""
+    return tables.PRODUCT.rows(_lines(spark, data_dir))
+
+
 def retail_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order, from its first valid line."""
     return tables.ORDER.rows(_lines(spark, data_dir))

@@ -7,13 +7,15 @@ joins anything to the lines. Money is summed exactly and rounded half away from
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.dates import ISO_MONTH, months_apart
+from tallyworks.functions.dates import ISO_MONTH, month_number, month_start
 from tallyworks.functions.numbers import Rounding, round_money, round_quotient
 from tallyworks.operators.ranking import numbered, top_k_per_group
 from tallyworks.plans.retail.tables import CUSTOMER, ORDER, PRODUCT
 
 ROUNDING = Rounding.HALF_AWAY
 
+_LABELS = ("category", "sub_category")
+
 
 def _sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
@@ -51,9 +53,26 @@ def yearly_growth(lines: DataFrame) -> DataFrame:
     )
 
 
-def _product_totals(lines: DataFrame) -> DataFrame:
-    counts = F.count("*").alias("line_items"), F.count("discount").alias("discounts")
-    return PRODUCT.roll_up(lines.where(F.col("product_id").isNotNull()), *_sums("sales", "profit", "discount"), *counts)
+def _listing_totals(lines: DataFrame, *by: str) -> DataFrame:
+    """The lines of named products, added up by product, by the labels that they claim, and by further columns.
+
+    Finding a first text value needs a sort. After this hashed aggregate, only a few rows per product are sorted.
+    """
+    listings = lines.where(F.col("product_id").isNotNull()).groupBy("product_id", *_LABELS, *by)
+    return listings.agg(
+        F.min("row_id").alias("row_id"),
+        F.count("*").alias("line_items"),
+        F.count_if(F.col("profit") < 0).alias("loss_lines"),
+        F.sum("discount").alias("discount_sum"),
+        F.count("discount").alias("discounts"),
+        *_sums("sales", "profit"),
+    )
+
+
+def _product_totals(lines: DataFrame, *by: str) -> DataFrame:
+    firsts = (F.min_by(name, "row_id").alias(name) for name in (*_LABELS, "row_id"))
+    totals = _sums("line_items", "loss_lines", "discount_sum", "discounts", "sales", "profit")
+    return _listing_totals(lines, *by).groupBy("product_id", *by).agg(*firsts, *totals)
 
 
 def top_subcategories(lines: DataFrame, k: int = 10) -> DataFrame:
@@ -66,10 +85,10 @@ def top_subcategories(lines: DataFrame, k: int = 10) -> DataFrame:
 
 def loss_makers(lines: DataFrame) -> DataFrame:
     """The sub-categories that lose money, worst first, with the plain mean of their discounts."""
-    groups = _product_totals(lines).groupBy("sub_category").agg(*_sums("profit", "discount", "discounts", "line_items"))
+    groups = _product_totals(lines).groupBy("sub_category").agg(*_sums("profit", "discount_sum", "discounts", "line_items"))
     losing = groups.where(F.col("profit") < 0).select(
         "sub_category",
-        _percent(F.col("discount"), F.col("discounts")).alias("avg_discount_pct"),
+        _percent(F.col("discount_sum"), F.col("discounts")).alias("avg_discount_pct"),
         _whole("profit").alias("total_profit"),
         "line_items",
     )
@@ -78,17 +97,7 @@ def loss_makers(lines: DataFrame) -> DataFrame:
 
 def discount_profile(lines: DataFrame) -> DataFrame:
     """Revenue, profit and losing lines for each sub-category at each discount."""
-    offers = (
-        lines.where(F.col("product_id").isNotNull())
-        .groupBy("product_id", "discount")
-        .agg(
-            F.min("row_id").alias("row_id"),
-            F.min_by("sub_category", "row_id").alias("sub_category"),
-            F.count("*").alias("line_items"),
-            F.count_if(F.col("profit") < 0).alias("loss_lines"),
-            *_sums("sales", "profit"),
-        )
-    )
+    offers = _product_totals(lines, "discount")
     # However many lines a product has, its window holds one row per two-digit discount.
     filed = offers.withColumn("sub_category", F.min_by("sub_category", "row_id").over(Window.partitionBy("product_id")))
     groups = filed.groupBy("sub_category", "discount").agg(*_sums("line_items", "loss_lines", "sales", "profit"))
@@ -101,9 +110,10 @@ def _customer_cohorts(lines: DataFrame) -> DataFrame:
     The set holds distinct months and not orders, so the calendar bounds it for the busiest customer too.
     """
     orders = ORDER.rows(lines).where(F.col("customer_id").isNotNull())
-    active = orders.groupBy("customer_id").agg(F.collect_set(F.trunc("order_date", "month")).alias("months"))
-    ages = F.transform("months", lambda month: months_apart(month, F.col("cohort")))
-    return active.withColumn("cohort", F.array_min("months")).select("cohort", ages.alias("ages"))
+    month = month_number(F.col("order_date"))
+    active = orders.groupBy("customer_id").agg(F.min(month).alias("first"), F.collect_set(month).alias("months"))
+    ages = F.transform("months", lambda number: number - F.col("first"))
+    return active.select(month_start(F.col("first")).alias("cohort"), ages.alias("ages"))
 
 
 def cohort_retention(lines: DataFrame, months: int = 12) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import join_null_safe, keep_keys
-from tallyworks.operators.rows import last_row_per_key
+from tallyworks.operators.rows import first_row_per_key
 from tallyworks.plans.retail import tables
 from tallyworks.plans.retail.tables import ENTITIES, ORDER
 from tallyworks.sources.keyed_table import KeyedTable
@@ -30,7 +30,7 @@ def accepted_messages(lines: KeyedTable, messages: DataFrame, version: int) -> D
 
     Redelivered and overtaken messages drop out here, so neither their order nor their batching matters.
     """
-    newest = stage(last_row_per_key(messages, ["row_id"], _revision()), "newest-messages")
+    newest = stage(first_row_per_key(messages, ["row_id"], [F.desc(name) for name in REVISION]), "newest-messages")
     stored = lines.lookup(newest, version)
     earlier = stored.select("row_id", _revision().alias("stored_revision"), F.struct("*").alias("previous"))
     is_newer = F.col("stored_revision").isNull() | (_revision() > F.col("stored_revision"))

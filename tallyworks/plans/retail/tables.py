@@ -23,8 +23,7 @@ class Entity:
 
     def rows(self, lines: DataFrame) -> DataFrame:
         """One row per id among valid lines, null counting as one id."""
-        described = lines.select(self.key, *self.attributes, "row_id")
-        return first_row_per_key(described, [self.key], F.col("row_id")).drop("row_id")
+        return first_row_per_key(lines, [self.key], ["row_id"]).select(self.key, *self.attributes)
 
     def roll_up(self, lines: DataFrame, *measures: Column) -> DataFrame:
         """As ``rows``, with aggregates over each id's lines. This saves joining the lines to the table."""

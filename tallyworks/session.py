@@ -14,6 +14,8 @@ def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # A job generates more classes than the default cache of 100 holds, and an evicted class loses its JIT work.
+        "spark.sql.codegen.cache.maxEntries": "5000",
         # Recording the Python call site of every column expression triples the time it takes to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

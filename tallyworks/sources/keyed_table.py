@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tallyworks.operators.joins import keep_keys, remove_keys
-from tallyworks.operators.rows import last_row_per_key
+from tallyworks.operators.rows import first_row_per_key
 from tallyworks.sources.folders import is_complete, list_names
 from tallyworks.sources.tables import write_table
 
@@ -148,5 +148,5 @@ class KeyedTable:
     def _newest(self, scans: Sequence[DataFrame]) -> DataFrame:
         rows = reduce(DataFrame.union, scans)
         if len(scans) > 1:
-            rows = last_row_per_key(rows, self.key, F.col("_step"))
+            rows = first_row_per_key(rows, self.key, [F.desc("_step")])
         return rows.where(F.col("_step").bitwiseAND(1) == 1).drop("_step")

@@ -1,5 +1,7 @@
 """Declared schemas of the raw tables. Fields that people type are text, so that junk can be counted."""
 
+from pyspark.sql.types import StructType
+
 _INCIDENT = "log_time string, day_name string, station string, code string, min_delay int, line string"
 
 _ORDER_LINE = """
@@ -36,3 +38,8 @@ SCHEMAS = {
     "housing_updates": f"update_id bigint, release_no int, {_HOUSING_RETURN}",
     "housing_workbooks": "file_name string, content binary",
 }
+
+
+def declared_schema(table: str) -> StructType:
+    """The schema of a raw table."""
+    return StructType.fromDDL(SCHEMAS[table])

@@ -3,13 +3,16 @@
 from pyspark.sql import SparkSession
 
 from tallyworks.plans.churn.features import model_rows
+from tallyworks.plans.churn.jobs import MODEL_FOLDER
 from tallyworks.plans.churn.model import ChurnModel
 from tallyworks.streaming.runner import UNTIL_CAUGHT_UP, LiveTable, Pace, append_to_table, stream_table
 
 
-def append_churn_scores(
-    spark: SparkSession, data_dir: str, output_dir: str, model_dir: str, pace: Pace = UNTIL_CAUGHT_UP
-) -> LiveTable:
-    """Score arriving subscribers with a stored model, which stays fixed, and append them to the table ``scores``."""
-    scores = ChurnModel.load(spark, model_dir).score(model_rows(stream_table(spark, data_dir, "subscribers", pace)))
-    return append_to_table(scores.select("subscriber_id", "churn_prob", "high_risk"), output_dir, "scores", pace)
+def append_churn_scores(spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = UNTIL_CAUGHT_UP) -> LiveTable:
+    """Score arriving subscribers with the ``model`` stored in the output folder, and append them to ``live_scores``.
+
+    The model is read once, so its levels, scaling and coefficients are the same for every batch.
+    """
+    model = ChurnModel.load(spark, f"{output_dir}/{MODEL_FOLDER}")
+    scores = model.score(model_rows(stream_table(spark, data_dir, "subscribers", pace)))
+    return append_to_table(scores.select("subscriber_id", "churn_prob", "high_risk"), output_dir, "live_scores", pace)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyworks.plans.incidents.clean import clean_delays, combine_extracts, with_cause
 from tallyworks.plans.incidents.reports import as_tallies, tally_by
 from tallyworks.sources.keyed_table import KeyedTable
-from tallyworks.sources.tables import read_table
+from tallyworks.sources.tables import checkpoint, read_table
 from tallyworks.streaming.runner import UNTIL_CAUGHT_UP, LiveTable, Pace, append_to_table, start, stream_table
 
 
@@ -29,5 +29,10 @@ def track_monthly_delays(spark: SparkSession, data_dir: str, output_dir: str, pa
     key = ["line_name", "month_start"]
     totals = tally_by(dated, *key)
     table = KeyedTable(spark, f"{output_dir}/monthly_delays", key, totals.schema)
-    writer = totals.writeStream.outputMode("complete").foreachBatch(lambda rows, batch: table.replace(batch, rows))
+
+    def store(rows: DataFrame, batch: int) -> None:
+        # Spark saves a batch's state only as its rows are read, and a replayed batch may need no write.
+        table.replace(batch, checkpoint(rows).coalesce(1))
+
+    writer = totals.writeStream.outputMode("complete").foreachBatch(store)
     return LiveTable(start(writer, output_dir, pace), table.read)

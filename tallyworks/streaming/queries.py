@@ -30,5 +30,5 @@ def stream_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_churn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store a churn model, then the stored scores once the subscribers have been consumed."""
     folder = scratch_folder(spark, "churn-stream")
-    store_model(spark, data_dir, f"{folder}/model")
-    return churn.append_churn_scores(spark, data_dir, folder, f"{folder}/model").final()
+    store_model(spark, data_dir, folder)
+    return churn.append_churn_scores(spark, data_dir, folder).final()

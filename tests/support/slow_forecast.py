@@ -12,6 +12,8 @@ from statistics import fmean, median
 
 import numpy as np
 
+from tests.support.compare import expected
+
 ALPHAS = (0.3, 1.0, 3.0, 10.0, 30.0)
 NAMES = ("ys_lag1", "ys_lag3", "ys_lag6", "ucs_lag6", "ucs_lag12", "month_sin", "month_cos", "rate_d12")
 LEVELS = {95: ("0.025", "0.975"), 80: ("0.10", "0.90"), 50: ("0.25", "0.75")}
@@ -343,3 +345,7 @@ class SlowForecast:
         wapes = errors([row[3:] for row in self.backtest_receipts()])
         wins = sum(row[8] for row in self.forecast_diagnostics())
         return [(len(self.series), *span, *wapes, wins, *(row[3] for row in self.interval_coverage()))]
+
+
+def slow_forecast(data_dir: str) -> SlowForecast:
+    return SlowForecast(*(expected(data_dir, name).to_pylist() for name in ("panel_build", "driver_series")))

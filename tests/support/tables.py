@@ -7,9 +7,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from tallyworks.sources.schemas import SCHEMAS
+from tallyworks.sources.schemas import SCHEMAS, declared_schema
 
 NEVER_NULL = {
     "log_id", "code_id", "file_name", "row_id", "feed_id", "changed_at", "subscriber_id", "update_id", "release_no",
@@ -25,12 +24,18 @@ def read_rows(data_dir: str | Path, table: str) -> list[dict]:
     return pq.read_table(Path(data_dir) / f"{table}.parquet").to_pylist()
 
 
+def files_in(folder: Path) -> dict[str, int]:
+    return {file.name: file.stat().st_mtime_ns for file in folder.iterdir()}
+
+
 def add_file(data_dir: Path, table: str, rows: list[dict], schema: pa.Schema | None = None) -> str:
     """Add one file to a raw table; columns that a row leaves out are null."""
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    schema = schema or to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
-    pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{uuid.uuid4().hex}.parquet")
+    schema = schema or to_arrow_schema(declared_schema(table))
+    # A running stream must not see the file half written, and it skips names that start with a dot.
+    pq.write_table(pa.Table.from_pylist(rows, schema), folder / ".arriving")
+    (folder / ".arriving").rename(folder / f"{uuid.uuid4().hex}.parquet")
     return str(data_dir)
 
 

@@ -1,36 +1,95 @@
 """Every step of the forecast that needs a model, against a brute-force version."""
 
+from functools import partial
+
 import pytest
 
-from tallyworks.plans.forecast import accuracy, queries
+from tallyworks.plans.forecast import accuracy, projection, queries
+from tallyworks.plans.forecast.config import ForecastConfig
+from tallyworks.plans.forecast.models import Model
 from tallyworks.plans.forecast.run import ForecastRun
-from tallyworks.sources.tables import read_table
-from tests.support.compare import assert_same_rows, expected
-from tests.support.housing import odd_returns, short_returns
-from tests.support.slow_forecast import SlowForecast
+from tallyworks.sources.tables import read_table, run_together
+from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.housing import month_text, odd_returns, short_returns
+from tests.support.slow_forecast import SlowForecast, slow_forecast
 from tests.support.tables import add_file
 
 STEPS = [name for name in vars(SlowForecast) if not name.startswith("_") and name != "holdout_metrics"]
 RETURNS = {"odd": odd_returns(), "untuned": short_returns(33), "unmodelled": short_returns(14), "empty": []}
 
 
-@pytest.fixture(scope="module", params=["sample", *RETURNS])
-def case(request, spark, sample_dir, tmp_path_factory) -> tuple[ForecastRun, SlowForecast]:
-    data_dir = sample_dir
-    if request.param in RETURNS:
-        data_dir = add_file(tmp_path_factory.mktemp("returns"), "housing_months", RETURNS[request.param])
-    slow = SlowForecast(*(expected(data_dir, name).to_pylist() for name in ("panel_build", "driver_series")))
-    return ForecastRun(read_table(spark, data_dir, "housing_months")), slow
+@pytest.fixture(scope="module")
+def cases(spark, sample_dir, tmp_path_factory) -> dict[str, tuple[ForecastRun, SlowForecast]]:
+    folders = {name: add_file(tmp_path_factory.mktemp(name), "housing_months", rows) for name, rows in RETURNS.items()}
+    return {
+        name: (ForecastRun(read_table(spark, data_dir, "housing_months")), slow_forecast(data_dir))
+        for name, data_dir in {**folders, "sample": sample_dir}.items()
+    }
+
+
+def one_district(tmp_path, completions: dict[int, int]) -> str:
+    row = {"district": "Vale", "dwelling_type": "Multi-Unit", "surveyed": "Yes", "under_construction": "50"}
+    rows = [{**row, "row_id": m, "report_month": month_text(m), "completions": str(y)} for m, y in completions.items()]
+    return add_file(tmp_path, "housing_months", rows)
+
+
+def vale(rows):
+    return rows.where("target = 'Multi' AND district = 'Vale'")
 
 
 @pytest.mark.parametrize("step", STEPS)
-def test_step_matches_brute_force(spark, monkeypatch, case, step):
-    run, slow = case
-    # The steps share one run, so that the models are fitted once per input.
-    monkeypatch.setattr(queries, "_run", lambda *_: run)
-    assert_same_rows(getattr(queries, step)(spark, ""), getattr(slow, step)(), tolerance=1e-9)
+def test_step_matches_brute_force(spark, monkeypatch, cases, step):
+    # The steps share one run per input, so that its models are fitted once.
+    monkeypatch.setattr(queries, "_run", lambda _, name: cases[name][0])
+
+    def check(name: str) -> None:
+        assert_same_rows(getattr(queries, step)(spark, name), getattr(cases[name][1], step)(), tolerance=1e-9)
+
+    run_together(spark, [partial(check, name) for name in cases])
+
+
+def test_holdout_metrics_match_brute_force(cases):
+    for run, slow in cases.values():
+        assert_same_rows(accuracy.holdout_metrics(run.holdout), slow.holdout_metrics(), tolerance=1e-9)
+
+
+@pytest.mark.parametrize("name", ["forecast_features", "forecast_seasonal_naive", "intermittent_series", "rate_paths"])
+def test_odd_series_match_sql(spark, tmp_path, name):
+    data_dir = add_file(tmp_path, "housing_months", RETURNS["odd"])
+    assert_matches_sql(getattr(queries, name)(spark, data_dir), data_dir, name)
+
+
+def test_a_missing_month_is_smoothed_as_zero(spark, tmp_path):
+    months = vale(queries.panel_smooth(spark, one_district(tmp_path, {0: 3, 2: 6}))).orderBy("period").collect()
+    assert [(row.y, row.inserted) for row in months] == [(3.0, False), (1.5, True), (3.0, False)]
+
+
+def test_reported_zeros_make_a_series_intermittent_but_absent_months_do_not(spark, tmp_path):
+    zeros = one_district(tmp_path / "zeros", {month: 5 * (month > 2) for month in range(10)})
+    absent = one_district(tmp_path / "absent", dict.fromkeys([0, 4, 5, 6, 7, 8, 9], 5))
+    assert [vale(queries.intermittent_series(spark, folder)).first().intermittent for folder in (zeros, absent)] == [True, False]
+
+
+def test_a_model_that_predicts_the_level_continues_a_constant_series(spark, tmp_path):
+    run = ForecastRun(read_table(spark, one_district(tmp_path, dict.fromkeys(range(30), 8)), "housing_months"))
+    launches = projection.launch(run.series, [Model("Multi", run.calendar.end, 1.0, 0, 1.0, [0.0] * 8)])
+    assert vale(projection.with_path(launches, 36, run.calendar, run.config)).first().path == pytest.approx([8] * 36)
+
+
+def test_a_rate_change_takes_seven_months_to_show(cases):
+    changes = cases["sample"][0].sensitivity.collect()
+    assert all(row.pct_change_per_plus100bp == 0 for row in changes if row.horizon_month <= 6)
+    assert any(row.pct_change_per_plus100bp != 0 for row in changes if row.horizon_month == 12)
+
+
+def test_horizon_and_scenarios_follow_the_configuration(cases):
+    config = ForecastConfig(horizon=5, holdout=6, backtest_lags=(12, 6), scenarios={"Crunch": 300})
+    run = ForecastRun(cases["untuned"][0].returns, config)
+    assert run.scenarios.groupBy("scenario").count().collect() == [("Crunch", 9 * 5)]
+    assert run.bounded.where("lower_80 <= upper_80").count() == 9 * 5
 
 
-def test_holdout_metrics_match_brute_force(case):
-    run, slow = case
-    assert_same_rows(accuracy.holdout_metrics(run.holdout), slow.holdout_metrics(), tolerance=1e-9)
+@pytest.mark.parametrize("setting", [{"holdout": 7}, {"default_alpha": 2.0}])
+def test_inconsistent_settings_are_refused(setting):
+    with pytest.raises(ValueError):
+        ForecastConfig(**setting)
