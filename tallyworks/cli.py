@@ -5,12 +5,14 @@ import inspect
 import os
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.catalog import JOBS, STREAMS, all_queries
 from tallyworks.session import local_session
-from tallyworks.sources.csv_tables import import_csv, write_csv
-from tallyworks.sources.schemas import SCHEMAS
+from tallyworks.sources import imports
+from tallyworks.sources.csv_tables import write_csv
+from tallyworks.sources.schemas import SCHEMAS, declared_schema
 from tallyworks.sources.tables import write_table
 from tallyworks.streaming.runner import Pace
 
@@ -43,9 +45,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("output_dir")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running and look for files, e.g. every '5 minutes'")
 
-    load = command("import", list(SCHEMAS), "store CSV files as the input table NAME")
-    load.add_argument("source", help="a CSV file, folder or pattern")
-    load.add_argument("--rename", type=_renaming, nargs="+", default=[], metavar="HEADER=COLUMN")
+    load = command("import", list(SCHEMAS), "store CSV or XLSX files as the new input table NAME")
+    load.add_argument("source", help="a file, folder or pattern; one that ends in .xlsx is read as workbooks")
+    load.add_argument("--columns", type=_renaming, nargs="+", default=[], metavar="HEADER=COLUMN")
+    load.add_argument("--sheet", help="the sheet to read, by default the first")
+    load.add_argument("--header-row", type=int, default=1, help="the row of the sheet that holds the headers")
     return parser
 
 
@@ -53,7 +57,8 @@ def _describe() -> None:
     for title, functions in (("Queries", all_queries()), ("Jobs", JOBS), ("Streams", STREAMS)):
         print(f"{title}:")
         for name, function in functions.items():
-            print(f"  {name:<30}{inspect.getdoc(function).splitlines()[0]}")
+            summary = inspect.getdoc(function).splitlines()[0].replace("``", "")
+            print(f"  {name:<30}{summary}")
 
 
 def _session() -> SparkSession:
@@ -63,13 +68,22 @@ def _session() -> SparkSession:
     return local_session(os.cpu_count(), settings={"spark.log.level": "ERROR"})
 
 
+def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    places = args.source, args.data_dir, args.name
+    if "content" in declared_schema(args.name).names:
+        return imports.import_unopened(spark, *places)
+    if args.source.endswith(".xlsx"):
+        return imports.import_workbooks(spark, *places, dict(args.columns), args.sheet, args.header_row)
+    return imports.import_csv(spark, *places, dict(args.columns))
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.command == "job":
         return JOBS[args.name](spark, args.data_dir, args.output_dir)
     if args.command == "stream":
         return STREAMS[args.name](spark, args.data_dir, args.output_dir, Pace(args.every)).final()
     if args.command == "import":
-        return import_csv(spark, args.source, args.data_dir, args.name, dict(args.rename))
+        return _import(spark, args)
     result = all_queries()[args.name](spark, args.data_dir)
     store = write_csv if args.csv else write_table
     return store(result, f"{args.output}/{args.name}") if args.output else result
@@ -80,5 +94,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     if args.command == "list":
         _describe()
-    else:
+        return
+    try:
         _run(_session(), args).show(truncate=60)
+    except (AnalysisException, FileExistsError) as error:
+        raise SystemExit(f"tallyworks: {error}") from None

@@ -1,6 +1,6 @@
 """Exact measures of how good scores and forecasts are."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,9 @@ def roc_auc(scored: DataFrame, score: str, label: str, by: Sequence[str] = ()) -
     half. Pairs are counted from a running total over the distinct scores, and never formed.
     """
     is_positive = F.col(label) == 1
-    per_score = scored.groupBy(*by, score).agg(F.count_if(is_positive).alias("hits"), F.count_if(~is_positive).alias("misses"))
+    per_score = scored.groupBy(*by, score).agg(
+        F.count_if(is_positive).alias("hits"), F.count_if(~is_positive).alias("misses")
+    )
     counted = with_running_total(per_score, "misses", [score], by)
     twice_right = F.sum(F.col("hits").cast("decimal(19,0)") * (2 * F.col("running_total") - F.col("misses")))
     twice_all = 2.0 * F.sum("hits") * F.sum("misses")
@@ -33,35 +35,43 @@ def roc_auc(scored: DataFrame, score: str, label: str, by: Sequence[str] = ()) -
     )
 
 
+def _class_figures(is_actual: Column, is_predicted: Column) -> Column:
+    """Aggregate: one class's precision, recall, F1 and support, as a struct."""
+    right, predictions, support = F.count_if(is_actual & is_predicted), F.count_if(is_predicted), F.count_if(is_actual)
+    return F.struct(
+        safe_ratio(right, predictions, 0.0).alias("precision"),
+        safe_ratio(right, support, 0.0).alias("recall"),
+        safe_ratio(2 * right, predictions + support, 0.0).alias("f1"),
+        support.alias("support"),
+    )
+
+
 def classification_report(scored: DataFrame, predicted: str, label: str, class_names: Sequence[str]) -> DataFrame:
     """Precision, recall, F1 and support per class, then accuracy and the macro and weighted averages.
 
     Class ``i`` is called ``class_names[i]``. An undefined ratio is 0.
     """
-    actual, guess = F.col(label), F.col(predicted)
-    per_class = []
-    for value in range(len(class_names)):
-        right = F.count_if((actual == value) & (guess == value))
-        guessed, support = F.count_if(guess == value), F.count_if(actual == value)
-        per_class.append(
-            F.struct(
-                safe_ratio(right, guessed, 0.0).alias("precision"),
-                safe_ratio(right, support, 0.0).alias("recall"),
-                safe_ratio(2 * right, guessed + support, 0.0).alias("f1"),
-                support.alias("support"),
-            ).alias(f"class_{value}")
-        )
-    totals = scored.agg(*per_class, F.count("*").alias("total"), F.count_if(actual == guess).alias("right"))
-
-    figures, total = ("precision", "recall", "f1"), F.col("total")
-    classes = [F.col(f"class_{value}") for value in range(len(class_names))]
-    lines = {name: [*(c[figure] for figure in figures), c["support"]] for name, c in zip(class_names, classes)}
-    lines["accuracy"] = [None, None, safe_ratio(F.col("right"), total, 0.0), total]
-    lines["macro avg"] = [*(sum(c[figure] for c in classes) / len(classes) for figure in figures), total]
-    weighted = (safe_ratio(sum(c[figure] * c["support"] for c in classes), total, 0.0) for figure in figures)
-    lines["weighted avg"] = [*weighted, total]
-    columns = ("label", *figures, "support")
-    return totals.select(fan_out(dict(zip(columns, [name, *values])) for name, values in lines.items()))
+    actual, guess, total = F.col(label), F.col(predicted), F.col("total")
+    totals = scored.agg(
+        F.array([_class_figures(actual == i, guess == i) for i in range(len(class_names))]).alias("classes"),
+        F.count_if(actual == guess).alias("right"),
+        F.count("*").alias("total"),
+    )
+    classes = [F.col("classes")[i] for i in range(len(class_names))]
+
+    def line(name: str, figure: Callable[[str], Column | None], support: Column) -> dict:
+        return {"label": name, **{ratio: figure(ratio) for ratio in ("precision", "recall", "f1")}, "support": support}
+
+    def plain_mean(ratio: str) -> Column:
+        return sum(figures[ratio] for figures in classes) / len(classes)
+
+    def weighted_mean(ratio: str) -> Column:
+        return safe_ratio(sum(figures[ratio] * figures["support"] for figures in classes), total, 0.0)
+
+    lines = [line(name, figures.getField, figures["support"]) for name, figures in zip(class_names, classes)]
+    lines.append(line("accuracy", {"f1": safe_ratio(F.col("right"), total, 0.0)}.get, total))
+    lines += [line("macro avg", plain_mean, total), line("weighted avg", weighted_mean, total)]
+    return totals.select(fan_out(lines))
 
 
 def lift_table(scored: DataFrame, score: str, label: str, key: str, percents: Sequence[int]) -> DataFrame:

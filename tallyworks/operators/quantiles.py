@@ -1,6 +1,6 @@
 """Exact medians, robust spreads and conformal quantiles."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,21 +26,26 @@ def median_and_spread(
     return centred.groupBy(*by).agg(F.max("median").alias("median"), spread.alias("spread"), *others)
 
 
-def conformal_bands(size: str, value_at: Callable[[Column], Column], bands: Sequence[int]) -> Column:
-    """One ``(band, q_lo, q_hi)`` for each central band in percent, given a sample's size and its k-th smallest value.
-
-    The ends are observed values, at ranks widened for a finite sample, so that a new value falls inside with at
-    least the band's probability.
-    """
+def _conformal_bands(size: str, value_at: str, bands: Sequence[int]) -> Column:
+    """One ``(band, q_lo, q_hi)`` per band, from SQL for a sample's size and for its ``{rank}``-th smallest value."""
     ends = []
     for band in bands:
-        lowest = F.expr(f"greatest((bigint(`{size}`) + 1) * {100 - band} div 200, 1)")
-        low, high = value_at(lowest), value_at(F.col(size) + 1 - lowest)
-        ends.append(F.struct(F.lit(band).alias("band"), low.alias("q_lo"), high.alias("q_hi")))
-    return F.array(*ends)
+        lowest = f"greatest(({size} + 1L) * {100 - band} div 200, 1)"
+        low, high = (value_at.format(rank=rank) for rank in (lowest, f"{size} + 1 - {lowest}"))
+        ends.append(f"struct({band} AS band, {low} AS q_lo, {high} AS q_hi)")
+    return F.expr(f"array({', '.join(ends)})")
 
 
 def conformal_quantiles(ranked: DataFrame, by: Sequence[str], value: str, bands: Sequence[int]) -> DataFrame:
-    """Each group's size ``n`` and its conformal ``quantiles``, from rows that ``with_position`` has ranked by value."""
-    quantiles = conformal_bands("group_size", lambda rank: F.max(F.when(F.col("position") == rank, F.col(value))), bands)
+    """Each group's size ``n`` and its ``quantiles``: one ``(band, q_lo, q_hi)`` for each central band in percent.
+
+    The rows come from ``with_position``, ranked by the value. The ends are observed values, at ranks widened for
+    a finite sample, so that a new value falls inside with at least the band's probability.
+    """
+    quantiles = _conformal_bands("group_size", f"max(`{value}`) FILTER (WHERE position = {{rank}})", bands)
     return ranked.groupBy(*by).agg(F.count("*").alias("n"), quantiles.alias("quantiles"))
+
+
+def array_conformal_quantiles(ordered: str, bands: Sequence[int]) -> Column:
+    """The same ``quantiles`` for a sample that is short enough to be a sorted, non-empty array."""
+    return _conformal_bands(f"size(`{ordered}`)", f"element_at(`{ordered}`, int({{rank}}))", bands)

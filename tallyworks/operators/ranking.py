@@ -51,6 +51,12 @@ def with_running_total(rows: DataFrame, amount: str, order: Order, by: Sequence[
     return placed.select(*rows.columns, (F.col("_offset") + F.sum(amount).over(so_far)).alias("running_total"))
 
 
+def _opens_a_tile(tiles: int) -> Column:
+    """Whether a ranked row is the first of a tile after the first. The first ``size % tiles`` tiles hold one more."""
+    rows_before = (f"{n} * (group_size div {tiles}) + least({n}, group_size % {tiles})" for n in range(1, tiles))
+    return (F.col("position") - 1).isin([F.expr(count) for count in rows_before])
+
+
 def with_tiles(rows: DataFrame, key: str, measures: Mapping[str, Column], tiles: int) -> DataFrame:
     """Add, for each numeric measure, SQL's ``ntile`` in ascending order of the measure and then the unique key.
 
@@ -59,12 +65,10 @@ def with_tiles(rows: DataFrame, key: str, measures: Mapping[str, Column], tiles:
     """
     values = {name: measure.cast("double") for name, measure in measures.items()}
     stacked = rows.select(key, fan_out({"_measure": name, "_value": value} for name, value in values.items()))
-    openings = [F.expr(f"{t} * (group_size div {tiles}) + least({t}, group_size % {tiles}) + 1") for t in range(1, tiles)]
-    ranked = with_position(stacked, ["_value", key], by=["_measure"])
+    openers = with_position(stacked, ["_value", key], by=["_measure"]).where(_opens_a_tile(tiles))
     scores = dict.fromkeys(measures, F.lit(1))
-    for opener in ranked.where(F.col("position").isin(openings)).collect():
-        name = opener["_measure"]
-        bound = F.struct(F.lit(opener["_value"]).cast("double"), F.lit(opener[key]).cast(rows.schema[key].dataType))
+    for name, value, opening_key in openers.select("_measure", "_value", key).collect():
+        bound = F.struct(F.lit(value).cast("double"), F.lit(opening_key).cast(rows.schema[key].dataType))
         scores[name] += (F.struct(values[name], F.col(key)) >= bound).cast("int")
     return rows.withColumns(scores)
 

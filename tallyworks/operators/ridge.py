@@ -34,7 +34,9 @@ class Moments:
         return float(means[-1] - means[:-1] @ coefficients), coefficients.tolist()
 
 
-def sum_moments(rows: DataFrame, by: Sequence[Column | str], features: Sequence[str], label: str) -> dict[tuple, Moments]:
+def sum_moments(
+    rows: DataFrame, by: Sequence[Column | str], features: Sequence[str], label: str
+) -> dict[tuple, Moments]:
     """The moments of each of a few groups of any size. The rows must hold no nulls."""
     terms = ["1D", *(f"`{name}`" for name in (*features, label))]
     products = ", ".join(f"sum({left} * {right})" for left, right in combinations_with_replacement(terms, 2))

@@ -1,6 +1,6 @@
 """Windows over monthly series. A series has one row per month, so the calendar bounds every partition."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -12,9 +12,11 @@ def fill_months(rows: DataFrame, month: str, by: Sequence[str] = ()) -> DataFram
     They are flagged as ``inserted``. Each row generates the gap that follows it, which saves a join with a calendar.
     """
     following = F.lead(month).over(Window.partitionBy(*by).orderBy(month))
-    steps = rows.withColumn("_until", F.coalesce(following - 1, month)).withColumn("_month", F.explode(F.sequence(month, "_until")))
+    spans = rows.withColumn("_until", F.coalesce(following - 1, month))
+    steps = spans.withColumn("_month", F.explode(F.sequence(month, "_until")))
     inserted = F.col("_month") > F.col(month)
-    zeroed = (F.when(inserted, 0).otherwise(F.col(name)).alias(name) for name in rows.columns if name not in (month, *by))
+    measures = [name for name in rows.columns if name not in (month, *by)]
+    zeroed = (F.when(inserted, 0).otherwise(F.col(name)).alias(name) for name in measures)
     return steps.select(*by, F.col("_month").alias(month), *zeroed, inserted.alias("inserted"))
 
 
@@ -23,9 +25,15 @@ def rolling_mean(value: str, series: WindowSpec, length: int | None) -> Column:
     return F.avg(value).over(series.rowsBetween(Window.unboundedPreceding if length is None else 1 - length, 0))
 
 
-def trailing_level(value: str, series: WindowSpec, length: int, min_rows: int) -> Column:
-    """The mean of up to ``length`` rows before this one in a series without nulls; null with under ``min_rows``."""
-    return F.when(F.row_number().over(series) > min_rows, F.avg(value).over(series.rowsBetween(-length, -1)))
+def with_trailing_levels(
+    rows: DataFrame, levels: Mapping[str, str], series: WindowSpec, length: int, min_rows: int
+) -> DataFrame:
+    """Add each named level: its non-null column's mean over up to ``length`` earlier rows, given ``min_rows``."""
+    earlier = series.rowsBetween(-length, -1)
+    means = {name: F.avg(column).over(earlier) for name, column in levels.items()}
+    counted = rows.withColumns({**means, "_earlier": F.count("*").over(earlier)})
+    enough = F.col("_earlier") >= min_rows
+    return counted.withColumns({name: F.when(enough, F.col(name)) for name in levels}).drop("_earlier")
 
 
 def fill_gaps(value: str, series: WindowSpec) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators import metrics
 from tallyworks.operators.rows import side_by_side
-from tallyworks.plans.churn.features import TEST_SHARE, feature_values, has_inputs, learn_encoding, model_rows, with_split
+from tallyworks.plans.churn import features
 from tallyworks.plans.churn.model import ChurnModel, train
 from tallyworks.plans.churn.profile import DIMENSIONS
 
@@ -28,15 +28,17 @@ def _exposure() -> list[Column]:
 
 def train_and_test(subscribers: DataFrame) -> tuple[ChurnModel, DataFrame]:
     """The model of the training rows, and its scores for the test rows, which it has never seen."""
-    rows = with_split(model_rows(subscribers))
+    rows = features.with_split(features.model_rows(subscribers))
     model = train(rows)
     scores = model.score(rows.where(F.col("split") == "test"))
-    return model, scores.select("subscriber_id", "churn_flag", "monthly_charges", "churn_prob", "predicted", "high_risk")
+    columns = ["subscriber_id", "churn_flag", "monthly_charges", "churn_prob", "predicted", "high_risk"]
+    return model, scores.select(columns)
 
 
 def feature_auc(rows: DataFrame) -> DataFrame:
     """The area under the ROC curve that each feature reaches alone; below 0.5 if it goes with staying."""
-    return metrics.roc_auc(feature_values(rows, learn_encoding(rows).features), "value", "churn_flag", by=["feature"])
+    values = features.feature_values(rows, features.learn_encoding(rows).features)
+    return metrics.roc_auc(values, "value", "churn_flag", by=["feature"])
 
 
 def classification_report(scores: DataFrame) -> DataFrame:
@@ -58,7 +60,7 @@ def revenue_at_risk(scores: DataFrame, by: Sequence[str] = DIMENSIONS) -> DataFr
 
 def findings(clean: DataFrame, scores: DataFrame) -> DataFrame:
     """One row: the churn of all clean subscribers, and the model's quality and revenue at risk on the test rows."""
-    held_out = F.ceil(F.count_if(has_inputs()) * TEST_SHARE).alias("test_customers")
+    held_out = F.ceil(F.count_if(features.has_inputs()) * features.TEST_SHARE).alias("test_customers")
     return side_by_side(
         clean.agg(F.count("*").alias("customers"), F.avg("churn_flag").alias("churn_rate"), held_out),
         metrics.roc_auc(scores, "churn_prob", "churn_flag").select(F.col("auc").alias("test_auc")),

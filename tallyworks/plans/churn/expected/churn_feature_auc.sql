@@ -2,7 +2,8 @@
 -- uses: churn_features
 WITH ranked AS (
     SELECT feature, churn_flag,
-           rank() OVER (PARTITION BY feature ORDER BY value) + (count(*) OVER (PARTITION BY feature, value) - 1) / 2 AS place
+           count(*) OVER (PARTITION BY feature, value) AS tied,
+           rank() OVER (PARTITION BY feature ORDER BY value) + (tied - 1) / 2 AS place
     FROM churn_features JOIN clean_subscribers USING (subscriber_id)
 )
 SELECT feature,

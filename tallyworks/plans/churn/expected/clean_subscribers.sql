@@ -1,5 +1,6 @@
 WITH parsed AS (
-    SELECT * REPLACE (TRY_CAST(regexp_extract(total_charges, '^[\s\pZ]*([-+.\deE]+)[\s\pZ]*$', 1) AS DOUBLE) AS total_charges),
+    SELECT * EXCLUDE (total_charges),
+           TRY_CAST(regexp_extract(total_charges, '^[\s\pZ]*([-+.\deE]+)[\s\pZ]*$', 1) AS DOUBLE) AS total_charges,
            (churn IS NOT DISTINCT FROM 'Yes')::INTEGER AS churn_flag
     FROM subscribers
 )

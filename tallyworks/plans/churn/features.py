@@ -42,9 +42,9 @@ class Feature:
     """A numeric column, or one level of a categorical column as 0 or 1, with its scaling from the training rows."""
 
     column: str
-    level: str | None
-    mean: float | None
-    scale: float
+    level: str | None = None
+    mean: float | None = None
+    scale: float = 1.0
 
     @property
     def name(self) -> str:
@@ -108,6 +108,17 @@ def _profile(rows: DataFrame, is_training: Column) -> list[Row]:
     return profile
 
 
+def _indicator(cell: Row, training_rows: int) -> Feature:
+    if not training_rows:
+        return Feature(cell["column"], cell["level"])
+    share = cell["rows"] / training_rows
+    return Feature(cell["column"], cell["level"], share, math.sqrt(share * (1 - share)) or 1.0)
+
+
+def _number(column: str, cells: Sequence[Row]) -> Feature:
+    return Feature(column, None, cells[0]["mean"], cells[0]["scale"]) if cells else Feature(column)
+
+
 def learn_encoding(rows: DataFrame, is_training: Column | None = None) -> Encoding:
     """Find the levels among all rows, and the scaling among the training rows (by default all), in one pass.
 
@@ -118,17 +129,9 @@ def learn_encoding(rows: DataFrame, is_training: Column | None = None) -> Encodi
     for cell in _profile(rows, F.lit(True) if is_training is None else is_training):
         profile[cell["column"]].append(cell)
     count, churned = (sum(cell[name] for cell in profile[NUMERIC[0]]) for name in ("rows", "churned"))
-
-    def indicator(cell: Row) -> Feature:
-        share = cell["rows"] / count if count else None
-        return Feature(cell["column"], cell["level"], share, math.sqrt(share * (1 - share)) if share not in (None, 0, 1) else 1.0)
-
-    def number(name: str) -> Feature:
-        mean, scale = next(((cell["mean"], cell["scale"]) for cell in profile[name]), (None, 1.0))
-        return Feature(name, None, mean, scale)
-
-    indicators = [indicator(cell) for name in CATEGORICAL for cell in profile[name][1:]]
-    return Encoding([*indicators, *map(number, NUMERIC)], count - churned, churned)
+    indicators = [_indicator(cell, count) for name in CATEGORICAL for cell in profile[name][1:]]
+    numbers = [_number(name, profile[name]) for name in NUMERIC]
+    return Encoding(indicators + numbers, count - churned, churned)
 
 
 def feature_values(rows: DataFrame, features: Sequence[Feature]) -> DataFrame:

@@ -3,20 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.plans.dashboard import kpis
-from tallyworks.sources.tables import cached, read_table, write_table, write_tables
+from tallyworks.sources.tables import checkpoint, read_table, run_together, write_table, write_tables
 
 
 def write_dashboard(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Store the monthly, breakdown (category, segment, region) and product tables and the cards; return the cards.
+    """Store the monthly, category, segment, region and product tables and the cards, and return the cards.
 
-    The cards are computed from the stored monthly table, so the two agree. A rerun replaces the earlier output.
+    The three breakdowns are also stored as one table. The cards are computed from the stored monthly table,
+    so the two agree. A rerun replaces the earlier output.
     """
     sales = kpis.dated_sales(read_table(spark, data_dir, "order_lines"))
-    with cached(kpis.label_totals(sales)) as totals:
-        tables = {
-            "kpi_monthly": kpis.monthly(sales),
-            "kpi_breakdowns": kpis.breakdowns(totals),
-            "kpi_products": kpis.products(totals),
-        }
-        stored = write_tables(spark, tables, output_dir)
-    return write_table(kpis.cards(stored["kpi_monthly"]), f"{output_dir}/kpi_cards")
+
+    def write_by_month() -> DataFrame:
+        monthly = write_table(kpis.monthly(sales), f"{output_dir}/kpi_monthly")
+        return write_table(kpis.cards(monthly), f"{output_dir}/kpi_cards")
+
+    def write_by_label() -> None:
+        totals = checkpoint(kpis.label_totals(sales))
+        tables = {f"kpi_by_{dimension}": kpis.breakdowns(totals, [dimension]) for dimension in kpis.DIMENSIONS}
+        tables |= {"kpi_breakdowns": kpis.breakdowns(totals), "kpi_products": kpis.products(totals)}
+        write_tables(spark, tables, output_dir)
+
+    cards, _ = run_together(spark, [write_by_month, write_by_label])
+    return cards

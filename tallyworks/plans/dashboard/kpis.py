@@ -90,7 +90,11 @@ def approximate_reach(sales: DataFrame) -> DataFrame:
         F.hll_sketch_agg(F.when(key.isNotNull(), F.xxhash64(key)), SKETCH_BITS).alias(name) for name, key in ids.items()
     )
     months = sales.groupBy("month_start").agg(F.count("*").alias("line_count"), *sketches)
-    periods = {"month": F.date_format("month_start", ISO_MONTH), "year": F.date_format("month_start", "yyyy"), "all": "all"}
+    periods = {
+        "month": F.date_format("month_start", ISO_MONTH),
+        "year": F.date_format("month_start", "yyyy"),
+        "all": "all",
+    }
     return (
         months.select("*", fan_out({"grain": grain, "period": period} for grain, period in periods.items()))
         .groupBy("grain", "period")

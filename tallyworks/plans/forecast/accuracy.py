@@ -11,6 +11,7 @@ from tallyworks.plans.forecast.panel import SERIES
 
 # The names under which the dashboard knows a series and its month.
 FEED_NAMES = {"district": "regional_district", "target": "target_type", "period": "date"}
+_RECEIPT_NAMES = {"actual": "actual", "forecast": "model_forecast", "naive": "naive_forecast"}
 
 # Stands in for a divisor of 0 where a score must not be null.
 TINY = 1e-9
@@ -49,13 +50,12 @@ def wape_by_horizon(backtest: DataFrame) -> DataFrame:
 
 def receipts(holdout: DataFrame) -> DataFrame:
     """The holdout year month by month, as the dashboard shows it."""
-    shown = {"actual": "actual", "forecast": "model_forecast", "naive": "naive_forecast"}
-    values = (round_half_even(F.col(column), 1).alias(name) for column, name in shown.items())
+    values = (round_half_even(F.col(column), 1).alias(name) for column, name in _RECEIPT_NAMES.items())
     return holdout.select(*FEED_NAMES, *values).withColumnsRenamed(FEED_NAMES)
 
 
 def _as_decimals(shown: DataFrame) -> DataFrame:
-    return shown.withColumns({c: F.col(c).cast("decimal(26,1)") for c in ("actual", "model_forecast", "naive_forecast")})
+    return shown.withColumns({name: F.col(name).cast("decimal(26,1)") for name in _RECEIPT_NAMES.values()})
 
 
 def receipt_summary(shown: DataFrame) -> DataFrame:
@@ -88,7 +88,8 @@ def overall_wape(shown: DataFrame) -> DataFrame:
 
 def diagnostics(metrics: DataFrame, series: DataFrame, top_features: DataFrame) -> DataFrame:
     """Each series' holdout skill, whether it is reported in bursts, and what its model leans on."""
-    described = metrics.join(series.select(*SERIES, "intermittent"), SERIES, "left").join(top_features, "target", "left")
+    flags = series.select(*SERIES, "intermittent")
+    described = metrics.join(flags, SERIES, "left").join(top_features, "target", "left")
     skill = 100 * (1 - safe_ratio(F.col("model_wape"), F.col("naive_wape")))
     return described.select(
         F.col("district").alias("regional_district"),

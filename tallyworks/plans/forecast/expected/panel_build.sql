@@ -3,7 +3,9 @@ WITH shares AS (
     SELECT *,
            unnest(['Total', 'Multi', 'Single']) AS target,
            unnest([
-               dwelling_type IN ('Multi-Unit', 'Single-Detached'), dwelling_type = 'Multi-Unit', dwelling_type = 'Single-Detached'
+               dwelling_type IN ('Multi-Unit', 'Single-Detached'),
+               dwelling_type = 'Multi-Unit',
+               dwelling_type = 'Single-Detached'
            ]) AS counts
     FROM parsed_returns
     WHERE surveyed = 'Yes' AND period IS NOT NULL AND district <> 'All Districts (Total)' AND dwelling_type IS NOT NULL

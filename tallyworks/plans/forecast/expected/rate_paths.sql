@@ -1,6 +1,8 @@
 -- uses: panel_build, driver_series
 WITH shocks AS (
-    SELECT period, rate, unnest(['Baseline', 'Downside_+100bp', 'Upside_-100bp']) AS scenario, unnest([0, 1, -1]) AS shock
+    SELECT period, rate,
+           unnest(['Baseline', 'Downside_+100bp', 'Upside_-100bp']) AS scenario,
+           unnest([0, 1, -1]) AS shock
     FROM driver_series
     WHERE period = (SELECT max(period) FROM panel_build)
 )

@@ -1,31 +1,24 @@
 """Features in units of each series' own recent level, so that districts of any size can share one model."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import cyclic_encode
-from tallyworks.operators.timeseries import trailing_level
-from tallyworks.plans.forecast.panel import TARGETS, in_time_order
+from tallyworks.operators.timeseries import with_trailing_levels
+from tallyworks.plans.forecast.panel import MEASURES, TARGETS, in_time_order
 from tallyworks.plans.forecast.rates import Calendar
 from tallyworks.plans.forecast.recursion import FLOW_LAGS, LEVEL_MONTHS, MIN_LEVEL_MONTHS, RATE_LAGS, STOCK_LAGS
 from tallyworks.plans.forecast.series import each_month
 
 _LAGGED = {f"{name}_lag{lag}": (name, lag) for name, lags in (("ys", FLOW_LAGS), ("ucs", STOCK_LAGS)) for lag in lags}
-FEATURES: Sequence[str] = (*_LAGGED, "month_sin", "month_cos", "rate_d12")
+FEATURES = (*_LAGGED, "month_sin", "month_cos", "rate_d12")
 
 
 def with_levels(smoothed: DataFrame) -> DataFrame:
-    """Add to district months ``level``, the mean ``y`` of the year before, and ``ys`` and ``ucs`` relative to theirs."""
-    months, columns = in_time_order(), {}
-    for target in TARGETS:
-        y, uc = f"{target}_y", f"{target}_uc"
-        level, stock_level = (trailing_level(name, months, LEVEL_MONTHS, MIN_LEVEL_MONTHS) for name in (y, uc))
-        columns[f"{target}_level"] = level
-        columns[f"{target}_ys"] = F.try_divide(y, level)
-        columns[f"{target}_ucs"] = F.try_divide(uc, stock_level)
-    return smoothed.withColumns(columns)
+    """Add ``y_level`` and ``uc_level``, the means of the year before, and ``ys`` and ``ucs`` in those units."""
+    levels = {f"{target}_{measure}_level": f"{target}_{measure}" for target in TARGETS for measure in MEASURES}
+    levelled = with_trailing_levels(smoothed, levels, in_time_order(), LEVEL_MONTHS, MIN_LEVEL_MONTHS)
+    return levelled.withColumns({f"{column}s": F.try_divide(column, level) for level, column in levels.items()})
 
 
 def feature_rows(series: DataFrame, calendar: Calendar, only: range | None = None) -> DataFrame:
@@ -33,16 +26,15 @@ def feature_rows(series: DataFrame, calendar: Calendar, only: range | None = Non
 
     The features look only at earlier months.
     """
-    at, month = F.col("at"), F.col("month")
-    month_sin, month_cos = cyclic_encode(month % 12 + 1)
-    newer_rate, older_rate = (calendar.rate(month - lag) for lag in RATE_LAGS)
+    month_sin, month_cos = cyclic_encode(F.expr("month % 12 + 1"))
+    newer_rate, older_rate = (calendar.rate(F.expr(f"if(at >= {lag}, month - {lag}, NULL)")) for lag in RATE_LAGS)
     rows = each_month(series, only).withColumns(
         {
-            **{feature: F.get(name, at - lag) for feature, (name, lag) in _LAGGED.items()},
+            **{feature: F.expr(f"get({name}, at - {lag})") for feature, (name, lag) in _LAGGED.items()},
             "month_sin": month_sin,
             "month_cos": month_cos,
-            "rate_d12": F.coalesce(F.when(at >= max(RATE_LAGS), newer_rate - older_rate), F.lit(0.0)),
-            "ys": F.get("ys", at),
+            "rate_d12": F.coalesce(newer_rate - older_rate, F.lit(0.0)),
+            "ys": F.expr("ys[at]"),
         }
     )
     return rows.withColumn("complete", F.expr(" AND ".join(f"{name} IS NOT NULL" for name in ("ys", *_LAGGED))))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.arrays import array_median, tail
 from tallyworks.functions.labels import case_label
 from tallyworks.functions.numbers import clamp, safe_ratio
-from tallyworks.operators.quantiles import conformal_bands, conformal_quantiles, robust_spread
+from tallyworks.operators.quantiles import array_conformal_quantiles, conformal_quantiles, robust_spread
 from tallyworks.operators.ranking import with_position
 from tallyworks.operators.rows import fan_out
 from tallyworks.plans.forecast.panel import SERIES
@@ -42,25 +42,22 @@ def error_profiles(backtest: DataFrame, cutoff: Column) -> DataFrame:
     ``holdout`` holds its errors from the cutoff. An intermittent series also gets its own ``quantiles``,
     from all its ``n`` errors.
     """
-    resid = F.col("resid")
+    resid, early = F.col("resid"), F.col("early")
     gathered = backtest.groupBy(*SERIES, "intermittent").agg(
         F.sort_array(F.collect_list(F.when(F.col("intermittent"), resid))).alias("ordered"),
         F.collect_list(F.when(F.col("period") <= cutoff, resid)).alias("early"),
         F.collect_list(F.when(F.col("origin") == cutoff, F.struct("h", resid))).alias("holdout"),
     )
-    centred = gathered.withColumns(
-        {"n": F.size("ordered").cast("long"), "points": F.size("early").cast("long"), "centre": array_median(F.col("early"))}
-    ).withColumn("deviations", F.transform("early", lambda resid: F.abs(resid - F.col("centre"))))
+    centred = gathered.withColumn("centre", array_median(early))
     spread = robust_spread(array_median(F.col("deviations")), MIN_ERROR_SCALE)
-    own = conformal_bands("n", lambda rank: F.element_at("ordered", rank.cast("int")), BANDS)
-    return centred.select(
+    return centred.withColumn("deviations", F.expr("transform(early, resid -> abs(resid - centre))")).select(
         *SERIES,
         "intermittent",
-        "points",
+        F.expr("bigint(size(early)) AS points"),
         F.when(F.col("centre").isNotNull(), spread).alias("error_scale"),
         "holdout",
-        "n",
-        F.when(F.col("intermittent"), own).alias("quantiles"),
+        F.expr("bigint(size(ordered)) AS n"),
+        F.when(F.col("intermittent"), array_conformal_quantiles("ordered", BANDS)).alias("quantiles"),
     )
 
 
@@ -83,8 +80,7 @@ def by_band(calibrated: DataFrame, *keys: str) -> DataFrame:
 
 def coverage(scores: DataFrame, pooled: DataFrame) -> DataFrame:
     """The share of scores inside each band. These are the scores it was calibrated on, so this flatters the bands."""
-    ends = [F.col("quantiles")[index] for index in range(len(BANDS))]
-    inside = [F.count_if(F.col("z").between(q["q_lo"], q["q_hi"])) for q in ends]
+    inside = [F.expr(f"count_if(z BETWEEN quantiles[{i}].q_lo AND quantiles[{i}].q_hi)") for i in range(len(BANDS))]
     counts = scores.join(pooled, "bucket").agg(F.count("*").alias("points"), F.array(*inside).alias("counts"))
     bands = counts.select("points", fan_out({"band": b, "inside": F.col("counts")[i]} for i, b in enumerate(BANDS)))
     return bands.select("band", "points", "inside", safe_ratio(F.col("inside"), F.col("points")).alias("coverage"))
@@ -96,8 +92,9 @@ def with_bounds(paths: DataFrame, profiles: DataFrame, pooled: DataFrame) -> Dat
     The profiles are joined while a path is still one row. A band need not contain its forecast.
     """
     intermittent, h, forecast = F.col("intermittent"), F.col("h"), F.col("forecast")
-    peak = F.array_max(tail(F.col("y"), CAP_MONTHS))
-    sized = paths.select(*SERIES, "origin", "path", "intermittent", F.element_at("scale", -1).alias("size"), peak.alias("peak"))
+    size = F.element_at("scale", -1).alias("size")
+    peak = F.array_max(tail(F.col("y"), CAP_MONTHS)).alias("peak")
+    sized = paths.select(*SERIES, "origin", "path", "intermittent", size, peak)
     own = profiles.select(*SERIES, "error_scale", F.col("quantiles").alias("own_quantiles"))
     months = by_month(sized.join(own, SERIES, "left")).join(pooled, _bucket() == F.col("bucket"), "left")
     widening = F.when(h <= CALIBRATED_MONTHS, 1.0).otherwise(clamp(F.sqrt(h / LAST_BUCKET_MIDDLE), high=MAX_WIDENING))
@@ -110,7 +107,7 @@ def with_bounds(paths: DataFrame, profiles: DataFrame, pooled: DataFrame) -> Dat
     )
     bounds = []
     for index, band in enumerate(BANDS):
-        lower, upper = (forecast + F.col("quantiles")[index][end] * F.col("unit") for end in ("q_lo", "q_hi"))
+        lower, upper = (F.expr(f"forecast + quantiles[{index}].{end} * unit") for end in ("q_lo", "q_hi"))
         bounds += [clamp(lower, 0.0).alias(f"lower_{band}"), clamp(upper, 0.0, F.col("cap")).alias(f"upper_{band}")]
     return calibrated.select(*SERIES, "intermittent", "h", "period", "forecast", *bounds)
 

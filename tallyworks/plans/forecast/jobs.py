@@ -69,7 +69,9 @@ def _publish(run: ForecastRun, metrics: DataFrame, output_dir: str) -> dict[str,
     return export_tables(run.spark, feeds, output_dir)
 
 
-def publish_feeds(spark: SparkSession, data_dir: str, output_dir: str, config: ForecastConfig | None = None) -> DataFrame:
+def publish_feeds(
+    spark: SparkSession, data_dir: str, output_dir: str, config: ForecastConfig | None = None
+) -> DataFrame:
     """Tune, backtest, calibrate and forecast all series, export the dashboard's eight CSV feeds, and describe them.
 
     Holdout metrics stored by an earlier run are reused; when the returns have changed, use ``refresh_feeds``.
@@ -80,7 +82,9 @@ def publish_feeds(spark: SparkSession, data_dir: str, output_dir: str, config: F
     return describe_exports(spark, output_dir, list(feeds), "feed")
 
 
-def refresh_feeds(spark: SparkSession, data_dir: str, output_dir: str, config: ForecastConfig | None = None) -> DataFrame:
+def refresh_feeds(
+    spark: SparkSession, data_dir: str, output_dir: str, config: ForecastConfig | None = None
+) -> DataFrame:
     """Merge new releases, retrain, replace the holdout metrics and all feeds, and return the published forecast."""
     run = ForecastRun(store.in_file_order(upsert_returns(spark, data_dir, output_dir)), config)
     metrics = write_table(accuracy.holdout_metrics(run.holdout), f"{output_dir}/holdout_metrics")

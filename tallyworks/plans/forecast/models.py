@@ -5,12 +5,10 @@ from functools import reduce
 from operator import add
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.arrays import dot
 from tallyworks.functions.dates import month_start
-from tallyworks.functions.labels import case_label
 from tallyworks.operators.ridge import sum_moments
 from tallyworks.operators.rows import literal_table
 from tallyworks.plans.forecast.config import ForecastConfig
@@ -69,8 +67,8 @@ def top_feature_table(spark: SparkSession, models: Iterable[Model]) -> DataFrame
 def fit_models(training: DataFrame, origins: Iterable[int], alphas: Sequence[float]) -> list[Model]:
     """A model for every target, penalty and origin that has training rows, from one pass over those rows."""
     origins = sorted(set(origins))
-    first_origin = case_label({origin: F.col("month") <= origin for origin in origins}, origins[-1] + 1)
-    spans = sum_moments(training, ["target", first_origin], FEATURES, "ys")
+    first_origin = " ".join(f"WHEN month <= {origin} THEN {origin}" for origin in origins)
+    spans = sum_moments(training, ["target", F.expr(f"CASE {first_origin} ELSE {origins[-1] + 1} END")], FEATURES, "ys")
     models = []
     for target in sorted({target for target, _ in spans}):
         for origin in origins:
@@ -81,17 +79,19 @@ def fit_models(training: DataFrame, origins: Iterable[int], alphas: Sequence[flo
     return models
 
 
-def try_alphas(validation: DataFrame, models: Iterable[Model], targets: Iterable[str], config: ForecastConfig) -> list[Trial]:
+def try_alphas(
+    validation: DataFrame, models: Iterable[Model], targets: Iterable[str], config: ForecastConfig
+) -> list[Trial]:
     """Score each penalty's model one step ahead on complete rows that it has not seen, and choose one per target.
 
     The loss is the mean of the series' mean absolute errors, so each series has one vote. Ties go to the
     smaller penalty; where nothing can be scored, the default is chosen.
     """
-    prediction = F.col("intercept") + dot(F.col("coef"), [F.col(name) for name in FEATURES])
+    prediction = " + ".join(["intercept", *(f"coef[{slot}] * {name}" for slot, name in enumerate(FEATURES))])
     scores = (
         validation.join(F.broadcast(model_table(validation.sparkSession, models)), "target", "left")
         .groupBy(*SERIES, "alpha")
-        .agg(F.avg(F.abs(F.col("ys") - prediction)).alias("error"))
+        .agg(F.expr(f"avg(abs(ys - ({prediction}))) AS error"))
         .groupBy("target", "alpha")
         .agg(F.count("*").alias("series"), F.avg("error").alias("loss"))
         .collect()

@@ -101,23 +101,35 @@ def what_if(months: DataFrame, sensitivity: DataFrame, shocks_bp: Sequence[int]
     )
 
 
+def _conversion_ratios() -> Column:
+    """For each month with stock and a full building period after it: that period's completions over the stock."""
+
+    def ratio(stock: Column, at: Column) -> Column:
+        return F.when(stock > 0, array_sum(F.slice("y", at + 2, BUILD_MONTHS)) / stock)
+
+    followed = F.slice("uc", 1, F.greatest(F.size("uc") - BUILD_MONTHS, F.lit(0)))
+    return F.array_compact(F.transform(followed, ratio))
+
+
 def backlog(series: DataFrame, paths: DataFrame) -> DataFrame:
     """Each forecast beside what the units under construction imply, at the pace they were finished in the past."""
-    y, uc = F.col("y"), F.col("uc")
-    followed = F.slice(uc, 1, F.greatest(F.size(uc) - BUILD_MONTHS, F.lit(0)))
-    ratios = F.transform(followed, lambda stock, i: F.when(stock > 0, array_sum(F.slice(y, i + 2, BUILD_MONTHS)) / stock))
-    expected = paths.select(*SERIES, array_sum(F.slice("path", 1, BUILD_MONTHS)).alias("expected"))
     measured = series.select(
-        "district",
-        "target",
-        array_mean(tail(uc, 3)).alias("stock"),
-        array_sum(tail(y, 12)).alias("last_year"),
-        F.array_compact(ratios).alias("ratios"),
-    ).join(expected, SERIES, "left")
+        *SERIES,
+        array_mean(tail(F.col("uc"), 3)).alias("stock"),
+        array_sum(tail(F.col("y"), 12)).alias("last_year"),
+        _conversion_ratios().alias("ratios"),
+    )
+    forecast = paths.select(*SERIES, array_sum(F.slice("path", 1, BUILD_MONTHS)).alias("model_next_18m_completions"))
     stock, last_year, conversion = F.col("stock"), F.col("last_year"), array_median(F.col("ratios"))
-    values = stock, last_year, F.when(last_year > 0, stock / (last_year / 12)), conversion, conversion * stock, F.col("expected")
-    named = (value.alias(name) for value, name in zip(values, BACKLOG_DIGITS, strict=True))
-    return measured.select("district", "target", *named).withColumnsRenamed(FEED_NAMES)
+    checked = measured.select(
+        *SERIES,
+        stock.alias("uc_current_3mavg"),
+        last_year.alias("completions_trailing_12m"),
+        F.when(last_year > 0, stock / (last_year / 12)).alias("months_of_backlog"),
+        conversion.alias("hist_18m_conversion_ratio"),
+        (conversion * stock).alias("implied_next_18m_completions"),
+    )
+    return checked.join(forecast, ["district", "target"], "left").withColumnsRenamed(FEED_NAMES)
 
 
 def published_backlog(exact: DataFrame) -> DataFrame:

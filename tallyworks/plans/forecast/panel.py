@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import ISO_MONTH, as_date, is_date, month_number, month_start
 from tallyworks.functions.numbers import to_number
-from tallyworks.operators.rows import fan_out
 from tallyworks.operators.timeseries import fill_months, rolling_mean
 
 SERIES = ["target", "district"]
@@ -54,7 +53,7 @@ def reported_months(returns: DataFrame) -> DataFrame:
         *(F.coalesce(figure(column), F.lit(0.0)).alias(measure) for measure, column in MEASURES.items()),
     )
     sums = [
-        F.sum(F.when(F.col("dwelling_type").isin(*types), F.col(measure)).otherwise(0.0)).alias(f"{target}_{measure}")
+        F.expr(f"sum(if(dwelling_type IN ({', '.join(map(repr, types))}), {measure}, 0D)) AS {target}_{measure}")
         for target, types in TARGETS.items()
         for measure in MEASURES
     ]
@@ -82,7 +81,8 @@ def with_scale(smoothed: DataFrame) -> DataFrame:
 
 def by_target(*fields: str) -> Column:
     """A generator that turns a district's row into one row per ``target``, with that target's fields."""
-    return fan_out({"target": target, **{field: F.col(f"{target}_{field}") for field in fields}} for target in TARGETS)
+    rows = (", ".join([repr(target), *(f"{target}_{field}" for field in fields)]) for target in TARGETS)
+    return F.expr(f"stack({len(TARGETS)}, {', '.join(rows)}) AS (target, {', '.join(fields)})")
 
 
 def as_panel(months: DataFrame, fields: list[str], *shared: Column | str) -> DataFrame:

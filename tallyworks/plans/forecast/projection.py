@@ -19,8 +19,6 @@ from tallyworks.plans.forecast.rates import Calendar, phase_in
 # The recursion travels with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(recursion)
 
-_HISTORIES = ("y", "uc", "ys", "ucs")
-
 
 def _with_history_length(starts: DataFrame) -> DataFrame:
     """Add the number of months ``known`` at each row's ``origin``, and drop series that have not begun by then."""
@@ -41,22 +39,20 @@ def with_path(
     Each prediction is corrected by the series' ``bias``: the limited mean of its last ``rows_used`` errors.
     A series that ended before the origin is continued as though there were no gap.
     """
-    rates = np.array(calendar.rates, dtype=float), calendar.first
-    phases = np.array(phase_in(horizon, config.rate_ramp))
-    months, min_months, limit, damping = config.bias_months, config.min_bias_months, config.max_bias, config.damping
+    # Only plain values may be captured below: the classes of this package are unknown to the executors.
+    rates, first_rate_month = np.array(calendar.rates, dtype=float), calendar.first
+    phases, damping = phase_in(horizon, config.rate_ramp), config.damping
+    bias_rule = config.bias_months, config.min_bias_months, config.max_bias
 
     @F.arrow_udf("rows_used int, bias double, path array<double>")
-    def run_forward(shock: pa.Array, coef: pa.Array, *columns: pa.Array) -> pa.Array:
-        histories, numbers = columns[: len(_HISTORIES)], (column.to_numpy() for column in columns[len(_HISTORIES) :])
-        batch = recursion.Launches(*histories, coef.flatten().to_numpy().reshape(len(coef), -1).T, *numbers, *rates)
-        errors = np.ma.masked_invalid(batch.last_errors(months))
-        used = errors.count(axis=0).astype(np.int32)
-        bias = np.where(used >= min_months, errors.mean(axis=0).filled(0).clip(-limit, limit), 0.0)
-        paths = batch.forecast(bias, np.outer(phases, shock.to_numpy() / 100), damping)
+    def run_forward(rows: pa.Array, shocks: pa.Array) -> pa.Array:
+        batch = recursion.Launches.from_arrow(rows, rates, first_rate_month)
+        rows_used, bias = batch.bias(*bias_rule)
+        paths = batch.forecast(bias, np.outer(phases, shocks.to_numpy() / 100), damping)
         path = pa.ListArray.from_arrays(np.arange(0, paths.size + 1, horizon), paths.T.ravel())
-        return pa.StructArray.from_arrays([used, bias, path], ["rows_used", "bias", "path"])
+        return pa.StructArray.from_arrays([rows_used, bias, path], ["rows_used", "bias", "path"])
 
-    outcome = run_forward(F.lit(shock_bp), "coef", *_HISTORIES, "intercept", "start", "known", "origin")
+    outcome = run_forward(F.struct(*recursion.HISTORIES, *recursion.NUMBERS, "coef"), F.lit(shock_bp))
     return launches.withColumn("outcome", outcome).select("*", "outcome.*")
 
 

@@ -64,8 +64,8 @@ def rate_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label and the eight features of every series and month."""
     run = _run(spark, data_dir)
-    rows = features.feature_rows(run.packed("y", "level", "ys", "ucs"), run.calendar)
-    return rows.select(*SERIES, "period", F.get("level", "at").alias("level"), "ys", *features.FEATURES, "complete")
+    rows = features.feature_rows(run.packed("y", "y_level", "ys", "ucs"), run.calendar)
+    return rows.select(*SERIES, "period", F.get("y_level", "at").alias("level"), "ys", *features.FEATURES, "complete")
 
 
 def forecast_seasonal_naive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,6 +74,7 @@ def rate_paths(rates: DataFrame, config: ForecastConfig) -> DataFrame:
     last = rates.where("in_panel").agg(F.max("period").alias("end"), F.max_by("rate", "period").alias("rate"))
     scenarios = fan_out({"scenario": name, "shock_bp": shock} for name, shock in config.scenarios.items())
     steps = last.where(F.col("end").isNotNull()).select("*", scenarios)
-    months = steps.select("*", F.posexplode(double_array(phase_in(config.horizon, config.rate_ramp))).alias("step", "share"))
+    shares = double_array(phase_in(config.horizon, config.rate_ramp))
+    months = steps.select("*", F.posexplode(shares).alias("step", "share"))
     h, rate = F.col("step") + 1, F.col("rate") + F.col("shock_bp") / 100 * F.col("share")
     return months.select("scenario", h.alias("h"), F.add_months("end", h).alias("period"), rate.alias("rate"))

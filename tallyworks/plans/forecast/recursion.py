@@ -4,7 +4,6 @@ This runs inside tasks, on an Arrow batch of series at once. Matrices have one c
 for an unknown value. Months are numbered, and positions count from the start of a series.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,9 +17,13 @@ RATE_LAGS = (6, 18)
 
 MIN_LEVEL = 1e-6
 
+# The columns of a launch that a task needs.
+HISTORIES = ("y", "uc", "ys", "ucs")
+NUMBERS = ("intercept", "start", "known", "origin")
+
 _MEMORY = max(LEVEL_MONTHS, *FLOW_LAGS, *STOCK_LAGS, *RATE_LAGS)
 
-Lookback = Callable[[int], np.ndarray]
+Lagged = list[np.ndarray]
 
 
 def _pick(lists: pa.Array, at: np.ndarray) -> np.ndarray:
@@ -55,33 +58,52 @@ class Launches:
     rates: np.ndarray
     first_rate_month: int
 
+    @classmethod
+    def from_arrow(cls, rows: pa.StructArray, rates: np.ndarray, first_rate_month: int) -> "Launches":
+        """Unpack a batch of structs with the histories, the numbers and ``coef``."""
+        return cls(
+            **{name: rows.field(name) for name in HISTORIES},
+            **{name: rows.field(name).to_numpy() for name in NUMBERS},
+            coef=rows.field("coef").flatten().to_numpy().reshape(len(rows), -1).T,
+            rates=rates,
+            first_rate_month=first_rate_month,
+        )
+
     def _rate(self, at: np.ndarray) -> np.ndarray:
         return np.where(at >= 0, self.rates[self.start + np.maximum(at, 0) - self.first_rate_month], np.nan)
 
-    def _predict(self, month: np.ndarray, ys: Lookback, ucs: Lookback, rate: Lookback) -> np.ndarray:
-        """The model's ``ys`` for a month, given the values so many months earlier. An unknown lag counts as level."""
-        lagged = np.nan_to_num([*map(ys, FLOW_LAGS), *map(ucs, STOCK_LAGS)], nan=1.0)
+    def _predict(self, month: np.ndarray, ys: Lagged, ucs: Lagged, rates: Lagged) -> np.ndarray:
+        """The model's ``ys`` for a month, given the values at their lags. An unknown lag counts as level."""
         angle = 2 * np.pi * (month % 12 + 1) / 12
-        features = [*lagged, np.sin(angle), np.cos(angle), np.nan_to_num(rate(RATE_LAGS[0]) - rate(RATE_LAGS[1]))]
+        newer_rate, older_rate = rates
+        rate_change = np.nan_to_num(newer_rate - older_rate)
+        features = [*np.nan_to_num(ys + ucs, nan=1.0), np.sin(angle), np.cos(angle), rate_change]
         return self.intercept + sum(coef * feature for coef, feature in zip(self.coef, features, strict=True))
 
-    def last_errors(self, count: int) -> np.ndarray:
-        """The one-step errors of the last ``count`` complete months that are known, however old; NaN if fewer."""
+    def _last_complete(self, count: int) -> np.ndarray:
+        """The positions of the last ``count`` known months with a label and all features, however old; else -1.
+
+        The months of all series lie end to end in the batch, so one search serves them all.
+        """
         has_ys, has_ucs = (lists.values.is_valid().to_numpy(zero_copy_only=False) for lists in (self.ys, self.ucs))
-        complete = np.flatnonzero(
-            np.all([*(np.roll(has_ys, lag) for lag in (0, *FLOW_LAGS)), *(np.roll(has_ucs, lag) for lag in STOCK_LAGS)], 0)
-        )
-        first = self.ys.offsets.to_numpy()[:-1]
-        newest = np.searchsorted(complete, first + self.known) - np.arange(count)[:, None]
-        at = np.append(-1, complete)[np.maximum(newest, 0)] - first
-        # A month that is too early borrowed its lags from the series before it in the batch, or belongs to that one.
-        at[at < max(*FLOW_LAGS, *STOCK_LAGS)] = -1
-        return _pick(self.ys, at) - self._predict(
+        needed = [np.roll(has_ys, lag) for lag in (0, *FLOW_LAGS)] + [np.roll(has_ucs, lag) for lag in STOCK_LAGS]
+        complete, first = np.flatnonzero(np.all(needed, axis=0)), self.ys.offsets.to_numpy()[:-1]
+        ordinal = np.searchsorted(complete, first + self.known) - np.arange(count)[:, None]
+        at = np.append(-1, complete)[np.maximum(ordinal, 0)] - first
+        # Any earlier month took its lags from the series before it in the batch, or belongs to that series.
+        return np.where(at >= max(*FLOW_LAGS, *STOCK_LAGS), at, -1)
+
+    def bias(self, months: int, min_months: int, limit: float) -> tuple[np.ndarray, np.ndarray]:
+        """How many of the last one-step errors are used, and their mean within the limit; 0 if there are too few."""
+        at = self._last_complete(months)
+        predicted = self._predict(
             self.start + at,
-            lambda lag: _pick(self.ys, at - lag),
-            lambda lag: _pick(self.ucs, at - lag),
-            lambda lag: self._rate(at - lag),
+            ys=[_pick(self.ys, at - lag) for lag in FLOW_LAGS],
+            ucs=[_pick(self.ucs, at - lag) for lag in STOCK_LAGS],
+            rates=[self._rate(at - lag) for lag in RATE_LAGS],
         )
+        mean_error = _mean(_pick(self.ys, at) - predicted, min_months)
+        return np.sum(at >= 0, axis=0, dtype=np.int32), np.nan_to_num(mean_error).clip(-limit, limit)
 
     def forecast(self, bias: np.ndarray, rate_changes: np.ndarray, damping: float) -> np.ndarray:
         """One row of ``y`` for each row of changes to the origin's rate. The stock is held flat.
@@ -90,14 +112,20 @@ class Launches:
         """
         recent = self.known + np.arange(-_MEMORY, 0)[:, None]
         y, uc, ys, ucs = (list(_pick(lists, recent)) for lists in (self.y, self.uc, self.ys, self.ucs))
-        rate, last_rate = list(self._rate(recent)), self._rate(self.origin - self.start)
+        rates, last_rate = list(self._rate(recent)), self._rate(self.origin - self.start)
         fallback_level = np.maximum(_mean(np.array(y[-LEVEL_MONTHS:])), MIN_LEVEL)
         for h, change in enumerate(rate_changes, start=1):
-            predicted = self._predict(self.origin + h, lambda lag: ys[-lag], lambda lag: ucs[-lag], lambda lag: rate[-lag])
-            relative, level = damping**h * (predicted + bias) + 1 - damping**h, _level(y)
-            y.append(np.maximum(relative * np.where(level > 0, level, fallback_level), 0.0))
+            predicted = self._predict(
+                self.origin + h,
+                ys=[ys[-lag] for lag in FLOW_LAGS],
+                ucs=[ucs[-lag] for lag in STOCK_LAGS],
+                rates=[rates[-lag] for lag in RATE_LAGS],
+            )
+            damped = damping**h * (predicted + bias) + 1 - damping**h
+            level = _level(y)
+            y.append(np.maximum(damped * np.where(level > 0, level, fallback_level), 0.0))
             ys.append(y[-1] / level)
             ucs.append(uc[-1] / _level(uc))
             uc.append(uc[-1])
-            rate.append(last_rate + change)
+            rates.append(last_rate + change)
         return np.array(y[_MEMORY:])

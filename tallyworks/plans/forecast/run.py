@@ -71,7 +71,8 @@ class ForecastRun:
         fitted, origin = self.all_models, self.cutoff - self.config.validation
         validation = self.examples(range(origin + 1, self.cutoff + 1))
         targets = panel.TARGETS if self.calendar.end else ()
-        return models.try_alphas(validation, (model for model in fitted if model.origin == origin), targets, self.config)
+        candidates = [model for model in fitted if model.origin == origin]
+        return models.try_alphas(validation, candidates, targets, self.config)
 
     def chosen_models(self, lags: Sequence[int] | None = None) -> list[Model]:
         """The models of the chosen penalties, at the origins that many months before the end; by default at all.

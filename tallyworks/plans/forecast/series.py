@@ -16,20 +16,23 @@ def pack_series(smoothed: DataFrame, fields: Sequence[str], intermittent_share:
     ``intermittent_share``, the series is ``intermittent``: it is reported in bursts.
     A district has one row per month, so the calendar bounds the arrays.
     """
-    is_reported = ~F.col("inserted")
     columns = [f"{target}_{field}" for target in TARGETS for field in fields]
     districts = smoothed.groupBy("district").agg(
-        F.min("month").alias("start"),
-        F.sort_array(F.collect_list(F.struct("month", *columns))).alias("history"),
-        F.count_if(is_reported).alias("months"),
-        *(F.count_if(is_reported & (F.col(f"{t}_reported") == 0)).alias(f"{t}_zero_months") for t in TARGETS),
+        F.expr("min(month) AS start"),
+        F.expr(f"sort_array(collect_list(struct({', '.join(['month', *columns])}))) AS history"),
+        F.expr("count_if(NOT inserted) AS months"),
+        *(F.expr(f"count_if(NOT inserted AND {target}_reported = 0) AS {target}_zero_months") for target in TARGETS),
     )
-    series = districts.select("*", *(f"history.{name}" for name in columns)).select(
-        "district", "start", "months", by_target("zero_months", *fields)
+    arrays = districts.selectExpr("*", *(f"history.{name}" for name in columns))
+    return arrays.select("district", "start", "months", by_target("zero_months", *fields)).selectExpr(
+        *SERIES,
+        "months",
+        "zero_months",
+        "zero_months / months AS zero_share",
+        f"zero_months / months >= {intermittent_share}D AS intermittent",
+        "start",
+        *fields,
     )
-    share = F.col("zero_months") / F.col("months")
-    flags = share.alias("zero_share"), (share >= intermittent_share).alias("intermittent")
-    return series.select(*SERIES, "months", "zero_months", *flags, "start", *fields)
 
 
 def each_month(series: DataFrame, only: range | None = None) -> DataFrame:
@@ -37,10 +40,11 @@ def each_month(series: DataFrame, only: range | None = None) -> DataFrame:
 
     Adds the ``month`` number, its ``period``, its position ``at`` in the arrays, and the ``actual`` y.
     """
-    start, month = F.col("start"), F.col("month")
-    last = start + F.size("y") - 1
+    last = "start + size(y) - 1"
     if only is None:
-        months = series.withColumn("month", F.explode(F.sequence(start, last)))
+        months = series.selectExpr("*", f"explode(sequence(start, {last})) AS month")
     else:
-        months = series.withColumn("month", F.explode(F.lit(list(only)))).where(month.between(start, last))
-    return months.withColumns({"at": month - start, "period": month_start(month), "actual": F.get("y", month - start)})
+        listed = series.selectExpr("*", f"explode(sequence({only[0]}, {only[-1]})) AS month")
+        months = listed.where(f"month BETWEEN start AND {last}")
+    period = month_start(F.col("month")).alias("period")
+    return months.select("*", F.expr("month - start AS at"), period, F.expr("y[month - start] AS actual"))

@@ -1,12 +1,16 @@
 -- uses: delays
 WITH causes AS (
-    SELECT station_clean, cause, row_number() OVER (PARTITION BY station_clean ORDER BY sum(min_delay) DESC, cause) AS place
+    SELECT station_clean, cause,
+           row_number() OVER (PARTITION BY station_clean ORDER BY sum(min_delay) DESC, cause) AS place
     FROM delays
     WHERE cause IS NOT NULL
     GROUP BY station_clean, cause
 ),
 listed AS (
-    SELECT station_clean, string_agg(cause, ' | ' ORDER BY place) AS top_causes FROM causes WHERE place <= 3 GROUP BY ALL
+    SELECT station_clean, string_agg(cause, ' | ' ORDER BY place) AS top_causes
+    FROM causes
+    WHERE place <= 3
+    GROUP BY ALL
 )
 SELECT station_clean,
        count(*) AS incidents,

@@ -1,6 +1,6 @@
 """The delay reports. Most take *tallies*: rows of ``incidents`` and ``total_min``, at any grain that is fine enough."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import month_number, month_start
@@ -81,7 +81,7 @@ def top_causes(tallies: DataFrame, codes: DataFrame, k: int = 10) -> DataFrame:
 def unknown_codes(tallies: DataFrame, codes: DataFrame) -> DataFrame:
     """The codes that the lookup lacks, with the share of all lost minutes that the cause ranking misses."""
     all_minutes = tallies.agg(F.sum("total_min")).scalar()
-    unknown = tally_by(tallies, "code").join(codes, "code", "left").where(F.col("code_id").isNull())
+    unknown = tally_by(tallies, "code").join(codes, "code", "left_anti")
     return unknown.select(
         "code", "incidents", "total_min", safe_ratio(F.col("total_min"), all_minutes).alias("share_of_minutes")
     )
@@ -90,7 +90,8 @@ def unknown_codes(tallies: DataFrame, codes: DataFrame) -> DataFrame:
 def monthly_trend(tallies: DataFrame) -> DataFrame:
     """Delays per calendar month from the first to the last dated one, with zeros for an empty month."""
     months = tally_by(tallies, "month_start").where(F.col("month_start").isNotNull())
-    dense = fill_months(months.select(month_number(F.col("month_start")).alias("month"), "incidents", "total_min"), "month")
+    numbers = months.select(month_number(F.col("month_start")).alias("month"), "incidents", "total_min")
+    dense = fill_months(numbers, "month")
     first_day = month_start(F.col("month")).alias("month_start")
     return dense.select(first_day, "incidents", "total_min", _hours().alias("total_hours"))
 

@@ -11,7 +11,9 @@ WITH checks(rule_name, passed) AS (
     UNION ALL SELECT 'surveyed', surveyed = 'Yes' FROM parsed_returns
     UNION ALL SELECT 'completions', completions IS NOT NULL FROM parsed_returns
 )
-SELECT rule AS rule_name, count(checks.rule_name) AS rows_checked, rows_checked - count(*) FILTER (passed) AS rows_failed
+SELECT rule AS rule_name,
+       count(checks.rule_name) AS rows_checked,
+       rows_checked - count(*) FILTER (passed) AS rows_failed
 FROM unnest([
     'known_line', 'positive_delay', 'known_code', 'log_date', 'order_date', 'ship_date',
     'total_charges', 'report_month', 'surveyed', 'completions'

@@ -45,7 +45,7 @@ def build_tables(spark: SparkSession, data_dir: str, output_dir: str) -> DataFra
 def read_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The four tables that ``build_tables`` or ``load_increment`` has stored."""
     store = RetailStore(spark, tables_dir)
-    if store.derived["orders"].version() is not None:
+    if store.version() is not None:
         return {name: store.read(name) for name in tables.TABLE_NAMES}
     return {name: spark.read.parquet(f"{tables_dir}/{name}") for name in tables.TABLE_NAMES}
 
@@ -62,10 +62,9 @@ def load_increment(spark: SparkSession, data_dir: str, output_dir: str) -> DataF
     """Apply the order feed to the stored retail tables, and return the orders that it changed."""
     store = RetailStore(spark, output_dir)
     store.seed(read_table(spark, data_dir, "order_lines"))
-    orders = store.derived["orders"]
-    if orders.version() is None:
+    if store.version() is None:
         store.catch_up()
-    since = orders.version()
+    since = store.version()
     store.merge(read_table(spark, data_dir, "order_feed"))
     store.catch_up()
     return store.order_changes(since)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.dates import ISO_MONTH, month_number, month_start
 from tallyworks.functions.numbers import Rounding, round_money, round_quotient
 from tallyworks.operators.ranking import numbered, top_k_per_group
-from tallyworks.plans.retail.tables import CUSTOMER, ORDER, PRODUCT
+from tallyworks.plans.retail.tables import CUSTOMER, ORDER
 
 ROUNDING = Rounding.HALF_AWAY
 
@@ -85,7 +85,8 @@ def top_subcategories(lines: DataFrame, k: int = 10) -> DataFrame:
 
 def loss_makers(lines: DataFrame) -> DataFrame:
     """The sub-categories that lose money, worst first, with the plain mean of their discounts."""
-    groups = _product_totals(lines).groupBy("sub_category").agg(*_sums("profit", "discount_sum", "discounts", "line_items"))
+    totals = _sums("profit", "discount_sum", "discounts", "line_items")
+    groups = _product_totals(lines).groupBy("sub_category").agg(*totals)
     losing = groups.where(F.col("profit") < 0).select(
         "sub_category",
         _percent(F.col("discount_sum"), F.col("discounts")).alias("avg_discount_pct"),

@@ -55,6 +55,11 @@ class RetailStore:
         rows = self.derived[name].read()
         return rows.drop("row_id") if name == "order_items" else rows
 
+    def version(self) -> int | None:
+        """The version of the lines that all derived tables have reached; None while any of them is absent."""
+        versions = [table.version() for table in self.derived.values()]
+        return None if None in versions else min(versions)
+
     def seed(self, flat: DataFrame) -> None:
         """Store the base lines, unless lines are stored already."""
         if self.lines.version() is None:

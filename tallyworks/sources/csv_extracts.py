@@ -30,12 +30,25 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(is_quoted, inside).otherwise(field)
 
 
-def _typed(column: StructField, date_layout: str) -> Column:
-    text = _unquoted(F.col(column.name))
+def _typed(text: Column, column: StructField, date_layout: str) -> Column:
     value = parse_date(text, date_layout) if column.dataType == DateType() else text.try_cast(column.dataType)
     return value.alias(column.name)
 
 
+def _data_records(files: DataFrame, names: list[str]) -> DataFrame:
+    """One row per ``record`` below a header, with the header's ``width`` and the ``positions`` of the names in it."""
+    text, records = F.col("content").cast("string"), F.col("records")
+    header = F.transform(_fields(F.get(records, 0)), lambda name: snake_case(_unquoted(name)))
+    positions = F.transform(F.lit(names), lambda name: F.array_position("header", name).cast("int") - 1)
+    below_header = F.slice(records, 2, F.size(records))
+    return (
+        files.select("file_name", F.regexp_extract_all(text, F.lit(_RECORD), 1).alias("records"))
+        .withColumn("header", header)
+        .select("file_name", "records", F.size("header").alias("width"), positions.alias("positions"))
+        .select("file_name", "width", "positions", F.explode(below_header).alias("record"))
+    )
+
+
 def parse_csv_extracts(files: DataFrame, schema: StructType, date_layout: str) -> DataFrame:
     """One row per data record of ``(file_name, content)`` rows, in the declared schema.
 
@@ -43,19 +56,11 @@ def parse_csv_extracts(files: DataFrame, schema: StructType, date_layout: str) -
     null, and so are empty fields and values that do not fit their type. A record with more fields than its
     header cannot be trusted; its text is given in ``overlong_record``, which is null for all other records.
     """
-    records = F.col("records")
-    header = F.transform(_fields(F.get(records, 0)), lambda name: snake_case(_unquoted(name)))
-    positions = F.transform(F.lit(schema.names), lambda name: F.array_position("header", name).cast("int") - 1)
-    data_records = (
-        files.select("file_name", F.regexp_extract_all("content", F.lit(_RECORD), 1).alias("records"))
-        .withColumn("header", header)
-        .select("file_name", "records", F.size("header").alias("width"), positions.alias("positions"))
-        .select("file_name", "width", "positions", F.explode(F.slice(records, 2, F.size(records))).alias("record"))
-    )
-    split = spread(data_records).withColumn("fields", _fields(F.col("record")))
-    named = split.select(
+    split = spread(_data_records(files, schema.names)).withColumn("fields", _fields(F.col("record")))
+    arranged = split.select(
         "file_name",
-        *(F.get("fields", F.col("positions")[index]).alias(name) for index, name in enumerate(schema.names)),
+        F.transform("positions", lambda position: _unquoted(F.get("fields", position))).alias("texts"),
         F.when(F.size("fields") > F.col("width"), F.col("record")).alias("overlong_record"),
     )
-    return named.select("file_name", *(_typed(column, date_layout) for column in schema), "overlong_record")
+    typed = (_typed(F.col("texts")[index], column, date_layout) for index, column in enumerate(schema))
+    return arranged.select("file_name", *typed, "overlong_record")

@@ -5,12 +5,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
 from tallyworks.functions.labels import map_values
-from tallyworks.operators.rows import normalize_columns
-from tallyworks.sources.schemas import declared_schema
-from tallyworks.sources.tables import row_counts, run_together, table_path, write_table
+from tallyworks.sources.folders import require_replaceable
+from tallyworks.sources.tables import row_counts, run_together
 
 # Spark's defaults escape with backslashes and trim values, which changes text on a round trip.
 _DIALECT = {
@@ -31,27 +30,12 @@ def read_csv(spark: SparkSession, location: str, schema: StructType | str | None
     return spark.read.options(**_DIALECT).csv(location, schema=schema, multiLine=True)
 
 
-def import_csv(
-    spark: SparkSession, location: str, data_dir: str, table: str, rename: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Store CSV files that share one header as a raw table, with its declared schema, and return that table.
-
-    Headers are matched in snake case, after ``rename``. Absent columns and values of the wrong type are null,
-    except that a table whose numeric id is absent gets ids that rise in the order of each file.
-    """
-    text, schema = normalize_columns(read_csv(spark, location).withColumnsRenamed(rename or {})), declared_schema(table)
-    found = {name: F.col(f"`{name}`") for name in text.columns}
-    if schema[0].dataType == LongType():
-        found.setdefault(schema[0].name, F.monotonically_increasing_id())
-    typed = [found.get(field.name, F.lit(None)).try_cast(field.dataType).alias(field.name) for field in schema]
-    return write_table(text.select(typed), table_path(data_dir, table))
-
-
 def write_csv(rows: DataFrame, folder: str) -> DataFrame:
     """Export the rows in place of any earlier export, one headed file per task, and return them as read back.
 
     Null and empty text are both written as an empty field, so both come back as null.
     """
+    require_replaceable(rows.sparkSession, folder)
     rows.write.mode("overwrite").options(**_DIALECT).csv(folder, emptyValue="")
     return read_csv(rows.sparkSession, folder, rows.schema)
 

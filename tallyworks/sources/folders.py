@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach, and the shared scratch space of a session."""
 
+import re
 import tempfile
 import threading
 import uuid
@@ -16,6 +17,11 @@ def _open(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
+def as_pattern(location: str) -> str:
+    """A glob pattern that matches exactly this location."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether a file or folder is there."""
     file_system, path = _open(spark, location)
@@ -35,6 +41,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse a location that holds anything but the files of a Spark write, which an overwrite would destroy."""
+    file_system, path = _open(spark, folder)
+    if file_system.exists(path):
+        written = file_system.globStatus(_open(spark, f"{as_pattern(folder)}/{{part-*,_*,.*.crc}}")[1]) or []
+        if len(file_system.listStatus(path)) > len(written):
+            raise FileExistsError(f"{folder} holds files that are not the output of an earlier run.")
+
+
+def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    file_system, path = _open(spark, own_folder)
+    file_system.deleteOnExit(path)
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The folder that all executors share for intermediate data, which also becomes the checkpoint folder.
 
@@ -46,7 +66,8 @@ def scratch_root(spark: SparkSession) -> str:
         if not root:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"Set {SCRATCH_SETTING} to a folder that all executors can reach.")
-            root = tempfile.mkdtemp(prefix="tallyworks-")
+            root = f"file:{tempfile.mkdtemp(prefix='tallyworks-')}"
+            _remove_at_exit(spark, root)
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(root)
     return root
@@ -57,5 +78,5 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     folder = f"{scratch_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
     file_system, path = _open(spark, folder)
     file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+    _remove_at_exit(spark, folder)
     return folder

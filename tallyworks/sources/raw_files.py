@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_raw_files(spark: SparkSession, folder: str, pattern: str, as_text: bool = False) -> DataFrame:
-    """One row per file below the folder whose name matches the glob pattern, as bytes or as UTF-8 text."""
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
-    content = F.make_valid_utf8(F.col("content").cast("string")) if as_text else F.col("content")
-    return files.select(F.col("path").alias("file_name"), content.alias("content"))
+def read_raw_files(spark: SparkSession, source: str) -> DataFrame:
+    """The bytes of one file, of all files below a folder, or of those that a glob pattern matches."""
+    files = spark.read.format("binaryFile").load(source, recursiveFileLookup=True)
+    return files.select(F.col("path").alias("file_name"), "content")
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.sources.folders import is_complete, scratch_folder, scratch_root
+from tallyworks.sources.folders import is_complete, require_replaceable, scratch_folder, scratch_root
 from tallyworks.sources.schemas import SCHEMAS
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -27,6 +27,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Store the rows in place of any earlier table in the folder, and return the stored copy."""
+    require_replaceable(rows.sparkSession, folder)
     rows.write.mode("overwrite").option(_MARK_SUCCESS, "true").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -46,6 +47,7 @@ def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], output_di
 
 def write_bucketed(rows: DataFrame, table: str, folder: str, key: str, buckets: int) -> DataFrame:
     """Store a catalog table bucketed on a join key. Joins between tables bucketed alike need no shuffle."""
+    require_replaceable(rows.sparkSession, folder)
     writer = rows.repartition(buckets, key).write.mode("overwrite").format("parquet").option("path", folder)
     writer.bucketBy(buckets, key).sortBy(key).saveAsTable(table)
     return rows.sparkSession.table(table)

@@ -1,6 +1,6 @@
 """A customer table that follows the order lines as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import remove_keys
@@ -17,16 +17,15 @@ _CUSTOMERS = """
 """
 
 
-def _combine(activity: DataFrame, key: list[str]) -> DataFrame:
-    """Merge partial activity. ``row_id`` remembers which line the attributes came from, so a lower one can win."""
-    return activity.groupBy(key).agg(
-        *(F.min_by(name, "row_id").alias(name) for name in CUSTOMER.attributes),
+def _totals() -> list[Column]:
+    """Aggregates that merge partial activity. ``row_id`` is the line that the attributes came from."""
+    return [
         F.min("first_order").alias("first_order"),
         F.max("last_order").alias("last_order"),
         F.sum("orders").alias("orders"),
         F.coalesce(F.sum("total_sales"), F.lit(0)).cast("decimal(28,4)").alias("total_sales"),
         F.min("row_id").alias("row_id"),
-    )
+    ]
 
 
 class CustomerActivity:
@@ -43,17 +42,24 @@ class CustomerActivity:
     def apply(self, flat: DataFrame, batch: int) -> None:
         """Update the customers of one batch. It reads only earlier versions, so a replay counts nothing twice."""
         lines = valid_lines(flat).where(F.col("customer_id").isNotNull())
+        purchases = lines.select(_PURCHASE).na.drop().distinct()
+        new = self._unseen(stage(purchases, "purchases"), batch - 1)
+
         dates = dict.fromkeys(["first_order", "last_order"], F.col("order_date"))
         activity = lines.withColumns({**dates, "orders": F.lit(0), "total_sales": F.col("sales")})
-        purchases = stage(_combine(activity, _PURCHASE), "purchases")
-
-        named = purchases.where(F.col("order_id").isNotNull())
-        new = remove_keys(named, self.purchases.lookup(named, batch - 1), _PURCHASE)
-        counted = new.select("customer_id", F.lit(1).alias("orders"))
-        customers = _combine(union_by_name(purchases, counted, self.customers.lookup(purchases, batch - 1)), [CUSTOMER.key])
-        run_together(
-            flat.sparkSession, [lambda: self.purchases.commit(batch, new), lambda: self.customers.commit(batch, customers)]
+        arrived = stage(activity.groupBy(CUSTOMER.key, *CUSTOMER.attributes).agg(*_totals()), "activity")
+        counted = new.select(CUSTOMER.key, F.lit(1).alias("orders"))
+        customers = (
+            union_by_name(arrived, counted, self.customers.lookup(arrived, batch - 1))
+            .groupBy(CUSTOMER.key)
+            .agg(*(F.min_by(name, "row_id").alias(name) for name in CUSTOMER.attributes), *_totals())
         )
+        writes = [lambda: self.purchases.commit(batch, new), lambda: self.customers.commit(batch, customers)]
+        run_together(flat.sparkSession, writes)
+
+    def _unseen(self, purchases: DataFrame, version: int) -> DataFrame:
+        """The purchases that are not stored. Looking them up first keeps the stored ones out of any shuffle."""
+        return remove_keys(purchases, self.purchases.lookup(purchases, version), _PURCHASE)
 
 
 def track_customers(spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = UNTIL_CAUGHT_UP) -> LiveTable:

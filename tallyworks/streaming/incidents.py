@@ -20,7 +20,9 @@ def append_clean_delays(spark: SparkSession, data_dir: str, output_dir: str, pac
     return append_to_table(delays, output_dir, "delays", pace)
 
 
-def track_monthly_delays(spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = UNTIL_CAUGHT_UP) -> LiveTable:
+def track_monthly_delays(
+    spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = UNTIL_CAUGHT_UP
+) -> LiveTable:
     """Keep each line's delays per month current in the table ``monthly_delays``.
 
     There is no watermark, so an incident counts however late it is. The state is one row per line and month.

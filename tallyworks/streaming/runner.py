@@ -1,12 +1,12 @@
 """Reading raw tables as streams, and starting streams that can resume."""
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyworks.sources.folders import as_pattern
 from tallyworks.sources.schemas import SCHEMAS
 
 
@@ -41,7 +41,7 @@ class LiveTable:
 def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
     """A raw table as a stream of its files, with its declared schema."""
     # The file source wants a folder or a pattern. As a pattern, the table may be either one file or a folder.
-    pattern = re.sub(r"([\\*?\[\]{}])", r"\\\1", data_dir) + f"/{{{name}.parquet}}"
+    pattern = f"{as_pattern(data_dir)}/{{{name}.parquet}}"
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", pace.files_per_batch).parquet(pattern)
 
 

@@ -60,7 +60,8 @@ class MonthlySales:
     def apply(self, feed: DataFrame, batch: int) -> None:
         """Withdraw what corrected lines added before, and add what they add now. Other lines are not summed again."""
         accepted = stage(accepted_messages(self.lines, _contributions(feed), batch), "accepted-messages")
-        moved = _movements(accepted, +1).union(_movements(accepted.select("previous.*").where("row_id IS NOT NULL"), -1))
+        replaced = accepted.where(F.col("previous").isNotNull()).select("previous.*")
+        moved = _movements(accepted, +1).union(_movements(replaced, -1))
         siblings = self.lines.read(batch).join(moved, _ORDER_MONTH, "left_semi")
         standing = siblings.select(*_ORDER_MONTH, F.lit(1).alias("lines_before"))
         totals = _month_totals(union_by_name(moved, standing), self.months.read(batch))

@@ -43,7 +43,7 @@ def relative(values: list, row: int) -> float | None:
 def inputs(y: list, uc: list, rate: list, row: int, month: int) -> list:
     angle = 2 * math.pi * day(month).month / 12
     change = rate[row - 6] - rate[row - 18] if row >= 18 and None not in (rate[row - 6], rate[row - 18]) else 0.0
-    lags = [relative(y, row - 1), relative(y, row - 3), relative(y, row - 6), relative(uc, row - 6), relative(uc, row - 12)]
+    lags = [relative(y, row - lag) for lag in (1, 3, 6)] + [relative(uc, row - lag) for lag in (6, 12)]
     return [*lags, math.sin(angle), math.cos(angle), change]
 
 
@@ -127,7 +127,8 @@ class SlowForecast:
         for alpha in ALPHAS:
             model = self._model(target, self.cutoff - 6, alpha)
             if unseen and model is not None:
-                losses[alpha] = fmean(fmean(abs(label - apply(model, x)) for _, x, label in rows) for rows in unseen.values())
+                votes = (fmean(abs(label - apply(model, x)) for _, x, label in rows) for rows in unseen.values())
+                losses[alpha] = fmean(votes)
         return len(unseen), losses
 
     def _alpha(self, target):
@@ -167,7 +168,8 @@ class SlowForecast:
                 benchmark = history[-12:] if len(history) >= 12 else history[-1:] * 12
                 for h, (forecast, naive) in enumerate(zip(self._path(key, origin), benchmark), start=1):
                     if (actual := actuals.get(origin + h)) is not None:
-                        rows.append((key, origin, h, (actual, forecast, naive), (actual - forecast) / series.scale(origin)))
+                        resid = (actual - forecast) / series.scale(origin)
+                        rows.append((key, origin, h, (actual, forecast, naive), resid))
         return rows
 
     def _holdout(self):
@@ -193,7 +195,8 @@ class SlowForecast:
         if not pool:
             return None, None
         size = series.scale(self.end)
-        width = size * (1 if series.bursty else self._error_scale(key)) * (min(math.sqrt(h / 9.5), 1.6) if h > 12 else 1)
+        widening = min(math.sqrt(h / 9.5), 1.6) if h > 12 else 1
+        width = size * (1 if series.bursty else self._error_scale(key)) * widening
         lower, upper = (max(forecast + q * width, 0.0) for q in band_ends(pool, band))
         return lower, min(upper, max(forecast, 3 * size, 3 * max(series.y[-36:])))
 
@@ -237,7 +240,10 @@ class SlowForecast:
         ]
 
     def rolling_origin_backtest(self):
-        return [(*key, day(origin), h, day(origin + h), *values, resid) for key, origin, h, values, resid in self._backtest()]
+        return [
+            (*key, day(origin), h, day(origin + h), *values, resid)
+            for key, origin, h, values, resid in self._backtest()
+        ]
 
     def backtest_receipts(self):
         return [
@@ -247,9 +253,11 @@ class SlowForecast:
 
     def backtest_summary(self):
         rows = []
-        for key, months in grouped((r[:2], [Fraction(str(v)) for v in r[3:]]) for r in self.backtest_receipts()).items():
+        exact = grouped((row[:2], [Fraction(str(value)) for value in row[3:]]) for row in self.backtest_receipts())
+        for key, months in exact.items():
             totals = [sum(column) for column in zip(*months)]
-            model, naive = (round(sum(abs(m[0] - m[i]) for m in months) / max(totals[0], Fraction("1e-9")), 3) for i in (1, 2))
+            divisor = max(totals[0], Fraction("1e-9"))
+            model, naive = (round(sum(abs(m[0] - m[i]) for m in months) / divisor, 3) for i in (1, 2))
             rows.append((*key, *map(float, (*totals, model, naive)), "Model" if model < naive else "Naive"))
         return rows
 
@@ -303,15 +311,17 @@ class SlowForecast:
     def forecast_annual_totals(self):
         points = [(key, month, y) for key, series in self.series.items() for month, y in zip(series.months, series.y)]
         points += [(key, self.end + h, value) for key, h, value in self._future()]
-        years = grouped(((key, month // 12), (month <= self.end, month > self.end, value)) for key, month, value in points)
+        years = grouped(((key, m // 12), (m <= self.end, m > self.end, value)) for key, m, value in points)
         return [(*key, year, *map(sum, zip(*months)), self.series[key].bursty) for (key, year), months in years.items()]
 
     def rate_sensitivity(self):
-        flat, raised = (grouped(((key[0], h), v) for key, h, v in self._future(shock) if key[1] != TOTAL) for shock in (0, 1))
-        return [
-            (*step, day(self.end + step[1]), shown(ratio(sum(raised[step]) - sum(flat[step]), sum(flat[step])) or 0.0, 4))
-            for step in flat
-        ]
+        def totals(shock):
+            steps = grouped(((key[0], h), value) for key, h, value in self._future(shock) if key[1] != TOTAL)
+            return {step: sum(values) for step, values in steps.items()}
+
+        flat, raised = totals(0), totals(1)
+        changes = {step: ratio(raised[step] - flat[step], flat[step]) or 0.0 for step in flat}
+        return [(target, h, day(self.end + h), shown(change, 4)) for (target, h), change in changes.items()]
 
     def what_if_forecast(self):
         slopes = {(target, date): slope for target, _, date, slope in self.rate_sensitivity()}
@@ -336,7 +346,8 @@ class SlowForecast:
         for target, district, _, model, naive, mase, r2 in self.holdout_metrics():
             skill = shown(100 * (1 - model / naive)) if naive else None
             flags = model is not None and model < naive, self.series[target, district].bursty
-            rows.append((district, target, "Pooled Ridge v13", model, naive, skill, mase, r2, *flags, strongest[target]))
+            scores = model, naive, skill, mase, r2
+            rows.append((district, target, "Pooled Ridge v13", *scores, *flags, strongest[target]))
         return rows
 
     def forecast_run_summary(self):

@@ -27,10 +27,12 @@ def workbook(sheets: dict[str, list[list] | str], shared: bool = False) -> bytes
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as book:
         for part, (name, rows) in zip(range(len(sheets), 0, -1), sheets.items()):
             data = rows if isinstance(rows, str) else "".join(row(*numbered) for numbered in enumerate(rows, start=1))
-            book.writestr(f"xl/worksheets/sheet{part}.xml", f'<worksheet xmlns="{MAIN}"><sheetData>{data}</sheetData></worksheet>')
+            sheet = f'<worksheet xmlns="{MAIN}"><sheetData>{data}</sheetData></worksheet>'
+            book.writestr(f"xl/worksheets/sheet{part}.xml", sheet)
             tabs += f'<sheet name="{name}" r:id="link{part}"/>'
             links += f'<Relationship Id="link{part}" Target="/xl/worksheets/sheet{part}.xml"/>'
-        book.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}"><sheets>{tabs}</sheets></workbook>')
+        index = f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}"><sheets>{tabs}</sheets></workbook>'
+        book.writestr("xl/workbook.xml", index)
         book.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
         if shared:
             book.writestr("xl/sharedStrings.xml", f'<sst xmlns="{MAIN}"><si>{"</si><si>".join(strings)}</si></sst>')
@@ -49,7 +51,8 @@ def sheet_records(content: bytes | None, sheet: str | None, header_row: int) ->
     def text(node) -> str:
         return node.nodeValue or "".join(map(text, node.childNodes))
 
-    targets = {e.getAttribute("Id"): e.getAttribute("Target") for e in elements("xl/_rels/workbook.xml.rels", "Relationship")}
+    links = elements("xl/_rels/workbook.xml.rels", "Relationship")
+    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}
     tabs = {e.getAttribute("name"): targets[e.getAttribute("r:id")] for e in elements("xl/workbook.xml", "sheet")}
     strings = [text(item) for item in elements("xl/sharedStrings.xml", "si")]
     readers = {"s": lambda index: strings[int(index)], "inlineStr": str, "": float}

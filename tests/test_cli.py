@@ -27,3 +27,8 @@ def test_a_job_and_a_stream_write_to_the_given_folder(spark, awkward_dir, tmp_pa
 def test_an_unknown_name_is_refused():
     with pytest.raises(SystemExit):
         main(["query", "no_such_query", "anywhere"])
+
+
+def test_a_missing_table_is_reported_in_one_line(spark, tmp_path):
+    with pytest.raises(SystemExit, match="tallyworks: .*order_lines.parquet"):
+        main(["query", "kpi_monthly", str(tmp_path)])

@@ -67,7 +67,8 @@ def test_a_missing_month_is_smoothed_as_zero(spark, tmp_path):
 def test_reported_zeros_make_a_series_intermittent_but_absent_months_do_not(spark, tmp_path):
     zeros = one_district(tmp_path / "zeros", {month: 5 * (month > 2) for month in range(10)})
     absent = one_district(tmp_path / "absent", dict.fromkeys([0, 4, 5, 6, 7, 8, 9], 5))
-    assert [vale(queries.intermittent_series(spark, folder)).first().intermittent for folder in (zeros, absent)] == [True, False]
+    assert vale(queries.intermittent_series(spark, zeros)).first().intermittent
+    assert not vale(queries.intermittent_series(spark, absent)).first().intermittent
 
 
 def test_a_model_that_predicts_the_level_continues_a_constant_series(spark, tmp_path):

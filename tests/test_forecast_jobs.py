@@ -17,7 +17,10 @@ def read_feed(folder: Path) -> list[list[str]]:
 
 
 def as_text(rows) -> list[list[str]]:
-    return [["" if value is None else str(value + 0 if isinstance(value, float) else value) for value in row] for row in rows]
+    def text(value) -> str:
+        return "" if value is None else str(value + 0 if isinstance(value, float) else value)
+
+    return [[text(value) for value in row] for row in rows]
 
 
 def test_feeds_are_published_and_then_refreshed(spark, tmp_path):
@@ -38,7 +41,7 @@ def test_feeds_are_published_and_then_refreshed(spark, tmp_path):
     steady = {"district": "Steady", "dwelling_type": "Multi-Unit", "surveyed": "Yes", "under_construction": "4,000"}
     releases = [(1, 59, "380", "7.0"), (2, 60, "390", "5.0"), (1, 60, "1", "1.0"), (2, 60, "15", "6.0")]
     updates = [
-        {**steady, "update_id": n, "release_no": release, "report_month": month_text(m), "completions": y, "mortgage_rate": r}
+        dict(steady, update_id=n, release_no=release, report_month=month_text(m), completions=y, mortgage_rate=r)
         for n, (release, m, y, r) in enumerate(releases)
     ]
     add_file(tmp_path / "data", "housing_updates", updates)

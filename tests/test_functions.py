@@ -82,7 +82,9 @@ def test_the_hour_is_any_integer_before_the_first_colon(spark):
     check(spark, dates.hour_from_text, cases)
 
 
-@pytest.mark.parametrize("layout, template", [(dates.US_DATE, "{1}/{2:02}/{0:04}"), (dates.ISO_DATE, "{:04}-{:02}-{:02}")])
+@pytest.mark.parametrize(
+    "layout, template", [(dates.US_DATE, "{1}/{2:02}/{0:04}"), (dates.ISO_DATE, "{:04}-{:02}-{:02}")]
+)
 def test_exactly_the_days_of_the_calendar_are_dates(spark, layout, template):
     def real(*parts: int) -> datetime.date | None:
         try:
@@ -104,7 +106,8 @@ def test_dates_allow_no_padding_and_no_other_layout(spark):
 
 def test_month_numbers_ignore_the_day_and_convert_back(spark):
     days = [datetime.date(1, 1, 31), datetime.date(2019, 12, 31), datetime.date(2020, 1, 1)]
-    check(spark, lambda day: dates.month_start(dates.month_number(day)), {day: day.replace(day=1) for day in days}, "date")
+    first_days = {day: day.replace(day=1) for day in days}
+    check(spark, lambda day: dates.month_start(dates.month_number(day)), first_days, "date")
 
 
 @pytest.mark.parametrize("rounding", Rounding)
@@ -145,4 +148,5 @@ def test_bins_are_closed_on_the_right(spark):
 def test_array_statistics(spark):
     values = [[], [3.0], [4.0, 1.0], [9.0, 1.0, 2.0]]
     assert evaluate(spark, arrays.array_median, values, "array<double>") == [None, 3.0, 2.5, 2.0]
-    assert evaluate(spark, lambda v: arrays.array_mean(arrays.tail(v, 2)), values, "array<double>") == [None, 3.0, 2.5, 1.5]
+    recent_means = evaluate(spark, lambda array: arrays.array_mean(arrays.tail(array, 2)), values, "array<double>")
+    assert recent_means == [None, 3.0, 2.5, 1.5]

@@ -42,7 +42,8 @@ def test_order_files_match_the_csv_module(spark, sample_dir, tmp_path):
                 overlong.append((file["file_name"],))
                 continue
             fields = {re.sub("[ -]", "_", header.strip().lower()): text for header, text in record.items() if text}
-            wanted.append((file["file_name"], *(attempt(t, fields[n]) if n in fields else None for n, t in types.items())))
+            values = (attempt(convert, fields[name]) if name in fields else None for name, convert in types.items())
+            wanted.append((file["file_name"], *values))
     assert_same_rows(load_order_files(spark, sample_dir, str(tmp_path)), wanted)
     assert overlong
     assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine").select("file_name"), overlong)
@@ -57,7 +58,7 @@ def test_any_text_survives_quoting_in_a_folder_of_files(spark, tmp_path):
         with open(tmp_path / f"{number}.csv", "w", newline="", encoding=["utf-8", "utf-8-sig"][number % 2]) as file:
             quoting = csv.QUOTE_ALL if number % 3 == 0 else csv.QUOTE_MINIMAL
             csv.writer(file, quoting=quoting).writerows([[" City", "SUB-CATEGORY ", "Product Name"], *rows])
-    loaded = ingest_order_files(read_raw_files(spark, str(tmp_path), "*.csv", as_text=True), str(tmp_path / "out"))
+    loaded = ingest_order_files(read_raw_files(spark, f"{tmp_path}/*.csv"), str(tmp_path / "out"))
     assert_same_rows(loaded.select("city", "sub_category", "product_name"), wanted)
 
 
@@ -117,15 +118,20 @@ def test_the_first_tab_is_read_by_its_trimmed_headers(spark, tmp_path, shared):
         [1e12, None, 1e12],
     ]
     (tmp_path / "log.xlsx").write_bytes(workbook({"Log": log, "Notes": [["Date"], [1]]}, shared))
-    rows = parse_workbooks(read_raw_files(spark, str(tmp_path), "*.xlsx"), DELAY_SHEET)
-    wanted = [(2, datetime.date(2021, 1, 1), " Elm & Oak ", 5), (4, None, None, 7), *((n, None, None, None) for n in (5, 6, 7))]
+    rows = parse_workbooks(read_raw_files(spark, str(tmp_path)), DELAY_SHEET)
+    wanted = [(2, datetime.date(2021, 1, 1), " Elm & Oak ", 5), (4, None, None, 7)]
+    wanted += [(number, None, None, None) for number in (5, 6, 7)]
     assert_same_rows(rows.select("sheet_row", "log_date", "station", "min_delay"), wanted)
 
 
 def test_unreadable_workbooks_are_listed_and_give_no_rows(spark, tmp_path):
     sheet = RETURNS_SHEET.sheet
-    good = workbook({"About": [["x"]], sheet: [["Title"], ["Period", "Starts"], ["2017-03", " 1,200 "], ["A footnote"]]})
-    rich = "<row/><row><c t='str'><v>Surveyed</v></c></row><row><c t='inlineStr'><is><r><t>Y</t></r><r><t>es</t></r></is></c></row>"
+    returns = [["Title"], ["Period", "Starts"], ["2017-03", " 1,200 "], ["A footnote"]]
+    good = workbook({"About": [["x"]], sheet: returns})
+    rich = (
+        "<row/><row><c t='str'><v>Surveyed</v></c></row>"
+        "<row><c t='inlineStr'><is><r><t>Y</t></r><r><t>es</t></r></is></c></row>"
+    )
     # Deliberately damaged files, made up for the test.
     damaged = {
         "cut off": good[:-40],
@@ -138,6 +144,10 @@ def test_unreadable_workbooks_are_listed_and_give_no_rows(spark, tmp_path):
     contents = {"good": good, "rich": workbook({sheet: rich}), **damaged}
     data_dir = add_file(tmp_path, "housing_workbooks", [{"file_name": n, "content": c} for n, c in contents.items()])
     loaded = load_housing_workbooks(spark, data_dir, str(tmp_path))
-    wanted = [("good", 3, datetime.date(2017, 3, 1), None, 1200.0), ("good", 4, None, None, None), ("rich", 3, None, "Yes", None)]
+    wanted = [
+        ("good", 3, datetime.date(2017, 3, 1), None, 1200.0),
+        ("good", 4, None, None, None),
+        ("rich", 3, None, "Yes", None),
+    ]
     assert_same_rows(loaded.select("file_name", "sheet_row", "period", "surveyed", "housing_starts"), wanted)
     assert {row.file_name for row in spark.read.parquet(f"{tmp_path}/unreadable_files").collect()} == set(damaged)

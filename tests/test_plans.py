@@ -28,12 +28,16 @@ def test_only_needed_columns_are_read(plan, name, columns):
     assert {column.split("#")[0] for scan in scans for column in scan.split(",")} == columns
 
 
-@pytest.mark.parametrize("name, pushed", [("incident_clean", "GreaterThan(min_delay,0)"), ("panel_build", "IsNotNull(surveyed)")])
+@pytest.mark.parametrize(
+    "name, pushed", [("incident_clean", "GreaterThan(min_delay,0)"), ("panel_build", "IsNotNull(surveyed)")]
+)
 def test_filters_reach_the_scan(plan, name, pushed):
     assert pushed in plan(name)
 
 
-@pytest.mark.parametrize("name", ["retail_yearly_growth", "retail_top_subcategories", "retail_key_conflicts", "panel_smooth"])
+@pytest.mark.parametrize(
+    "name", ["retail_yearly_growth", "retail_top_subcategories", "retail_key_conflicts", "panel_smooth"]
+)
 def test_the_input_is_scanned_once_and_joined_to_nothing(plan, name):
     steps = plan(name)
     assert steps.count("FileScan") == 1 and "Join" not in steps

@@ -35,6 +35,8 @@ def test_the_dashboard_replaces_earlier_output(spark, sample_dir, awkward_dir, t
         write_dashboard(spark, data_dir, str(tmp_path))
     for name in ("kpi_monthly", "kpi_breakdowns", "kpi_products", "kpi_cards"):
         assert_matches_sql(spark.read.parquet(f"{tmp_path}/{name}"), awkward_dir, name)
+    slices = (f"{tmp_path}/kpi_by_{dimension}" for dimension in ("category", "segment", "region"))
+    assert_matches_sql(spark.read.parquet(*slices), awkward_dir, "kpi_breakdowns")
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])

@@ -18,7 +18,8 @@ def assert_tables_follow_the_feed(spark, data_dir: str, store_dir: str, scratch)
     for name in ("customers", "products", "orders"):
         assert_matches_sql(stored[name], merged_dir, f"retail_{name}")
     assert_same_rows(stored["order_items"], kept.select(ITEM_COLUMNS))
-    assert_same_rows(RetailStore(spark, store_dir).read("rejects"), lines.filter(~pc.field("row_id").isin(kept["row_id"])))
+    rejected = lines.filter(~pc.field("row_id").isin(kept["row_id"]))
+    assert_same_rows(RetailStore(spark, store_dir).read("rejects"), rejected)
 
 
 def test_the_feed_may_arrive_backwards_and_twice(spark, awkward_dir, tmp_path):
@@ -49,9 +50,15 @@ def test_corrections_can_delete_an_order_or_promote_its_next_line(spark, tmp_pat
     lines[2]["city"] = "Second"
     edits = {0: {"ship_date": "soon"}, 1: {"order_id": "moved"}, 3: {"quantity": 9}, 4: {"city": None}}
     add_file(tmp_path, "order_lines", lines)
-    data_dir = add_file(tmp_path, "order_feed", [{**lines[n], **edit, "feed_id": n, "changed_at": 0} for n, edit in edits.items()])
+    feed = [{**lines[row_id], **edit, "feed_id": row_id, "changed_at": 0} for row_id, edit in edits.items()]
+    data_dir = add_file(tmp_path, "order_feed", feed)
 
     changes = jobs.load_increment(spark, data_dir, f"{tmp_path}/store").select("order_id", "change", "city")
-    wanted = [("spoiled", "delete", "First"), ("promoted", "update", "Second"), ("moved", "insert", "First"), (None, "update", None)]
+    wanted = [
+        ("spoiled", "delete", "First"),
+        ("promoted", "update", "Second"),
+        ("moved", "insert", "First"),
+        (None, "update", None),
+    ]
     assert_same_rows(changes, wanted)
     assert_tables_follow_the_feed(spark, data_dir, f"{tmp_path}/store", tmp_path / "merged")

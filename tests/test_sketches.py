@@ -24,7 +24,9 @@ def test_sketched_medians_are_observed_values_near_the_middle(spark, sample_dir)
 def test_distinct_estimates_cover_every_month_every_year_and_the_whole(spark, awkward_dir):
     layouts = {"month": "%Y-%m", "year": "%Y", "all": "all"}
     sales = expected(awkward_dir, "dated_sales").to_pylist()
-    periods = grouped(((grain, f"{row['order_date']:{layout}}"), row) for row in sales for grain, layout in layouts.items())
+    periods = grouped(
+        ((grain, row["order_date"].strftime(layout)), row) for row in sales for grain, layout in layouts.items()
+    )
     for grain, period, line_count, *estimates in approx_distinct_orders(spark, awkward_dir).collect():
         lines = periods.pop((grain, period))
         exact = [len({line[key] for line in lines} - {None}) for key in ("order_id", "customer_id")]
@@ -34,7 +36,8 @@ def test_distinct_estimates_cover_every_month_every_year_and_the_whole(spark, aw
 
 def test_distinct_estimates_hold_for_many_ids(spark):
     month = F.expr("add_months(DATE '2024-01-01', int(id % 7)) AS month_start")
-    sales = spark.range(400_000).select(month, F.expr("string(id) AS order_id"), F.expr("string(id div 8) AS customer_id"))
+    ids = F.expr("string(id) AS order_id"), F.expr("string(id div 8) AS customer_id")
+    sales = spark.range(400_000).select(month, *ids)
     overall = approximate_reach(sales).where("grain = 'all'").first()
     assert np.allclose([overall.orders, overall.customers], [400_000, 50_000], rtol=0.03)
 
@@ -51,4 +54,5 @@ def test_sketched_quintiles_score_equal_values_alike(spark, sample_dir):
 
 
 def test_sketches_of_nothing_are_empty(spark, empty_dir):
-    assert all(query(spark, empty_dir).isEmpty() for query in (approx_delay_median, approx_distinct_orders, approx_rfm_scores))
+    for query in (approx_delay_median, approx_distinct_orders, approx_rfm_scores):
+        assert query(spark, empty_dir).isEmpty()

@@ -1,4 +1,5 @@
 import csv
+import datetime
 import random
 from itertools import product
 from types import SimpleNamespace
@@ -7,11 +8,13 @@ import pytest
 
 from tallyworks.operators.rows import literal_table
 from tallyworks.sources import folders
-from tallyworks.sources.csv_tables import describe_exports, import_csv, write_csv
+from tallyworks.sources.csv_tables import describe_exports, write_csv
+from tallyworks.sources.imports import import_csv, import_workbooks
 from tallyworks.sources.keyed_table import KeyedTable
-from tallyworks.sources.tables import write_bucketed
+from tallyworks.sources.tables import write_bucketed, write_table
 from tests.support.compare import assert_same_rows
 from tests.support.plans import plan_of
+from tests.support.xlsx import workbook
 
 PAIRS = "key string, value int"
 
@@ -36,6 +39,15 @@ def test_an_empty_export_replaces_the_earlier_one_and_keeps_its_header(spark, tm
         assert_same_rows(describe_exports(spark, str(tmp_path), ["pairs"], "name"), [("pairs", len(rows), "key,value")])
 
 
+@pytest.mark.parametrize("write", [write_csv, write_table])
+def test_a_write_never_replaces_foreign_files(spark, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("keep")
+    for target in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write(spark.range(1), str(target))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_csv_files_are_imported_by_header_and_numbered_in_order(spark, tmp_path):
     (tmp_path / "in.csv").write_text("Date,Min Delay,Bound, Line\n2024-01-02,4,N,YU\nsoon,many,S,\n")
     table = import_csv(spark, str(tmp_path / "in.csv"), str(tmp_path), "delay_log", {"Date": "log_date"})
@@ -43,6 +55,18 @@ def test_csv_files_are_imported_by_header_and_numbered_in_order(spark, tmp_path)
     assert_same_rows(table.select("log_id", "log_date", "station", "min_delay", "line"), wanted)
 
 
+def test_workbooks_are_imported_unless_one_is_damaged(spark, tmp_path):
+    source, columns = f"{tmp_path}/*.xlsx", {"When": "log_date", "Minutes": "min_delay"}
+    (tmp_path / "good.xlsx").write_bytes(workbook({"Log": [["When", "Minutes"], [44197, 3.0]]}))
+    table = import_workbooks(spark, source, f"{tmp_path}/first", "delay_archive", columns)
+    assert_same_rows(table.select("log_date", "min_delay", "line"), [(datetime.date(2021, 1, 1), 3, None)])
+
+    # A deliberately damaged file, made up for the test.
+    (tmp_path / "bad.xlsx").write_bytes(b"not a workbook")
+    with pytest.raises(Exception, match="bad.xlsx: damaged file"):
+        import_workbooks(spark, source, f"{tmp_path}/second", "delay_archive", columns)
+
+
 def test_tables_bucketed_alike_join_without_a_shuffle(spark, tmp_path):
     left, right = (write_bucketed(spark.range(50), name, str(tmp_path / name), "id", 4) for name in ("these", "those"))
     joined = left.hint("merge").join(right, "id")
@@ -74,7 +98,8 @@ def test_a_keyed_table_behaves_like_a_dictionary_with_history(spark, tmp_path):
 
     wanted = literal_table(spark, [(None,), ("a",), ("a",)], "key string")
     assert_same_rows(table.lookup(wanted, version=2), [(k, v) for k, v in states[3].items() if k in (None, "a")])
-    assert [folder.rsplit("/", 1)[1][9:] for folder in table.superseded_folders()] == ["0-full", "1-changes", "2-changes"]
+    superseded = ["0000000000-full", "0000000001-changes", "0000000002-changes"]
+    assert table.superseded_folders() == [f"{tmp_path}/{name}" for name in superseded]
 
 
 def test_a_keyed_table_ignores_unfinished_and_repeated_writes(spark, tmp_path):

@@ -51,7 +51,8 @@ def test_a_correction_empties_its_old_month_and_an_overtaken_one_is_ignored(spar
     add_file(tmp_path, "order_lines", [line])
     for feed_id, date in [(2, "2/5/2024"), (1, "3/5/2024")]:
         data_dir = add_file(tmp_path, "order_feed", [{**line, "feed_id": feed_id, "changed_at": 0, "order_date": date}])
-        assert_same_rows(track_monthly_sales(spark, data_dir, f"{tmp_path}/output").final(), [("2024-02", 10.0, 0.0, 1)])
+        months = track_monthly_sales(spark, data_dir, f"{tmp_path}/output").final()
+        assert_same_rows(months, [("2024-02", 10.0, 0.0, 1)])
 
 
 def test_streamed_scores_equal_batch_scores_while_the_stream_keeps_running(spark, awkward_dir, tmp_path):
