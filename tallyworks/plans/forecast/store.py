@@ -26,8 +26,10 @@ def merge_releases(spark: SparkSession, folder: str, base: DataFrame, updates: D
         table.replace(0, _as_stored(base.withColumn("release_no", F.lit(0)), "base", "row_id"))
 
     offered = _as_stored(updates, "update", "update_id")
-    rivals = table.read().join(offered, RETURN_KEY, "left_semi")
+    revised = offered.select(RETURN_KEY).distinct()
+    rivals = table.read(narrow=lambda stored: stored.join(revised, RETURN_KEY, "left_semi"))
     contenders = stage(offered.unionByName(rivals), "contending-returns")
+    # Base rows get no release here, so that they lose to any update, whatever its number.
     release = F.when(F.col("source") == "update", F.col("release_no"))
     newest = contenders.groupBy(RETURN_KEY).agg(F.max(release).alias("newest"))
     stands = F.col("newest").isNull() | release.eqNullSafe(F.col("newest"))

@@ -1,11 +1,13 @@
 """From raw incident extracts to one table of real delays."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from tallyworks.functions.dates import ISO_DATE, hour_from_text, is_date, parse_date
-from tallyworks.functions.labels import map_values
+from tallyworks.functions.labels import case_label, map_values
 from tallyworks.functions.text import clean_text, repair_text, strip_suffix
 from tallyworks.operators.rows import union_by_name
 
@@ -15,13 +17,23 @@ LINE_NAMES = {"YU": "Line 1", "BD": "Line 2", "SRT": "Line 3", "SHP": "Line 4"}
 # Endings that staff add to a station's name.
 STATION_SUFFIXES = ("STATION", "BD STATION", "YUS STATION", "TO .*")
 
+DELAY_COLUMNS = ("incident_date", "hour", "day_name", "line_name", "station_clean", "code", "min_delay")
+
 
-def line_name() -> Column:
-    """The name of an incident's line, or null for an unknown one. Most codes are typed right and skip the clean-up."""
-    line = F.col("line")
+def line_name(line: Column) -> Column:
+    """The name of a line, or null for an unknown one. Most codes are typed right and skip the clean-up."""
     return map_values(F.when(line.isin(*LINE_NAMES), line).otherwise(clean_text(line)), LINE_NAMES)
 
 
+# The derived columns: which column each is made from, and how.
+_CLEANING = {
+    "line_name": ("line", line_name),
+    "station_clean": ("station", lambda station: strip_suffix(station, STATION_SUFFIXES)),
+    "hour": ("log_time", hour_from_text),
+    "month_start": ("incident_date", lambda date: F.trunc(date, "month")),
+}
+
+
 def lost_time() -> Column:
     """Whether an incident delayed the service at all."""
     return F.col("min_delay") > 0
@@ -29,7 +41,7 @@ def lost_time() -> Column:
 
 def is_delay() -> Column:
     """Whether an incident counts as a delay: it lost time on a known line."""
-    return lost_time() & line_name().isNotNull()
+    return lost_time() & line_name(F.col("line")).isNotNull()
 
 
 def combine_extracts(*extracts: DataFrame) -> DataFrame:
@@ -54,18 +66,46 @@ def repair_causes(codes: DataFrame) -> DataFrame:
     return repaired.select("code", "cause", (~F.col("cause").eqNullSafe(F.col("description"))).alias("changed"))
 
 
-def clean_delays(incidents: DataFrame, *keep: str) -> DataFrame:
+def _clean_value(name: str) -> Column:
+    source, clean = _CLEANING.get(name, (name, lambda value: value))
+    return clean(F.col(source)).alias(name)
+
+
+def _source_of(name: str) -> str:
+    return _CLEANING[name][0] if name in _CLEANING else name
+
+
+def clean_delays(incidents: DataFrame, columns: Sequence[str] = DELAY_COLUMNS) -> DataFrame:
     """The delays among combined extracts, with hour, line name and one spelling per station. Repeats stay."""
-    return incidents.where(is_delay()).select(
-        *keep,
-        "incident_date",
-        hour_from_text(F.col("log_time")).alias("hour"),
-        "day_name",
-        line_name().alias("line_name"),
-        strip_suffix(F.col("station"), STATION_SUFFIXES).alias("station_clean"),
-        "code",
-        "min_delay",
-    )
+    return incidents.where(is_delay()).select([_clean_value(name) for name in columns])
+
+
+def _counts() -> list[Column]:
+    return [F.count("*").alias("incidents"), F.sum("min_delay").alias("total_min")]
+
+
+def _tally_key(name: str) -> Column:
+    """A clean key that depends on the count, so that Spark cannot push a filter on it down to the single rows."""
+    return F.when(F.col("incidents") > 0, _clean_value(name)).alias(name)
+
+
+def tally_delays(incidents: DataFrame, *keys: str) -> DataFrame:
+    """*Tallies* of the delays: their number of ``incidents`` and ``total_min``, with the given clean columns.
+
+    Delays are added up by the text as it was typed, so that each spelling is cleaned once and not once per row.
+    Several tallies may therefore have the same keys.
+    """
+    totals = incidents.where(is_delay()).groupBy([_source_of(key) for key in keys]).agg(*_counts())
+    return totals.select(*map(_tally_key, keys), "incidents", "total_min")
+
+
+def tally_each(incidents: DataFrame, *keys: str) -> DataFrame:
+    """Tallies by each key on its own, from one pass. ``grain`` names the key that a row is for."""
+    sources = [_source_of(key) for key in keys]
+    grain = case_label({key: F.grouping(source) == 0 for key, source in zip(keys, sources)})
+    groups = incidents.where(is_delay()).groupingSets([[source] for source in sources], *sources)
+    totals = groups.agg(grain.alias("grain"), *_counts())
+    return totals.select("grain", *map(_tally_key, keys), "incidents", "total_min")
 
 
 def with_cause(delays: DataFrame, codes: DataFrame) -> DataFrame:

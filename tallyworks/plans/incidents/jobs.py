@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.plans.incidents import reports
-from tallyworks.plans.incidents.clean import clean_delays, combine_extracts, unreadable_dates
+from tallyworks.plans.incidents.clean import combine_extracts, tally_each, unreadable_dates
 from tallyworks.sources.tables import checkpoint, read_table, write_tables
 from tallyworks.sources.workbooks import SheetColumn, SheetLayout, date_cell, ingest_workbooks, integer_cell
 
@@ -38,7 +38,7 @@ def write_delay_report(spark: SparkSession, data_dir: str, output_dir: str) -> D
     """
     incidents, codes = read_incidents(spark, data_dir), read_table(spark, data_dir, "delay_codes")
     grains = ("line_name", "station_clean", "code", "month_start", "hour", "day_name")
-    tallies = checkpoint(reports.tally_each(reports.as_tallies(clean_delays(incidents)), *grains))
+    tallies = checkpoint(tally_each(incidents, *grains))
     per = {grain: tallies.where(F.col("grain") == grain) for grain in grains}
     tables = {
         "incident_headline": reports.headline(incidents),

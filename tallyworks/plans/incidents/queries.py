@@ -3,17 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.plans.incidents import jobs, reports
-from tallyworks.plans.incidents.clean import clean_delays, repair_causes, with_cause
+from tallyworks.plans.incidents.clean import clean_delays, repair_causes, tally_delays, with_cause
 from tallyworks.sources.folders import scratch_folder
 from tallyworks.sources.tables import checkpoint, read_table
 
 
-def _delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_delays(jobs.read_incidents(spark, data_dir))
-
-
-def _tallies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.as_tallies(_delays(spark, data_dir))
+def _tallies(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
+    return tally_delays(jobs.read_incidents(spark, data_dir), *keys)
 
 
 def _codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +28,7 @@ def cause_text_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delay of both extracts, with its hour, line, station and cause."""
-    return with_cause(_delays(spark, data_dir), _codes(spark, data_dir))
+    return with_cause(clean_delays(jobs.read_incidents(spark, data_dir)), _codes(spark, data_dir))
 
 
 def incident_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,50 +43,51 @@ def incident_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incidents_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines compared by number and length of their delays."""
-    return reports.by_line(_tallies(spark, data_dir))
+    return reports.by_line(_tallies(spark, data_dir, "line_name"))
 
 
 def incident_top_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten stations with the most lost minutes."""
-    return reports.top_stations(_tallies(spark, data_dir))
+    return reports.top_stations(_tallies(spark, data_dir, "station_clean"))
 
 
 def incident_top_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten causes with the most lost minutes."""
-    return reports.top_causes(_tallies(spark, data_dir), _codes(spark, data_dir))
+    return reports.top_causes(_tallies(spark, data_dir, "code"), _codes(spark, data_dir))
 
 
 def incident_unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes to add to the lookup, with the minutes that they leave unexplained."""
-    return reports.unknown_codes(_tallies(spark, data_dir), _codes(spark, data_dir))
+    return reports.unknown_codes(_tallies(spark, data_dir, "code"), _codes(spark, data_dir))
 
 
 def incident_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delays and lost time month by month, without gaps."""
-    return reports.monthly_trend(_tallies(spark, data_dir))
+    return reports.monthly_trend(_tallies(spark, data_dir, "month_start"))
 
 
 def incident_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delays and lost minutes around the clock."""
-    return reports.hourly_profile(_tallies(spark, data_dir))
+    return reports.hourly_profile(_tallies(spark, data_dir, "hour"))
 
 
 def incident_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five hours in which delays are most frequent."""
-    return reports.peak_hours(_tallies(spark, data_dir))
+    return reports.peak_hours(_tallies(spark, data_dir, "hour"))
 
 
 def incident_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost minutes from Monday to Sunday."""
-    return reports.weekday_profile(_tallies(spark, data_dir))
+    return reports.weekday_profile(_tallies(spark, data_dir, "day_name"))
 
 
 def station_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's typical delay, its spread and its three costliest causes, from one pass over the extracts."""
-    tallies = checkpoint(reports.tally_by(_tallies(spark, data_dir), "station_clean", "code", "min_delay"))
+    tallies = checkpoint(_tallies(spark, data_dir, "station_clean", "code", "min_delay"))
     return reports.station_scorecard(tallies, _codes(spark, data_dir))
 
 
 def approx_delay_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sketched median delay for every line and month."""
-    return reports.approximate_medians(_delays(spark, data_dir))
+    delays = clean_delays(jobs.read_incidents(spark, data_dir), ["line_name", "month_start", "min_delay"])
+    return reports.approximate_medians(delays)

@@ -1,4 +1,4 @@
-"""The delay reports. Most take *tallies*: rows of ``incidents`` and ``total_min``, at any grain that is fine enough."""
+"""The delay reports. Most take the tallies of ``tally_delays``, by the keys that the report needs."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,25 +20,10 @@ def _hours() -> Column:
     return F.col("total_min") / 60
 
 
-def as_tallies(delays: DataFrame) -> DataFrame:
-    """Clean delays as tallies of one incident each, with their month."""
-    month = F.trunc("incident_date", "month")
-    return delays.withColumns({"month_start": month, "incidents": F.lit(1), "total_min": F.col("min_delay")})
-
-
-def tally_by(tallies: DataFrame, *keys: str) -> DataFrame:
-    """Add tallies up to a coarser grain."""
+def _add_up(tallies: DataFrame, *keys: str) -> DataFrame:
     return tallies.groupBy(*keys).agg(F.sum("incidents").alias("incidents"), F.sum("total_min").alias("total_min"))
 
 
-def tally_each(tallies: DataFrame, *keys: str) -> DataFrame:
-    """Add tallies up by each key on its own, in one pass. ``grain`` names the key that a row is grouped by."""
-    grain = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys))
-    return tallies.groupingSets([[key] for key in keys], *keys).agg(
-        grain.alias("grain"), F.sum("incidents").alias("incidents"), F.sum("total_min").alias("total_min")
-    )
-
-
 def headline(incidents: DataFrame) -> DataFrame:
     """One row over combined extracts: all records, the delays among them, and their total and typical length.
 
@@ -60,28 +45,26 @@ def headline(incidents: DataFrame) -> DataFrame:
 def by_line(tallies: DataFrame) -> DataFrame:
     """Number, total length and mean length of each line's delays, the costliest line first."""
     mean = round_quotient(F.col("total_min"), F.col("incidents"), 1, Rounding.HALF_EVEN)
-    lines = tally_by(tallies, "line_name").withColumns({"avg_min": mean, "total_hours": _hours()})
+    lines = _add_up(tallies, "line_name").withColumns({"avg_min": mean, "total_hours": _hours()})
     return numbered(lines, [F.desc("total_min"), "line_name"])
 
 
 def top_stations(tallies: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` stations that lose the most minutes."""
-    stations = tally_by(tallies, "station_clean").withColumn("total_hours", _hours())
-    # Unnamed stations are sorted last and dropped afterwards: an earlier filter would clean every name twice.
-    unnamed = F.col("station_clean").isNull()
-    return top_k(stations, [unnamed, F.desc("total_min"), "station_clean"], k).where(~unnamed)
+    stations = _add_up(tallies, "station_clean").where(F.col("station_clean").isNotNull())
+    return top_k(stations.withColumn("total_hours", _hours()), [F.desc("total_min"), "station_clean"], k)
 
 
 def top_causes(tallies: DataFrame, codes: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` causes that lose the most minutes. Codes with the same description are one cause."""
-    explained = with_cause(tally_by(tallies, "code"), codes).where(F.col("cause").isNotNull())
-    return top_k(tally_by(explained, "cause"), [F.desc("total_min"), "cause"], k)
+    explained = with_cause(_add_up(tallies, "code"), codes).where(F.col("cause").isNotNull())
+    return top_k(_add_up(explained, "cause"), [F.desc("total_min"), "cause"], k)
 
 
 def unknown_codes(tallies: DataFrame, codes: DataFrame) -> DataFrame:
     """The codes that the lookup lacks, with the share of all lost minutes that the cause ranking misses."""
     all_minutes = tallies.agg(F.sum("total_min")).scalar()
-    unknown = tally_by(tallies, "code").join(codes, "code", "left_anti")
+    unknown = _add_up(tallies, "code").join(codes, "code", "left_anti")
     return unknown.select(
         "code", "incidents", "total_min", safe_ratio(F.col("total_min"), all_minutes).alias("share_of_minutes")
     )
@@ -89,7 +72,7 @@ def unknown_codes(tallies: DataFrame, codes: DataFrame) -> DataFrame:
 
 def monthly_trend(tallies: DataFrame) -> DataFrame:
     """Delays per calendar month from the first to the last dated one, with zeros for an empty month."""
-    months = tally_by(tallies, "month_start").where(F.col("month_start").isNotNull())
+    months = _add_up(tallies, "month_start").where(F.col("month_start").isNotNull())
     numbers = months.select(month_number(F.col("month_start")).alias("month"), "incidents", "total_min")
     dense = fill_months(numbers, "month")
     first_day = month_start(F.col("month")).alias("month_start")
@@ -98,7 +81,7 @@ def monthly_trend(tallies: DataFrame) -> DataFrame:
 
 def hourly_profile(tallies: DataFrame) -> DataFrame:
     """Delays in each of the 24 hours of the day. Unreadable and impossible hours count nowhere."""
-    return complete_domain(tally_by(tallies, "hour"), "hour", range(24)).drop("position").na.fill(0)
+    return complete_domain(_add_up(tallies, "hour"), "hour", range(24)).drop("position").na.fill(0)
 
 
 def peak_hours(tallies: DataFrame, k: int = 5) -> DataFrame:
@@ -108,7 +91,7 @@ def peak_hours(tallies: DataFrame, k: int = 5) -> DataFrame:
 
 def weekday_profile(tallies: DataFrame) -> DataFrame:
     """Lost minutes by the weekday that staff wrote down; null for a day without delays."""
-    days = complete_domain(tally_by(tallies, "day_name"), "day_name", WEEKDAYS)
+    days = complete_domain(_add_up(tallies, "day_name"), "day_name", WEEKDAYS)
     return days.select("day_name", "position", "total_min")
 
 
@@ -120,10 +103,10 @@ def station_scorecard(tallies: DataFrame, codes: DataFrame, causes: int = 3) ->
     station = ["station_clean"]
     named = tallies.where(F.col("station_clean").isNotNull())
     totals = F.sum("incidents").alias("incidents"), F.sum("total_min").alias("total_min")
-    lengths = tally_by(named, *station, "min_delay")
+    lengths = _add_up(named, *station, "min_delay")
     profile = median_and_spread(lengths, station, "min_delay", "incidents", MIN_SPREAD, *totals)
 
-    explained = tally_by(with_cause(named, codes).where(F.col("cause").isNotNull()), *station, "cause")
+    explained = _add_up(with_cause(named, codes).where(F.col("cause").isNotNull()), *station, "cause")
     costliest = top_k_per_group(explained, station, [F.desc("total_min"), "cause"], causes)
     listed = costliest.groupBy(station).agg(join_ordered(F.col("cause"), F.col("position"), " | ").alias("top_causes"))
     return profile.join(listed, station, "left").select(
@@ -138,7 +121,7 @@ def station_scorecard(tallies: DataFrame, codes: DataFrame, causes: int = 3) ->
 
 def approximate_medians(delays: DataFrame, accuracy: int = 1000) -> DataFrame:
     """A sketched median delay per line and month: an observed value whose rank is off by at most 1 / ``accuracy``."""
-    dated = delays.where(F.col("incident_date").isNotNull())
-    return dated.groupBy("line_name", F.trunc("incident_date", "month").alias("month_start")).agg(
+    dated = delays.where(F.col("month_start").isNotNull())
+    return dated.groupBy("line_name", "month_start").agg(
         F.count("*").alias("incidents"), F.percentile_approx("min_delay", 0.5, accuracy).alias("median_min")
     )

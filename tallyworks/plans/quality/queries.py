@@ -30,7 +30,7 @@ def extract_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in ("delay_codes", "delay_log", "order_lines", "subscribers", "housing_months")
     )
     incident_rules = {
-        "known_line": line_name().isNotNull(),
+        "known_line": line_name(F.col("line")).isNotNull(),
         "positive_delay": lost_time(),
         "known_code": F.col("code_id").isNotNull(),
     }

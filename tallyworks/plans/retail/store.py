@@ -95,9 +95,10 @@ class RetailStore:
         touched = stage(was.union(now).drop(*REVISION), "touched-lines")
         current = touched.where("is_current")
         changes = {"order_items": tables.valid_lines(current), "rejects": tables.rejected_lines(current)}
-        all_lines = self.lines.read()
         for entity in ENTITIES:
-            changes[entity.table] = entity.rows(tables.valid_lines(keep_keys(all_lines, touched, [entity.key])))
+            ids = touched.select(entity.key).distinct()
+            related = self.lines.read(narrow=partial(keep_keys, members=ids, key=[entity.key]))
+            changes[entity.table] = entity.rows(tables.valid_lines(related))
         return {name: (rows, touched) for name, rows in changes.items()}
 
     def order_changes(self, since: int) -> DataFrame:

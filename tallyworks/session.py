@@ -11,8 +11,11 @@ def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str
         "spark.driver.memory": memory,
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": str(cores),
+        # Adaptive execution would otherwise leave all but one core idle after any shuffle below a megabyte.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # A job generates more classes than the default cache of 100 holds, and an evicted class loses its JIT work.
         "spark.sql.codegen.cache.maxEntries": "5000",

@@ -1,7 +1,7 @@
 """Upserts and deletes on plain Parquet, at the cost of the change and not of the table."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -58,16 +58,23 @@ class KeyedTable:
         """The newest stored version, or None while nothing is stored."""
         return next((layer.version for layer in self._finished()), None)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """All rows as of a version, by default the newest. The full copy is filtered, never regrouped."""
+    def read(
+        self, version: int | None = None, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The rows as of a version, by default the newest.
+
+        ``narrow`` may drop rows, say by a semi join. It is applied right at the scan of the full copy,
+        so only the rows that it keeps are checked against the changes.
+        """
         full, *change_sets = self._scans(self._layers(version))
+        original = narrow(self._newest([full]))
         if not change_sets:
-            return self._newest([full])
+            return original
         changed_keys = reduce(DataFrame.union, change_sets)
-        return remove_keys(self._newest([full]), changed_keys, self.key).union(self._newest(change_sets))
+        return remove_keys(original, changed_keys, self.key).union(narrow(self._newest(change_sets)))
 
     def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows of the given keys as of a version. Other rows are dropped right at the scan."""
+        """The rows of the given keys as of a version. Other rows are dropped right at each scan."""
         return self._newest([keep_keys(scan, keys, self.key) for scan in self._scans(self._layers(version))])
 
     def changed_keys(self, since: int) -> DataFrame:
@@ -119,7 +126,7 @@ class KeyedTable:
         names = (re.fullmatch(r"(\d+)-(?:full|changes)", name) for name in list_names(self.spark, self.folder))
         return [_Layer(int(name[1]), f"{self.folder}/{name[0]}") for name in names if name]
 
-    def _finished(self, version: int | None = None):
+    def _finished(self, version: int | None = None) -> Iterator[_Layer]:
         """The finished writes up to a version, newest first."""
         for layer in reversed(self._written()):
             if (version is None or layer.version <= version) and is_complete(self.spark, layer.folder):

@@ -3,21 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.plans.incidents.clean import clean_delays, combine_extracts, with_cause
-from tallyworks.plans.incidents.reports import as_tallies, tally_by
+from tallyworks.plans.incidents.clean import DELAY_COLUMNS, clean_delays, combine_extracts, with_cause
 from tallyworks.sources.keyed_table import KeyedTable
 from tallyworks.sources.tables import checkpoint, read_table
 from tallyworks.streaming.runner import UNTIL_CAUGHT_UP, LiveTable, Pace, append_to_table, start, stream_table
 
 
-def _delays(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    return clean_delays(combine_extracts(stream_table(spark, data_dir, "delay_log", pace)), "log_id")
+def _incidents(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
+    return combine_extracts(stream_table(spark, data_dir, "delay_log", pace))
 
 
 def append_clean_delays(spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = UNTIL_CAUGHT_UP) -> LiveTable:
     """Clean incidents as they are logged, add their causes, and append them to the table ``delays``."""
-    delays = with_cause(_delays(spark, data_dir, pace), read_table(spark, data_dir, "delay_codes"))
-    return append_to_table(delays, output_dir, "delays", pace)
+    delays = clean_delays(_incidents(spark, data_dir, pace), ["log_id", *DELAY_COLUMNS])
+    return append_to_table(with_cause(delays, read_table(spark, data_dir, "delay_codes")), output_dir, "delays", pace)
 
 
 def track_monthly_delays(
@@ -27,9 +26,9 @@ def track_monthly_delays(
 
     There is no watermark, so an incident counts however late it is. The state is one row per line and month.
     """
-    dated = as_tallies(_delays(spark, data_dir, pace)).where(F.col("month_start").isNotNull())
     key = ["line_name", "month_start"]
-    totals = tally_by(dated, *key)
+    dated = clean_delays(_incidents(spark, data_dir, pace), [*key, "min_delay"]).where(F.col("month_start").isNotNull())
+    totals = dated.groupBy(key).agg(F.count("*").alias("incidents"), F.sum("min_delay").alias("total_min"))
     table = KeyedTable(spark, f"{output_dir}/monthly_delays", key, totals.schema)
 
     def store(rows: DataFrame, batch: int) -> None:

@@ -62,7 +62,8 @@ class MonthlySales:
         accepted = stage(accepted_messages(self.lines, _contributions(feed), batch), "accepted-messages")
         replaced = accepted.where(F.col("previous").isNotNull()).select("previous.*")
         moved = _movements(accepted, +1).union(_movements(replaced, -1))
-        siblings = self.lines.read(batch).join(moved, _ORDER_MONTH, "left_semi")
+        orders = moved.select(_ORDER_MONTH).distinct()
+        siblings = self.lines.read(batch, narrow=lambda lines: lines.join(orders, _ORDER_MONTH, "left_semi"))
         standing = siblings.select(*_ORDER_MONTH, F.lit(1).alias("lines_before"))
         totals = _month_totals(union_by_name(moved, standing), self.months.read(batch))
         run_together(

@@ -53,3 +53,9 @@ def test_ranked_split_and_forecast_rows_come_out_without_another_shuffle(plan, n
     steps = plan(name)
     assert not re.search(r"\bExchange|NestedLoop|Cartesian|BatchEvalPython", steps)
     assert steps.count("ArrowEvalPython") <= 1
+
+
+@pytest.mark.parametrize("name, typed", [("incident_top_stations", "station"), ("incident_hourly_profile", "log_time")])
+def test_typed_text_is_cleaned_after_it_has_been_added_up(plan, name, typed):
+    row_filters = re.findall(r"Filter (.*)\n.*FileScan", plan(name))
+    assert row_filters and not any(typed in condition for condition in row_filters)
