@@ -51,9 +51,9 @@ def apply(model: np.ndarray, x: list) -> float:
     return float(model[0] + model[1:] @ x)
 
 
-def band_ends(values: list, band: int) -> tuple:
-    low, high = ((len(values) + 1) * Fraction(share) for share in LEVELS[band])
-    return sorted(values)[max(math.floor(low), 1) - 1], sorted(values)[min(math.ceil(high), len(values)) - 1]
+def band_ends(ordered: list, band: int) -> tuple:
+    low, high = ((len(ordered) + 1) * Fraction(share) for share in LEVELS[band])
+    return ordered[max(math.floor(low), 1) - 1], ordered[min(math.ceil(high), len(ordered)) - 1]
 
 
 def bucket(h: int) -> str:
@@ -187,7 +187,8 @@ class SlowForecast:
             (bucket(h), resid / self._error_scale(key)) for key, origin, h, _, resid in self._backtest()
             if origin == self.cutoff and not self.series[key].bursty
         )
-        return shared, grouped((key, resid) for key, *_, resid in self._backtest() if self.series[key].bursty)
+        own = grouped((key, resid) for key, *_, resid in self._backtest() if self.series[key].bursty)
+        return [{key: sorted(pool) for key, pool in pools.items()} for pools in (shared, own)]
 
     def _bounds(self, key, h, forecast, band):
         series, (shared, own) = self.series[key], self._pools()
