@@ -28,12 +28,18 @@ def remove_keys(rows: DataFrame, members: DataFrame, key: Sequence[str]) -> Data
     return join_null_safe(rows, members.select(*key), key, "left_anti")
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute narrow rows now and mark them for broadcast if they are few; otherwise leave them to a shuffle join.
+def try_broadcast(rows: DataFrame) -> DataFrame | None:
+    """Compute narrow rows now and mark them for broadcast; None if they are more than ``MAX_BROADCAST_ROWS``.
 
     Spark cannot tell that an aggregate is small until it has already shuffled the large side of the join.
     """
-    head = rows.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return rows
+    head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > MAX_BROADCAST_ROWS:
+        return None
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """The rows marked for broadcast if they are few, and otherwise as they are, for a shuffle join."""
+    small = try_broadcast(rows)
+    return rows if small is None else small

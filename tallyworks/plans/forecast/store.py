@@ -27,7 +27,7 @@ def merge_releases(spark: SparkSession, folder: str, base: DataFrame, updates: D
 
     offered = _as_stored(updates, "update", "update_id")
     revised = offered.select(RETURN_KEY).distinct()
-    rivals = table.read(narrow=lambda stored: stored.join(revised, RETURN_KEY, "left_semi"))
+    rivals = table.related(revised, RETURN_KEY).join(revised, RETURN_KEY, "left_semi")
     contenders = stage(offered.unionByName(rivals), "contending-returns")
     # Base rows get no release here, so that they lose to any update, whatever its number.
     release = F.when(F.col("source") == "update", F.col("release_no"))

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import join_null_safe, keep_keys
+from tallyworks.operators.joins import join_null_safe
 from tallyworks.operators.rows import first_row_per_key
 from tallyworks.plans.retail import tables
 from tallyworks.plans.retail.tables import ENTITIES, ORDER
@@ -15,6 +15,8 @@ from tallyworks.sources.tables import run_together, stage
 # What orders the versions of a line. Both are null for a line that no message has touched, and null comes first.
 REVISION = {"changed_at": "timestamp_ntz", "feed_id": "bigint"}
 
+_ENTITY_OF = {entity.table: entity for entity in ENTITIES}
+
 
 def _revision() -> Column:
     return F.struct(*REVISION)
@@ -80,26 +82,27 @@ class RetailStore:
                 built = tables.normalize(self.lines.read().drop(*REVISION), "row_id")
                 writes = [partial(self.derived[name].replace, current, built[name]) for name in names]
             else:
-                changes = self._changes(since)
-                writes = [partial(self.derived[name].commit, current, *changes[name]) for name in names]
+                touched = self._touched_lines(since)
+                writes = [partial(self._update, name, current, touched) for name in names]
             run_together(self.spark, writes)
 
-    def _changes(self, since: int) -> dict[str, tuple[DataFrame, DataFrame]]:
-        """For each derived table, its new rows and the keys that they replace.
-
-        Only ids that a changed line bore before or bears now are derived again.
-        """
+    def _touched_lines(self, since: int) -> DataFrame:
+        """The lines that changed after a version, both as they were and as they are (``is_current``)."""
         keys = self.lines.changed_keys(since)
         was = self.lines.lookup(keys, since).withColumn("is_current", F.lit(False))
         now = self.lines.lookup(keys).withColumn("is_current", F.lit(True))
-        touched = stage(was.union(now).drop(*REVISION), "touched-lines")
-        current = touched.where("is_current")
-        changes = {"order_items": tables.valid_lines(current), "rejects": tables.rejected_lines(current)}
-        for entity in ENTITIES:
-            ids = touched.select(entity.key).distinct()
-            related = self.lines.read(narrow=partial(keep_keys, members=ids, key=[entity.key]))
-            changes[entity.table] = entity.rows(tables.valid_lines(related))
-        return {name: (rows, touched) for name, rows in changes.items()}
+        return stage(was.union(now).drop(*REVISION), "touched-lines")
+
+    def _update(self, name: str, version: int, touched: DataFrame) -> None:
+        """Derive again, in one table, every key that a touched line bore before or bears now."""
+        if name in _ENTITY_OF:
+            entity = _ENTITY_OF[name]
+            candidates = entity.rows(tables.valid_lines(self.lines.related(touched, [entity.key])))
+            rows = join_null_safe(candidates, touched.select(entity.key).distinct(), [entity.key])
+        else:
+            choose = tables.valid_lines if name == "order_items" else tables.rejected_lines
+            rows = choose(touched.where("is_current"))
+        self.derived[name].commit(version, rows, withdrawn=touched)
 
     def order_changes(self, since: int) -> DataFrame:
         """The orders inserted, updated or deleted after a version, with their last known values."""

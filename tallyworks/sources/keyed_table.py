@@ -1,7 +1,7 @@
 """Upserts and deletes on plain Parquet, at the cost of the change and not of the table."""
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from tallyworks.operators.joins import keep_keys, remove_keys
+from tallyworks.operators.joins import keep_keys, remove_keys, try_broadcast
 from tallyworks.operators.rows import first_row_per_key
 from tallyworks.sources.folders import is_complete, list_names
 from tallyworks.sources.tables import write_table
@@ -58,20 +58,20 @@ class KeyedTable:
         """The newest stored version, or None while nothing is stored."""
         return next((layer.version for layer in self._finished()), None)
 
-    def read(
-        self, version: int | None = None, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        """The rows as of a version, by default the newest.
+    def read(self, version: int | None = None) -> DataFrame:
+        """All rows as of a version, by default the newest. The full copy is filtered, never regrouped."""
+        full, *change_sets = self._scans(self._layers(version))
+        return self._overlay(full, change_sets)
+
+    def related(self, members: DataFrame, on: Sequence[str], version: int | None = None) -> DataFrame:
+        """At least the rows that agree with one of ``members`` in columns that are not unique.
 
-        ``narrow`` may drop rows, say by a semi join. It is applied right at the scan of the full copy,
-        so only the rows that it keeps are checked against the changes.
+        Few members are broadcast to the scan. With more, all rows are returned: a shuffle on such columns
+        could be skewed, so the caller should reduce the rows first and join afterwards.
         """
         full, *change_sets = self._scans(self._layers(version))
-        original = narrow(self._newest([full]))
-        if not change_sets:
-            return original
-        changed_keys = reduce(DataFrame.union, change_sets)
-        return remove_keys(original, changed_keys, self.key).union(narrow(self._newest(change_sets)))
+        few = try_broadcast(members.select(*on).distinct())
+        return self._overlay(full if few is None else keep_keys(full, few, on), change_sets)
 
     def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
         """The rows of the given keys as of a version. Other rows are dropped right at each scan."""
@@ -152,6 +152,12 @@ class KeyedTable:
             for layer in layers
         ]
 
+    def _overlay(self, full: DataFrame, change_sets: Sequence[DataFrame]) -> DataFrame:
+        if not change_sets:
+            return self._newest([full])
+        unchanged = remove_keys(full, reduce(DataFrame.union, change_sets), self.key)
+        return self._newest([unchanged]).union(self._newest(change_sets))
+
     def _newest(self, scans: Sequence[DataFrame]) -> DataFrame:
         rows = reduce(DataFrame.union, scans)
         if len(scans) > 1:

@@ -27,7 +27,10 @@ def _movements(contributions: DataFrame, sign: int) -> DataFrame:
 
 
 def _month_totals(movements: DataFrame, *earlier_totals: DataFrame) -> DataFrame:
-    """Exact monthly totals. An order enters a month with its first line there, and leaves it with its last."""
+    """Exact monthly totals. An order enters a month with its first line there, and leaves it with its last.
+
+    An order that has only ``lines_before`` and no movement changes nothing.
+    """
     sums = [F.sum(name).alias(name) for name in (*_MONEY, "lines")]
     before = F.sum("lines_before")
     entered = (before + F.sum("lines") > 0).cast("long") - (before > 0).cast("long")
@@ -62,8 +65,7 @@ class MonthlySales:
         accepted = stage(accepted_messages(self.lines, _contributions(feed), batch), "accepted-messages")
         replaced = accepted.where(F.col("previous").isNotNull()).select("previous.*")
         moved = _movements(accepted, +1).union(_movements(replaced, -1))
-        orders = moved.select(_ORDER_MONTH).distinct()
-        siblings = self.lines.read(batch, narrow=lambda lines: lines.join(orders, _ORDER_MONTH, "left_semi"))
+        siblings = self.lines.related(moved, _ORDER_MONTH, batch)
         standing = siblings.select(*_ORDER_MONTH, F.lit(1).alias("lines_before"))
         totals = _month_totals(union_by_name(moved, standing), self.months.read(batch))
         run_together(
