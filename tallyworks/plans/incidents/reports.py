@@ -20,7 +20,8 @@ def _hours() -> Column:
     return F.col("total_min") / 60
 
 
-def _add_up(tallies: DataFrame, *keys: str) -> DataFrame:
+def add_up(tallies: DataFrame, *keys: str) -> DataFrame:
+    """One tally for each combination of the keys."""
     return tallies.groupBy(*keys).agg(F.sum("incidents").alias("incidents"), F.sum("total_min").alias("total_min"))
 
 
@@ -45,26 +46,26 @@ def headline(incidents: DataFrame) -> DataFrame:
 def by_line(tallies: DataFrame) -> DataFrame:
     """Number, total length and mean length of each line's delays, the costliest line first."""
     mean = round_quotient(F.col("total_min"), F.col("incidents"), 1, Rounding.HALF_EVEN)
-    lines = _add_up(tallies, "line_name").withColumns({"avg_min": mean, "total_hours": _hours()})
+    lines = add_up(tallies, "line_name").withColumns({"avg_min": mean, "total_hours": _hours()})
     return numbered(lines, [F.desc("total_min"), "line_name"])
 
 
 def top_stations(tallies: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` stations that lose the most minutes."""
-    stations = _add_up(tallies, "station_clean").where(F.col("station_clean").isNotNull())
+    stations = add_up(tallies, "station_clean").where(F.col("station_clean").isNotNull())
     return top_k(stations.withColumn("total_hours", _hours()), [F.desc("total_min"), "station_clean"], k)
 
 
 def top_causes(tallies: DataFrame, codes: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` causes that lose the most minutes. Codes with the same description are one cause."""
-    explained = with_cause(_add_up(tallies, "code"), codes).where(F.col("cause").isNotNull())
-    return top_k(_add_up(explained, "cause"), [F.desc("total_min"), "cause"], k)
+    explained = with_cause(add_up(tallies, "code"), codes).where(F.col("cause").isNotNull())
+    return top_k(add_up(explained, "cause"), [F.desc("total_min"), "cause"], k)
 
 
 def unknown_codes(tallies: DataFrame, codes: DataFrame) -> DataFrame:
     """The codes that the lookup lacks, with the share of all lost minutes that the cause ranking misses."""
     all_minutes = tallies.agg(F.sum("total_min")).scalar()
-    unknown = _add_up(tallies, "code").join(codes, "code", "left_anti")
+    unknown = add_up(tallies, "code").join(codes, "code", "left_anti")
     return unknown.select(
         "code", "incidents", "total_min", safe_ratio(F.col("total_min"), all_minutes).alias("share_of_minutes")
     )
@@ -72,7 +73,7 @@ def unknown_codes(tallies: DataFrame, codes: DataFrame) -> DataFrame:
 
 def monthly_trend(tallies: DataFrame) -> DataFrame:
     """Delays per calendar month from the first to the last dated one, with zeros for an empty month."""
-    months = _add_up(tallies, "month_start").where(F.col("month_start").isNotNull())
+    months = add_up(tallies, "month_start").where(F.col("month_start").isNotNull())
     numbers = months.select(month_number(F.col("month_start")).alias("month"), "incidents", "total_min")
     dense = fill_months(numbers, "month")
     first_day = month_start(F.col("month")).alias("month_start")
@@ -81,7 +82,7 @@ def monthly_trend(tallies: DataFrame) -> DataFrame:
 
 def hourly_profile(tallies: DataFrame) -> DataFrame:
     """Delays in each of the 24 hours of the day. Unreadable and impossible hours count nowhere."""
-    return complete_domain(_add_up(tallies, "hour"), "hour", range(24)).drop("position").na.fill(0)
+    return complete_domain(add_up(tallies, "hour"), "hour", range(24)).drop("position").na.fill(0)
 
 
 def peak_hours(tallies: DataFrame, k: int = 5) -> DataFrame:
@@ -91,7 +92,7 @@ def peak_hours(tallies: DataFrame, k: int = 5) -> DataFrame:
 
 def weekday_profile(tallies: DataFrame) -> DataFrame:
     """Lost minutes by the weekday that staff wrote down; null for a day without delays."""
-    days = complete_domain(_add_up(tallies, "day_name"), "day_name", WEEKDAYS)
+    days = complete_domain(add_up(tallies, "day_name"), "day_name", WEEKDAYS)
     return days.select("day_name", "position", "total_min")
 
 
@@ -103,10 +104,10 @@ def station_scorecard(tallies: DataFrame, codes: DataFrame, causes: int = 3) ->
     station = ["station_clean"]
     named = tallies.where(F.col("station_clean").isNotNull())
     totals = F.sum("incidents").alias("incidents"), F.sum("total_min").alias("total_min")
-    lengths = _add_up(named, *station, "min_delay")
+    lengths = add_up(named, *station, "min_delay")
     profile = median_and_spread(lengths, station, "min_delay", "incidents", MIN_SPREAD, *totals)
 
-    explained = _add_up(with_cause(named, codes).where(F.col("cause").isNotNull()), *station, "cause")
+    explained = add_up(with_cause(named, codes).where(F.col("cause").isNotNull()), *station, "cause")
     costliest = top_k_per_group(explained, station, [F.desc("total_min"), "cause"], causes)
     listed = costliest.groupBy(station).agg(join_ordered(F.col("cause"), F.col("position"), " | ").alias("top_causes"))
     return profile.join(listed, station, "left").select(

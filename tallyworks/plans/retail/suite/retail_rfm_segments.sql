@@ -6,12 +6,15 @@
 WITH order_totals AS (
     SELECT order_id, sum(sales) AS sales FROM order_items GROUP BY order_id
 ),
+spend AS (
+    SELECT customer_id, round(sum(sales)) AS monetary FROM orders JOIN order_totals USING (order_id) GROUP BY ALL
+),
 buyers AS (
     SELECT customer_id,
            datediff((SELECT max(order_date) FROM orders), max(order_date)) AS recency_days,
-           count(*) AS frequency,
-           round(sum(sales)) AS monetary
-    FROM orders JOIN order_totals USING (order_id)
+           count(*) AS frequency
+    FROM orders
+    WHERE order_id IS NOT NULL
     GROUP BY customer_id
 ),
 fences AS (
@@ -49,7 +52,7 @@ graded AS (
     FROM ranked
 ),
 scored AS (
-    SELECT customer_id, recency_days, monetary,
+    SELECT customer_id, recency_days,
            max(grade) FILTER (WHERE measure = 'r') AS recent,
            max(grade) FILTER (WHERE measure = 'f') AS frequent
     FROM graded
@@ -62,7 +65,7 @@ segments AS (
            count(*) AS customers,
            double(round(try_divide(CAST(sum(monetary) AS DECIMAL(20, 0)), count(monetary)))) AS avg_lifetime_sales,
            double(round(CAST(sum(recency_days) AS DECIMAL(20, 0)) / count(*))) AS avg_days_since_order
-    FROM scored
+    FROM scored JOIN spend ON scored.customer_id <=> spend.customer_id
     GROUP BY ALL
 )
 SELECT *, row_number() OVER (ORDER BY customers DESC, segment) AS position FROM segments

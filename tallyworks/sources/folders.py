@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+# What a finished or a stopped Spark write leaves in its folder.
+_SPARK_OUTPUT = "{part-*,_*,.*.crc,.spark-staging-*}"
+
 _choosing_scratch = threading.Lock()
 
 
@@ -45,8 +48,8 @@ def require_replaceable(spark: SparkSession, folder: str) -> None:
     """Refuse a location that holds anything but the files of a Spark write, which an overwrite would destroy."""
     file_system, path = _open(spark, folder)
     if file_system.exists(path):
-        written = file_system.globStatus(_open(spark, f"{as_pattern(folder)}/{{part-*,_*,.*.crc}}")[1]) or []
-        if len(file_system.listStatus(path)) > len(written):
+        _, own_files = _open(spark, f"{as_pattern(folder)}/{_SPARK_OUTPUT}")
+        if len(file_system.listStatus(path)) > len(file_system.globStatus(own_files) or []):
             raise FileExistsError(f"{folder} holds files that are not the output of an earlier run.")
 
 

@@ -3,19 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.plans.incidents.clean import DELAY_COLUMNS, clean_delays, combine_extracts, with_cause
+from tallyworks.plans.incidents.clean import DELAY_COLUMNS, clean_delays, combine_extracts, tally_delays, with_cause
+from tallyworks.plans.incidents.reports import add_up
 from tallyworks.sources.keyed_table import KeyedTable
-from tallyworks.sources.tables import checkpoint, read_table
+from tallyworks.sources.tables import read_table
 from tallyworks.streaming.runner import UNTIL_CAUGHT_UP, LiveTable, Pace, append_to_table, start, stream_table
 
-
-def _incidents(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    return combine_extracts(stream_table(spark, data_dir, "delay_log", pace))
+_LINE_MONTH = ["line_name", "month_start"]
+_MONTHLY_DELAYS = "line_name string, month_start date, incidents bigint, total_min bigint"
 
 
 def append_clean_delays(spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = UNTIL_CAUGHT_UP) -> LiveTable:
     """Clean incidents as they are logged, add their causes, and append them to the table ``delays``."""
-    delays = clean_delays(_incidents(spark, data_dir, pace), ["log_id", *DELAY_COLUMNS])
+    incidents = combine_extracts(stream_table(spark, data_dir, "delay_log", pace))
+    delays = clean_delays(incidents, ["log_id", *DELAY_COLUMNS])
     return append_to_table(with_cause(delays, read_table(spark, data_dir, "delay_codes")), output_dir, "delays", pace)
 
 
@@ -24,16 +25,14 @@ def track_monthly_delays(
 ) -> LiveTable:
     """Keep each line's delays per month current in the table ``monthly_delays``.
 
-    There is no watermark, so an incident counts however late it is. The state is one row per line and month.
+    Batch ``n`` adds its tallies to version ``n - 1``, so a replay counts nothing twice, and an incident counts
+    however late it is. A streaming aggregate would save one state store per shuffle partition for these few rows.
     """
-    key = ["line_name", "month_start"]
-    dated = clean_delays(_incidents(spark, data_dir, pace), [*key, "min_delay"]).where(F.col("month_start").isNotNull())
-    totals = dated.groupBy(key).agg(F.count("*").alias("incidents"), F.sum("min_delay").alias("total_min"))
-    table = KeyedTable(spark, f"{output_dir}/monthly_delays", key, totals.schema)
+    table = KeyedTable(spark, f"{output_dir}/monthly_delays", _LINE_MONTH, _MONTHLY_DELAYS)
 
-    def store(rows: DataFrame, batch: int) -> None:
-        # Spark saves a batch's state only as its rows are read, and a replayed batch may need no write.
-        table.replace(batch, checkpoint(rows).coalesce(1))
+    def add_batch(log: DataFrame, batch: int) -> None:
+        tallies = tally_delays(combine_extracts(log), *_LINE_MONTH).where(F.col("month_start").isNotNull())
+        table.replace(batch, add_up(tallies.unionByName(table.read(batch - 1)), *_LINE_MONTH))
 
-    writer = totals.writeStream.outputMode("complete").foreachBatch(store)
+    writer = stream_table(spark, data_dir, "delay_log", pace).writeStream.foreachBatch(add_batch)
     return LiveTable(start(writer, output_dir, pace), table.read)
