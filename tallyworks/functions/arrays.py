@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 def double_array(values: Sequence[float | None]) -> Column:
     """A constant array of finite doubles and nulls, sent to Spark in one piece."""
-    items = ", ".join("NULL" if value is None else f"{float(value)!r}D" for value in values)
-    return F.expr(f"CAST(array({items}) AS array<double>)")
+    text = ",".join("" if value is None else repr(float(value)) for value in values)
+    return F.slice(F.split(F.lit(text), ","), 1, len(values)).try_cast("array<double>")
 
 
 def tail(values: Column, length: int) -> Column:

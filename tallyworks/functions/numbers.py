@@ -51,6 +51,11 @@ def round_half_even(value: Column, digits: int = 0) -> Column:
     return F.rint(value * shift) / shift + 0.0
 
 
+def sum_tenths(value: Column) -> Column:
+    """Aggregate: the sum of doubles, each rounded to whole tenths. Whole numbers add up exactly, in any order."""
+    return F.sum(F.rint(value * 10))
+
+
 def round_money(amount: Column, rounding: Rounding) -> Column:
     """Round an exact decimal amount to whole units, as a double."""
     rounded = F.round(amount, 0) if rounding is Rounding.HALF_AWAY else F.bround(amount, 0)

@@ -16,6 +16,9 @@ from tallyworks.sources.tables import checkpoint
 # Newton's error squares with every step, so after a step this small the optimum is met to about 1e-10.
 _LAST_STEP = 1e-5
 
+# A loss that rises by less than this share has not overshot: the order of summation can do as much.
+_SUMMING_NOISE = 1e-12
+
 
 def _blocks(examples: DataFrame) -> DataFrame:
     """One row per Arrow batch, holding it as a matrix, so that later passes convert no single rows."""
@@ -53,7 +56,8 @@ def fit_logistic(
 ) -> tuple[float, list[float]]:
     """The free intercept and the coefficients that minimise weighted log loss plus ``penalty / 2`` times their squares.
 
-    The rows must hold both labels, 0 and 1, and no nulls.
+    The rows must hold both labels, 0 and 1, and no nulls. A step that overshoots is halved. The fit ends with a step
+    that is tiny, or whose gain a double could no longer show.
     """
     columns = [label, weight, F.lit(1), *features]
     examples = rows.select([column.cast("double").alias(f"c{index}") for index, column in enumerate(columns)])
@@ -64,12 +68,13 @@ def fit_logistic(
         trial = point + step
         loss, gradient, curvature = _loss_and_derivatives(blocks, trial)
         loss += trial @ ridge @ trial / 2
-        if loss > lowest * (1 + 1e-12):
+        if loss > lowest * (1 + _SUMMING_NOISE):
             step /= 2
             continue
         point, lowest = trial, loss
-        step = -np.linalg.solve(curvature + ridge, gradient + ridge @ point)
-        if np.abs(step).max() < _LAST_STEP:
+        gradient += ridge @ point
+        step = -np.linalg.solve(curvature + ridge, gradient)
+        if np.abs(step).max() < _LAST_STEP or -gradient @ step < np.spacing(loss):
             intercept, *coefficients = (point + step).tolist()
             return intercept, coefficients
     raise RuntimeError(f"The logistic regression did not converge in {max_passes} passes.")

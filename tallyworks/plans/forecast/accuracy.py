@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.arrays import array_mean
-from tallyworks.functions.numbers import Rounding, round_half_even, round_quotient, safe_ratio
+from tallyworks.functions.numbers import round_half_even, safe_ratio, sum_tenths
 from tallyworks.operators.metrics import wape
 from tallyworks.plans.forecast.config import MODEL_NAME
 from tallyworks.plans.forecast.panel import SERIES
@@ -54,29 +54,20 @@ def receipts(holdout: DataFrame) -> DataFrame:
     return holdout.select(*FEED_NAMES, *values).withColumnsRenamed(FEED_NAMES)
 
 
-def _as_decimals(shown: DataFrame) -> DataFrame:
-    return shown.withColumns({name: F.col(name).cast("decimal(26,1)") for name in _RECEIPT_NAMES.values()})
-
-
 def receipt_summary(shown: DataFrame) -> DataFrame:
     """Each series' holdout totals and errors, exactly as its receipts add up. A tie after rounding is no win."""
-    actual = F.sum("actual")
+    actual = sum_tenths(F.col("actual"))
 
     def rounded_wape(column: str) -> Column:
-        error = F.sum(F.abs(F.col("actual") - F.col(column)))
-        exact = round_quotient(error, actual, 3, Rounding.HALF_EVEN)
-        return F.when(actual > 0, exact).otherwise(F.rint(error.cast("double") / TINY))
-
-    totals = (
-        _as_decimals(shown)
-        .groupBy("regional_district", "target_type")
-        .agg(
-            actual.cast("double").alias("actual_total"),
-            F.sum("model_forecast").cast("double").alias("model_total"),
-            F.sum("naive_forecast").cast("double").alias("naive_total"),
-            rounded_wape("model_forecast").alias("model_wape"),
-            rounded_wape("naive_forecast").alias("naive_wape"),
-        )
+        error = sum_tenths(F.abs(F.col("actual") - F.col(column)))
+        return F.when(actual > 0, F.rint(1000 * error / actual) / 1000).otherwise(F.rint(error / 10 / TINY))
+
+    totals = shown.groupBy("regional_district", "target_type").agg(
+        (actual / 10).alias("actual_total"),
+        (sum_tenths(F.col("model_forecast")) / 10).alias("model_total"),
+        (sum_tenths(F.col("naive_forecast")) / 10).alias("naive_total"),
+        rounded_wape("model_forecast").alias("model_wape"),
+        rounded_wape("naive_forecast").alias("naive_wape"),
     )
     return totals.withColumn("winner", F.when(beats_naive(), "Model").otherwise("Naive"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.arrays import array_mean, array_median, array_sum, tail
-from tallyworks.functions.numbers import round_half_even, safe_ratio
+from tallyworks.functions.numbers import round_half_even, safe_ratio, sum_tenths
 from tallyworks.operators.rows import union_by_name
 from tallyworks.plans.forecast.accuracy import FEED_NAMES
 from tallyworks.plans.forecast.config import MODEL_NAME
@@ -91,7 +91,7 @@ def rate_sensitivity(paths: DataFrame) -> DataFrame:
 
 def what_if(months: DataFrame, sensitivity: DataFrame, shocks_bp: Sequence[int] = range(-200, 201, 25)) -> DataFrame:
     """All districts' timeline for each position of a rate slider, scaling the sensitivity linearly."""
-    tenths = F.sum(F.rint(F.col("value") * 10))
+    tenths = sum_tenths(F.col("value"))
     totals = months.where(_is_district()).groupBy("target", "period").agg((tenths / 10).alias("base_value"))
     # The sensitivity has one row per target and forecast month.
     sensitive = totals.withColumnsRenamed(FEED_NAMES).join(F.broadcast(sensitivity), ["target_type", "date"], "left")

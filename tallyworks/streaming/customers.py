@@ -42,12 +42,15 @@ class CustomerActivity:
     def apply(self, flat: DataFrame, batch: int) -> None:
         """Update the customers of one batch. It reads only earlier versions, so a replay counts nothing twice."""
         lines = valid_lines(flat).where(F.col("customer_id").isNotNull())
-        purchases = lines.select(_PURCHASE).na.drop().distinct()
-        new = self._unseen(stage(purchases, "purchases"), batch - 1)
-
         dates = dict.fromkeys(["first_order", "last_order"], F.col("order_date"))
         activity = lines.withColumns({**dates, "orders": F.lit(0), "total_sales": F.col("sales")})
-        arrived = stage(activity.groupBy(CUSTOMER.key, *CUSTOMER.attributes).agg(*_totals()), "activity")
+        reductions = [
+            lambda: stage(activity.groupBy(CUSTOMER.key, *CUSTOMER.attributes).agg(*_totals()), "activity"),
+            lambda: stage(lines.select(_PURCHASE).na.drop().distinct(), "purchases"),
+        ]
+        arrived, purchases = run_together(flat.sparkSession, reductions)
+
+        new = self._unseen(purchases, batch - 1)
         counted = new.select(CUSTOMER.key, F.lit(1).alias("orders"))
         customers = (
             union_by_name(arrived, counted, self.customers.lookup(arrived, batch - 1))

@@ -4,6 +4,7 @@ from functools import partial
 
 import pytest
 
+from tallyworks.operators.rows import literal_table
 from tallyworks.plans.forecast import accuracy, projection, queries
 from tallyworks.plans.forecast.config import ForecastConfig
 from tallyworks.plans.forecast.models import Model
@@ -77,6 +78,14 @@ def test_a_model_that_predicts_the_level_continues_a_constant_series(spark, tmp_
     assert vale(projection.with_path(launches, 36, run.calendar, run.config)).first().path == pytest.approx([8] * 36)
 
 
+def test_a_tie_after_rounding_is_no_win_and_a_runaway_forecast_is_no_error(spark):
+    rows = [("Tie", "Total", 4000.0, 4006.0, 4010.0), ("Runaway", "Total", 1.0, 1e60, 1.0)]
+    schema = "regional_district string, target_type string, actual double, model_forecast double, naive_forecast double"
+    summary = accuracy.receipt_summary(literal_table(spark, rows, schema))
+    wanted = [("Tie", 0.002, 0.002, "Naive"), ("Runaway", 1e60, 0.0, "Naive")]
+    assert_same_rows(summary.select("regional_district", "model_wape", "naive_wape", "winner"), wanted)
+
+
 def test_a_rate_change_takes_seven_months_to_show(cases):
     changes = cases["sample"][0].sensitivity.collect()
     assert all(row.pct_change_per_plus100bp == 0 for row in changes if row.horizon_month <= 6)
