@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.sources.keyed_table import KeyedTable
-from tallyworks.sources.tables import stage
+from tallyworks.sources.tables import staged
 
 ROW_KEY = ["source", "source_id"]
 RETURN_KEY = ["report_month", "district", "dwelling_type"]
@@ -28,14 +28,14 @@ def merge_releases(spark: SparkSession, folder: str, base: DataFrame, updates: D
     offered = _as_stored(updates, "update", "update_id")
     revised = offered.select(RETURN_KEY).distinct()
     rivals = table.related(revised, RETURN_KEY).join(revised, RETURN_KEY, "left_semi")
-    contenders = stage(offered.unionByName(rivals), "contending-returns")
     # Base rows get no release here, so that they lose to any update, whatever its number.
     release = F.when(F.col("source") == "update", F.col("release_no"))
-    newest = contenders.groupBy(RETURN_KEY).agg(F.max(release).alias("newest"))
     stands = F.col("newest").isNull() | release.eqNullSafe(F.col("newest"))
-    winners = offered.join(newest, RETURN_KEY, "left").where(stands)
-    losers = contenders.join(newest, RETURN_KEY).where(~stands)
-    table.commit(table.version() + 1, winners, withdrawn=losers)
+    with staged(offered.unionByName(rivals)) as contenders:
+        newest = contenders.groupBy(RETURN_KEY).agg(F.max(release).alias("newest"))
+        winners = offered.join(newest, RETURN_KEY, "left").where(stands)
+        losers = contenders.join(newest, RETURN_KEY).where(~stands)
+        table.commit(table.version() + 1, winners, withdrawn=losers)
     return table.read()
 
 

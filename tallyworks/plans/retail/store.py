@@ -10,7 +10,7 @@ from tallyworks.operators.rows import first_row_per_key
 from tallyworks.plans.retail import tables
 from tallyworks.plans.retail.tables import ENTITIES, ORDER
 from tallyworks.sources.keyed_table import KeyedTable
-from tallyworks.sources.tables import run_together, stage
+from tallyworks.sources.tables import run_together, staged
 
 # What orders the versions of a line. Both are null for a line that no message has touched, and null comes first.
 REVISION = {"changed_at": "timestamp_ntz", "feed_id": "bigint"}
@@ -27,12 +27,16 @@ def unrevised(flat: DataFrame) -> DataFrame:
     return flat.withColumns({name: F.lit(None).cast(kind) for name, kind in REVISION.items()})
 
 
-def accepted_messages(lines: KeyedTable, messages: DataFrame, version: int) -> DataFrame:
-    """Each line's newest message, if it is newer than the line stored at that version, which is ``previous``.
+def newest_messages(feed: DataFrame) -> DataFrame:
+    """Each line's newest message."""
+    return first_row_per_key(feed, ["row_id"], [F.desc(name) for name in REVISION])
+
+
+def accepted_messages(lines: KeyedTable, newest: DataFrame, version: int) -> DataFrame:
+    """Those of the newest messages that are newer than the line stored at that version, which is ``previous``.
 
     Redelivered and overtaken messages drop out here, so neither their order nor their batching matters.
     """
-    newest = stage(first_row_per_key(messages, ["row_id"], [F.desc(name) for name in REVISION]), "newest-messages")
     stored = lines.lookup(newest, version)
     earlier = stored.select("row_id", _revision().alias("stored_revision"), F.struct("*").alias("previous"))
     is_newer = F.col("stored_revision").isNull() | (_revision() > F.col("stored_revision"))
@@ -70,7 +74,8 @@ class RetailStore:
     def merge(self, feed: DataFrame) -> None:
         """Insert new lines and replace corrected ones."""
         version = self.lines.version()
-        self.lines.commit(version + 1, accepted_messages(self.lines, feed, version))
+        with staged(newest_messages(feed)) as newest:
+            self.lines.commit(version + 1, accepted_messages(self.lines, newest, version))
 
     def catch_up(self) -> None:
         """Build the derived tables that are absent, and update those that lag behind the lines."""
@@ -80,18 +85,17 @@ class RetailStore:
             names = [name for name, version in versions.items() if version == since]
             if since is None:
                 built = tables.normalize(self.lines.read().drop(*REVISION), "row_id")
-                writes = [partial(self.derived[name].replace, current, built[name]) for name in names]
+                run_together(self.spark, [partial(self.derived[name].replace, current, built[name]) for name in names])
             else:
-                touched = self._touched_lines(since)
-                writes = [partial(self._update, name, current, touched) for name in names]
-            run_together(self.spark, writes)
+                with staged(self._touched_lines(since)) as touched:
+                    run_together(self.spark, [partial(self._update, name, current, touched) for name in names])
 
     def _touched_lines(self, since: int) -> DataFrame:
         """The lines that changed after a version, both as they were and as they are (``is_current``)."""
         keys = self.lines.changed_keys(since)
         was = self.lines.lookup(keys, since).withColumn("is_current", F.lit(False))
         now = self.lines.lookup(keys).withColumn("is_current", F.lit(True))
-        return stage(was.union(now).drop(*REVISION), "touched-lines")
+        return was.union(now).drop(*REVISION)
 
     def _update(self, name: str, version: int, touched: DataFrame) -> None:
         """Derive again, in one table, every key that a touched line bore before or bears now."""

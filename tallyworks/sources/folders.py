@@ -4,6 +4,8 @@ import re
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -83,3 +85,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     file_system.mkdirs(path)
     _remove_at_exit(spark, folder)
     return folder
+
+
+@contextmanager
+def short_lived_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new scratch folder that lasts only as long as the block."""
+    own_folder = scratch_folder(spark, purpose)
+    try:
+        yield own_folder
+    finally:
+        file_system, path = _open(spark, own_folder)
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)

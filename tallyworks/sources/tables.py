@@ -9,7 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.sources.folders import is_complete, require_replaceable, scratch_folder, scratch_root
+from tallyworks.sources.folders import is_complete, require_replaceable, scratch_root, short_lived_folder
 from tallyworks.sources.schemas import SCHEMAS
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -70,9 +70,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: readers prune columns, and joins are planned on the true size."""
-    return write_table(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows as shared Parquet during the block: readers prune columns, and joins know the true size."""
+    with short_lived_folder(rows.sparkSession, "staged") as folder:
+        yield write_table(rows, f"{folder}/rows")
 
 
 @contextmanager

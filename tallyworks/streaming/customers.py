@@ -7,7 +7,7 @@ from tallyworks.operators.joins import remove_keys
 from tallyworks.operators.rows import union_by_name
 from tallyworks.plans.retail.tables import CUSTOMER, valid_lines
 from tallyworks.sources.keyed_table import KeyedTable
-from tallyworks.sources.tables import run_together, stage
+from tallyworks.sources.tables import run_together, staged
 from tallyworks.streaming.runner import UNTIL_CAUGHT_UP, LiveTable, Pace, start, stream_table
 
 _PURCHASE = ["customer_id", "order_id"]
@@ -44,25 +44,24 @@ class CustomerActivity:
         lines = valid_lines(flat).where(F.col("customer_id").isNotNull())
         dates = dict.fromkeys(["first_order", "last_order"], F.col("order_date"))
         activity = lines.withColumns({**dates, "orders": F.lit(0), "total_sales": F.col("sales")})
-        reductions = [
-            lambda: stage(activity.groupBy(CUSTOMER.key, *CUSTOMER.attributes).agg(*_totals()), "activity"),
-            lambda: stage(lines.select(_PURCHASE).na.drop().distinct(), "purchases"),
-        ]
-        arrived, purchases = run_together(flat.sparkSession, reductions)
+        with (
+            staged(activity.groupBy(CUSTOMER.key, *CUSTOMER.attributes).agg(*_totals())) as arrived,
+            staged(lines.select(_PURCHASE).na.drop().distinct()) as purchases,
+        ):
+            # Looking the purchases up first keeps all other stored ones out of the anti join.
+            new = remove_keys(purchases, self.purchases.lookup(purchases, batch - 1), _PURCHASE)
+            writes = [
+                lambda: self.purchases.commit(batch, new),
+                lambda: self.customers.commit(batch, self._updated(arrived, new, batch - 1)),
+            ]
+            run_together(flat.sparkSession, writes)
 
-        new = self._unseen(purchases, batch - 1)
-        counted = new.select(CUSTOMER.key, F.lit(1).alias("orders"))
-        customers = (
-            union_by_name(arrived, counted, self.customers.lookup(arrived, batch - 1))
-            .groupBy(CUSTOMER.key)
-            .agg(*(F.min_by(name, "row_id").alias(name) for name in CUSTOMER.attributes), *_totals())
-        )
-        writes = [lambda: self.purchases.commit(batch, new), lambda: self.customers.commit(batch, customers)]
-        run_together(flat.sparkSession, writes)
-
-    def _unseen(self, purchases: DataFrame, version: int) -> DataFrame:
-        """The purchases that are not stored. Looking them up first keeps the stored ones out of any shuffle."""
-        return remove_keys(purchases, self.purchases.lookup(purchases, version), _PURCHASE)
+    def _updated(self, arrived: DataFrame, new_purchases: DataFrame, version: int) -> DataFrame:
+        """The customers of a batch, with its activity and its new orders added to what was stored."""
+        counted = new_purchases.select(CUSTOMER.key, F.lit(1).alias("orders"))
+        parts = union_by_name(arrived, counted, self.customers.lookup(arrived, version))
+        firsts = (F.min_by(name, "row_id").alias(name) for name in CUSTOMER.attributes)
+        return parts.groupBy(CUSTOMER.key).agg(*firsts, *_totals())
 
 
 def track_customers(spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = UNTIL_CAUGHT_UP) -> LiveTable:

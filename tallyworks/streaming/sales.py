@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tallyworks.functions.dates import ISO_MONTH, US_DATE, parse_date
 from tallyworks.operators.rows import union_by_name
 from tallyworks.plans.dashboard.kpis import shown
-from tallyworks.plans.retail.store import REVISION, accepted_messages, unrevised
+from tallyworks.plans.retail.store import REVISION, accepted_messages, newest_messages, unrevised
 from tallyworks.sources.keyed_table import KeyedTable
-from tallyworks.sources.tables import read_table, run_together, stage
+from tallyworks.sources.tables import read_table, run_together, staged
 from tallyworks.streaming.runner import UNTIL_CAUGHT_UP, LiveTable, Pace, start, stream_table
 
 _ORDER_MONTH = ["month_start", "order_id"]
@@ -61,17 +61,24 @@ class MonthlySales:
             self.months.replace(0, _month_totals(_movements(self.lines.read(), +1)))
 
     def apply(self, feed: DataFrame, batch: int) -> None:
+        """Store the lines and totals after one batch. It reads only earlier versions, so a replay is harmless."""
+        with (
+            staged(newest_messages(_contributions(feed))) as newest,
+            staged(accepted_messages(self.lines, newest, batch)) as accepted,
+        ):
+            writes = [
+                lambda: self.lines.commit(batch + 1, accepted),
+                lambda: self.months.replace(batch + 1, self._totals_after(accepted, batch)),
+            ]
+            run_together(feed.sparkSession, writes)
+
+    def _totals_after(self, accepted: DataFrame, version: int) -> DataFrame:
         """Withdraw what corrected lines added before, and add what they add now. Other lines are not summed again."""
-        accepted = stage(accepted_messages(self.lines, _contributions(feed), batch), "accepted-messages")
         replaced = accepted.where(F.col("previous").isNotNull()).select("previous.*")
         moved = _movements(accepted, +1).union(_movements(replaced, -1))
-        siblings = self.lines.related(moved, _ORDER_MONTH, batch)
+        siblings = self.lines.related(moved, _ORDER_MONTH, version)
         standing = siblings.select(*_ORDER_MONTH, F.lit(1).alias("lines_before"))
-        totals = _month_totals(union_by_name(moved, standing), self.months.read(batch))
-        run_together(
-            feed.sparkSession,
-            [lambda: self.lines.commit(batch + 1, accepted), lambda: self.months.replace(batch + 1, totals)],
-        )
+        return _month_totals(union_by_name(moved, standing), self.months.read(version))
 
 
 def track_monthly_sales(spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = UNTIL_CAUGHT_UP) -> LiveTable:

@@ -1,10 +1,12 @@
 """Streams end with the batch result, however the rows are cut into batches and wherever the job is stopped."""
 
 import random
+from pathlib import Path
 
 import pytest
 
 from tallyworks.plans.churn.jobs import score_base
+from tallyworks.sources.folders import SCRATCH_SETTING
 from tallyworks.streaming.churn import append_churn_scores
 from tallyworks.streaming.customers import track_customers
 from tallyworks.streaming.incidents import append_clean_delays, track_monthly_delays
@@ -55,6 +57,13 @@ def test_a_correction_empties_its_old_month_and_an_overtaken_one_is_ignored(spar
         assert_same_rows(months, [("2024-02", 10.0, 0.0, 1)])
 
 
+def test_a_batch_leaves_nothing_in_the_scratch_space(spark, awkward_dir, tmp_path):
+    scratch = Path(spark.conf.get(SCRATCH_SETTING))
+    before = set(scratch.iterdir())
+    track_customers(spark, awkward_dir, str(tmp_path)).final()
+    assert set(scratch.iterdir()) == before
+
+
 def test_streamed_scores_equal_batch_scores_while_the_stream_keeps_running(spark, awkward_dir, tmp_path):
     output, (first, *later) = str(tmp_path / "output"), deliveries(awkward_dir, "subscribers")
     wanted = [(key, prob, prob >= 0.7) for key, _, prob in score_base(spark, awkward_dir, output).collect()]
