@@ -78,12 +78,12 @@ class RetailStore:
             self.lines.commit(version + 1, accepted_messages(self.lines, newest, version))
 
     def catch_up(self) -> None:
-        """Build the derived tables that are absent, and update those that lag behind the lines."""
+        """Update the derived tables that lag behind, or build them anew if absent or if the lines were rewritten."""
         current = self.lines.version()
         versions = {name: table.version() for name, table in self.derived.items()}
         for since in set(versions.values()) - {current}:
             names = [name for name, version in versions.items() if version == since]
-            if since is None:
+            if since is None or self.lines.rewritten(since):
                 built = tables.normalize(self.lines.read().drop(*REVISION), "row_id")
                 run_together(self.spark, [partial(self.derived[name].replace, current, built[name]) for name in names])
             else:

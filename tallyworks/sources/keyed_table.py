@@ -77,11 +77,14 @@ class KeyedTable:
         """The rows of the given keys as of a version. Other rows are dropped right at each scan."""
         return self._newest([keep_keys(scan, keys, self.key) for scan in self._scans(self._layers(version))])
 
+    def rewritten(self, since: int) -> bool:
+        """Whether a full copy was written after a version."""
+        return any(layer.version > since for layer in self._layers()[:1])
+
     def changed_keys(self, since: int) -> DataFrame:
-        """At least the keys that changed after a version: all keys, if a full copy was written since."""
-        layers = self._layers()
-        later = [layer for layer in layers if layer.version > since]
-        if later == layers:
+        """At least the keys that changed after a version: all keys, if the table was rewritten since."""
+        later = [layer for layer in self._layers() if layer.version > since]
+        if self.rewritten(since):
             later += self._layers(since)
         return reduce(DataFrame.union, self._scans(later)).select(self.key)
 

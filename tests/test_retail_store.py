@@ -43,6 +43,18 @@ def test_a_stopped_load_is_finished_by_the_next_and_a_repeat_changes_nothing(spa
     assert_tables_follow_the_feed(spark, awkward_dir, store_dir, tmp_path / "merged")
 
 
+def test_tables_and_changes_are_right_after_the_lines_are_compacted(spark, awkward_dir, tmp_path):
+    store = RetailStore(spark, f"{tmp_path}/store")
+    store.lines.max_change_sets = 0
+    store.seed(read_table(spark, awkward_dir, "order_lines"))
+    store.catch_up()
+    store.merge(read_table(spark, awkward_dir, "order_feed"))
+    store.catch_up()
+    assert store.lines.rewritten(since=0)
+    assert_matches_sql(store.order_changes(since=0), awkward_dir, "retail_incremental_load")
+    assert_tables_follow_the_feed(spark, awkward_dir, f"{tmp_path}/store", tmp_path / "merged")
+
+
 def test_corrections_can_delete_an_order_or_promote_its_next_line(spark, tmp_path):
     line = {"order_date": "1/1/2024", "ship_date": "1/2/2024", "customer_id": "c", "product_id": "p", "city": "First"}
     orders = ["spoiled", "promoted", "promoted", "repriced", None]
