@@ -81,7 +81,8 @@ def byte_strings(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 
-def _cut(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+def cut_text(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The texts between offsets in UTF-8 bytes, without copying them."""
     return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
 
 
@@ -100,7 +101,7 @@ def split_words(texts: pa.Array, separators: bytes = WHITESPACE) -> tuple[pa.Dic
     may_close = np.concatenate((~in_word, [True]))
     may_close[offsets] = True
     ends = np.flatnonzero(in_word & may_close[1:]) + 1
-    return _cut(data[in_word], offsets_of(ends - starts)).dictionary_encode(), np.searchsorted(starts, offsets)
+    return cut_text(data[in_word], offsets_of(ends - starts)).dictionary_encode(), np.searchsorted(starts, offsets)
 
 
 def encode_by_words(
@@ -115,6 +116,6 @@ def encode_by_words(
     cuts[1:-1] = may_cut(data)
     cuts[offsets] = True
     bounds = np.flatnonzero(cuts)
-    words = _cut(data, bounds).dictionary_encode()
+    words = cut_text(data, bounds).dictionary_encode()
     ids = encode(words.dictionary).take(words.indices)
     return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(bounds, offsets)), ids.values)

@@ -11,10 +11,13 @@ from tallyworks.llm.repeated_passages import repeated_passages
 from tallyworks.llm.secret_scan import KNOWN_KINDS, find_secrets
 from tallyworks.llm.simhash import near_duplicate_groups
 from tallyworks.llm.spans import listed, of_kinds
+from tallyworks.llm.token_files import TokenFormat, read_token_files, write_token_files
 from tallyworks.llm.toxicity import THRESHOLD, fit_toxicity, is_held_out, score_toxicity
 from tallyworks.llm.unigram import encode_documents, load_model
+from tallyworks.sources.folders import scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +90,10 @@ def passage_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passages of each document, of 50 words or more, that occur elsewhere, and those that can be cut."""
     report = repeated_passages(_documents(spark, data_dir)).withColumn("has_repeat", F.col("n_repeated") > 0)
     return report.select("doc_id", "n_words", "n_repeated", "n_removable", "has_repeat", "repeated", "removable")
+
+
+def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the documents as compressed token ids, and report the place and checksum of each as read back."""
+    folder = scratch_folder(spark, "tokens")
+    write_token_files(_documents(spark, data_dir), folder, tokenizer_file(BYTE_LEVEL_TOKENIZER), TokenFormat(end_id=2))
+    return read_token_files(spark, folder).drop("ids")
