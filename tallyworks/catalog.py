@@ -6,13 +6,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.plans.churn import queries as churn
-from tallyworks.plans.churn.jobs import score_base, write_churn_report
+from tallyworks.plans.churn.jobs import plan_retention, score_base, write_churn_report
 from tallyworks.plans.dashboard import queries as dashboard
 from tallyworks.plans.dashboard.jobs import write_dashboard
 from tallyworks.plans.forecast import jobs as forecast_jobs
 from tallyworks.plans.forecast import queries as forecast
+from tallyworks.plans.incidents import jobs as incident_jobs
 from tallyworks.plans.incidents import queries as incidents
-from tallyworks.plans.incidents.jobs import load_delay_workbooks, write_delay_report
 from tallyworks.plans.quality import queries as quality
 from tallyworks.plans.retail import jobs as retail_jobs
 from tallyworks.plans.retail import queries as retail
@@ -26,22 +26,27 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 # Each takes (spark, input folder, output folder).
 JOBS = {
-    "delay-workbooks": load_delay_workbooks,
-    "delay-report": write_delay_report,
+    "delay-workbooks": incident_jobs.load_delay_workbooks,
+    "delay-report": incident_jobs.write_delay_report,
+    "delay-from-extracts": incident_jobs.report_from_extracts,
     "order-files": retail_jobs.load_order_files,
     "retail-tables": retail_jobs.build_tables,
     "retail-reports": retail_jobs.run_report_suite,
+    "retail-from-extracts": retail_jobs.report_from_extracts,
     "product-export": retail_jobs.export_products,
     "order-upsert": retail_jobs.upsert_lines,
     "retail-increment": retail_jobs.load_increment,
     "dashboard": write_dashboard,
     "churn-report": write_churn_report,
     "churn-scores": score_base,
+    "churn-retention": plan_retention,
     "housing-workbooks": forecast_jobs.load_housing_workbooks,
     "housing-upsert": forecast_jobs.upsert_returns,
     "holdout-metrics": forecast_jobs.store_holdout_metrics,
     "forecast-publish": forecast_jobs.publish_feeds,
     "forecast-refresh": forecast_jobs.refresh_feeds,
+    "forecast-from-extracts": forecast_jobs.forecast_from_extracts,
+    "forecast-tracking": forecast_jobs.track_forecast,
 }
 
 # Each takes (spark, input folder, output folder, pace).

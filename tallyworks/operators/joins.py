@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_ROW_BYTES = 1024
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -28,18 +30,15 @@ def remove_keys(rows: DataFrame, members: DataFrame, key: Sequence[str]) -> Data
     return join_null_safe(rows, members.select(*key), key, "left_anti")
 
 
-def try_broadcast(rows: DataFrame) -> DataFrame | None:
-    """Compute narrow rows now and mark them for broadcast; None if they are more than ``MAX_BROADCAST_ROWS``.
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """The rows marked for broadcast if they are few and short, and otherwise as they are, for a shuffle join.
 
-    Spark cannot tell that an aggregate is small until it has already shuffled the large side of the join.
+    Spark cannot tell that an aggregate is small until it has already shuffled the large side of the join. So this
+    computes the first rows now, and fetches no more than the limits allow however long some of them are.
     """
-    head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS:
-        return None
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """The rows marked for broadcast if they are few, and otherwise as they are, for a shuffle join."""
-    small = try_broadcast(rows)
-    return rows if small is None else small
+    is_short = F.octet_length(F.struct("*").cast("string")) <= MAX_BROADCAST_ROW_BYTES
+    head = rows.select(F.when(is_short, F.struct("*")).alias("row")).limit(MAX_BROADCAST_ROWS + 1).toArrow()["row"]
+    if len(head) > MAX_BROADCAST_ROWS or head.null_count:
+        return rows
+    fetched = pa.Table.from_struct_array(head.combine_chunks())
+    return F.broadcast(rows.sparkSession.createDataFrame(fetched, rows.schema))

@@ -1,80 +1,179 @@
-"""Weighted, L2-penalised logistic regression for narrow tables.
+"""Weighted, L2-penalised logistic regression for rows that each have a few of any number of features.
 
-With a few dozen features, Newton's method reaches the optimum in about six passes over the data, where MLlib's
-L-BFGS takes some forty. Tasks add up loss, gradient and curvature; only those sums leave the cluster.
+Newton's method reaches the optimum in about six passes over the data, where MLlib's L-BFGS takes some forty. Its
+curvature matrix would grow with the square of the features, so tasks add up only its diagonal and its rows for the
+commonest features. That is all of it unless two rarer features meet in a row. Where they do, conjugate gradients
+correct the step, each with one more pass. All that leaves the cluster is linear in the number of features.
 """
 
-from collections.abc import Iterator, Sequence
+import sys
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 
 from tallyworks.sources.tables import checkpoint
 
+# The arithmetic travels with each task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_COMMON_FEATURES = 32
+
 # Newton's error squares with every step, so after a step this small the optimum is met to about 1e-10.
 _LAST_STEP = 1e-5
 
 # A loss that rises by less than this share has not overshot: the order of summation can do as much.
 _SUMMING_NOISE = 1e-12
 
+# Conjugate gradients stop once the squared residual has shrunk to this share.
+_STEP_TOLERANCE = 1e-6
+
+
+@dataclass(frozen=True)
+class _Block:
+    """Examples as matrices with a column per example. ``slots`` number the features, the commonest first."""
+
+    label: np.ndarray
+    weight: np.ndarray
+    slots: np.ndarray
+    values: np.ndarray
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        """Each example's dot product with a vector over the features."""
+        return (vector[self.slots] * self.values).sum(axis=0)
+
+    def per_feature(self, terms: np.ndarray, size: int) -> np.ndarray:
+        """Terms in the shape of ``values``, added up by feature."""
+        return np.bincount(self.slots.ravel(), terms.ravel(), size)
+
+    def fit(self, point: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each example's loss, and its first and second derivative by the margin."""
+        margin = self.times(point)
+        softplus = np.logaddexp(0, margin)
+        p = np.exp(margin - softplus)
+        return self.weight * np.array([softplus - self.label * margin, p - self.label, p * np.exp(-softplus)])
+
 
-def _blocks(examples: DataFrame) -> DataFrame:
+def _blocks(examples: DataFrame, feature_ids: np.ndarray) -> DataFrame:
     """One row per Arrow batch, holding it as a matrix, so that later passes convert no single rows."""
+    by_id = np.argsort(feature_ids)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"block": [np.array([column.to_numpy() for column in batch.columns]).tobytes()]})
+        for batch in filter(len, batches):
+            ids = batch["ids"].flatten()
+            present = ids.is_valid().to_numpy(zero_copy_only=False)
+            slots = 1 + by_id.take(np.searchsorted(feature_ids, ids.fill_null(0), sorter=by_id), mode="clip")
+            values = batch["values"].flatten().fill_null(0).to_numpy()
+            slots, values = ((numbers * present).reshape(len(batch), -1).T for numbers in (slots, values))
+            constant = np.ones(len(batch))
+            matrix = np.vstack([batch["label"], batch["weight"], 0 * constant, slots, constant, values])
+            yield pa.record_batch({"examples": [len(batch)], "matrix": [matrix.tobytes()]})
 
-    return examples.mapInArrow(pack, "block binary")
+    return examples.select("label", "weight", "ids", "values").mapInArrow(pack, "examples long, matrix binary")
 
 
-def _loss_and_derivatives(blocks: DataFrame, point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    size = len(point)
+def _add_up(blocks: DataFrame, shape: tuple[int, int], sums_of: Callable[[_Block], np.ndarray]) -> np.ndarray:
+    """The total over all blocks of a matrix with a row per feature. Tasks pass on only the rows they touched."""
+    names = [f"c{column}" for column in range(shape[1])]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(1 + size + size * size)
-        for block in (block for batch in batches for block in batch["block"]):
-            columns = np.frombuffer(block.as_buffer()).reshape(size + 2, -1)
-            label, weight, x = columns[0], columns[1], columns[2:]
-            margin = np.einsum("i,in->n", point, x)
-            softplus = np.logaddexp(0, margin)
-            p = np.exp(margin - softplus)
-            sums[0] += np.sum(weight * (softplus - label * margin))
-            sums[1 : 1 + size] += np.einsum("in,n->i", x, weight * (p - label))
-            sums[1 + size :] += np.einsum("in,jn->ij", x * (weight * p * (1 - p)), x).ravel()
-        yield pa.record_batch({"slot": np.arange(len(sums)), "part": sums})
-
-    parts = blocks.mapInArrow(add_up, "slot long, part double")
-    sums = np.array([total for _, total in sorted(parts.groupBy("slot").sum("part").collect())])
-    return sums[0], sums[1 : 1 + size], sums[1 + size :].reshape(size, size)
+        sums = np.zeros(shape)
+        for examples, packed in (row for batch in batches for row in zip(*batch.columns)):
+            matrix = np.frombuffer(packed.as_buffer()).reshape(-1, examples.as_py())
+            slots, values = np.split(matrix[2:], 2)
+            sums += sums_of(_Block(matrix[0], matrix[1], slots.astype(np.intp), values))
+        touched = np.flatnonzero(sums.any(axis=1))
+        yield pa.record_batch([touched, *sums[touched].T], ["slot", *names])
+
+    parts = blocks.mapInArrow(add_up, ", ".join(["slot long", *(f"{name} double" for name in names)]))
+    slots, *totals = (column.to_numpy() for column in parts.groupBy("slot").sum(*names).toArrow().columns)
+    matrix = np.zeros(shape)
+    matrix[slots] = np.column_stack(totals)
+    return matrix
+
+
+def _derivatives(block: _Block, point: np.ndarray, common: int) -> np.ndarray:
+    """Columns for the gradient, the diagonal, the curvature with each common feature, the loss and the meetings.
+
+    The diagonal counts a rare feature once per rare feature in the row. So it bounds what it leaves out from above.
+    """
+    size, (loss, slope, bend) = len(point), block.fit(point)
+    is_rare = block.slots >= common
+    rare_count = is_rare.sum(axis=0)
+    dense = np.zeros((common + 1, len(loss)))
+    for slots, values in zip(np.minimum(block.slots, common), block.values):
+        dense[slots, np.arange(len(loss))] += values
+    dense = dense[:common]
+
+    sums = np.zeros((size, common + 4))
+    sums[:, 0] = block.per_feature(block.values * slope, size)
+    sums[:common, 2:-2] = np.einsum("in,jn->ij", dense * bend, dense)
+    example, slots, values = np.nonzero(is_rare)[1], block.slots[is_rare], block.values[is_rare]
+    for column, other in enumerate([values * rare_count[example], *dense[:, example]], 1):
+        sums[:, column] += np.bincount(slots, values * bend[example] * other, size)
+    sums[0, -2:] = loss.sum(), np.count_nonzero(rare_count > 1)
+    return sums
+
+
+def _solver(coupling: np.ndarray, diagonal: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """Solves systems in the symmetric matrix whose first columns are ``coupling``, with ``diagonal`` added."""
+    common = coupling.shape[1]
+    across, own = coupling[common:], diagonal[common:]
+    reduced = coupling[:common] + np.diag(diagonal[:common]) - across.T @ (across / own[:, None])
+
+    def solve(vector: np.ndarray) -> np.ndarray:
+        head = np.linalg.solve(reduced, vector[:common] - across.T @ (vector[common:] / own))
+        return np.concatenate((head, (vector[common:] - across @ head) / own))
+
+    return solve
+
+
+def _conjugate_gradients(times: Callable, nearly_solve: Callable, residual: np.ndarray) -> np.ndarray:
+    solution, direction = np.zeros(len(residual)), nearly_solve(residual)
+    left = first = residual @ direction
+    while left > _STEP_TOLERANCE * first:
+        bent = times(direction)
+        length = left / (direction @ bent)
+        solution, residual = solution + length * direction, residual - length * bent
+        guess = nearly_solve(residual)
+        direction, left = guess + residual @ guess / left * direction, residual @ guess
+    return solution
 
 
 def fit_logistic(
-    rows: DataFrame, features: Sequence[Column], label: Column, weight: Column, penalty: float, max_passes: int = 2000
-) -> tuple[float, list[float]]:
+    examples: DataFrame, feature_ids: np.ndarray, penalty: float, max_steps: int = 2000
+) -> tuple[float, np.ndarray]:
     """The free intercept and the coefficients that minimise weighted log loss plus ``penalty / 2`` times their squares.
 
-    The rows must hold both labels, 0 and 1, and no nulls. A step that overshoots is halved. The fit ends with a step
-    that is tiny, or whose gain a double could no longer show.
+    Each example has a ``label``, a ``weight``, and arrays of one fixed length with the ``ids`` and ``values`` of its
+    features; a null id is none. Both labels, 0 and 1, must occur. ``feature_ids`` lists all features, the commonest
+    first, and the coefficients come in that order. A step that overshoots is halved. The fit ends with a step that is
+    tiny, or whose gain a double could no longer show.
     """
-    columns = [label, weight, F.lit(1), *features]
-    examples = rows.select([column.cast("double").alias(f"c{index}") for index, column in enumerate(columns)])
-    ridge = np.diag([0.0] + [penalty] * len(features))
-    point, step, lowest = np.zeros(len(ridge)), np.zeros(len(ridge)), np.inf
-    blocks = checkpoint(_blocks(examples))
-    for _ in range(max_passes):
+    size, common = len(feature_ids) + 1, min(len(feature_ids) + 1, _COMMON_FEATURES)
+    ridge = np.append(0.0, np.full(size - 1, penalty))
+    point, step, lowest = np.zeros(size), np.zeros(size), np.inf
+    blocks = checkpoint(_blocks(examples, feature_ids))
+
+    def curvature_times(vector: np.ndarray) -> np.ndarray:
+        def product(block: _Block) -> np.ndarray:
+            return block.per_feature(block.values * block.fit(point)[2] * block.times(vector), size)[:, None]
+
+        return _add_up(blocks, (size, 1), product)[:, 0] + ridge * vector
+
+    for _ in range(max_steps):
         trial = point + step
-        loss, gradient, curvature = _loss_and_derivatives(blocks, trial)
-        loss += trial @ ridge @ trial / 2
+        sums = _add_up(blocks, (size, common + 4), lambda block, at=trial: _derivatives(block, at, common))
+        loss, rare_features_meet = sums[0, -2] + ridge @ trial**2 / 2, sums[0, -1] > 0
         if loss > lowest * (1 + _SUMMING_NOISE):
             step /= 2
             continue
         point, lowest = trial, loss
-        gradient += ridge @ point
-        step = -np.linalg.solve(curvature + ridge, gradient)
+        gradient, solve = sums[:, 0] + ridge * point, _solver(sums[:, 2:-2], sums[:, 1] + ridge)
+        step = _conjugate_gradients(curvature_times, solve, -gradient) if rare_features_meet else solve(-gradient)
         if np.abs(step).max() < _LAST_STEP or -gradient @ step < np.spacing(loss):
-            intercept, *coefficients = (point + step).tolist()
-            return intercept, coefficients
-    raise RuntimeError(f"The logistic regression did not converge in {max_passes} passes.")
+            return float(point[0] + step[0]), (point + step)[1:]
+    raise RuntimeError(f"The logistic regression did not converge in {max_steps} steps.")

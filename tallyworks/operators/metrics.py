@@ -74,13 +74,27 @@ def classification_report(scored: DataFrame, predicted: str, label: str, class_n
     return totals.select(fan_out(lines))
 
 
-def lift_table(scored: DataFrame, score: str, label: str, key: str, percents: Sequence[int]) -> DataFrame:
-    """What contacting only the top ``top_pct`` percent by score, rounded down, would reach.
+def rank_by_score(scored: DataFrame, score: str, label: str, key: str) -> DataFrame:
+    """The rows with their ``position`` from the highest score down. Tied scores go by the lowest key."""
+    return with_position(scored.select(key, score, label), [F.desc(score), key])
+
+
+def ranked_auc(ranked: DataFrame, score: str, label: str) -> DataFrame:
+    """One row with the ``auc`` of rows that are ranked already, from the mean position of each score."""
+    per_score = ranked.groupBy(score).agg(
+        F.sum(label).alias("hits"), F.count("*").alias("rows"), (F.min("position") + F.max("position")).alias("ends")
+    )
+    hits = F.sum("hits").cast("decimal(18,0)")
+    twice_wrong = F.sum(F.col("hits").cast("decimal(18,0)") * F.col("ends")) - hits * (hits + 1)
+    return per_score.agg((1 - safe_ratio(twice_wrong, 2.0 * hits * (F.sum("rows") - hits))).alias("auc"))
+
+
+def lift_table(ranked: DataFrame, label: str, percents: Sequence[int]) -> DataFrame:
+    """What contacting only the top ``top_pct`` percent of ranked rows, rounded down, would reach.
 
     Gives ``contacted``, the ``positives`` among them, their ``captured_share`` of all positives, and the
-    ``lift`` over contacting at random. Tied scores go by the lowest key.
+    ``lift`` over contacting at random.
     """
-    ranked = with_position(scored.select(key, score, label), [F.desc(score), key])
     reached = [F.expr(f"count_if(`{label}` = 1 AND position * 100 <= group_size * {pct})") for pct in percents]
     totals = ranked.agg(F.count("*").alias("total"), F.sum(label).alias("hits"), F.array(*reached).alias("positives"))
     cuts = totals.select("total", "hits", F.inline(F.arrays_zip(F.lit(list(percents)).alias("top_pct"), "positives")))

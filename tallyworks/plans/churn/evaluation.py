@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.numbers import safe_ratio
 from tallyworks.operators import metrics
-from tallyworks.operators.rows import side_by_side
+from tallyworks.operators.rows import fan_out, side_by_side
 from tallyworks.plans.churn import features
 from tallyworks.plans.churn.model import ChurnModel, train
 from tallyworks.plans.churn.profile import DIMENSIONS
@@ -26,9 +27,13 @@ def _exposure() -> list[Column]:
     ]
 
 
-def train_and_test(subscribers: DataFrame) -> tuple[ChurnModel, DataFrame]:
+def _ranked(scores: DataFrame) -> DataFrame:
+    return metrics.rank_by_score(scores, "churn_prob", "churn_flag", "subscriber_id")
+
+
+def train_and_test(model_rows: DataFrame) -> tuple[ChurnModel, DataFrame]:
     """The model of the training rows, and its scores for the test rows, which it has never seen."""
-    rows = features.with_split(features.model_rows(subscribers))
+    rows = features.with_split(model_rows)
     model = train(rows)
     scores = model.score(rows.where(F.col("split") == "test"))
     columns = ["subscriber_id", "churn_flag", "monthly_charges", "churn_prob", "predicted", "high_risk"]
@@ -36,9 +41,16 @@ def train_and_test(subscribers: DataFrame) -> tuple[ChurnModel, DataFrame]:
 
 
 def feature_auc(rows: DataFrame) -> DataFrame:
-    """The area under the ROC curve that each feature reaches alone; below 0.5 if it goes with staying."""
-    values = features.feature_values(rows, features.learn_encoding(rows).features)
-    return metrics.roc_auc(values, "value", "churn_flag", by=["feature"])
+    """The area under the ROC curve that each feature reaches alone; below 0.5 if it goes with staying.
+
+    For a 0/1 feature that follows from how many of each class have the level, so only the numbers are ranked.
+    """
+    encoding = features.learn_encoding(rows)
+    positives, negatives = (F.lit(count).cast("long") for count in (encoding.churned, encoding.stayed))
+    lead = safe_ratio(F.col("churned"), positives) - safe_ratio(F.col("rows") - F.col("churned"), negatives)
+    levels = encoding.features.where(F.col("level").isNotNull()).select("feature", positives, negatives, (1 + lead) / 2)
+    numbers = fan_out({"feature": name, "value": F.col(name).cast("double")} for name in features.NUMERIC)
+    return metrics.roc_auc(rows.select("churn_flag", numbers), "value", "churn_flag", by=["feature"]).union(levels)
 
 
 def classification_report(scores: DataFrame) -> DataFrame:
@@ -48,8 +60,7 @@ def classification_report(scores: DataFrame) -> DataFrame:
 
 def lift_table(scores: DataFrame, percents: Sequence[int] = range(10, 101, 10)) -> DataFrame:
     """The churners that a campaign reaches by contacting only the riskiest share of subscribers."""
-    table = metrics.lift_table(scores, "churn_prob", "churn_flag", "subscriber_id", percents)
-    return table.withColumnRenamed("positives", "churners")
+    return metrics.lift_table(_ranked(scores), "churn_flag", percents).withColumnRenamed("positives", "churners")
 
 
 def revenue_at_risk(scores: DataFrame, by: Sequence[str] = DIMENSIONS) -> DataFrame:
@@ -61,9 +72,10 @@ def revenue_at_risk(scores: DataFrame, by: Sequence[str] = DIMENSIONS) -> DataFr
 def findings(clean: DataFrame, scores: DataFrame) -> DataFrame:
     """One row: the churn of all clean subscribers, and the model's quality and revenue at risk on the test rows."""
     held_out = F.ceil(F.count_if(features.has_inputs()) * features.TEST_SHARE).alias("test_customers")
+    ranked = _ranked(scores)
     return side_by_side(
         clean.agg(F.count("*").alias("customers"), F.avg("churn_flag").alias("churn_rate"), held_out),
-        metrics.roc_auc(scores, "churn_prob", "churn_flag").select(F.col("auc").alias("test_auc")),
-        lift_table(scores, [20]).select(F.col("lift").alias("top20_lift")),
+        metrics.ranked_auc(ranked, "churn_prob", "churn_flag").toDF("test_auc"),
+        metrics.lift_table(ranked, "churn_flag", [20]).select(F.col("lift").alias("top20_lift")),
         scores.agg(*_exposure()),
     )

@@ -1,16 +1,16 @@
 """Encoding, splitting and scaling subscribers for the churn model."""
 
-import math
-from collections import defaultdict
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.labels import map_values
+from tallyworks.operators.joins import broadcast_if_small
 from tallyworks.operators.rows import fan_out
 from tallyworks.operators.splits import stratified_holdout
 from tallyworks.plans.churn.profile import clean_subscribers
+from tallyworks.sources.tables import checkpoint
 
 # The columns that the model reads.
 CATEGORICAL = (
@@ -25,45 +25,26 @@ CATEGORICAL = (
     "dependents",
 )
 NUMERIC = ("tenure", "monthly_charges")
+INPUTS = (*CATEGORICAL, *NUMERIC)
 MISSING_LEVEL = "nan"
 
 TEST_SHARE = 0.25
 
-# Every level becomes a coefficient. Far more than this means that free text has got into a category.
-MAX_LEVELS = 2000
-
 
 def _level(column: str) -> Column:
     return F.coalesce(column, F.lit(MISSING_LEVEL))
 
 
-@dataclass(frozen=True)
-class Feature:
-    """A numeric column, or one level of a categorical column as 0 or 1, with its scaling from the training rows."""
-
-    column: str
-    level: str | None = None
-    mean: float | None = None
-    scale: float = 1.0
-
-    @property
-    def name(self) -> str:
-        return self.column if self.level is None else f"{self.column}_{self.level}"
-
-    def value(self) -> Column:
-        """The feature's value for a subscriber."""
-        return (F.col(self.column) if self.level is None else _level(self.column) == self.level).cast("double")
-
-    def z(self) -> Column:
-        """The value in standard deviations from the mean; null if there were no training rows."""
-        return (self.value() - self.mean) / self.scale
-
-
 @dataclass(frozen=True)
 class Encoding:
-    """The features found in a set of subscribers, and the number of training rows of each class."""
+    """The features found in a set of subscribers, and the number of training rows of each class.
+
+    ``features`` has a row per numeric ``column`` and per ``level`` of a categorical one that gives a 0/1 ``feature``.
+    Each has an ``id``, and from the training rows its ``mean``, its ``scale``, whether it ``varies``, and how many
+    ``rows`` have it, of which ``churned`` left.
+    """
 
-    features: Sequence[Feature]
+    features: DataFrame
     stayed: int
     churned: int
 
@@ -84,56 +65,73 @@ def with_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = 42)
     return rows.withColumn("split", F.when(held_out, "test").otherwise("train"))
 
 
-def _profile(rows: DataFrame, is_training: Column) -> list[Row]:
+def _cells() -> Column:
+    """A generator of a subscriber's inputs: each ``column`` with its ``own_level`` or its ``number``."""
+    cells = [{"column": name, "own_level": _level(name), "number": None} for name in CATEGORICAL]
+    cells += [{"column": name, "own_level": None, "number": F.col(name).cast("double")} for name in NUMERIC]
+    return fan_out(cells)
+
+
+def _profile(rows: DataFrame, is_training: Column) -> DataFrame:
     """Statistics over the training rows, for each numeric column and for each level that any row has."""
-    cells = [{"column": name, "level": _level(name), "value": None} for name in CATEGORICAL]
-    cells += [{"column": name, "level": None, "value": F.col(name).cast("double")} for name in NUMERIC]
     trains = F.col("trains")
-    value = F.when(trains, F.col("value"))
-    profile = (
+    number = F.when(trains, F.col("number"))
+    return (
         rows.withColumn("trains", is_training)
-        .select("trains", "churn_flag", fan_out(cells))
-        .groupBy("column", "level")
+        .select("trains", "churn_flag", _cells())
+        .groupBy("column", F.col("own_level").alias("level"))
         .agg(
             F.count_if(trains).alias("rows"),
             F.count_if(trains & (F.col("churn_flag") == 1)).alias("churned"),
-            F.avg(value).alias("mean"),
-            F.when(F.min(value) < F.max(value), F.stddev_pop(value)).otherwise(1.0).alias("scale"),
+            F.avg(number).alias("mean"),
+            F.when(F.min(number) < F.max(number), F.stddev_pop(number)).alias("scale"),
         )
-        .orderBy("level")
-        .take(MAX_LEVELS + 1)
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    if len(profile) > MAX_LEVELS:
-        raise ValueError(f"The columns of the churn model have more than {MAX_LEVELS} levels in all.")
-    return profile
-
 
-def _indicator(cell: Row, training_rows: int) -> Feature:
-    if not training_rows:
-        return Feature(cell["column"], cell["level"])
-    share = cell["rows"] / training_rows
-    return Feature(cell["column"], cell["level"], share, math.sqrt(share * (1 - share)) or 1.0)
 
+def learn_encoding(rows: DataFrame, is_training: Column | None = None) -> Encoding:
+    """Find the levels among all rows, and the scaling among the training rows (by default all), in one pass.
 
-def _number(column: str, cells: Sequence[Row]) -> Feature:
-    return Feature(column, None, cells[0]["mean"], cells[0]["scale"]) if cells else Feature(column)
+    There may be any number of levels. Each column's first in code point order is the baseline and gets no feature.
+    Scaling uses the population deviation, or 1 for a constant feature.
+    """
+    profile = checkpoint(_profile(rows, F.lit(True) if is_training is None else is_training))
+    columns = profile.groupBy("column").agg(F.min("level"), F.sum("rows"), F.sum("churned")).collect()
+    baselines = dict.fromkeys(CATEGORICAL, "") | {name: first for name, first, _, _ in columns}
+    count, churned = columns[0][2:] if columns else (0, 0)
+
+    is_number, share = F.col("level").isNull(), F.try_divide("rows", F.lit(count))
+    deviation = F.nullifzero(F.when(is_number, F.col("scale")).otherwise(F.sqrt(share * (1 - share))))
+    features = profile.where(is_number | (F.col("level") != map_values(F.col("column"), baselines))).withColumns(
+        {
+            "feature": F.concat_ws("_", "column", "level"),
+            "mean": F.when(is_number, F.col("mean")).otherwise(share),
+            "scale": F.coalesce(deviation, F.lit(1.0)),
+            "varies": deviation.isNotNull(),
+        }
+    )
+    return Encoding(features, count - churned, churned)
 
 
-def learn_encoding(rows: DataFrame, is_training: Column | None = None) -> Encoding:
-    """Find the levels among all rows, and the scaling among the training rows (by default all), in one pass.
+def with_own_features(rows: DataFrame, features: DataFrame) -> DataFrame:
+    """For each input, add the row of ``features`` that applies as ``<column>_feature``, and ``<column>_input``.
 
-    Each column's first level in code point order is the baseline and gets no feature. Scaling uses the
-    population deviation, or 1 for a constant feature.
+    The input is a number's z value, or for a level 1 over its scale. Both are null for a level without a feature.
     """
-    profile = defaultdict(list)
-    for cell in _profile(rows, F.lit(True) if is_training is None else is_training):
-        profile[cell["column"]].append(cell)
-    count, churned = (sum(cell[name] for cell in profile[NUMERIC[0]]) for name in ("rows", "churned"))
-    indicators = [_indicator(cell, count) for name in CATEGORICAL for cell in profile[name][1:]]
-    numbers = [_number(name, profile[name]) for name in NUMERIC]
-    return Encoding(indicators + numbers, count - churned, churned)
-
-
-def feature_values(rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    """Each row once per ``feature``, with its ``value`` and ``z``."""
-    return rows.select("*", fan_out({"feature": f.name, "value": f.value(), "z": f.z()} for f in features))
+    lookup = broadcast_if_small(features.select("feature", F.struct("*").alias("details")))
+    for name in INPUTS:
+        key = F.concat(F.lit(f"{name}_"), _level(name)) if name in CATEGORICAL else F.nvl2(name, F.lit(name), F.lit(""))
+        rows = rows.join(lookup.toDF(f"{name}_key", f"{name}_feature"), key == F.col(f"{name}_key"), "left")
+    inputs = {f"{name}_input": F.expr(f"1 / {name}_feature.scale") for name in CATEGORICAL}
+    inputs |= {f"{name}_input": F.expr(f"({name} - {name}_feature.mean) / {name}_feature.scale") for name in NUMERIC}
+    return rows.withColumns(inputs)
+
+
+def feature_values(rows: DataFrame, features: DataFrame) -> DataFrame:
+    """Each row once per ``feature``, zeros included, with its ``value`` and ``z``, which is null without training."""
+    listed = broadcast_if_small(features.select("feature", "column", "level", "mean", "scale"))
+    value = F.coalesce("number", (F.col("own_level") == F.col("level")).cast("double"))
+    paired = rows.select("*", _cells()).join(listed, "column")
+    z = (value - F.col("mean")) / F.col("scale")
+    return paired.select(*rows.columns, "feature", value.alias("value"), z.alias("z"))

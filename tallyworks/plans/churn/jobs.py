@@ -2,33 +2,33 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.plans.churn import evaluation, profile
-from tallyworks.plans.churn.features import model_rows
+from tallyworks.plans.churn import evaluation, profile, retention
+from tallyworks.plans.churn.features import INPUTS, has_inputs, model_rows
 from tallyworks.plans.churn.model import ChurnModel, train
-from tallyworks.sources.tables import checkpoint, read_table, write_table, write_tables
+from tallyworks.sources.tables import checkpoint, read_table, staged, write_table, write_tables
 
 MODEL_FOLDER = "model"
 
 
 def write_churn_report(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Profile churn, train and test the model, store the findings with four report tables, and return the findings."""
-    subscribers = read_table(spark, data_dir, "subscribers")
-    clean = profile.clean_subscribers(subscribers)
-    model, scores = evaluation.train_and_test(subscribers)
-    scores = checkpoint(scores)
-    tables = {
-        "churn_findings": evaluation.findings(clean, scores),
-        "churn_rates": profile.rates(clean),
-        "churn_by_tenure": profile.by_tenure(clean),
-        "churn_fit": model.effects(spark).coalesce(1),
-        "churn_classification_report": evaluation.classification_report(scores),
-    }
-    return write_tables(spark, tables, output_dir)["churn_findings"]
+    clean = profile.clean_subscribers(read_table(spark, data_dir, "subscribers"))
+    with staged(clean.select("subscriber_id", "churn_flag", *INPUTS)) as clean:
+        model, scores = evaluation.train_and_test(clean.where(has_inputs()))
+        scores = checkpoint(scores)
+        tables = {
+            "churn_findings": evaluation.findings(clean, scores),
+            "churn_rates": profile.rates(clean),
+            "churn_by_tenure": profile.by_tenure(clean),
+            "churn_fit": model.effects().coalesce(1),
+            "churn_classification_report": evaluation.classification_report(scores),
+        }
+        return write_tables(spark, tables, output_dir)["churn_findings"]
 
 
 def store_model(spark: SparkSession, data_dir: str, output_dir: str) -> None:
     """Train on all usable subscribers, and store the ``model`` with its levels and scaling."""
-    train(model_rows(read_table(spark, data_dir, "subscribers"))).save(spark, f"{output_dir}/{MODEL_FOLDER}")
+    train(model_rows(read_table(spark, data_dir, "subscribers"))).save(f"{output_dir}/{MODEL_FOLDER}")
 
 
 def score_base(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
@@ -37,3 +37,13 @@ def score_base(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame
     model = ChurnModel.load(spark, f"{output_dir}/{MODEL_FOLDER}")
     scores = model.score(model_rows(read_table(spark, data_dir, "subscribers")))
     return write_table(scores.select("subscriber_id", "churn_flag", "churn_prob"), f"{output_dir}/scores")
+
+
+def plan_retention(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Store a ``model`` of the whole base, a contact list per action, and ``retention``, which is returned."""
+    store_model(spark, data_dir, output_dir)
+    model = ChurnModel.load(spark, f"{output_dir}/{MODEL_FOLDER}")
+    plan = write_table(retention.playbook(read_table(spark, data_dir, "subscribers"), model), f"{output_dir}/retention")
+    names = list(retention.actions())
+    write_tables(spark, {name: plan.where(name).drop(*names) for name in names}, output_dir)
+    return plan

@@ -1,67 +1,67 @@
 """The churn model: a class-balanced, L2-penalised logistic regression on standardized features."""
 
-from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.operators.joins import broadcast_if_small
 from tallyworks.operators.logistic import fit_logistic
-from tallyworks.operators.rows import literal_table
-from tallyworks.plans.churn.features import CATEGORICAL, NUMERIC, Feature, learn_encoding
+from tallyworks.operators.ranking import numbered
+from tallyworks.operators.rows import literal_table, union_by_name
+from tallyworks.plans.churn.features import CATEGORICAL, INPUTS, NUMERIC, learn_encoding, with_own_features
 from tallyworks.sources.tables import write_table
 
 CHURN_THRESHOLD = 0.5
 HIGH_RISK_THRESHOLD = 0.7
 
-_STORED = "slot int, column string, level string, mean double, scale double, coef double, intercept double"
+# ``baseline`` is the margin of a subscriber with every column's first level and with average numbers.
+_TERMS = """
+    feature string, column string, level string, mean double, scale double,
+    coef double, intercept double, baseline double
+"""
 
 
 @dataclass(frozen=True)
 class ChurnModel:
-    """All that scoring needs. Training rows of only one class give the empty model, which scores nobody."""
+    """A table with a row per feature. Training rows of only one class give the empty model, which scores nobody."""
 
-    features: Sequence[Feature] = ()
-    coefficients: Sequence[float] = ()
-    intercept: float = 0.0
+    terms: DataFrame
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``churn_prob``, ``predicted`` and ``high_risk`` to model rows, in a batch or a stream.
+    def with_probability(self, rows: DataFrame) -> DataFrame:
+        """Add ``churn_prob``, in a batch or a stream; null if the model is empty.
 
+        A row looks up its own level in each column, so it costs the same however many levels there are.
         A level that the model has not seen counts as the baseline of its column.
         """
-        terms = (coef * feature.z() for feature, coef in zip(self.features, self.coefficients))
-        scored = rows.withColumn("churn_prob", 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept)))))
+        terms = (F.expr(f"coalesce({name}_feature.coef * {name}_input, 0D)") for name in INPUTS)
+        probability = 1 / (1 + F.exp(-sum(terms, F.col(f"{NUMERIC[0]}_feature.baseline"))))
+        return with_own_features(rows, self.terms).select(*rows.columns, probability.alias("churn_prob"))
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """The model rows that get a ``churn_prob``, with it, ``predicted`` and ``high_risk``."""
         probability = F.col("churn_prob")
-        return scored.where(F.lit(bool(self.features))).withColumns(
+        scored = self.with_probability(rows).where(probability.isNotNull())
+        return scored.withColumns(
             {"predicted": (probability >= CHURN_THRESHOLD).cast("int"), "high_risk": probability >= HIGH_RISK_THRESHOLD}
         )
 
-    def effects(self, spark: SparkSession) -> DataFrame:
+    def effects(self) -> DataFrame:
         """The standardized coefficients, from the one that most reduces churn upwards, and then the intercept."""
-        ranked = sorted(zip(self.coefficients, (feature.name for feature in self.features)))
-        rows = [
-            (name, coef, "increases" if coef > 0 else "reduces", position)
-            for position, (coef, name) in enumerate(ranked, start=1)
-        ]
-        if rows:
-            rows.append(("(intercept)", self.intercept, None, None))
-        return literal_table(spark, rows, "feature string, coef double, direction string, position int")
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the model as a table with one row per feature, in place of any earlier one."""
-        terms = enumerate(zip(self.features, self.coefficients))
-        rows = [(slot, *astuple(feature), coef, self.intercept) for slot, (feature, coef) in terms]
-        write_table(literal_table(spark, rows, _STORED).coalesce(1), folder)
+        direction = F.when(F.col("coef") > 0, "increases").otherwise("reduces").alias("direction")
+        intercept = self.terms.limit(1).select(F.lit("(intercept)").alias("feature"), F.col("intercept").alias("coef"))
+        return union_by_name(numbered(self.terms.select("feature", "coef", direction), ["coef", "feature"]), intercept)
+
+    def save(self, folder: str) -> None:
+        """Store the model in place of any earlier one."""
+        write_table(self.terms, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ChurnModel":
         """Read a stored model."""
-        rows = sorted(spark.read.schema(_STORED).parquet(folder).collect())
-        if not rows:
-            return cls()
-        features = tuple(Feature(row["column"], row["level"], row["mean"], row["scale"]) for row in rows)
-        return cls(features, tuple(row["coef"] for row in rows), rows[0]["intercept"])
+        return cls(spark.read.schema(_TERMS).parquet(folder))
 
 
 def train(rows: DataFrame, penalty: float = 1.0) -> ChurnModel:
@@ -69,19 +69,27 @@ def train(rows: DataFrame, penalty: float = 1.0) -> ChurnModel:
 
     It minimises the weighted sum of log losses plus ``penalty`` times half the squared coefficients.
     Both classes weigh the same in total. Subscribers who are alike are merged into one weighted row first.
+    The 0/1 features are fitted without their centring, which would make them dense and only moves the intercept.
     """
+    spark = rows.sparkSession
     is_training = F.col("split") == "train" if "split" in rows.columns else F.lit(True)
     encoding = learn_encoding(rows, is_training)
     if not (encoding.stayed and encoding.churned):
-        return ChurnModel()
+        return ChurnModel(literal_table(spark, [], _TERMS))
     size = encoding.stayed + encoding.churned
     class_size = F.when(F.col("churn_flag") == 1, float(encoding.churned)).otherwise(float(encoding.stayed))
     alike = rows.where(is_training).groupBy(*CATEGORICAL, *NUMERIC, "churn_flag").count()
-    intercept, coefficients = fit_logistic(
-        alike,
-        features=[feature.z() for feature in encoding.features],
-        label=F.col("churn_flag"),
-        weight=F.col("count") * (size / 2) / class_size,
-        penalty=penalty,
+    examples = with_own_features(alike, encoding.features).select(
+        F.col("churn_flag").alias("label"),
+        (F.col("count") * (size / 2) / class_size).alias("weight"),
+        F.array(*(F.expr(f"if({name}_feature.varies, {name}_feature.id, NULL)") for name in INPUTS)).alias("ids"),
+        F.array(*(f"{name}_input" for name in INPUTS)).alias("values"),
     )
-    return ChurnModel(tuple(encoding.features), tuple(coefficients), intercept)
+    centring = F.when(F.col("level").isNull(), 0.0).otherwise(F.col("mean") / F.col("scale")).alias("centring")
+    listed = encoding.features.select("id", "rows", centring).toArrow().sort_by([("rows", "descending")])
+    baseline, coefficients = fit_logistic(examples, listed["id"].to_numpy(), penalty)
+
+    intercept = baseline + float(np.dot(coefficients, listed["centring"]))
+    fitted = broadcast_if_small(spark.createDataFrame(pa.table({"id": listed["id"], "coef": coefficients})))
+    terms = encoding.features.join(fitted, "id").select("feature", "column", "level", "mean", "scale", "coef")
+    return ChurnModel(terms.withColumns({"intercept": F.lit(intercept), "baseline": F.lit(baseline)}))

@@ -17,11 +17,16 @@ TENURE_EDGES = (0, 6, 12, 24, 48, 72)
 TENURE_BANDS = ("0-6m", "7-12m", "13-24m", "25-48m", "49-72m")
 
 
+def is_clean() -> Column:
+    """Whether a raw subscriber's total charges are a number."""
+    return to_number(F.col("total_charges")).isNotNull()
+
+
 def clean_subscribers(subscribers: DataFrame) -> DataFrame:
     """The subscribers whose total charges are a number, with ``churn_flag`` 1 where churn is exactly ``Yes``."""
     charges = to_number(F.col("total_charges"))
     churned = F.col("churn").eqNullSafe("Yes").cast("int")
-    return subscribers.where(charges.isNotNull()).withColumns({"total_charges": charges, "churn_flag": churned})
+    return subscribers.where(is_clean()).withColumns({"total_charges": charges, "churn_flag": churned})
 
 
 def _counts() -> list[Column]:

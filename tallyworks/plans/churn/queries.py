@@ -55,12 +55,12 @@ def churn_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What raises and lowers churn, by the standardized coefficients of the trained model."""
-    return train(with_split(model_rows(_subscribers(spark, data_dir)))).effects(spark)
+    return train(with_split(model_rows(_subscribers(spark, data_dir)))).effects()
 
 
 def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn probability of each held-out subscriber."""
-    _, scores = evaluation.train_and_test(_subscribers(spark, data_dir))
+    _, scores = evaluation.train_and_test(model_rows(_subscribers(spark, data_dir)))
     return scores
 
 
@@ -88,3 +88,8 @@ def churn_revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where in the whole base the yearly revenue at risk lies."""
     rows = model_rows(_subscribers(spark, data_dir))
     return evaluation.revenue_at_risk(train(rows).score(rows))
+
+
+def churn_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which current subscribers get a contract offer, an onboarding call or a payment incentive."""
+    return jobs.plan_retention(spark, data_dir, scratch_folder(spark, "churn-retention"))

@@ -39,14 +39,16 @@ def error_profiles(backtest: DataFrame, cutoff: Column) -> DataFrame:
     """What the few dozen backtest errors of each series say about it.
 
     ``error_scale`` is the robust spread of its ``points`` errors up to the cutoff, or null without any.
-    ``holdout`` holds its errors from the cutoff. An intermittent series also gets its own ``quantiles``,
-    from all its ``n`` errors.
+    ``holdout`` holds its errors from the cutoff, and ``unseen`` its errors after the cutoff from other origins.
+    An intermittent series also gets its own ``quantiles``, from all its ``n`` errors.
     """
     resid, early = F.col("resid"), F.col("early")
+    is_unseen = (F.col("origin") != cutoff) & (F.col("period") > cutoff)
     gathered = backtest.groupBy(*SERIES, "intermittent").agg(
         F.sort_array(F.collect_list(F.when(F.col("intermittent"), resid))).alias("ordered"),
         F.collect_list(F.when(F.col("period") <= cutoff, resid)).alias("early"),
         F.collect_list(F.when(F.col("origin") == cutoff, F.struct("h", resid))).alias("holdout"),
+        F.collect_list(F.when(is_unseen, F.struct("h", resid))).alias("unseen"),
     )
     centred = gathered.withColumn("centre", array_median(early))
     spread = robust_spread(array_median(F.col("deviations")), MIN_ERROR_SCALE)
@@ -56,16 +58,25 @@ def error_profiles(backtest: DataFrame, cutoff: Column) -> DataFrame:
         F.expr("bigint(size(early)) AS points"),
         F.when(F.col("centre").isNotNull(), spread).alias("error_scale"),
         "holdout",
+        "unseen",
         F.expr("bigint(size(ordered)) AS n"),
         F.when(F.col("intermittent"), array_conformal_quantiles("ordered", BANDS)).alias("quantiles"),
     )
 
 
+def _standardized(profiles: DataFrame, errors: str) -> DataFrame:
+    regular = profiles.where(~F.col("intermittent")).select("*", F.inline(errors))
+    return regular.select(_bucket().alias("bucket"), (F.col("resid") / _error_scale()).alias("z"))
+
+
 def calibration_scores(profiles: DataFrame) -> DataFrame:
     """The standardized holdout errors ``z`` of all regular series, ranked within their horizon ``bucket``."""
-    errors = profiles.where(~F.col("intermittent")).select("*", F.inline("holdout"))
-    scores = errors.select(_bucket().alias("bucket"), (F.col("resid") / _error_scale()).alias("z"))
-    return with_position(scores, ["z"], by=["bucket"])
+    return with_position(_standardized(profiles, "holdout"), ["z"], by=["bucket"])
+
+
+def unseen_scores(profiles: DataFrame) -> DataFrame:
+    """The standardized errors of all regular series that feed neither their scales nor the pooled quantiles."""
+    return _standardized(profiles, "unseen")
 
 
 def pooled_quantiles(scores: DataFrame) -> DataFrame:
@@ -79,22 +90,25 @@ def by_band(calibrated: DataFrame, *keys: str) -> DataFrame:
 
 
 def coverage(scores: DataFrame, pooled: DataFrame) -> DataFrame:
-    """The share of scores inside each band. These are the scores it was calibrated on, so this flatters the bands."""
+    """The share of scores inside each band. Measured on the calibration scores, this flatters the bands."""
     inside = [F.expr(f"count_if(z BETWEEN quantiles[{i}].q_lo AND quantiles[{i}].q_hi)") for i in range(len(BANDS))]
     counts = scores.join(pooled, "bucket").agg(F.count("*").alias("points"), F.array(*inside).alias("counts"))
     bands = counts.select("points", fan_out({"band": b, "inside": F.col("counts")[i]} for i, b in enumerate(BANDS)))
     return bands.select("band", "points", "inside", safe_ratio(F.col("inside"), F.col("points")).alias("coverage"))
 
 
+def with_size_and_peak(series: DataFrame) -> DataFrame:
+    """Add what bands need of a series' history: its latest scale as ``size``, and its recent ``peak``."""
+    return series.withColumns({"size": F.element_at("scale", -1), "peak": F.array_max(tail(F.col("y"), CAP_MONTHS))})
+
+
 def with_bounds(paths: DataFrame, profiles: DataFrame, pooled: DataFrame) -> DataFrame:
     """One row per forecast month, with ``lower_<band>`` and ``upper_<band>``; null where nothing was calibrated.
 
     The profiles are joined while a path is still one row. A band need not contain its forecast.
     """
     intermittent, h, forecast = F.col("intermittent"), F.col("h"), F.col("forecast")
-    size = F.element_at("scale", -1).alias("size")
-    peak = F.array_max(tail(F.col("y"), CAP_MONTHS)).alias("peak")
-    sized = paths.select(*SERIES, "origin", "path", "intermittent", size, peak)
+    sized = paths.select(*SERIES, "origin", "path", "intermittent", "size", "peak")
     own = profiles.select(*SERIES, "error_scale", F.col("quantiles").alias("own_quantiles"))
     months = by_month(sized.join(own, SERIES, "left")).join(pooled, _bucket() == F.col("bucket"), "left")
     widening = F.when(h <= CALIBRATED_MONTHS, 1.0).otherwise(clamp(F.sqrt(h / LAST_BUCKET_MIDDLE), high=MAX_WIDENING))

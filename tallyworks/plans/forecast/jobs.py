@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.rows import fan_out
-from tallyworks.plans.forecast import accuracy, outlook, store
+from tallyworks.functions.dates import ISO_MONTH
+from tallyworks.operators.ranking import with_position
+from tallyworks.operators.rows import fan_out, union_by_name
+from tallyworks.plans.forecast import accuracy, outlook, projection, store, tracking
 from tallyworks.plans.forecast.config import ForecastConfig
-from tallyworks.plans.forecast.panel import has_real_month
-from tallyworks.plans.forecast.run import ForecastRun
-from tallyworks.sources.csv_tables import describe_exports, export_tables
+from tallyworks.plans.forecast.panel import as_panel, has_real_month
+from tallyworks.plans.forecast.run import ForecastRun, PublishingRun
+from tallyworks.sources.csv_tables import describe_exports, export_tables, with_plain_numbers
 from tallyworks.sources.tables import materialize_if_missing, read_table, write_table
 from tallyworks.sources.workbooks import SheetColumn, SheetLayout, ingest_workbooks, month_cell, number_cell
 
@@ -52,9 +54,9 @@ def store_holdout_metrics(
     return _kept_metrics(ForecastRun(read_table(spark, data_dir, "housing_months"), config), output_dir)
 
 
-def _publish(run: ForecastRun, metrics: DataFrame, output_dir: str) -> dict[str, DataFrame]:
+def _publish(run: PublishingRun, metrics: DataFrame, output_dir: str) -> dict[str, DataFrame]:
     write_table(run.returns.where(~has_real_month()), f"{output_dir}/unreadable_months")
-    summary = run.summary(metrics)
+    summary = with_plain_numbers(run.summary(metrics))
     items = fan_out({"item": name, "value": F.col(name).cast("string")} for name in summary.columns)
     feeds = {
         "forecast_unified": outlook.unified(run.series, run.bounded),
@@ -69,6 +71,13 @@ def _publish(run: ForecastRun, metrics: DataFrame, output_dir: str) -> dict[str,
     return export_tables(run.spark, feeds, output_dir)
 
 
+def _publish_anew(returns: DataFrame, output_dir: str, config: ForecastConfig | None) -> DataFrame:
+    """Replace the holdout metrics and all feeds, and return the unified feed as read back."""
+    run = PublishingRun(returns, config)
+    metrics = write_table(accuracy.holdout_metrics(run.holdout), f"{output_dir}/holdout_metrics")
+    return _publish(run, metrics, output_dir)["forecast_unified"]
+
+
 def publish_feeds(
     spark: SparkSession, data_dir: str, output_dir: str, config: ForecastConfig | None = None
 ) -> DataFrame:
@@ -77,7 +86,7 @@ def publish_feeds(
     Holdout metrics stored by an earlier run are reused; when the returns have changed, use ``refresh_feeds``.
     Returns whose month cannot be read are stored as ``unreadable_months``.
     """
-    run = ForecastRun(read_table(spark, data_dir, "housing_months"), config)
+    run = PublishingRun(read_table(spark, data_dir, "housing_months"), config)
     feeds = _publish(run, _kept_metrics(run, output_dir), output_dir)
     return describe_exports(spark, output_dir, list(feeds), "feed")
 
@@ -86,7 +95,51 @@ def refresh_feeds(
     spark: SparkSession, data_dir: str, output_dir: str, config: ForecastConfig | None = None
 ) -> DataFrame:
     """Merge new releases, retrain, replace the holdout metrics and all feeds, and return the published forecast."""
-    run = ForecastRun(store.in_file_order(upsert_returns(spark, data_dir, output_dir)), config)
-    metrics = write_table(accuracy.holdout_metrics(run.holdout), f"{output_dir}/holdout_metrics")
-    published = _publish(run, metrics, output_dir)["forecast_unified"].where(F.col("data_type") == "Forecast")
+    returns = store.in_file_order(upsert_returns(spark, data_dir, output_dir))
+    published = _publish_anew(returns, output_dir, config).where(F.col("data_type") == "Forecast")
     return published.select(*accuracy.FEED_NAMES.values(), "completions_value", "pi_lower_80", "pi_upper_80")
+
+
+def _as_raw_returns(sheet_rows: DataFrame) -> DataFrame:
+    """Typed workbook rows in the form of ``housing_months``, numbered so that they come before any of its rows."""
+    ordered = with_position(sheet_rows, ["file_name", "sheet_row"])
+    figures = [name for name, kind in sheet_rows.dtypes if kind == "double"]
+    return ordered.withColumns(
+        {
+            "row_id": F.col("position") - F.expr(f"{2**64}BD"),
+            "report_month": F.date_format("period", ISO_MONTH),
+            **{name: F.col(name).cast("string") for name in figures},
+        }
+    ).drop("period", "position", "group_size")
+
+
+def forecast_from_extracts(
+    spark: SparkSession, data_dir: str, output_dir: str, config: ForecastConfig | None = None
+) -> DataFrame:
+    """Load the workbooks, publish all feeds from them and the monthly returns together, and return the unified feed.
+
+    Rows of both sources for the same district, month and dwelling type add up. For the rate, workbooks come first.
+    """
+    workbooks = _as_raw_returns(load_housing_workbooks(spark, data_dir, output_dir))
+    return _publish_anew(union_by_name(read_table(spark, data_dir, "housing_months"), workbooks), output_dir, config)
+
+
+def track_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str, config: ForecastConfig | None = None
+) -> DataFrame:
+    """Hold the forecast that was made before the releases against them, and store and return ``forecast_tracking``.
+
+    The ``published_forecast`` and its ``benchmark`` are made from ``housing_months`` alone, and only if absent.
+    """
+    run = ForecastRun(read_table(spark, data_dir, "housing_months"), config)
+
+    def forecast() -> DataFrame:
+        return outlook.unified(run.series, run.bounded).where(F.col("data_type") == "Forecast")
+
+    def benchmark() -> DataFrame:
+        return projection.seasonal_naive(run.series, {run.calendar.end: run.config.horizon})
+
+    published = materialize_if_missing(spark, f"{output_dir}/published_forecast", forecast)
+    naive = materialize_if_missing(spark, f"{output_dir}/benchmark", benchmark)
+    actuals = as_panel(ForecastRun(upsert_returns(spark, data_dir, output_dir), config).smoothed, ["y"])
+    return write_table(tracking.track(published, naive, actuals), f"{output_dir}/forecast_tracking")

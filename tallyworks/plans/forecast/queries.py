@@ -153,6 +153,11 @@ def interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir).coverage
 
 
+def interval_coverage_out_of_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of errors inside each band, among backtest errors that the bands were not calibrated on."""
+    return _run(spark, data_dir).unseen_coverage
+
+
 def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three bands around every baseline forecast."""
     return intervals.bounds_by_band(_run(spark, data_dir).bounded)
@@ -207,3 +212,13 @@ def forecast_publish_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the new releases, publish again, and return the new forecast."""
     return jobs.refresh_feeds(spark, data_dir, scratch_folder(spark, "forecast-refresh"))
+
+
+def housing_extracts_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published history and forecast from the workbooks and the monthly returns together."""
+    return jobs.forecast_from_extracts(spark, data_dir, scratch_folder(spark, "housing-extracts"))
+
+
+def forecast_tracking_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earlier forecast, the benchmark and the bands beside the actuals that the releases have brought."""
+    return jobs.track_forecast(spark, data_dir, scratch_folder(spark, "forecast-tracking"))

@@ -1,4 +1,4 @@
-"""One forecast run, whose steps are computed on demand and at most once."""
+"""Forecast runs, whose steps are built on demand."""
 
 from collections.abc import Mapping, Sequence
 from functools import cached_property
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import month_start
 from tallyworks.operators.joins import broadcast_if_small
-from tallyworks.operators.rows import side_by_side
+from tallyworks.operators.rows import literal_table, side_by_side
 from tallyworks.plans.forecast import accuracy, features, intervals, models, outlook, panel, projection
 from tallyworks.plans.forecast.config import ForecastConfig
 from tallyworks.plans.forecast.models import Model, Trial
@@ -16,12 +16,19 @@ from tallyworks.plans.forecast.rates import Calendar, read_calendar
 from tallyworks.plans.forecast.series import pack_series
 from tallyworks.sources.tables import checkpoint, run_together
 
+_REPLAYED = [
+    *panel.SERIES,
+    *("intermittent", "alpha", "seasonal_error", "origin", "h", "period", "actual", "forecast", "naive", "resid"),
+]
+_PROJECTED = [*panel.SERIES, "intermittent", "size", "peak", "origin", "shock_bp", "path"]
+
 
 class ForecastRun:
     """All tables that follow from one set of housing returns and one configuration.
 
     The returns are read twice: for the calendar, and for ``series``, which is checkpointed with one row per
-    series. Everything else is derived from that table and from a few models and quantiles.
+    series. Everything else is derived from that table and from a few models and quantiles. Forecast paths stay lazy,
+    which suits a single result; for several, see ``PublishingRun``.
     """
 
     def __init__(self, returns: DataFrame, config: ForecastConfig | None = None):
@@ -123,10 +130,16 @@ class ForecastRun:
         """How many holdout errors each band contains."""
         return intervals.coverage(self.calibration_scores, self.pooled_quantiles)
 
+    @cached_property
+    def unseen_coverage(self) -> DataFrame:
+        """How many of the backtest errors that played no part in calibration each band contains."""
+        scores = intervals.unseen_scores(self.error_profiles)
+        return intervals.coverage(scores, self.pooled_quantiles)
+
     @cached_property
     def final_launches(self) -> DataFrame:
         """Each series with the model that has seen all data."""
-        return self.launches([0])
+        return intervals.with_size_and_peak(self.launches([0]))
 
     @cached_property
     def baseline(self) -> DataFrame:
@@ -169,3 +182,30 @@ class ForecastRun:
         wins = metrics.agg(F.count_if(accuracy.beats_naive()).alias("series_beating_naive"))
         bands = (F.max(F.when(F.col("band") == b, F.col("coverage"))).alias(f"coverage_{b}") for b in intervals.BANDS)
         return side_by_side(span, accuracy.overall_wape(self.receipts), wins, self.coverage.agg(*bands))
+
+
+class PublishingRun(ForecastRun):
+    """A run for many outputs. It computes and checkpoints the backtests once, and each future path once."""
+
+    @cached_property
+    def backtest(self) -> DataFrame:
+        launches = accuracy.with_seasonal_error(self.launches(self.config.backtest_lags))
+        return checkpoint(projection.replay(launches, self.calendar, self.config).select(_REPLAYED))
+
+    @cached_property
+    def holdout(self) -> DataFrame:
+        return self.backtest.where(F.col("origin") == month_start(F.lit(self.cutoff)))
+
+    @cached_property
+    def paths(self) -> DataFrame:
+        """Each series' path under every change of the rate that some output needs."""
+        shocks = {0, *self.config.scenarios.values(), *outlook.SENSITIVITY_SCENARIOS.values()}
+        return checkpoint(super().scenario_paths({str(shock): shock for shock in shocks}).select(_PROJECTED))
+
+    @cached_property
+    def baseline(self) -> DataFrame:
+        return self.paths.where(F.col("shock_bp") == 0)
+
+    def scenario_paths(self, scenarios: Mapping[str, int]) -> DataFrame:
+        names = literal_table(self.spark, scenarios.items(), "scenario string, shock_bp int")
+        return self.paths.join(F.broadcast(names), "shock_bp")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.sources.keyed_table import KeyedTable
+from tallyworks.functions.dates import ISO_MONTH, parse_date
+from tallyworks.sources.keyed_table import KeyedTable, by_month
 from tallyworks.sources.tables import staged
 
 ROW_KEY = ["source", "source_id"]
@@ -15,27 +16,35 @@ def _as_stored(rows: DataFrame, source: str, id_column: str) -> DataFrame:
     return rows.select(F.lit(source).alias("source"), F.col(id_column).alias("source_id"), "release_no", *fields)
 
 
+def returns_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The stored returns, partitioned by month."""
+    months = by_month("report_month", parse_date(F.col("report_month"), ISO_MONTH))
+    return KeyedTable(spark, folder, ROW_KEY, partitioning=months)
+
+
 def merge_releases(spark: SparkSession, folder: str, base: DataFrame, updates: DataFrame) -> DataFrame:
     """Merge releases into the stored returns, which ``base`` starts as release 0, and return the stored table.
 
     For each month, district and dwelling type, the rows of the newest release replace all others. Rows with a
-    null in that key are all kept. Releases may come twice or out of order.
+    null in that key are all kept. Releases may come twice or out of order. Only their months are read, and if they
+    change nothing, no version is made.
     """
-    table = KeyedTable(spark, folder, ROW_KEY)
+    table = returns_table(spark, folder)
     if table.version() is None:
         table.replace(0, _as_stored(base.withColumn("release_no", F.lit(0)), "base", "row_id"))
 
     offered = _as_stored(updates, "update", "update_id")
-    revised = offered.select(RETURN_KEY).distinct()
-    rivals = table.related(revised, RETURN_KEY).join(revised, RETURN_KEY, "left_semi")
+    rivals = table.related(offered, RETURN_KEY).withColumn("is_stored", F.lit(True))
     # Base rows get no release here, so that they lose to any update, whatever its number.
     release = F.when(F.col("source") == "update", F.col("release_no"))
     stands = F.col("newest").isNull() | release.eqNullSafe(F.col("newest"))
-    with staged(offered.unionByName(rivals)) as contenders:
+    with staged(rivals.unionByName(offered.withColumn("is_stored", F.lit(False)))) as contenders:
         newest = contenders.groupBy(RETURN_KEY).agg(F.max(release).alias("newest"))
-        winners = offered.join(newest, RETURN_KEY, "left").where(stands)
-        losers = contenders.join(newest, RETURN_KEY).where(~stands)
-        table.commit(table.version() + 1, winners, withdrawn=losers)
+        known = contenders.groupBy(offered.columns).agg(F.max("is_stored").alias("is_stored"))
+        # What changes are the stored rows that fall and the new rows that stand.
+        with staged(known.join(newest, RETURN_KEY, "left").where(stands != F.col("is_stored"))) as changes:
+            if not changes.isEmpty():
+                table.commit(table.version() + 1, changes.where("not is_stored"), withdrawn=changes.where("is_stored"))
     return table.read()
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.operators.rows import union_by_name
 from tallyworks.plans.incidents import reports
 from tallyworks.plans.incidents.clean import combine_extracts, tally_each, unreadable_dates
 from tallyworks.sources.tables import checkpoint, read_table, write_tables
@@ -20,10 +21,21 @@ DELAY_SHEET = SheetLayout(
     )
 )
 
+# The column that identifies a row of each report table.
+REPORT_KEYS = {
+    "incidents_by_line": "line_name",
+    "incident_top_stations": "station_clean",
+    "incident_top_causes": "cause",
+    "incident_monthly_trend": "month_start",
+    "incident_hourly_profile": "hour",
+    "incident_peak_hours": "hour",
+    "incident_weekday_profile": "day_name",
+}
 
-def read_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived and the current extract as one table."""
-    return combine_extracts(read_table(spark, data_dir, "delay_archive"), read_table(spark, data_dir, "delay_log"))
+
+def read_incidents(spark: SparkSession, data_dir: str, *more: DataFrame) -> DataFrame:
+    """The archived extract, the current one and any more as one table."""
+    return combine_extracts(*(read_table(spark, data_dir, name) for name in ("delay_archive", "delay_log")), *more)
 
 
 def load_delay_workbooks(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
@@ -31,12 +43,8 @@ def load_delay_workbooks(spark: SparkSession, data_dir: str, output_dir: str) ->
     return ingest_workbooks(read_table(spark, data_dir, "delay_workbooks"), DELAY_SHEET, output_dir, "incidents")
 
 
-def write_delay_report(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Store the headline, seven report tables and the rows with unreadable dates, and return the headline.
-
-    All seven tables come from a single pass over the extracts. A rerun replaces the earlier output.
-    """
-    incidents, codes = read_incidents(spark, data_dir), read_table(spark, data_dir, "delay_codes")
+def _store_report(spark: SparkSession, data_dir: str, output_dir: str, *more: DataFrame) -> dict[str, DataFrame]:
+    incidents, codes = read_incidents(spark, data_dir, *more), read_table(spark, data_dir, "delay_codes")
     grains = ("line_name", "station_clean", "code", "month_start", "hour", "day_name")
     tallies = checkpoint(tally_each(incidents, *grains))
     per = {grain: tallies.where(F.col("grain") == grain) for grain in grains}
@@ -51,4 +59,25 @@ def write_delay_report(spark: SparkSession, data_dir: str, output_dir: str) -> D
         "incident_weekday_profile": reports.weekday_profile(per["day_name"]),
         "unreadable_dates": unreadable_dates(read_table(spark, data_dir, "delay_log")),
     }
-    return write_tables(spark, tables, output_dir)["incident_headline"]
+    return write_tables(spark, tables, output_dir)
+
+
+def write_delay_report(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Store the headline, seven report tables and the rows with unreadable dates, and return the headline.
+
+    All seven tables come from a single pass over the extracts. A rerun replaces the earlier output.
+    """
+    return _store_report(spark, data_dir, output_dir)["incident_headline"]
+
+
+def report_from_extracts(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Load the workbooks, store the report of them and both later extracts, and return all its rows as one table."""
+    stored = _store_report(spark, data_dir, output_dir, load_delay_workbooks(spark, data_dir, output_dir))
+    headline = stored["incident_headline"].selectExpr(
+        "'headline' AS report", "'all' AS label", "delay_incidents AS incidents", "total_delay_minutes AS total_min"
+    )
+    labelled = (
+        stored[name].withColumns({"report": F.lit(name), "label": F.col(key).cast("string")})
+        for name, key in REPORT_KEYS.items()
+    )
+    return union_by_name(headline, *labelled).select(*headline.columns, "position")

@@ -41,6 +41,11 @@ def incident_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.write_delay_report(spark, data_dir, scratch_folder(spark, "delay-report"))
 
 
+def delay_extracts_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the delay report over the workbooks and both later extracts together."""
+    return jobs.report_from_extracts(spark, data_dir, scratch_folder(spark, "delay-extracts"))
+
+
 def incidents_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines compared by number and length of their delays."""
     return reports.by_line(_tallies(spark, data_dir, "line_name"))
@@ -58,7 +63,7 @@ def incident_top_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes to add to the lookup, with the minutes that they leave unexplained."""
-    return reports.unknown_codes(_tallies(spark, data_dir, "code"), _codes(spark, data_dir))
+    return reports.unknown_codes(checkpoint(_tallies(spark, data_dir, "code")), _codes(spark, data_dir))
 
 
 def incident_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from tallyworks.functions.dates import US_DATE
+from tallyworks.operators.ranking import numbered
+from tallyworks.operators.rows import fan_out, union_by_name
 from tallyworks.plans.retail import tables
 from tallyworks.plans.retail.store import RetailStore
 from tallyworks.sources.csv_extracts import parse_csv_extracts
 from tallyworks.sources.csv_tables import describe_exports, export_tables, write_csv
+from tallyworks.sources.date_layouts import with_one_layout
 from tallyworks.sources.schemas import declared_schema
-from tallyworks.sources.tables import cached, read_table, row_counts, write_tables
+from tallyworks.sources.tables import (
+    cached,
+    read_table,
+    row_counts,
+    table_path,
+    write_bucketed,
+    write_table,
+    write_tables,
+)
+
+# The columns that identify a row of each standard report.
+REPORT_KEYS = {
+    "retail_yearly_growth": ["year"],
+    "retail_top_subcategories": ["category", "sub_category"],
+    "retail_loss_makers": ["sub_category"],
+    "retail_cohort_retention": ["cohort_year"],
+    "retail_rfm_segments": ["segment"],
+    "retail_shipping_lag": ["ship_mode", "region"],
+    "retail_top_customers": ["region", "customer_name"],
+}
 
 
 def ingest_order_files(files: DataFrame, output_dir: str) -> DataFrame:
@@ -34,12 +56,20 @@ def ingest_order_files(files: DataFrame, output_dir: str) -> DataFrame:
 
 def load_order_files(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Load the raw CSV order extracts into one typed table, quarantine over-long records, and return the table."""
-    return ingest_order_files(read_table(spark, data_dir, "order_files"), output_dir)
+    return ingest_order_files(read_table(spark, data_dir, "order_files"), output_dir).drop("record_no")
 
 
-def build_tables(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Store customers, products, orders, order items and rejected lines, and return their stored row counts."""
-    return row_counts(write_tables(spark, tables.normalize(read_table(spark, data_dir, "order_lines")), output_dir))
+def build_tables(spark: SparkSession, data_dir: str, output_dir: str, order_buckets: int | None = None) -> DataFrame:
+    """Store customers, products, orders, order items and rejected lines, and return their stored row counts.
+
+    With ``order_buckets``, orders and items are bucketed by order id and also entered in the current database as
+    ``retail_orders`` and ``retail_order_items``, which then join without a shuffle.
+    """
+    built, bucketed = tables.normalize(read_table(spark, data_dir, "order_lines")), {}
+    for name in ("orders", "order_items") if order_buckets else ():
+        rows, folder = built.pop(name), f"{output_dir}/{name}"
+        bucketed[name] = write_bucketed(rows, f"retail_{name}", folder, tables.ORDER.key, order_buckets)
+    return row_counts(write_tables(spark, built, output_dir) | bucketed)
 
 
 def read_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -82,6 +112,15 @@ def standard_reports() -> dict[str, str]:
     return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in files}
 
 
+def _run_reports(stored: Mapping[str, DataFrame], reports: Mapping[str, str]) -> dict[str, DataFrame]:
+    spark, results = stored["orders"].sparkSession, {}
+    bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in stored)
+    for name, text in reports.items():
+        statement = text.rstrip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+        results[name] = spark.sql(f"WITH {bindings} (\n{statement}\n)", **stored)
+    return results
+
+
 def run_report_suite(
     spark: SparkSession, tables_dir: str, output_dir: str, reports: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -91,11 +130,45 @@ def run_report_suite(
     bound for the statement alone, so views of the session stay untouched.
     """
     reports = standard_reports() if reports is None else reports
-    stored = read_tables(spark, tables_dir)
-    bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in stored)
-    results = {}
-    for name, text in reports.items():
-        statement = text.rstrip().removesuffix(";").replace("{", "{{").replace("}", "}}")
-        results[name] = spark.sql(f"WITH {bindings} (\n{statement}\n)", **stored)
-    export_tables(spark, results, output_dir)
+    export_tables(spark, _run_reports(read_tables(spark, tables_dir), reports), output_dir)
     return describe_exports(spark, output_dir, list(reports), "report")
+
+
+def _cells(report: str, rows: DataFrame) -> DataFrame:
+    """One row per cell of a report whose rows have a ``row_no``. Empty text counts as null, as it does in CSV."""
+
+    def cell(name: str, kind: str) -> dict:
+        text, number = (F.nullif(F.col(name), F.lit("")), None) if kind == "string" else (None, F.col(name))
+        return {"column_name": name, "text_value": text, "number_value": F.lit(number).cast("double")}
+
+    cells = fan_out(cell(*column) for column in rows.drop("row_no").dtypes)
+    return rows.select(F.lit(report).alias("report"), "row_no", cells)
+
+
+def report_from_extracts(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Build the tables and export the standard reports from the CSV extracts and the flat file; return the cells.
+
+    Where the first line wins, extracts come first, by file name and then by place in the file. The output folder gets
+    ``extracts``, ``tables``, the reports as Parquet in ``results``, and as CSV in ``reports``.
+    """
+    typed = ingest_order_files(read_table(spark, data_dir, "order_files"), f"{output_dir}/extracts")
+    extracts = typed.withColumns({name: F.date_format(name, US_DATE) for name in tables.DATE_COLUMNS})
+    flat = union_by_name(read_table(spark, data_dir, "order_lines"), extracts)
+    sourced = flat.withColumn("from_flat_file", F.col("record_no").isNull())
+    built = tables.normalize(sourced, order=["from_flat_file", "file_name", "record_no", "row_id"])
+    results = {}
+    for name, rows in _run_reports(write_tables(spark, built, f"{output_dir}/tables"), standard_reports()).items():
+        ordered = numbered(rows.select(F.struct("*").alias("row")), [f"row.{key}" for key in REPORT_KEYS[name]])
+        results[name] = ordered.select(F.col("position").alias("row_no"), "row.*")
+    results = write_tables(spark, results, f"{output_dir}/results")
+    export_tables(spark, {name: rows.drop("row_no") for name, rows in results.items()}, f"{output_dir}/reports")
+    return union_by_name(*(_cells(name, rows) for name, rows in results.items()))
+
+
+def import_order_extracts(lines: DataFrame, extract: str, data_dir: str) -> DataFrame:
+    """Store order lines from extracts with different date layouts as the raw table ``order_lines``, and return it.
+
+    The column named by ``extract`` says where a line came from. It is kept, with the ``layout`` that was found there.
+    """
+    uniform = with_one_layout(lines, extract, tables.DATE_COLUMNS, US_DATE)
+    return write_table(uniform, table_path(data_dir, "order_lines"))

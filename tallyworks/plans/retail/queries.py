@@ -28,6 +28,11 @@ def retail_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_report_suite(spark, f"{folder}/tables", f"{folder}/reports")
 
 
+def order_extracts_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell of the standard reports over the CSV extracts and the flat order file together."""
+    return jobs.report_from_extracts(spark, data_dir, scratch_folder(spark, "order-extracts"))
+
+
 def retail_products_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product table after a round trip through CSV."""
     return jobs.export_products(spark, data_dir, scratch_folder(spark, "product-export"))
@@ -115,10 +120,10 @@ def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retail_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and worth of each customer segment."""
-    return rfm.segments(rfm.scores(_lines(spark, data_dir)))
+    return rfm.segments(rfm.scores(_lines(spark, data_dir), rfm.SEGMENT_SCORES))
 
 
 def retail_winback_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The call list of a win-back campaign."""
     lines = _lines(spark, data_dir)
-    return rfm.winback_list(rfm.scores(lines), tables.CUSTOMER.rows(lines))
+    return rfm.winback_list(rfm.scores(lines, rfm.SEGMENT_SCORES), tables.CUSTOMER.rows(lines))

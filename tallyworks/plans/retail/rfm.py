@@ -1,5 +1,7 @@
 """Customer value by recency, frequency and monetary value (RFM)."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tallyworks.sources.tables import checkpoint
 
 TILES, LOW, HIGH = 5, 2, 4
 AT_RISK = "At Risk (was loyal)"
+SEGMENT_SCORES = ("r", "f")
 
 
 def _measures() -> dict[str, Column]:
@@ -48,9 +51,9 @@ def customer_values(lines: DataFrame) -> DataFrame:
     return buyers.where("identified").select("customer_id", recency, "frequency", "monetary")
 
 
-def scores(lines: DataFrame) -> DataFrame:
-    """Customer values with ``r``, ``f`` and ``m`` from 1 to 5 (best), in exact equal-count groups; ties go by id."""
-    return with_tiles(customer_values(lines), "customer_id", _measures(), TILES)
+def scores(lines: DataFrame, names: Sequence[str] = ("r", "f", "m")) -> DataFrame:
+    """Customer values with those scores, from 1 to 5 (best), in exact equal-count groups; ties go by id."""
+    return with_tiles(customer_values(lines), "customer_id", {name: _measures()[name] for name in names}, TILES)
 
 
 def approximate_scores(lines: DataFrame) -> DataFrame:

@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import join_null_safe
+from tallyworks.operators.joins import join_null_safe, remove_keys
 from tallyworks.operators.rows import first_row_per_key
 from tallyworks.plans.retail import tables
-from tallyworks.plans.retail.tables import ENTITIES, ORDER
-from tallyworks.sources.keyed_table import KeyedTable
+from tallyworks.plans.retail.tables import ENTITIES, ORDER, Entity
+from tallyworks.sources.keyed_table import KeyedTable, by_hash, by_range
 from tallyworks.sources.tables import run_together, staged
 
 # What orders the versions of a line. Both are null for a line that no message has touched, and null comes first.
@@ -27,6 +27,11 @@ def unrevised(flat: DataFrame) -> DataFrame:
     return flat.withColumns({name: F.lit(None).cast(kind) for name, kind in REVISION.items()})
 
 
+def line_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """A table with a row per order line. New and recent lines have near ids, so they share few partitions."""
+    return KeyedTable(spark, folder, ["row_id"], partitioning=by_range("row_id"))
+
+
 def newest_messages(feed: DataFrame) -> DataFrame:
     """Each line's newest message."""
     return first_row_per_key(feed, ["row_id"], [F.desc(name) for name in REVISION])
@@ -47,19 +52,21 @@ class RetailStore:
     """The stored lines and the tables derived from them, under one folder.
 
     The lines are written first, and each derived table then catches up to their version on its own.
-    So a load that is stopped halfway is finished by the next one.
+    So a load that is stopped halfway is finished by the next one. A stored customer, product or order keeps the
+    ``row_id`` of its first line, so that a changed line need only be compared with that.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.lines = KeyedTable(spark, f"{folder}/order_lines", ["row_id"])
-        keys = {**{entity.table: entity.key for entity in ENTITIES}, "order_items": "row_id", "rejects": "row_id"}
-        self.derived = {name: KeyedTable(spark, f"{folder}/{name}", [key]) for name, key in keys.items()}
+        self.lines = line_table(spark, f"{folder}/order_lines")
+        self.derived = {name: line_table(spark, f"{folder}/{name}") for name in ("order_items", "rejects")}
+        for name, entity in _ENTITY_OF.items():
+            self.derived[name] = KeyedTable(spark, f"{folder}/{name}", [entity.key], partitioning=by_hash(entity.key))
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a derived table."""
         rows = self.derived[name].read()
-        return rows.drop("row_id") if name == "order_items" else rows
+        return rows if name == "rejects" else rows.drop("row_id")
 
     def version(self) -> int | None:
         """The version of the lines that all derived tables have reached; None while any of them is absent."""
@@ -72,10 +79,14 @@ class RetailStore:
             self.lines.replace(0, unrevised(flat))
 
     def merge(self, feed: DataFrame) -> None:
-        """Insert new lines and replace corrected ones."""
+        """Insert new lines and replace corrected ones. A feed that changes nothing makes no version."""
         version = self.lines.version()
-        with staged(newest_messages(feed)) as newest:
-            self.lines.commit(version + 1, accepted_messages(self.lines, newest, version))
+        with (
+            staged(newest_messages(feed)) as newest,
+            staged(accepted_messages(self.lines, newest, version).drop("previous")) as accepted,
+        ):
+            if not accepted.isEmpty():
+                self.lines.commit(version + 1, accepted)
 
     def catch_up(self) -> None:
         """Update the derived tables that lag behind, or build them anew if absent or if the lines were rewritten."""
@@ -100,13 +111,26 @@ class RetailStore:
     def _update(self, name: str, version: int, touched: DataFrame) -> None:
         """Derive again, in one table, every key that a touched line bore before or bears now."""
         if name in _ENTITY_OF:
-            entity = _ENTITY_OF[name]
-            candidates = entity.rows(tables.valid_lines(self.lines.related(touched, [entity.key])))
-            rows = join_null_safe(candidates, touched.select(entity.key).distinct(), [entity.key])
+            self._update_entity(_ENTITY_OF[name], version, touched)
         else:
             choose = tables.valid_lines if name == "order_items" else tables.rejected_lines
-            rows = choose(touched.where("is_current"))
-        self.derived[name].commit(version, rows, withdrawn=touched)
+            self.derived[name].commit(version, choose(touched.where("is_current")), withdrawn=touched)
+
+    def _update_entity(self, entity: Entity, version: int, touched: DataFrame) -> None:
+        """A key's first line is now its stored one or a touched one, unless the stored one has left the key.
+
+        Only for keys that were so deserted are the other lines searched, and only those after the deserter.
+        """
+        table, key = self.derived[entity.table], entity.key
+        arrivals = tables.valid_lines(touched.where("is_current")).select(table.schema.names)
+        was_touched = touched.where("not is_current").select("row_id", F.lit(True).alias("stale"))
+        with staged(table.lookup(touched).join(was_touched, "row_id", "left")) as stored:
+            contenders = arrivals.unionByName(stored.where(F.col("stale").isNull()).drop("stale"))
+            deserted = remove_keys(stored.where("stale"), arrivals, [key, "row_id"])
+            if (earliest := deserted.agg(F.min("row_id")).first()[0]) is not None:
+                others = self.lines.related(deserted, [key]).where(F.col("row_id") > earliest)
+                contenders = contenders.union(tables.valid_lines(others).select(table.schema.names))
+            table.commit(version, entity.rows(contenders, "row_id"), withdrawn=deserted)
 
     def order_changes(self, since: int) -> DataFrame:
         """The orders inserted, updated or deleted after a version, with their last known values."""

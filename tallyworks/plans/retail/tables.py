@@ -1,5 +1,6 @@
 """Splitting the flat order file into customers, products, orders and order items."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.dates import US_DATE, as_date, is_date
 from tallyworks.operators.rows import fan_out, first_row_per_key
 
+FILE_ORDER = ("row_id",)
 DATE_COLUMNS = ("order_date", "ship_date")
 ITEM_COLUMNS = ("order_id", "product_id", "sales", "quantity", "discount", "profit")
 
@@ -21,9 +23,9 @@ class Entity:
     key: str
     attributes: tuple[str, ...]
 
-    def rows(self, lines: DataFrame) -> DataFrame:
-        """One row per id among valid lines, null counting as one id."""
-        return first_row_per_key(lines, [self.key], ["row_id"]).select(self.key, *self.attributes)
+    def rows(self, lines: DataFrame, *also: str, order: Sequence[str] = FILE_ORDER) -> DataFrame:
+        """One row per id among valid lines, null counting as one id. ``also`` are more columns of its first line."""
+        return first_row_per_key(lines, [self.key], order).select(*also, self.key, *self.attributes)
 
     def roll_up(self, lines: DataFrame, *measures: Column) -> DataFrame:
         """As ``rows``, with aggregates over each id's lines. This saves joining the lines to the table."""
@@ -57,12 +59,12 @@ def rejected_lines(flat: DataFrame) -> DataFrame:
     return flat.where(~_has_real_dates())
 
 
-def normalize(flat: DataFrame, *item_keys: str) -> dict[str, DataFrame]:
-    """The four tables and the ``rejects`` by name. ``item_keys`` are further columns to keep on the order items."""
+def normalize(flat: DataFrame, *also: str, order: Sequence[str] = FILE_ORDER) -> dict[str, DataFrame]:
+    """The four tables, which ``also`` keep those columns, and the ``rejects``. ``order`` says which line is first."""
     lines = valid_lines(flat)
     return {
-        **{entity.table: entity.rows(lines) for entity in ENTITIES},
-        "order_items": lines.select(*item_keys, *ITEM_COLUMNS),
+        **{entity.table: entity.rows(lines, *also, order=order) for entity in ENTITIES},
+        "order_items": lines.select(*also, *ITEM_COLUMNS),
         "rejects": rejected_lines(flat),
     }
 

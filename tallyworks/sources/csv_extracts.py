@@ -45,12 +45,12 @@ def _data_records(files: DataFrame, names: list[str]) -> DataFrame:
         files.select("file_name", F.regexp_extract_all(text, F.lit(_RECORD), 1).alias("records"))
         .withColumn("header", header)
         .select("file_name", "records", F.size("header").alias("width"), positions.alias("positions"))
-        .select("file_name", "width", "positions", F.explode(below_header).alias("record"))
+        .select("file_name", "width", "positions", F.posexplode(below_header).alias("record_no", "record"))
     )
 
 
 def parse_csv_extracts(files: DataFrame, schema: StructType, date_layout: str) -> DataFrame:
-    """One row per data record of ``(file_name, content)`` rows, in the declared schema.
+    """One row per data record of ``(file_name, content)`` rows: its ``record_no`` from 0, and the declared columns.
 
     Headers are matched in snake case: unknown ones are ignored, absent ones and those beyond a short record are
     null, and so are empty fields and values that do not fit their type. A record with more fields than its
@@ -59,8 +59,9 @@ def parse_csv_extracts(files: DataFrame, schema: StructType, date_layout: str) -
     split = spread(_data_records(files, schema.names)).withColumn("fields", _fields(F.col("record")))
     arranged = split.select(
         "file_name",
+        "record_no",
         F.transform("positions", lambda position: _unquoted(F.get("fields", position))).alias("texts"),
         F.when(F.size("fields") > F.col("width"), F.col("record")).alias("overlong_record"),
     )
     typed = (_typed(F.col("texts")[index], column, date_layout) for index, column in enumerate(schema))
-    return arranged.select("file_name", *typed, "overlong_record")
+    return arranged.select("file_name", "record_no", *typed, "overlong_record")

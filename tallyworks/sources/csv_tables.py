@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,13 +21,30 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Enough places for the smallest double.
+_ALL_DECIMALS = "0.0" + "#" * 339
+
 
 def read_csv(spark: SparkSession, location: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read files whose columns stand in the order of the schema; without a schema, all columns are text.
+    """Read files whose columns stand in the order of the schema.
 
+    Without a schema all columns are text, and reading fails at a file whose header differs from the others'.
     Empty fields are null. Quoted fields may hold line breaks, so each file is read by one task.
     """
-    return spark.read.options(**_DIALECT).csv(location, schema=schema, multiLine=True)
+    return spark.read.options(**_DIALECT).csv(location, schema=schema, multiLine=True, enforceSchema=schema is not None)
+
+
+def with_plain_numbers(rows: DataFrame) -> DataFrame:
+    """Turn floating-point columns into text with the same digits but no exponent: 0.0004 and not 4.0E-4."""
+
+    def plain(number: Column) -> Column:
+        text = number.cast("string")
+        written_out = F.call_function("format_number", text.cast("double"), F.lit(_ALL_DECIMALS))
+        return F.when(text.contains("E"), written_out).otherwise(text)
+
+    places = rows.toDF(*(f"c{place}" for place in range(len(rows.columns))))
+    columns = (plain(F.col(name)) if kind in ("float", "double") else name for name, kind in places.dtypes)
+    return places.select(*columns).toDF(*rows.columns)
 
 
 def write_csv(rows: DataFrame, folder: str) -> DataFrame:
@@ -36,7 +53,7 @@ def write_csv(rows: DataFrame, folder: str) -> DataFrame:
     Null and empty text are both written as an empty field, so both come back as null.
     """
     require_replaceable(rows.sparkSession, folder)
-    rows.write.mode("overwrite").options(**_DIALECT).csv(folder, emptyValue="")
+    with_plain_numbers(rows).write.mode("overwrite").options(**_DIALECT).csv(folder, emptyValue="")
     return read_csv(rows.sparkSession, folder, rows.schema)
 
 

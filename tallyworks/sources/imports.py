@@ -1,33 +1,42 @@
 """Turning files as they arrive, CSV or XLSX, into the raw Parquet tables that the analyses read."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType
 
+from tallyworks.functions.dates import ISO_DATE, ISO_MONTH, US_DATE
+from tallyworks.operators.ranking import with_position
 from tallyworks.operators.rows import normalize_columns
 from tallyworks.sources.csv_tables import read_csv
+from tallyworks.sources.date_layouts import with_one_layout
 from tallyworks.sources.raw_files import read_raw_files
 from tallyworks.sources.schemas import declared_schema
-from tallyworks.sources.tables import read_table, table_path
+from tallyworks.sources.tables import read_table, staged, table_path
 from tallyworks.sources.workbooks import SheetColumn, SheetLayout, date_cell, integer_cell, parse_workbooks, text_cell
 
 _log = logging.getLogger(__name__)
 
+# The layouts in which the analyses expect the dates that raw tables hold as text.
+_TEXT_DATES = {"order_date": US_DATE, "ship_date": US_DATE, "log_date": ISO_DATE, "report_month": ISO_MONTH}
+_ORDER_DATES = ("order_date", "ship_date")
 
-def _store(rows: DataFrame, data_dir: str, table: str) -> DataFrame:
+
+def _store(rows: DataFrame, data_dir: str, table: str, file_order: Sequence[str] = ()) -> DataFrame:
     """Write a new raw table in its declared schema. Absent columns and values of the wrong type are null.
 
-    If the table's numeric id is absent, the rows get ids that rise in the order of each file.
+    If the table's numeric id is absent, the rows are numbered from 0 in ``file_order``.
     """
     schema = declared_schema(table)
     found = {name: F.col(name) for name in schema.names if name in rows.columns}
     if not found:
         raise ValueError(f"None of the columns {rows.columns} belongs to {table}, which has {schema.names}.")
-    if schema[0].dataType == LongType():
-        found.setdefault(schema[0].name, F.monotonically_increasing_id())
+    if schema[0].dataType == LongType() and schema[0].name not in found:
+        rows = with_position(rows.select(*found, *file_order), file_order)
+        found[schema[0].name] = F.col("position") - 1
     if absent := [name for name in schema.names if name not in found]:
         _log.warning("The files have no column for %s, so these are null in %s.", ", ".join(absent), table)
     typed = [found.get(field.name, F.lit(None)).try_cast(field.dataType).alias(field.name) for field in schema]
@@ -36,8 +45,22 @@ def _store(rows: DataFrame, data_dir: str, table: str) -> DataFrame:
 
 
 def import_csv(spark: SparkSession, source: str, data_dir: str, table: str, columns: Mapping[str, str]) -> DataFrame:
-    """Import CSV files that share one header. ``columns`` maps headers to names; the others match in snake case."""
-    return _store(normalize_columns(read_csv(spark, source).withColumnsRenamed(columns)), data_dir, table)
+    """Import CSV files that share one header. ``columns`` maps headers to names; the others match in snake case.
+
+    A file with another header fails the import. Rows without an id are numbered by file name, then by their place in
+    the file. Each file may write order dates as M/d/yyyy, as yyyy-MM-dd or as spreadsheet day numbers.
+    """
+    # One task reads a whole file, so within a file these ids rise with the place.
+    places = {"_file": F.col("_metadata.file_path"), "_place": F.monotonically_increasing_id()}
+    with staged(normalize_columns(read_csv(spark, source).withColumns(places).withColumnsRenamed(columns))) as rows:
+        if dates := [name for name in _ORDER_DATES if name in rows.columns]:
+            rows = with_one_layout(rows.drop("layout"), "_file", dates, US_DATE)
+        return _store(rows, data_dir, table, list(places))
+
+
+def _date_text_cell(layout: str, text: Column, numeric: Column) -> Column:
+    """A date cell or ``yyyy-MM-dd`` text in the given layout, and any other cell as it is stored."""
+    return F.coalesce(F.date_format(date_cell(text, numeric), layout), text)
 
 
 def import_workbooks(
@@ -50,13 +73,16 @@ def import_workbooks(
     header_row: int = 1,
 ) -> DataFrame:
     """Import the headers that ``columns`` maps to names, from one sheet of each workbook. A bad file fails it."""
-    schema, converters = declared_schema(table), {DateType(): date_cell, IntegerType(): integer_cell}
+    schema, by_type = declared_schema(table), {DateType(): date_cell, IntegerType(): integer_cell}
+    by_name = {name: partial(_date_text_cell, layout) for name, layout in _TEXT_DATES.items()}
     wanted = [
-        SheetColumn(header, name, converters.get(schema[name].dataType, text_cell)) for header, name in columns.items()
+        SheetColumn(header, name, by_type.get(schema[name].dataType, by_name.get(name, text_cell)))
+        for header, name in columns.items()
     ]
-    rows = parse_workbooks(read_raw_files(spark, source), SheetLayout(wanted, sheet, header_row))
+    parsed = parse_workbooks(read_raw_files(spark, source), SheetLayout(wanted, sheet, header_row))
     is_readable = F.assert_true(F.col("problem").isNull(), F.concat_ws(": ", "file_name", "problem")).isNull()
-    return _store(rows.where(is_readable), data_dir, table)
+    with staged(parsed.where(is_readable)) as rows:
+        return _store(rows, data_dir, table, ["file_name", "sheet_row"])
 
 
 def import_unopened(spark: SparkSession, source: str, data_dir: str, table: str) -> DataFrame:

@@ -1,23 +1,54 @@
-"""Upserts and deletes on plain Parquet, at the cost of the change and not of the table."""
+"""Upserts and deletes on plain, partitioned Parquet.
+
+A change is written beside the table, and finding the rows that it affects reads only the partitions that they can be
+in. The table is written again only once the changes have grown to a fair share of it.
+"""
 
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from tallyworks.operators.joins import keep_keys, remove_keys, try_broadcast
+from tallyworks.functions.dates import month_number
+from tallyworks.operators.joins import keep_keys, remove_keys
 from tallyworks.operators.rows import first_row_per_key
 from tallyworks.sources.folders import is_complete, list_names
-from tallyworks.sources.tables import write_table
+from tallyworks.sources.tables import materialize_if_missing, write_table
+
+_PARTITION = "_partition"
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """A ``number`` with few values that follows from some ``columns``. A table must keep the one it was stored with."""
+
+    columns: Sequence[str]
+    number: Column
+
+
+def by_hash(*columns: str, partitions: int = 32) -> Partitioning:
+    """For keys that have no useful order."""
+    return Partitioning(columns, F.pmod(F.xxhash64(*columns), F.lit(partitions)))
+
+
+def by_range(column: str, bits: int = 20, partitions: int = 4096) -> Partitioning:
+    """For ids that rise with time. Runs of ``2 ** bits`` ids take turns among the partitions."""
+    return Partitioning([column], F.pmod(F.shiftright(F.zeroifnull(column), bits), F.lit(partitions)))
+
+
+def by_month(column: str, date: Column | None = None) -> Partitioning:
+    """By the month of a date column, or of a date that is read from the column. Rows without one go together."""
+    return Partitioning([column], F.zeroifnull(month_number(F.col(column) if date is None else date)))
 
 
 @dataclass(frozen=True)
 class _Layer:
     version: int
+    kind: str
     folder: str
 
 
@@ -36,12 +67,17 @@ class KeyedTable:
         folder: str,
         key: Sequence[str],
         schema: StructType | str | None = None,
+        partitioning: Partitioning | None = None,
         max_change_sets: int = 12,
+        max_changed_share: float = 0.1,
     ):
         self.spark = spark
         self.folder = folder
         self.key = list(key)
+        self.partitioning = partitioning
         self.max_change_sets = max_change_sets
+        self.max_changed_share = max_changed_share
+        self._template = f"{folder}/schema"
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     @property
@@ -51,7 +87,7 @@ class KeyedTable:
             layers = self._layers()
             if not layers:
                 raise FileNotFoundError(f"No table is stored in {self.folder}.")
-            self._schema = self.spark.read.parquet(layers[0].folder).schema
+            self._schema = self.spark.read.parquet(self._template if self.partitioning else layers[0].folder).schema
         return self._schema
 
     def version(self) -> int | None:
@@ -64,18 +100,14 @@ class KeyedTable:
         return self._overlay(full, change_sets)
 
     def related(self, members: DataFrame, on: Sequence[str], version: int | None = None) -> DataFrame:
-        """At least the rows that agree with one of ``members`` in columns that are not unique.
-
-        Few members are broadcast to the scan. With more, all rows are returned: a shuffle on such columns
-        could be skewed, so the caller should reduce the rows first and join afterwards.
-        """
-        full, *change_sets = self._scans(self._layers(version))
-        few = try_broadcast(members.select(*on).distinct())
-        return self._overlay(full if few is None else keep_keys(full, few, on), change_sets)
+        """The rows that agree with one of ``members`` in columns that are not unique. Pass stored members."""
+        full, *change_sets = self._scans(self._layers(version), self._partitions_of(members, on))
+        return keep_keys(self._overlay(full, change_sets), members, on)
 
     def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows of the given keys as of a version. Other rows are dropped right at each scan."""
-        return self._newest([keep_keys(scan, keys, self.key) for scan in self._scans(self._layers(version))])
+        """The rows of the given keys as of a version. Other rows are dropped right at each scan. Pass stored keys."""
+        scans = self._scans(self._layers(version), self._partitions_of(keys, self.key))
+        return self._live(self._newest([keep_keys(scan, keys, self.key) for scan in scans]))
 
     def rewritten(self, since: int) -> bool:
         """Whether a full copy was written after a version."""
@@ -83,41 +115,56 @@ class KeyedTable:
 
     def changed_keys(self, since: int) -> DataFrame:
         """At least the keys that changed after a version: all keys, if the table was rewritten since."""
-        later = [layer for layer in self._layers() if layer.version > since]
         if self.rewritten(since):
-            later += self._layers(since)
-        return reduce(DataFrame.union, self._scans(later)).select(self.key)
+            return reduce(DataFrame.union, self._scans(self._layers() + self._layers(since))).select(self.key)
+        later = self._scans([layer for layer in self._layers() if layer.version > since])
+        return reduce(DataFrame.union, later).where(F.col("_step") > 2 * since + 1).select(self.key)
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Store a version as a full copy. Does nothing if that version has been stored before."""
-        if not self._has(version):
-            self._schema = write_table(rows, f"{self.folder}/{version:010d}-full").schema
+        if self._has(version):
+            return
+        folder = self._folder(version, "full")
+        if self.partitioning is None:
+            self._schema = write_table(rows, folder).schema
+            return
+        # A partitioned write of no rows leaves no file that would tell the schema.
+        self._schema = self._schema or materialize_if_missing(self.spark, self._template, lambda: rows.limit(0)).schema
+        placed = rows.withColumn(_PARTITION, self.partitioning.number.cast("int"))
+        write_table(placed.hint("rebalance", _PARTITION), folder, [_PARTITION])
 
     def commit(self, version: int, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
         """Store a version that deletes the ``withdrawn`` keys and then inserts or replaces ``rows``.
 
-        Does nothing if that version has been stored before. Once ``max_change_sets`` have piled up,
-        the version is written as a full copy, which keeps reads short.
+        Does nothing if that version has been stored before. Once ``max_change_sets`` have piled up they are merged
+        into one, which keeps reads short, or into a full copy if they exceed ``max_changed_share`` of the last.
         """
         if self._has(version):
             return
-        rows = rows.select(self.schema.names)
-        changes = rows.withColumn("_deleted", F.lit(False))
+        rows, layers = rows.select(self.schema.names), self._layers()
+        changes = rows.withColumn("_step", F.lit(2 * version + 1).cast("long"))
         if withdrawn is not None:
-            deletes = withdrawn.select(*self.key, F.lit(True).alias("_deleted")).distinct()
+            deletes = withdrawn.select(*self.key, F.lit(2 * version).cast("long").alias("_step")).distinct()
             changes = changes.unionByName(deletes, allowMissingColumns=True)
-        if 0 < len(self._layers()) <= self.max_change_sets:
-            write_table(changes, f"{self.folder}/{version:010d}-changes")
+        if 0 < len(layers) <= self.max_change_sets:
+            write_table(changes, self._folder(version, "changes"))
+            return
+        full, *earlier = self._scans(layers)
+        if earlier and sum(scan.count() for scan in earlier) <= self.max_changed_share * full.count():
+            write_table(self._newest([*earlier, changes]), self._folder(version, "merged"))
         else:
-            self.replace(version, remove_keys(self.read(), changes, self.key).union(rows))
+            self.replace(version, remove_keys(self._overlay(full, earlier), changes, self.key).union(rows))
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither the newest version nor a replay of it reads, for a retention policy to remove."""
         newest = self.version()
         if newest is None:
             return []
-        oldest_needed = (self._layers(newest - 1) or self._layers())[0].version
-        return [layer.folder for layer in self._written() if layer.version < oldest_needed]
+        needed = {*self._layers(), *self._layers(newest - 1)}
+        return [layer.folder for layer in self._written() if layer.version < newest and layer not in needed]
+
+    def _folder(self, version: int, kind: str) -> str:
+        return f"{self.folder}/{version:010d}-{kind}"
 
     def _has(self, version: int) -> bool:
         newest = self.version()
@@ -126,8 +173,8 @@ class KeyedTable:
         return newest == version
 
     def _written(self) -> list[_Layer]:
-        names = (re.fullmatch(r"(\d+)-(?:full|changes)", name) for name in list_names(self.spark, self.folder))
-        return [_Layer(int(name[1]), f"{self.folder}/{name[0]}") for name in names if name]
+        names = (re.fullmatch(r"(\d+)-(full|merged|changes)", name) for name in list_names(self.spark, self.folder))
+        return [_Layer(int(name[1]), name[2], f"{self.folder}/{name[0]}") for name in names if name]
 
     def _finished(self, version: int | None = None) -> Iterator[_Layer]:
         """The finished writes up to a version, newest first."""
@@ -136,33 +183,46 @@ class KeyedTable:
                 yield layer
 
     def _layers(self, version: int | None = None) -> list[_Layer]:
-        """What a version is made of: its full copy, then the changes in order."""
+        """What a version is made of: its full copy, then the changes in order. A merged set holds all before it."""
         layers = []
         for layer in self._finished(version):
-            layers.insert(0, layer)
-            if layer.folder.endswith("-full"):
-                break
+            if layer.kind == "full":
+                return [layer, *layers]
+            if not layers or layers[0].kind != "merged":
+                layers.insert(0, layer)
         return layers
 
-    def _scans(self, layers: Sequence[_Layer]) -> list[DataFrame]:
-        """Each layer's rows with a ``_step``: even for a delete, and odd for the insert that may follow it."""
+    def _partitions_of(self, members: DataFrame, on: Sequence[str]) -> list[int] | None:
+        """The partitions that can hold rows which agree with the members in those columns; None if any can."""
+        if self.partitioning is None or not set(self.partitioning.columns) <= set(on):
+            return None
+        return [row[0] for row in members.select(self.partitioning.number).distinct().collect()]
+
+    def _scans(self, layers: Sequence[_Layer], partitions: list[int] | None = None) -> list[DataFrame]:
+        """Each layer's rows with a ``_step``: twice the version for a delete, and one more for an insert."""
         if not layers:
             return [self.spark.createDataFrame([], self.schema).withColumn("_step", F.lit(1)).limit(0)]
-        reader = self.spark.read.schema(StructType([*self.schema, StructField("_deleted", BooleanType())]))
-        is_live = F.when(F.col("_deleted"), 0).otherwise(1)
-        return [
-            reader.parquet(layer.folder).withColumn("_step", is_live + 2 * layer.version).drop("_deleted")
-            for layer in layers
-        ]
+
+        def scan(layer: _Layer) -> DataFrame:
+            extra = StructField(_PARTITION, IntegerType()) if layer.kind == "full" else StructField("_step", LongType())
+            rows = self.spark.read.schema(StructType([*self.schema, extra])).parquet(layer.folder)
+            if layer.kind != "full":
+                return rows
+            wanted = rows if partitions is None else rows.where(F.col(_PARTITION).isin(partitions))
+            return wanted.drop(_PARTITION).withColumn("_step", F.lit(2 * layer.version + 1))
+
+        return [scan(layer) for layer in layers]
 
     def _overlay(self, full: DataFrame, change_sets: Sequence[DataFrame]) -> DataFrame:
         if not change_sets:
-            return self._newest([full])
+            return self._live(full)
         unchanged = remove_keys(full, reduce(DataFrame.union, change_sets), self.key)
-        return self._newest([unchanged]).union(self._newest(change_sets))
+        return self._live(unchanged.union(self._newest(change_sets)))
 
     def _newest(self, scans: Sequence[DataFrame]) -> DataFrame:
         rows = reduce(DataFrame.union, scans)
-        if len(scans) > 1:
-            rows = first_row_per_key(rows, self.key, [F.desc("_step")])
+        return first_row_per_key(rows, self.key, [F.desc("_step")]) if len(scans) > 1 else rows
+
+    @staticmethod
+    def _live(rows: DataFrame) -> DataFrame:
         return rows.where(F.col("_step").bitwiseAND(1) == 1).drop("_step")

@@ -3,13 +3,9 @@
 import io
 import posixpath
 import zipfile
-import zlib
 from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree
 
-# What the standard library raises on a file that is cut off, encrypted or not a workbook.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, RuntimeError, ValueError)
-
 _EMPTY = (None, False)
 
 
@@ -86,6 +82,9 @@ def read_sheet(
                 elif number > header_row:
                     texts, numeric = zip(*(cells.get(columns.get(header), _EMPTY) for header in headers))
                     rows.append((number, texts, numeric))
-    except _DAMAGE as error:
+    except MemoryError:
+        raise
+    except Exception as error:
+        # The bytes are in memory, so nothing else that goes wrong here can be the fault of the machine.
         return [], f"damaged file: {error}"
     return rows, None

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from tallyworks.operators.joins import remove_keys
 from tallyworks.operators.rows import union_by_name
 from tallyworks.plans.retail.tables import CUSTOMER, valid_lines
-from tallyworks.sources.keyed_table import KeyedTable
+from tallyworks.sources.keyed_table import KeyedTable, by_hash
 from tallyworks.sources.tables import run_together, staged
 from tallyworks.streaming.runner import UNTIL_CAUGHT_UP, LiveTable, Pace, start, stream_table
 
 _PURCHASE = ["customer_id", "order_id"]
+_PURCHASES = "customer_id string, order_id string"
 _CUSTOMERS = """
     customer_id string, customer_name string, segment string, first_order date, last_order date,
     orders bigint, total_sales decimal(28,4), row_id bigint
@@ -32,8 +33,8 @@ class CustomerActivity:
     """The stored customers, and the orders already counted for them. Batch ``n`` makes version ``n`` of both."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.customers = KeyedTable(spark, f"{folder}/customers", [CUSTOMER.key], _CUSTOMERS)
-        self.purchases = KeyedTable(spark, f"{folder}/purchases", _PURCHASE, "customer_id string, order_id string")
+        self.customers = KeyedTable(spark, f"{folder}/customers", [CUSTOMER.key], _CUSTOMERS, by_hash(CUSTOMER.key))
+        self.purchases = KeyedTable(spark, f"{folder}/purchases", _PURCHASE, _PURCHASES, by_hash(*_PURCHASE))
 
     def read(self) -> DataFrame:
         """One row per customer: first-seen attributes, first and last order, distinct orders and total sales."""

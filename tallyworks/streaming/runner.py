@@ -24,6 +24,9 @@ class Pace:
 
 UNTIL_CAUGHT_UP = Pace()
 
+# By default Spark skips, without a word, a file whose modification time is a week behind the newest it has seen.
+_MAX_FILE_AGE = "3650000d"
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -39,10 +42,11 @@ class LiveTable:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
-    """A raw table as a stream of its files, with its declared schema."""
+    """A raw table as a stream of its files, however old, with its declared schema."""
     # The file source wants a folder or a pattern. As a pattern, the table may be either one file or a folder.
     pattern = f"{as_pattern(data_dir)}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", pace.files_per_batch).parquet(pattern)
+    reader = spark.readStream.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge=_MAX_FILE_AGE)
+    return reader.schema(SCHEMAS[name]).parquet(pattern)
 
 
 def start(writer: DataStreamWriter, output_dir: str, pace: Pace) -> StreamingQuery:

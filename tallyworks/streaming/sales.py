@@ -1,13 +1,13 @@
 """Monthly sales KPIs that follow a feed of new, corrected and redelivered order lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import ISO_MONTH, US_DATE, parse_date
 from tallyworks.operators.rows import union_by_name
 from tallyworks.plans.dashboard.kpis import shown
-from tallyworks.plans.retail.store import REVISION, accepted_messages, newest_messages, unrevised
-from tallyworks.sources.keyed_table import KeyedTable
+from tallyworks.plans.retail.store import REVISION, accepted_messages, line_table, newest_messages, unrevised
+from tallyworks.sources.keyed_table import KeyedTable, by_month
 from tallyworks.sources.tables import read_table, run_together, staged
 from tallyworks.streaming.runner import UNTIL_CAUGHT_UP, LiveTable, Pace, start, stream_table
 
@@ -23,26 +23,33 @@ def _contributions(lines: DataFrame) -> DataFrame:
 
 def _movements(contributions: DataFrame, sign: int) -> DataFrame:
     amounts = (F.col(name) if sign > 0 else (-F.col(name)).alias(name) for name in _MONEY)
-    return contributions.select(*_ORDER_MONTH, *amounts, F.lit(sign).alias("lines"), F.lit(0).alias("lines_before"))
+    return contributions.select(*_ORDER_MONTH, *amounts, F.lit(sign).alias("lines"))
 
 
-def _month_totals(movements: DataFrame, *earlier_totals: DataFrame) -> DataFrame:
-    """Exact monthly totals. An order enters a month with its first line there, and leaves it with its last.
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in (*_MONEY, "lines")]
 
-    An order that has only ``lines_before`` and no movement changes nothing.
+
+def _month_totals(moved: DataFrame, *earlier_totals: DataFrame) -> DataFrame:
+    """Exact monthly totals, from each order's movement in each month and its ``lines_before``.
+
+    An order enters a month with its first line there, and leaves it with its last.
     """
-    sums = [F.sum(name).alias(name) for name in (*_MONEY, "lines")]
-    before = F.sum("lines_before")
-    entered = (before + F.sum("lines") > 0).cast("long") - (before > 0).cast("long")
-    orders = movements.groupBy(_ORDER_MONTH).agg(*sums, F.when(F.col("order_id").isNotNull(), entered).alias("orders"))
-    return union_by_name(orders, *earlier_totals).groupBy("month_start").agg(*sums, F.sum("orders").alias("orders"))
+    before = F.col("lines_before")
+    entered = (before + F.col("lines") > 0).cast("long") - (before > 0).cast("long")
+    orders = moved.withColumn("orders", F.when(F.col("order_id").isNotNull(), entered))
+    return union_by_name(orders, *earlier_totals).groupBy("month_start").agg(*_sums(), F.sum("orders").alias("orders"))
 
 
 class MonthlySales:
-    """The current version of every line, and exact totals per month. Batch ``n`` makes version ``n + 1`` of both."""
+    """The current version of every line, each order's number of lines per month, and exact totals per month.
+
+    Batch ``n`` makes version ``n + 1`` of all three, unless it changes nothing.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.lines = KeyedTable(spark, f"{folder}/lines", ["row_id"])
+        self.lines = line_table(spark, f"{folder}/lines")
+        self.orders = KeyedTable(spark, f"{folder}/orders", _ORDER_MONTH, partitioning=by_month("month_start"))
         self.months = KeyedTable(spark, f"{folder}/months", ["month_start"])
 
     def read(self) -> DataFrame:
@@ -58,7 +65,9 @@ class MonthlySales:
         """Start from the base lines, unless that has been done."""
         if self.months.version() is None:
             self.lines.replace(0, _contributions(unrevised(flat)))
-            self.months.replace(0, _month_totals(_movements(self.lines.read(), +1)))
+            with staged(_movements(self.lines.read(), +1).groupBy(_ORDER_MONTH).agg(*_sums())) as orders:
+                self.orders.replace(0, orders.drop(*_MONEY))
+                self.months.replace(0, _month_totals(orders.withColumn("lines_before", F.lit(0))))
 
     def apply(self, feed: DataFrame, batch: int) -> None:
         """Store the lines and totals after one batch. It reads only earlier versions, so a replay is harmless."""
@@ -66,19 +75,22 @@ class MonthlySales:
             staged(newest_messages(_contributions(feed))) as newest,
             staged(accepted_messages(self.lines, newest, batch)) as accepted,
         ):
-            writes = [
-                lambda: self.lines.commit(batch + 1, accepted),
-                lambda: self.months.replace(batch + 1, self._totals_after(accepted, batch)),
-            ]
-            run_together(feed.sparkSession, writes)
+            if not accepted.isEmpty():
+                self._store(accepted, batch + 1)
 
-    def _totals_after(self, accepted: DataFrame, version: int) -> DataFrame:
-        """Withdraw what corrected lines added before, and add what they add now. Other lines are not summed again."""
+    def _store(self, accepted: DataFrame, version: int) -> None:
+        """Withdraw what corrected lines added before, and add what they add now. No other line is read."""
         replaced = accepted.where(F.col("previous").isNotNull()).select("previous.*")
-        moved = _movements(accepted, +1).union(_movements(replaced, -1))
-        siblings = self.lines.related(moved, _ORDER_MONTH, version)
-        standing = siblings.select(*_ORDER_MONTH, F.lit(1).alias("lines_before"))
-        return _month_totals(union_by_name(moved, standing), self.months.read(version))
+        movements = _movements(accepted, +1).union(_movements(replaced, -1))
+        counted = self.orders.lookup(movements, version - 1).withColumnRenamed("lines", "lines_before")
+        before = F.zeroifnull(F.sum("lines_before")).alias("lines_before")
+        with staged(union_by_name(movements, counted).groupBy(_ORDER_MONTH).agg(*_sums(), before)) as moved:
+            writes = [
+                lambda: self.lines.commit(version, accepted),
+                lambda: self.orders.commit(version, moved.withColumn("lines", F.expr("lines_before + lines"))),
+                lambda: self.months.replace(version, _month_totals(moved, self.months.read(version - 1))),
+            ]
+            run_together(accepted.sparkSession, writes)
 
 
 def track_monthly_sales(spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = UNTIL_CAUGHT_UP) -> LiveTable:

@@ -1,7 +1,32 @@
 """Looking at physical plans."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The plans of all that is checkpointed, fetched or written during the block, which a result's plan hides."""
+    plans = []
+
+    def recording(action):
+        def record_and_act(subject, *arguments, **options):
+            rows = subject._df if isinstance(subject, DataFrameWriter) else subject
+            plans.append(plan_of(rows.select("*")))
+            return action(subject, *arguments, **options)
+
+        return record_and_act
+
+    actions = {DataFrame: ("checkpoint", "collect", "toArrow"), DataFrameWriter: ("parquet", "csv")}
+    with pytest.MonkeyPatch.context() as patch:
+        for owner, name in ((owner, name) for owner, names in actions.items() for name in names):
+            patch.setattr(owner, name, recording(getattr(owner, name)))
+        yield plans

@@ -293,6 +293,19 @@ class SlowForecast:
             rows.append((band, len(inside), sum(inside), ratio(sum(inside), len(inside))))
         return rows
 
+    def interval_coverage_out_of_sample(self):
+        rows, pools = [], self._pools()[0]
+        scores = [
+            (bucket(h), resid / self._error_scale(key))
+            for key, origin, h, _, resid in self._backtest()
+            if origin != self.cutoff < origin + h and not self.series[key].bursty and bucket(h) in pools
+        ]
+        for band in LEVELS:
+            ends = {name: band_ends(pool, band) for name, pool in pools.items()}
+            inside = sum(ends[name][0] <= z <= ends[name][1] for name, z in scores)
+            rows.append((band, len(scores), inside, ratio(inside, len(scores))))
+        return rows
+
     def prediction_intervals(self):
         return [(*key, h, band, v, *self._bounds(key, h, v, band)) for key, h, v in self._future() for band in LEVELS]
 

@@ -3,22 +3,24 @@
 from contextlib import contextmanager
 
 import pytest
-
-from tallyworks.sources import keyed_table
+from pyspark.sql import DataFrameWriter
 
 
 @contextmanager
 def stopped_at(table: str, after_write: bool = False):
-    """Expect the block to fail when it stores a version of that keyed table, just before or just after the write."""
-    write_table = keyed_table.write_table
+    """Expect the block to fail when it stores that table or a version of it, just before or just after the write."""
+
+    def stopping(write):
+        def write_or_stop(writer, folder, **options):
+            if f"/{table}/" not in f"{folder}/":
+                return write(writer, folder, **options)
+            if after_write:
+                write(writer, folder, **options)
+            raise InterruptedError("stopped for the test")
 
-    def write_or_stop(rows, folder):
-        if f"/{table}/" not in folder:
-            return write_table(rows, folder)
-        if after_write:
-            write_table(rows, folder)
-        raise InterruptedError("stopped for the test")
+        return write_or_stop
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
-        patch.setattr(keyed_table, "write_table", write_or_stop)
+        for method in ("parquet", "csv"):
+            patch.setattr(DataFrameWriter, method, stopping(getattr(DataFrameWriter, method)))
         yield

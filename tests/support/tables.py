@@ -1,5 +1,6 @@
 """Raw tables for tests. All rows built here are made up."""
 
+import os
 import random
 import uuid
 from pathlib import Path
@@ -39,6 +40,28 @@ def add_file(data_dir: Path, table: str, rows: list[dict], schema: pa.Schema | N
     return str(data_dir)
 
 
+def add_rows(data_dir: Path, table: str, columns: str, *rows: tuple) -> str:
+    """Add rows with the named columns to a raw table, numbered from 0 in its id column."""
+    ids = [field.name for field in declared_schema(table) if field.dataType.simpleString() == "bigint"]
+    named = (dict(zip(columns.split(), row, strict=True)) for row in rows)
+    return add_file(data_dir, table, [dict.fromkeys(ids, number) | row for number, row in enumerate(named)])
+
+
+def order_lines(folder: Path, columns: str, *rows: tuple) -> str:
+    """Add order lines that, unless the columns say otherwise, have real dates and an order each."""
+    lines = [{"order_date": "1/15/2020", **dict(zip(columns.split(), row, strict=True))} for row in rows]
+    filled = [{"row_id": n, "order_id": f"o{n}", "ship_date": "1/1/2030", **line} for n, line in enumerate(lines)]
+    return add_file(folder, "order_lines", filled)
+
+
+def add_backdated_file(data_dir: Path, table: str, rows: list[dict]) -> None:
+    """Add a file that was last modified years ago, as one that is moved in from an archive would be."""
+    earlier = set((data_dir / f"{table}.parquet").iterdir())
+    add_file(data_dir, table, rows)
+    (added,) = set((data_dir / f"{table}.parquet").iterdir()) - earlier
+    os.utime(added, (10**9, 10**9))
+
+
 def write_empty_tables(data_dir: Path) -> str:
     for table in SCHEMAS:
         add_file(data_dir, table, [])

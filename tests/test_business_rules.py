@@ -9,7 +9,7 @@ from tallyworks.plans.dashboard import queries as dashboard
 from tallyworks.plans.incidents import queries as incidents
 from tallyworks.plans.retail import queries as retail
 from tests.support.compare import assert_same_rows
-from tests.support.tables import add_file
+from tests.support.tables import add_file, order_lines
 
 
 @pytest.fixture(scope="module")
@@ -27,12 +27,6 @@ def delays_dir(tmp_path_factory) -> str:
     return add_file(folder, "delay_log", [{**row, "log_id": number} for number, row in enumerate(log)])
 
 
-def order_lines(folder, columns: str, *rows: tuple) -> str:
-    lines = [{"order_date": "1/15/2020", **dict(zip(columns.split(), row, strict=True))} for row in rows]
-    filled = [{"row_id": n, "order_id": f"o{n}", "ship_date": "1/1/2030", **line} for n, line in enumerate(lines)]
-    return add_file(folder, "order_lines", filled)
-
-
 def test_unknown_codes_and_dates_count_in_the_headline(spark, delays_dir):
     assert_same_rows(incidents.incident_kpis(spark, delays_dir), [(6, 4, 17, 0.0, 4.2, 3.0)])
     assert_same_rows(incidents.incident_top_causes(spark, delays_dir), [("DOORS", 3, 13, 1)])

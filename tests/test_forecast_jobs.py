@@ -8,7 +8,9 @@ from tallyworks.plans.forecast.outlook import BACKLOG_DIGITS
 from tallyworks.sources.tables import read_table
 from tests.support.compare import assert_matches_sql, assert_same_rows, expected
 from tests.support.housing import month_text, odd_returns, short_returns
+from tests.support.plans import recorded_plans
 from tests.support.slow_forecast import shown, slow_forecast
+from tests.support.stops import stopped_at
 from tests.support.tables import add_file, files_in
 
 
@@ -27,6 +29,8 @@ def test_feeds_are_published_and_then_refreshed(spark, tmp_path):
     data_dir, output = add_file(tmp_path / "data", "housing_months", odd_returns()), tmp_path / "feeds"
     slow = slow_forecast(data_dir)
 
+    with stopped_at("rate_sensitivity"):
+        jobs.publish_feeds(spark, data_dir, str(output))
     feeds = {row.feed: row for row in jobs.publish_feeds(spark, data_dir, str(output)).collect()}
     assert feeds.pop("forecast_run_summary")[1:] == (10, "item,value")
     assert {name: row.row_count for name, row in feeds.items()} == {name: len(getattr(slow, name)()) for name in feeds}
@@ -50,7 +54,11 @@ def test_feeds_are_published_and_then_refreshed(spark, tmp_path):
     slow = slow_forecast(add_file(tmp_path / "merged", "housing_months", renumbered))
 
     forecast = [(*row[:3], row[4], row[8], row[9]) for row in slow.forecast_unified() if row[3] == "Forecast"]
-    assert_same_rows(jobs.refresh_feeds(spark, data_dir, str(output)), forecast)
+    with stopped_at("holdout_metrics"):
+        jobs.refresh_feeds(spark, data_dir, str(output))
+    with recorded_plans() as plans:
+        assert_same_rows(jobs.refresh_feeds(spark, data_dir, str(output)), forecast)
+    assert "".join(plans).count("ArrowEvalPython") == 2
     assert_same_rows(spark.read.parquet(f"{output}/holdout_metrics"), slow.holdout_metrics(), tolerance=1e-9)
     assert_same_rows(read_feed(output / "scenario_forecast"), as_text(slow.scenario_forecast()))
 
@@ -74,3 +82,7 @@ def test_releases_may_arrive_out_of_order_and_twice(spark, awkward_dir, tmp_path
     for releases in batches:
         merged = store.merge_releases(spark, str(tmp_path), base, updates.where(updates.release_no.isin(releases)))
     assert_matches_sql(merged, awkward_dir, "housing_upsert")
+
+    versions = files_in(tmp_path)
+    store.merge_releases(spark, str(tmp_path), base, updates)
+    assert files_in(tmp_path) == versions

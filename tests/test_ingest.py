@@ -15,6 +15,7 @@ from tallyworks.plans.retail.jobs import ingest_order_files, load_order_files
 from tallyworks.sources.raw_files import read_raw_files
 from tallyworks.sources.schemas import declared_schema
 from tallyworks.sources.workbooks import parse_workbooks
+from tallyworks.sources.xlsx import read_sheet
 from tests.support.compare import assert_same_rows
 from tests.support.tables import add_file, read_rows
 from tests.support.xlsx import sheet_records, workbook
@@ -151,3 +152,18 @@ def test_unreadable_workbooks_are_listed_and_give_no_rows(spark, tmp_path):
     ]
     assert_same_rows(loaded.select("file_name", "sheet_row", "period", "surveyed", "housing_starts"), wanted)
     assert {row.file_name for row in spark.read.parquet(f"{tmp_path}/unreadable_files").collect()} == set(damaged)
+
+
+@pytest.mark.parametrize(
+    "table, load", [("delay_workbooks", load_delay_workbooks), ("housing_workbooks", load_housing_workbooks)]
+)
+def test_no_flipped_bit_in_the_zip_directory_stops_an_ingest(spark, tmp_path, table, load):
+    good, unreadable = workbook({RETURNS_SHEET.sheet: [["Date"], ["Period"], ["2017-03"]]}), {}
+    for bit in range(8 * good.index(b"PK\x01\x02"), 8 * len(good)):
+        # Deliberately damaged for the test.
+        damaged = (int.from_bytes(good, "little") ^ 1 << bit).to_bytes(len(good), "little")
+        if read_sheet(damaged, None, 1, ["Date"])[1]:
+            unreadable[f"bit {bit}"] = damaged
+    files = [{"file_name": name, "content": content} for name, content in {"good": good, **unreadable}.items()]
+    assert {row.file_name for row in load(spark, add_file(tmp_path, table, files), str(tmp_path)).collect()} == {"good"}
+    assert {row.file_name for row in spark.read.parquet(f"{tmp_path}/unreadable_files").collect()} == set(unreadable)

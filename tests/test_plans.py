@@ -5,7 +5,10 @@ import re
 import pytest
 
 from tallyworks.catalog import all_queries
-from tests.support.plans import plan_of
+from tallyworks.plans.retail.jobs import load_increment
+from tallyworks.streaming.customers import track_customers
+from tests.support.plans import plan_of, recorded_plans
+from tests.support.tables import add_file
 
 
 @pytest.fixture
@@ -59,3 +62,74 @@ def test_ranked_split_and_forecast_rows_come_out_without_another_shuffle(plan, n
 def test_typed_text_is_cleaned_after_it_has_been_added_up(plan, name, typed):
     row_filters = re.findall(r"Filter (.*)\n.*FileScan", plan(name))
     assert row_filters and not any(typed in condition for condition in row_filters)
+
+
+@pytest.fixture
+def all_plans(spark, awkward_dir):
+    """Every plan that a query runs, those before its checkpoints too."""
+
+    def plans_of(name: str) -> str:
+        with recorded_plans() as plans:
+            all_queries()[name](spark, awkward_dir).collect()
+        return "\n".join(plans)
+
+    return plans_of
+
+
+@pytest.mark.parametrize(
+    "name, table, scans, sorts, recursions",
+    [
+        ("retail_rfm_scores", "order_lines", 1, 1, 0),
+        ("retail_winback_list", "order_lines", 2, 2, 0),
+        ("incident_unknown_codes", "delay_log", 1, 0, 0),
+        ("churn_report_job", "subscribers", 1, 1, 0),
+        ("rolling_origin_backtest", "housing_months", 2, 0, 1),
+        ("forecast_publish_feeds", "housing_months", 3, 1, 2),
+    ],
+)
+def test_no_work_is_repeated_before_or_after_the_checkpoints(all_plans, name, table, scans, sorts, recursions):
+    steps = all_plans(name)
+    counts = [steps.count(step) for step in (f"/{table}.parquet", "Exchange rangepartitioning", "ArrowEvalPython")]
+    assert counts == [scans, sorts, recursions]
+    assert not re.search("NestedLoop|Cartesian|BatchEvalPython", steps)
+
+
+def partition_filters(plans: str, table: str = "") -> list[str]:
+    """The partition filter of each scan of a keyed table's full copy."""
+    return re.findall(rf"{table}/\d+-full\], PartitionFilters: \[(.*?)\], PushedFilters", plans)
+
+
+@pytest.mark.parametrize(
+    "name, table, whole_reads",
+    [
+        ("order_lines_upsert", "order_lines", 1),
+        ("housing_upsert", "returns", 1),
+        ("stream_kpi_monthly", "lines", 1),
+        ("stream_kpi_monthly", "orders", 0),
+    ],
+)
+def test_an_update_reads_a_stored_table_whole_only_to_seed_or_return_it(all_plans, name, table, whole_reads):
+    filters = partition_filters(all_plans(name), table)
+    assert filters.count("") == whole_reads and len(filters) == whole_reads + 1
+
+
+def test_a_small_load_reads_only_the_partitions_of_its_lines_and_keys(spark, tmp_path):
+    line = {"order_id": "o", "customer_id": "c", "product_id": "p", "order_date": "1/1/2024", "ship_date": "1/2/2024"}
+    add_file(tmp_path, "order_lines", [{**line, "row_id": part << 20, "order_id": f"o{part}"} for part in range(9)])
+    load_increment(spark, add_file(tmp_path, "order_feed", []), f"{tmp_path}/store")
+
+    add_file(tmp_path, "order_feed", [{**line, "row_id": (8 << 20) + 1, "feed_id": 1, "changed_at": 0}])
+    with recorded_plans() as plans:
+        assert [row.change for row in load_increment(spark, str(tmp_path), f"{tmp_path}/store").collect()] == ["insert"]
+    assert all(partition_filters("".join(plans)))
+    assert all("= 8)" in condition for condition in partition_filters("".join(plans), "order_lines"))
+
+
+def test_a_batch_of_one_customer_reads_one_partition_of_each_stored_table(spark, tmp_path):
+    lines = [{"row_id": n, "order_id": f"o{n}", "customer_id": f"c{n}"} for n in range(9)]
+    dated = [{**line, "order_date": "1/1/2024", "ship_date": "1/2/2024"} for line in lines]
+    track_customers(spark, add_file(tmp_path, "order_lines", dated[1:]), f"{tmp_path}/output").final()
+    with recorded_plans() as plans:
+        track_customers(spark, add_file(tmp_path, "order_lines", dated[:1]), f"{tmp_path}/output").final()
+    filters = partition_filters("".join(plans))
+    assert filters and all(re.search(r"_partition#\d+ = \d+", condition) for condition in filters)

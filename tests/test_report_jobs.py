@@ -1,4 +1,4 @@
-"""What the report jobs leave in storage, also when they run over earlier output."""
+"""What the report jobs leave in storage, also when they run over the output of a stopped run."""
 
 import pytest
 
@@ -8,6 +8,8 @@ from tallyworks.plans.incidents.jobs import write_delay_report
 from tallyworks.plans.retail import jobs
 from tallyworks.sources.csv_tables import read_csv
 from tests.support.compare import assert_matches_sql, assert_same_rows, expected
+from tests.support.plans import plan_of
+from tests.support.stops import stopped_at
 
 DELAY_TABLES = [
     "incidents_by_line",
@@ -21,8 +23,9 @@ DELAY_TABLES = [
 
 
 def test_the_delay_report_replaces_earlier_output(spark, sample_dir, awkward_dir, tmp_path):
-    for data_dir in (sample_dir, awkward_dir):
-        write_delay_report(spark, data_dir, str(tmp_path))
+    with stopped_at("incident_top_causes", after_write=True):
+        write_delay_report(spark, sample_dir, str(tmp_path))
+    write_delay_report(spark, awkward_dir, str(tmp_path))
     for name in DELAY_TABLES:
         assert_matches_sql(spark.read.parquet(f"{tmp_path}/{name}"), awkward_dir, name)
     logged = expected(awkward_dir, "logged_incidents").to_pylist()
@@ -31,8 +34,10 @@ def test_the_delay_report_replaces_earlier_output(spark, sample_dir, awkward_dir
 
 
 def test_the_dashboard_replaces_earlier_output(spark, sample_dir, awkward_dir, tmp_path):
-    for data_dir in (sample_dir, awkward_dir):
-        write_dashboard(spark, data_dir, str(tmp_path))
+    write_dashboard(spark, sample_dir, str(tmp_path))
+    with stopped_at("kpi_products"):
+        write_dashboard(spark, awkward_dir, str(tmp_path))
+    write_dashboard(spark, awkward_dir, str(tmp_path))
     for name in ("kpi_monthly", "kpi_breakdowns", "kpi_products", "kpi_cards"):
         assert_matches_sql(spark.read.parquet(f"{tmp_path}/{name}"), awkward_dir, name)
     slices = (f"{tmp_path}/kpi_by_{dimension}" for dimension in ("category", "segment", "region"))
@@ -59,3 +64,22 @@ def test_own_reports_see_the_stored_tables_and_not_the_views_of_the_session(spar
     assert_same_rows(described, [("braces", expected(awkward_dir, "retail_orders").num_rows, "note,order_id")])
     assert spark.table("orders").count() == 1
     spark.catalog.dropTempView("orders")
+
+
+def test_stopped_retail_jobs_are_finished_by_their_rerun(spark, awkward_dir, tmp_path):
+    reports = {name: f"SELECT * FROM {name}" for name in ("customers", "products")}
+    with stopped_at("orders"):
+        jobs.build_tables(spark, awkward_dir, f"{tmp_path}/tables")
+    assert_matches_sql(jobs.build_tables(spark, awkward_dir, f"{tmp_path}/tables"), awkward_dir, "retail_build_tables")
+    with stopped_at("exports/products"):
+        jobs.run_report_suite(spark, f"{tmp_path}/tables", f"{tmp_path}/exports", reports)
+    exports = jobs.run_report_suite(spark, f"{tmp_path}/tables", f"{tmp_path}/exports", reports)
+    wanted = [(name, expected(awkward_dir, f"retail_{name}").num_rows) for name in reports]
+    assert_same_rows(exports.drop("header"), wanted)
+
+
+def test_orders_and_items_can_be_stored_to_join_without_a_shuffle(spark, awkward_dir, tmp_path):
+    counts = jobs.build_tables(spark, awkward_dir, str(tmp_path), order_buckets=4)
+    assert_matches_sql(counts, awkward_dir, "retail_build_tables")
+    joined = spark.table("retail_orders").hint("merge").join(spark.table("retail_order_items"), "order_id")
+    assert "Exchange" not in plan_of(joined)

@@ -27,6 +27,8 @@ def test_the_feed_may_arrive_backwards_and_twice(spark, awkward_dir, tmp_path):
     store.seed(read_table(spark, awkward_dir, "order_lines"))
     for batch in ("feed_id > 90", "feed_id BETWEEN 40 AND 120", "feed_id < 60"):
         store.merge(feed.where(batch))
+    store.merge(feed)
+    assert store.lines.version() == 3
     assert_matches_sql(store.lines.read().drop("changed_at"), awkward_dir, "order_lines_upsert")
 
 

@@ -10,7 +10,7 @@ from tallyworks.operators.rows import literal_table
 from tallyworks.sources import folders
 from tallyworks.sources.csv_tables import describe_exports, write_csv
 from tallyworks.sources.imports import import_csv, import_workbooks
-from tallyworks.sources.keyed_table import KeyedTable
+from tallyworks.sources.keyed_table import KeyedTable, by_hash
 from tallyworks.sources.tables import write_bucketed, write_table
 from tests.support.compare import assert_same_rows
 from tests.support.plans import plan_of
@@ -33,6 +33,15 @@ def test_awkward_text_survives_a_csv_export(spark, tmp_path):
     assert_same_rows(records, [[text or "" for text in row] for row in rows])
 
 
+def test_numbers_are_exported_as_plain_decimals_and_come_back_the_same(spark, tmp_path):
+    texts = ["12345678.0", "0.0004", "-0.0421", "0.0", "-0.00000000012345678901234567", "1" + "0" * 30 + ".0", ""]
+    rows = [(place, float(text) if text else None) for place, text in enumerate(texts)]
+    exported = write_csv(literal_table(spark, rows, "place int, number double").coalesce(1), str(tmp_path))
+    assert sorted(map(tuple, exported.collect())) == rows
+    (file,) = tmp_path.glob("*.csv")
+    assert file.read_text().splitlines()[1:] == [f"{place},{text}" for place, text in enumerate(texts)]
+
+
 def test_an_empty_export_replaces_the_earlier_one_and_keeps_its_header(spark, tmp_path):
     for rows in ([("a", 1)], []):
         write_csv(literal_table(spark, rows, PAIRS), str(tmp_path / "pairs"))
@@ -55,6 +64,30 @@ def test_csv_files_are_imported_by_header_and_numbered_in_order(spark, tmp_path)
     assert_same_rows(table.select("log_id", "log_date", "station", "min_delay", "line"), wanted)
 
 
+def test_csv_files_are_numbered_by_name_and_may_each_have_their_own_date_layout(spark, tmp_path):
+    dates = {"a_small.csv": ["2019-03-04"], "b_large.csv": ["3/5/2020", "soon"] * 50, "c.csv": ["44261", "44262"]}
+    (tmp_path / "in").mkdir()
+    for name, values in dates.items():
+        (tmp_path / "in" / name).write_text("\n".join(["Order Date", *values]))
+    table = import_csv(spark, f"{tmp_path}/in", str(tmp_path), "order_lines", {})
+    wanted = ["3/4/2019", *["3/5/2020", None] * 50, "3/6/2021", "3/7/2021"]
+    assert_same_rows(table.select("row_id", "order_date"), enumerate(wanted))
+
+
+def test_a_csv_file_with_moved_headers_is_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Order ID,City\no1,Elm\n")
+    (tmp_path / "b.csv").write_text("City,Order ID\nOak,o2\n")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        import_csv(spark, f"{tmp_path}/*.csv", str(tmp_path), "order_lines", {})
+    assert not (tmp_path / "order_lines.parquet").exists()
+
+
+def test_date_cells_are_imported_in_the_layout_of_their_column(spark, tmp_path):
+    (tmp_path / "in.xlsx").write_bytes(workbook({"Orders": [["Ordered"], [44197.5], ["2021-01-02"], ["1/3/2021"]]}))
+    table = import_workbooks(spark, f"{tmp_path}/in.xlsx", str(tmp_path), "order_lines", {"Ordered": "order_date"})
+    assert_same_rows(table.select("row_id", "order_date"), enumerate(["1/1/2021", "1/2/2021", "1/3/2021"]))
+
+
 def test_workbooks_are_imported_unless_one_is_damaged(spark, tmp_path):
     source, columns = f"{tmp_path}/*.xlsx", {"When": "log_date", "Minutes": "min_delay"}
     (tmp_path / "good.xlsx").write_bytes(workbook({"Log": [["When", "Minutes"], [44197, 3.0]]}))
@@ -85,10 +118,17 @@ def test_a_cluster_must_name_a_shared_folder():
         folders.scratch_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_a_keyed_table_behaves_like_a_dictionary_with_history(spark, tmp_path):
+@pytest.mark.parametrize(
+    "options, superseded",
+    [
+        ({}, ["0000000000-full", "0000000001-changes", "0000000002-changes"]),
+        ({"max_changed_share": 100}, ["0000000001-changes", "0000000002-changes"]),
+    ],
+)
+def test_a_keyed_table_behaves_like_a_dictionary_with_history(spark, tmp_path, options, superseded):
     dice, keys, states = random.Random(2), [None, *"abcde"], [{}]
     for version in range(6):
-        table = KeyedTable(spark, str(tmp_path), ["key"], PAIRS, max_change_sets=2)
+        table = KeyedTable(spark, str(tmp_path), ["key"], PAIRS, by_hash("key"), max_change_sets=2, **options)
         withdrawn, upserts = dict.fromkeys(dice.sample(keys, 2)), dict.fromkeys(dice.sample(keys, 3), version)
         table.commit(version, *(literal_table(spark, rows.items(), PAIRS) for rows in (upserts, withdrawn)))
         states.append({key: value for key, value in states[-1].items() if key not in withdrawn} | upserts)
@@ -98,10 +138,18 @@ def test_a_keyed_table_behaves_like_a_dictionary_with_history(spark, tmp_path):
 
     wanted = literal_table(spark, [(None,), ("a",), ("a",)], "key string")
     assert_same_rows(table.lookup(wanted, version=2), [(k, v) for k, v in states[3].items() if k in (None, "a")])
-    superseded = ["0000000000-full", "0000000001-changes", "0000000002-changes"]
     assert table.superseded_folders() == [f"{tmp_path}/{name}" for name in superseded]
 
 
+@pytest.mark.parametrize("members", [10, 300_000])
+def test_related_rows_are_the_same_for_few_and_for_many_members(spark, tmp_path, members):
+    table = KeyedTable(spark, str(tmp_path), ["key"], partitioning=by_hash("value"))
+    table.replace(0, literal_table(spark, [("a", 1), ("b", 1), ("c", -1), ("d", -1)], PAIRS))
+    table.commit(1, literal_table(spark, [("b", -1), ("d", 2)], PAIRS))
+    values = spark.range(members).selectExpr("int(id) AS value")
+    assert_same_rows(table.related(values, ["value"]), [("a", 1), ("d", 2)])
+
+
 def test_a_keyed_table_ignores_unfinished_and_repeated_writes(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     with pytest.raises(FileNotFoundError):

@@ -1,4 +1,4 @@
-"""Streams end with the batch result, however the rows are cut into batches and wherever the job is stopped."""
+"""Streams end with the batch result, however the rows are batched, however old a file, and wherever they stop."""
 
 import random
 from pathlib import Path
@@ -14,15 +14,15 @@ from tallyworks.streaming.runner import Pace
 from tallyworks.streaming.sales import track_monthly_sales
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.stops import stopped_at
-from tests.support.tables import add_file, read_rows
+from tests.support.tables import add_backdated_file, add_file, read_rows
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
 
-def deliveries(data_dir: str, table: str) -> list[list[dict]]:
+def deliveries(data_dir: str, table: str, parts: int = 3) -> list[list[dict]]:
     rows = read_rows(data_dir, table)
     random.Random(0).shuffle(rows)
-    return [rows[part::3] for part in range(3)]
+    return [rows[part::parts] for part in range(parts)]
 
 
 @pytest.mark.parametrize(
@@ -41,7 +41,7 @@ def test_a_stream_resumes_without_losing_or_repeating_rows(spark, awkward_dir, t
     first, second, third = deliveries(awkward_dir, source)
 
     job(spark, add_file(inbox, source, first), output, FILE_BY_FILE).final()
-    add_file(inbox, source, second)
+    add_backdated_file(inbox, source, second)
     if stop:
         with stopped_at(*stop):
             job(spark, str(inbox), output, FILE_BY_FILE).final()
@@ -65,9 +65,10 @@ def test_a_batch_leaves_nothing_in_the_scratch_space(spark, awkward_dir, tmp_pat
 
 
 def test_streamed_scores_equal_batch_scores_while_the_stream_keeps_running(spark, awkward_dir, tmp_path):
-    output, (first, *later) = str(tmp_path / "output"), deliveries(awkward_dir, "subscribers")
+    output, (first, late, *later) = str(tmp_path / "output"), deliveries(awkward_dir, "subscribers", 4)
     wanted = [(key, prob, prob >= 0.7) for key, _, prob in score_base(spark, awkward_dir, output).collect()]
     append_churn_scores(spark, add_file(tmp_path, "subscribers", first), output).final()
+    add_backdated_file(tmp_path, "subscribers", late)
 
     live = append_churn_scores(spark, str(tmp_path), output, Pace("1 second"))
     for rows in later:
