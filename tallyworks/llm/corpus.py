@@ -70,9 +70,12 @@ def with_fresh_length(docs: DataFrame) -> DataFrame:
 def labelled_sample(rows: DataFrame, labels: DataFrame, column: str, max_rows: int) -> DataFrame:
     """The rows of at most ``max_rows`` labelled ids, chosen by a hash of the id, with their 0/1 ``label``.
 
-    Labels other than 0 and 1 are ignored, and an id that has both counts as 1.
+    Labels other than 0 and 1 are ignored, and an id that has both counts as 1. The hash first thins the ids to about
+    twice the sample where they lie, so the one task that ranks them gets no more however many partitions there are.
     """
-    known = labels.where(F.col(column).cast("int").isin(0, 1))
-    per_id = known.groupBy("doc_id").agg(F.max(F.col(column).cast("int")).alias("label"))
-    present = per_id.join(rows.select("doc_id"), "doc_id", "left_semi")
-    return rows.join(F.broadcast(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)), "doc_id")
+    known = labels.select("doc_id", F.col(column).try_cast("int").alias("label")).where(F.col("label").isin(0, 1))
+    per_id = known.groupBy("doc_id").agg(F.max("label").alias("label"))
+    present = checkpoint(per_id.join(rows.select("doc_id"), "doc_id", "left_semi"))
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(present.count(), 1)))
+    chosen = present.where(draw < 2 * max_rows).orderBy(draw, "doc_id").limit(max_rows)
+    return rows.join(F.broadcast(chosen), "doc_id")
