@@ -96,4 +96,4 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the documents as compressed token ids, and report the place and checksum of each as read back."""
     folder = scratch_folder(spark, "tokens")
     write_token_files(_documents(spark, data_dir), folder, tokenizer_file(BYTE_LEVEL_TOKENIZER), TokenFormat(end_id=2))
-    return read_token_files(spark, folder).drop("ids")
+    return read_token_files(spark, folder, with_ids=False)

@@ -16,21 +16,24 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyworks.llm.batches import byte_strings, even_slices, offsets_of, owners, text_chunks
+from tallyworks.llm.batches import byte_strings, even_slices, gathered, offsets_of, owners, text_chunks
 from tallyworks.llm.cached_tokenizer import CachedTokenizer
 from tallyworks.llm.corpus import whole_text
 from tallyworks.llm.range_coder import CorruptBlockError, decode_blocks, encode_blocks, ids_checksum
 from tallyworks.operators.joins import broadcast_if_small
+from tallyworks.sources.folders import require_replaceable
 from tallyworks.sources.tables import write_table
 
 _PACKS = "part int, offset long, n_ids long, doc_ids array<long>, lengths array<long>, blocks array<binary>"
-_DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long, ids array<int>"
+_PLACES = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
-_BLOCKS_PER_PACK = 64
+_BLOCKS_PER_PACK = 16
 
-# Enough for one or two thousand blocks side by side, in about 300 MB.
-_TEXT_BYTES_AT_ONCE = 18 << 20
-_IDS_AT_ONCE = 10 << 20
+# Packs are compressed already. Small row groups let many tasks share a file, each holding little of it at a time.
+_PACK_FILES = {"compression": "none", "parquet.enable.dictionary": False, "parquet.block.size": 8 << 20}
+
+# Enough to code about a thousand blocks side by side.
+_IDS_AT_ONCE = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -89,6 +92,10 @@ def _in_file_order(docs: DataFrame, text_bytes_per_file: int) -> DataFrame:
     return rows.repartitionByRange(waves * cores, *order).sortWithinPartitions(*order)
 
 
+def _read_packs(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_PACKS).parquet(f"{folder}/packs").withColumn("file", F.col("_metadata.file_name"))
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, form: TokenFormat) -> None:
     """Tokenize every row with a ``tokenizers`` JSON file, and store the ids in place of earlier ones in the folder.
 
@@ -99,30 +106,35 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, form: T
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, written = CachedTokenizer(definition), 0
-        for chunk in text_chunks(batches, _TEXT_BYTES_AT_ONCE):
-            packs = _compress(chunk["doc_id"], tokenizer.encode(chunk["text"]), written, form)
+        encoded = (chunk.set_column(1, "ids", tokenizer.encode(chunk["text"])) for chunk in text_chunks(batches))
+        for batch in gathered(encoded, _IDS_AT_ONCE * pa.int32().byte_width):
+            packs = _compress(batch["doc_id"], batch["ids"], written, form)
             written += packs["n_ids"].to_numpy().sum()
             yield packs
 
-    packs = write_table(_in_file_order(docs, form.text_bytes_per_file).mapInArrow(write, _PACKS), f"{folder}/packs")
-    parts = packs.groupBy("part", F.col("_metadata.file_name").alias("file")).agg(F.sum("n_ids").alias("n_ids"))
+    require_replaceable(docs.sparkSession, f"{folder}/packs")
+    packs = _in_file_order(docs, form.text_bytes_per_file).mapInArrow(write, _PACKS)
+    packs.write.options(**_PACK_FILES).parquet(f"{folder}/packs", "overwrite")
+    parts = _read_packs(docs.sparkSession, folder).groupBy("part", "file").agg(F.sum("n_ids").alias("n_ids"))
     earlier = Window.orderBy("part").rangeBetween(Window.unboundedPreceding, -1)
     write_table(parts.withColumn("before", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0))), f"{folder}/parts")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
     """Per stored document: ``doc_id``, ``start`` (the ids before it), ``n_tokens``, ``ids_crc32`` and ``ids``.
 
-    The end id is included. Reading fails if a block is damaged, or if a write was stopped before its end.
+    The end id is included. Reading fails if a block is damaged, or if a write was stopped before its end. To verify
+    the files, turn ``with_ids`` off: every block is still decoded, but the ids stay in the task.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in even_slices(batch["n_ids"].to_numpy(), _IDS_AT_ONCE):
-                yield _expand(batch[rows])
+                documents = _expand(batch[rows])
+                yield documents if with_ids else documents.drop_columns("ids")
 
     parts = broadcast_if_small(spark.read.schema("file string, before long").parquet(f"{folder}/parts"))
-    packs = spark.read.schema(_PACKS).parquet(f"{folder}/packs").withColumn("file", F.col("_metadata.file_name"))
     before = F.coalesce("before", F.raise_error(F.lit(f"The last write to {folder} did not finish.")))
-    placed = packs.join(parts, "file", "left").withColumn("start", before + F.col("offset"))
-    return placed.select("start", "n_ids", "doc_ids", "lengths", "blocks").mapInArrow(read, _DOCUMENTS)
+    placed = _read_packs(spark, folder).join(parts, "file", "left").withColumn("start", before + F.col("offset"))
+    schema = f"{_PLACES}, ids array<int>" if with_ids else _PLACES
+    return placed.select("start", "n_ids", "doc_ids", "lengths", "blocks").mapInArrow(read, schema)
