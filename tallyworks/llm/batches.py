@@ -1,6 +1,6 @@
 """Arrow and NumPy helpers for the code that runs inside tasks. Ragged data is a flat array and its offsets."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -114,20 +114,3 @@ def split_words(texts: pa.Array, separators: bytes = WHITESPACE) -> tuple[pa.Dic
     may_close[offsets] = True
     ends = np.flatnonzero(in_word & may_close[1:]) + 1
     return cut_text(data[in_word], offsets_of(ends - starts)).dictionary_encode(), np.searchsorted(starts, offsets)
-
-
-def encode_by_words(
-    texts: pa.Array, may_cut: Callable[[np.ndarray], np.ndarray], encode: Callable[[pa.Array], pa.ListArray]
-) -> pa.ListArray:
-    """Token ids of texts, encoding each distinct word once.
-
-    ``may_cut`` tells, for each gap between two neighbouring bytes, whether the sides can be encoded apart.
-    """
-    data, offsets = raw_bytes(texts)
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = may_cut(data)
-    cuts[offsets] = True
-    bounds = np.flatnonzero(cuts)
-    words = cut_text(data, bounds).dictionary_encode()
-    ids = encode(words.dictionary).take(words.indices)
-    return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(bounds, offsets)), ids.values)

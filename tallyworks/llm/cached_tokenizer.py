@@ -2,16 +2,16 @@
 
 import os
 import re
+from functools import partial
 from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from tallyworks.llm.batches import cut_text, encode_by_words, offsets_of, raw_bytes
+from tallyworks.llm.batches import cut_text, offsets_of, raw_bytes
+from tallyworks.llm.word_encoder import WordEncoder
 
-_MAX_CACHE_BYTES = 64 << 20
 _TEXTS_AT_ONCE = 32
 _WORDS_PER_TEXT = 64
 
@@ -47,16 +47,32 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
     )
 
 
-def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
     """How many bytes of text each id stands for, which a byte-level vocabulary writes as one character each."""
-    if not _is_plain_byte_level(tokenizer):
-        return None
     vocabulary = tokenizer.get_vocab()
     lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
     lengths[list(vocabulary.values())] = list(map(len, vocabulary))
     return lengths
 
 
+def _tokenize(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    lengths, parts = [], [np.empty(0, np.int32)]
+    for some in batched(texts.to_numpy(zero_copy_only=False), _TEXTS_AT_ONCE):
+        ids = [one.ids for one in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        lengths += map(len, ids)
+        parts.append(np.fromiter(chain.from_iterable(ids), np.int32))
+    return pa.ListArray.from_arrays(offsets_of(lengths), np.concatenate(parts))
+
+
+def _tokenize_words(tokenizer: Tokenizer, token_bytes: np.ndarray, words: pa.Array) -> pa.ListArray:
+    """Like ``_tokenize``, with far fewer calls: words are joined wherever the tokenizer will part them again."""
+    data, offsets = raw_bytes(words)
+    apart = ~_byte_level_cuts(data)[offsets[1:-1] - 1]
+    apart[::_WORDS_PER_TEXT] = True
+    ids = _tokenize(tokenizer, cut_text(data, offsets[np.r_[True, apart, True]])).values
+    return pa.ListArray.from_arrays(np.searchsorted(offsets_of(token_bytes[ids.to_numpy()]), offsets), ids)
+
+
 class CachedTokenizer:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
@@ -66,43 +82,13 @@ class CachedTokenizer:
     def __init__(self, definition: str):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer, self._by_word = Tokenizer.from_str(definition), None
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._token_bytes = _token_bytes(self._tokenizer)
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+        if _is_plain_byte_level(self._tokenizer):
+            encode_words = partial(_tokenize_words, self._tokenizer, _token_bytes(self._tokenizer))
+            self._by_word = WordEncoder(_byte_level_cuts, encode_words)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each non-null text."""
-        if self._token_bytes is not None:
-            return encode_by_words(texts, _byte_level_cuts, self._look_up)
-        return self._tokenize(texts)
-
-    def _tokenize(self, texts: pa.Array) -> pa.ListArray:
-        lengths, parts = [], [np.empty(0, np.int32)]
-        for some in batched(texts.to_numpy(zero_copy_only=False), _TEXTS_AT_ONCE):
-            ids = [one.ids for one in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            lengths += map(len, ids)
-            parts.append(np.fromiter(chain.from_iterable(ids), np.int32))
-        return pa.ListArray.from_arrays(offsets_of(lengths), np.concatenate(parts))
-
-    def _tokenize_words(self, words: pa.Array) -> pa.ListArray:
-        """Like ``_tokenize``, with far fewer calls: words are joined wherever the tokenizer will part them again."""
-        data, offsets = raw_bytes(words)
-        apart = ~_byte_level_cuts(data)[offsets[1:-1] - 1]
-        apart[::_WORDS_PER_TEXT] = True
-        ids = self._tokenize(cut_text(data, offsets[np.r_[True, apart, True]])).values
-        token_offsets = offsets_of(self._token_bytes[ids.to_numpy()])
-        return pa.ListArray.from_arrays(np.searchsorted(token_offsets, offsets), ids)
-
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
-        # Hashing the batch's words and probing with the cache is cheaper than hashing the larger cache each time.
-        wanted_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
-        new_words = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new_words))
-        ids = pa.concat_arrays([self._ids, self._tokenize_words(new_words)]) if len(new_words) else self._ids
-        if self._words.nbytes + ids.nbytes < _MAX_CACHE_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
-        return ids.take(places)
+        return self._by_word.encode(texts) if self._by_word else _tokenize(self._tokenizer, texts)

@@ -1,7 +1,7 @@
 """SentencePiece encoding by the Unigram rule (Kudo, 2018), and decoding.
 
 A text is cut into the pieces whose log scores have the highest sum. A trie lists the pieces at every position, and
-the Viterbi algorithm picks among them, for all distinct words of a batch at once. Rows are encoded where they are
+the Viterbi algorithm picks among them, for all new words of a batch at once. Rows are encoded where they are
 read: there is no shuffle, and only the vocabulary is broadcast.
 """
 
@@ -15,18 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tallyworks.llm.batches import (
-    CHUNK_BYTES,
-    encode_by_words,
-    even_slices,
-    offsets_of,
-    ranges,
-    raw_bytes,
-    sums,
-    text_chunks,
-)
+from tallyworks.llm.batches import CHUNK_BYTES, even_slices, offsets_of, ranges, raw_bytes, sums, text_chunks
 from tallyworks.llm.corpus import keyed_texts
 from tallyworks.llm.double_array import DoubleArrayTrie
+from tallyworks.llm.word_encoder import WordEncoder
 
 WHITESPACE_MARKER = "▁"
 
@@ -51,11 +43,15 @@ class UnigramModel:
     adds_space: bool
     pieces_cross_words: bool
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each non-null text."""
+    def word_encoder(self) -> WordEncoder:
+        """A fresh memory of the words encoded so far."""
+        return WordEncoder(self._opens_word, self._encode_words)
+
+    def encode(self, texts: pa.Array, seen: WordEncoder | None = None) -> pa.ListArray:
+        """The ids of each non-null text. Batches that share a ``word_encoder`` search each word only once."""
         if self.adds_space:
             texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
-        return encode_by_words(texts, self._opens_word, self._encode_words)
+        return (seen or self.word_encoder()).encode(texts)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each non-null list of ids stands for."""
@@ -175,9 +171,9 @@ def encode_documents(docs: DataFrame, model: UnigramModel) -> DataFrame:
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        is_byte = np.isin(np.arange(len(model.surfaces)), model.byte_ids)
+        is_byte, seen = np.isin(np.arange(len(model.surfaces)), model.byte_ids), model.word_encoder()
         for chunk in text_chunks(batches):
-            ids = model.encode(chunk["text"])
+            ids = model.encode(chunk["text"], seen)
             offsets = ids.offsets.to_numpy().astype(np.int64)
             yield pa.record_batch(
                 {

@@ -10,11 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from tallyworks.llm import queries
+from tallyworks.llm import queries, word_encoder
 from tallyworks.llm.corpus import tokenizer_file
 from tallyworks.llm.double_array import DoubleArrayTrie
 from tallyworks.llm.unigram import UNKNOWN_TEXT, decode_documents, encode_documents, load_model
-from tests.llm.support import ODD_DOCUMENTS, bag, documents
+from tests.llm.support import ODD_DOCUMENTS, bag, documents, prose
 
 
 @pytest.fixture(scope="module")
@@ -89,6 +89,14 @@ def test_any_text_survives_the_round_trip(model, texts):
     assert [text.decode() for text in decoded.to_pylist()] == texts
 
 
+@pytest.mark.parametrize("cache_bytes", [0, 200, word_encoder.MAX_CACHE_BYTES])
+def test_words_remembered_from_earlier_batches_get_the_same_ids(model, monkeypatch, cache_bytes):
+    monkeypatch.setattr(word_encoder, "MAX_CACHE_BYTES", cache_bytes)
+    seen = model.word_encoder()
+    for batch in (pa.array([prose(seed, 5, vocabulary=30), ""]) for seed in range(20)):
+        assert model.encode(batch, seen) == model.encode(batch)
+
+
 def test_a_character_without_a_piece_falls_back_to_its_bytes(model, library):
     ids = model.encode(pa.array(["a𝔘"]))[0].as_py()
     assert library.id_to_piece(ids) == ["▁a", "<0xF0>", "<0x9D>", "<0x94>", "<0x98>"]
