@@ -55,18 +55,6 @@ def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) ->
             yield batch[rows]
 
 
-def gathered(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """The same rows, with consecutive batches joined until they take ``limit`` bytes."""
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(part.nbytes for part in held) >= limit:
-            joined, held = pa.concat_batches(held), []
-            yield joined
-    if held:
-        yield pa.concat_batches(held)
-
-
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Regroup batches that are sorted by a numeric key, so that no key is cut in two. Groups must be bounded."""
     held = None

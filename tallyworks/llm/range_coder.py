@@ -1,49 +1,45 @@
 """Lossless compression of token ids: an adaptive mix of order-0, order-1 and order-2 predictions, range coded.
 
 Every block starts from an empty model and carries its own checksums, so it can be read alone and damage stays within
-it. Coding a block is a serial job, so a task codes many blocks side by side: each array here has a lane per block.
-All arithmetic is on integers, so every machine gets the same bytes.
+it. Coding is a serial job, so a block is cut into lanes of consecutive ids that advance side by side. Each lane has
+its own context and range, and all teach the same model. All arithmetic is on integers, so any machine can decode.
 
 A block is, in little-endian order:
 
     4 bytes   CRC-32 of the rest of the block
-    4 bytes   ``TKB1``
+    4 bytes   ``TKB2``
     4 bytes   number of ids
     4 bytes   CRC-32 of the ids as unsigned 32-bit integers
-    4 bytes   length of the alphabet's code
-    ...       the alphabet: the gaps between the distinct ids, where a byte of 255 adds to the next
-    ...       the range code, in big-endian digits of 16 bits
+    4 bytes   length of the alphabet
+    ...       the alphabet: a deflated bitmap of the ids that occur
+    ...       the first 8 bytes of each lane's code
+    ...       the further digits of all lanes, 4 bytes each, in the order in which decoding needs them
 """
 
 import struct
 import zlib
-from collections import defaultdict
-from collections.abc import Sequence
 
 import numpy as np
 
-from tallyworks.llm.batches import offsets_of, ranges
-
-MAX_BLOCK_IDS = 1 << 13
+MAX_BLOCK_IDS = 1 << 21
 MAX_ID = (1 << 24) - 1
 
-_MAGIC = b"TKB1"
+_MAGIC = b"TKB2"
 _HEADER = "<4sIII"
 
-# Probabilities are whole numbers out of this total.
-_PRECISION = 24
-_TOTAL = 1 << _PRECISION
+_LANE_IDS = 1000
+_ORDER2_SLOTS = 1 << 18
+_TRUST_LEVELS = 4
+_SITUATIONS = _TRUST_LEVELS**2
 
-# Orders 1 and 2 together never take all of it, so that order 0 can code any id.
-_MOST_WEIGHT = _TOTAL - (_TOTAL >> 7)
+# The mix deals out this many shares, of which order 0 keeps at least one, so that it can code any id.
+_SHARES = 128
+_STEPS_BETWEEN_MIXES = 16
 
-# Every fifth symbol moves the weights a sixteenth of the way towards what would have been right.
-_LEARNING_INTERVAL = 5
-_LEARNING_SHIFT = 4
-
-_FIRST_RECOUNT = 128
-_ORDER2_SLOTS = 1024
-_TRUST_LEVELS = 4
+# A range that has become narrower than this moves on by one digit.
+_DIGIT_BITS = 32
+_NARROWEST = 1 << 31
+_WIDEST = (_NARROWEST << _DIGIT_BITS) - 1
 
 
 class CorruptBlockError(ValueError):
@@ -51,143 +47,127 @@ class CorruptBlockError(ValueError):
 
 
 class _MixingModel:
-    """The probabilities of the next symbol in each lane, where a symbol is an id's rank in its block's alphabet.
+    """The probabilities of the next symbol in each lane, out of ``total``. A symbol is an id's rank in the alphabet.
 
     Order 0 is the counts so far. Orders 1 and 2 each predict the symbol that last followed their context, with a trust
-    that grows each time it comes true. The mix gives each prediction a weight, and order 0 the rest. The two weights
-    are learned for every pair of trusts. Arrays with two rows have one for each of those orders.
+    that grows each time it comes true. For every pair of trusts, the mix gives each prediction the share of cases in
+    which it has been right, and order 0 the rest. Arrays with two rows have one for each of those two orders.
     """
 
-    def __init__(self, alphabet_sizes: np.ndarray):
-        # Each lane has one entry more than it has symbols, which holds the end of the last interval.
-        lanes, self.bounds = len(alphabet_sizes), offsets_of(alphabet_sizes + 1)
-        self.base, self.ends = self.bounds[:-1], self.bounds[1:] - 1
-        self.counts = np.ones(self.bounds[-1], np.int64)
-        self.counts[self.ends] = 0
-        self.alphabet_sizes, self.uncounted, self.steps = alphabet_sizes, [], 0
+    def __init__(self, alphabet_size: int, lanes: int):
+        self.counts, self.uncounted, self.steps = np.ones(alphabet_size, np.int32), [], 0
         self._recount()
 
-        # One table holds ``predicted symbol * 4 + trust`` for the contexts of both orders.
-        self.predictions = np.zeros(len(self.counts) + lanes * _ORDER2_SLOTS, np.int16)
-        self.slot_base = np.stack((self.base, len(self.counts) + np.arange(lanes) * _ORDER2_SLOTS))
-        self.context = np.zeros((2, lanes), np.int16)
-        self.edges = np.zeros((2, lanes), np.int16)
+        # One table holds ``predicted symbol * 4 + trust``, first for the hashed contexts of order 2, then for order 1.
+        self.predictions = np.zeros(_ORDER2_SLOTS + alphabet_size, np.int32)
+        self.slots = np.stack((np.full(lanes, _ORDER2_SLOTS), np.zeros(lanes, np.int64)))
 
-        trusts = np.stack(np.divmod(np.arange(_TRUST_LEVELS**2), _TRUST_LEVELS))
-        self.learned = np.tile((trusts**2 * (_TOTAL // 24)).ravel(), lanes).astype(np.int32)
-        self.learned_base = np.arange(2 * lanes).reshape(lanes, 2).T.copy() * _TRUST_LEVELS**2
+        # Per situation, how often neither order was right, only the first, and the second. It starts from a guess.
+        trusts = np.divmod(np.arange(_SITUATIONS), _TRUST_LEVELS)
+        self.tally, self.outcomes = np.stack((np.full(_SITUATIONS, 4), *np.square(trusts))), []
+        self._remix()
 
     def _recount(self) -> None:
         if self.uncounted:
-            np.add.at(self.counts, np.concatenate(self.uncounted), 1)
+            self.counts += np.bincount(np.concatenate(self.uncounted), minlength=len(self.counts))
+        self.before = np.cumsum(self.counts, dtype=np.int32) - self.counts
+        self.total = _SHARES * int(self.counts.sum())
         self.uncounted, self.symbol_at = [], None
-        self.total = (self.alphabet_sizes + self.steps).astype(np.int32)
-        rises = np.roll(self.counts.astype(np.int16), 1)
-        rises[self.base[1:]] = -self.total[:-1]
-        self.cumulative = np.cumsum(rises, dtype=np.int16)
+
+    def _remix(self) -> None:
+        if self.outcomes:
+            self.tally += np.bincount(np.concatenate(self.outcomes), minlength=self.tally.size).reshape(3, -1)
+        shares = (self.tally[1:] * _SHARES // self.tally.sum(axis=0)).astype(np.int32)
+        self.mixes = np.vstack((shares * (self.total // _SHARES), _SHARES - shares[0] - shares[1]))
+        self.outcomes = []
 
     def predict(self) -> None:
-        """Set up the mix for the next symbol."""
-        self.slots = self.slot_base + self.context
-        entry = self.predictions[self.slots]
+        """Set up the mix for the next symbols."""
+        entry = self.predictions.take(self.slots)
         self.guess, self.trust = entry >> 2, entry & 3
-        self.situation = self.learned_base + (self.trust[0] * _TRUST_LEVELS + self.trust[1]).astype(np.int64)
-        self.weight = self.learned[self.situation]
-        self.per_count = (_TOTAL - self.weight[0] - self.weight[1]) // self.total
+        self.situation = self.trust[0] * _TRUST_LEVELS + self.trust[1]
+        mix = self.mixes.take(self.situation, axis=1)
+        self.weight, self.per_count = mix[:2], mix[2]
 
     def locate(self, target: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold the targets."""
         if self.symbol_at is None:
-            self.symbol_at = np.repeat(np.arange(len(self.counts)).astype(np.int16), self.counts)
-            self.first_place, self.first_symbol = offsets_of(self.total)[:-1], self.base.astype(np.int16)
+            self.symbol_at = np.repeat(np.arange(len(self.counts), dtype=np.int32), self.counts)
         # A prediction's weight lies at the start of its symbol's interval. Taking it out leaves a place in order 0.
-        begin = self.cumulative[self.base + self.guess] * self.per_count
+        beyond = target - self.before.take(self.guess) * self.per_count
         second_is_lower = self.guess[1] < self.guess[0]
-        begin[0] += self.weight[1] * second_is_lower
-        begin[1] += self.weight[0] * ~second_is_lower
-        passed = np.minimum(np.maximum(target - begin, 0), self.weight)
-        place = np.minimum((target - passed[0] - passed[1]) // self.per_count, self.total - 1)
-        return self.symbol_at[self.first_place + place] - self.first_symbol
-
-    def observe(self, symbol: np.ndarray) -> np.ndarray:
-        """The two ends of each symbol's interval in the mix, from which the model then learns."""
-        self.edges[0], self.edges[1] = symbol, symbol + 1
-        places = self.base + self.edges
-        interval = self.cumulative[places] * self.per_count
-        interval += self.weight[0] * (self.guess[0] < self.edges)
-        interval += self.weight[1] * (self.guess[1] < self.edges)
-
-        hit = self.guess == symbol
-        self.predictions[self.slots] = np.minimum(self.trust, 2) * hit + (symbol * 4 + 1)
-        self.context[1] = self.context[0] * 61 + symbol & _ORDER2_SLOTS - 1
-        self.context[0] = symbol
-        self.uncounted.append(places[0])
+        beyond[0] -= self.weight[1] * second_is_lower
+        beyond[1] -= self.weight[0] * ~second_is_lower
+        passed = np.minimum(beyond * (beyond > 0), self.weight)
+        return self.symbol_at.take((target - passed[0] - passed[1]) // self.per_count, mode="clip")
+
+    def observe(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the size of each symbol's interval in the mix, from which the model then learns."""
+        hit, place = self.guess == symbol, symbol.astype(np.int64)
+        lower, own = self.weight * (self.guess < symbol), self.weight * hit
+        start = self.before.take(place) * self.per_count + lower[0] + lower[1]
+        size = self.counts.take(place) * self.per_count + own[0] + own[1]
+
+        # Where lanes share a context, the last one wins.
+        self.predictions[self.slots.ravel()] = ((self.trust - (self.trust == 3)) * hit + (symbol * 4 + 1)).ravel()
+        self.slots[1] = self.slots[0] * 40503 + place & _ORDER2_SLOTS - 1
+        self.slots[0] = place + _ORDER2_SLOTS
+        self.outcomes.append(self.situation + ((hit[0] | hit[1]).view(np.int8) + hit[1].view(np.int8)) * _SITUATIONS)
+        self.uncounted.append(symbol)
         self.steps += 1
-        if self.steps % _LEARNING_INTERVAL == 0:
-            hit[0] &= ~hit[1]
-            error = hit * np.int32(_MOST_WEIGHT) - self.weight
-            self.learned[self.situation] = self.weight + (error >> _LEARNING_SHIFT)
-        # Order 0 catches up whenever the history has doubled, so all its sums cost no more than two passes.
-        if self.steps >= _FIRST_RECOUNT and (self.steps - 1).bit_count() == 1:
+        # Order 0 catches up whenever the history has doubled, so all its sums cost no more than one pass.
+        if has_doubled := self.steps.bit_count() == 1:
             self._recount()
-        return interval.astype(np.int64)
-
-
-def _digits_to_shift(width: np.ndarray) -> np.ndarray:
-    """How many digits bring each range's width back to between 2**32 and 2**48."""
-    return ((width < 1 << 32).view(np.int8) + (width < 1 << 16).view(np.int8)).astype(np.int64)
+        if has_doubled or self.steps % _STEPS_BETWEEN_MIXES == 0:
+            self._remix()
+        return start, size
 
 
 class _RangeEncoder:
-    """Narrows a range per lane. Its lower end is kept as one sum per digit, and carries wait until ``finish``."""
+    """Narrows a range per lane. What each step adds to the range's lower end is kept, so carries wait for the end."""
 
-    def __init__(self, lanes: int, steps: int):
-        self.sums = np.zeros(lanes * (2 * steps + 1), np.int64)
-        self.first = np.arange(lanes) * (2 * steps + 1)
-        self.cursor = self.first.copy()
-        self.width = np.full(lanes, 1 << 48)
+    def __init__(self, lanes: int):
+        self.width, self.history = np.full(lanes, _WIDEST), []
 
-    def narrow(self, interval: np.ndarray) -> None:
+    def narrow(self, total: int, start: np.ndarray, size: np.ndarray) -> None:
         """Code one interval per lane."""
-        low, high = interval * (self.width >> _PRECISION)
-        np.add.at(self.sums, self.cursor, low)
-        width = high - low
-        digits = _digits_to_shift(width)
-        self.width = width << (digits << 4)
-        self.cursor += digits
-
-    def finish(self, lane: int) -> bytes:
-        """The lane's code so far."""
-        sums = self.sums[self.first[lane] : self.cursor[lane] + 1][::-1]
-        code = sum(int.from_bytes(sums[phase::4].astype("<u8").tobytes(), "little") << 16 * phase for phase in range(4))
-        return code.to_bytes(2 * len(sums) + 4, "big")
+        unit = self.width // total
+        self.width = unit * size
+        moving = np.flatnonzero(self.width < _NARROWEST)
+        self.width[moving] <<= _DIGIT_BITS
+        self.history.append((unit * start, moving))
+
+    def finish(self) -> bytes:
+        """The code of all lanes, added up from the last digit to the first."""
+        rest, digits = np.zeros_like(self.width), []
+        for added, moving in reversed(self.history):
+            digits.append(leaving := rest.take(moving))
+            rest[moving] = leaving >> _DIGIT_BITS
+            rest += added
+        return rest.astype("<i8").tobytes() + np.concatenate(digits[::-1]).astype("<u4").tobytes()
 
 
 class _RangeDecoder:
     """Follows the encoder's ranges. ``ahead`` is how far the code lies above each range's lower end."""
 
-    def __init__(self, codes: Sequence[bytes]):
-        digits = np.frombuffer(b"".join(codes) + bytes(4), ">u2").astype(np.uint32)
-        self.digit_pairs = digits[:-1] << 16 | digits[1:]
-        first = offsets_of([len(code) // 2 for code in codes])[:-1]
-        self.ahead = digits[first].astype(np.int64) << 32 | self.digit_pairs[first + 1]
-        self.cursor = first + 3
-        self.width = np.full(len(codes), 1 << 48)
+    def __init__(self, lanes: int, code: bytes):
+        self.width = np.full(lanes, _WIDEST)
+        self.ahead = np.frombuffer(code, "<i8", lanes).astype(np.int64)
+        self.digits = np.frombuffer(code[self.ahead.nbytes :], "<u4").astype(np.int64)
 
-    def target(self) -> np.ndarray:
-        """Where the code points, as a probability. Lanes that are past their end give something harmless."""
-        self.unit = self.width >> _PRECISION
-        return (self.ahead // self.unit).astype(np.int32) & _TOTAL - 1
+    def target(self, total: int) -> np.ndarray:
+        """Where the code points, out of the total."""
+        self.unit = self.width // total
+        return (self.ahead // self.unit).astype(np.int32)
 
-    def narrow(self, interval: np.ndarray) -> None:
+    def narrow(self, start: np.ndarray, size: np.ndarray) -> None:
         """Step into one interval per lane."""
-        low, high = interval * self.unit
-        width = high - low
-        digits = _digits_to_shift(width)
-        shift = digits << 4
-        self.ahead = self.ahead - low << shift | self.digit_pairs.take(self.cursor, mode="clip") >> 32 - shift
-        self.width = width << shift
-        self.cursor += digits
+        self.ahead -= self.unit * start
+        self.width = self.unit * size
+        moving = np.flatnonzero(self.width < _NARROWEST)
+        self.width[moving] <<= _DIGIT_BITS
+        self.ahead[moving] = self.ahead.take(moving) << _DIGIT_BITS | self.digits[: len(moving)]
+        self.digits = self.digits[len(moving) :]
 
 
 def ids_checksum(ids: np.ndarray) -> int:
@@ -195,71 +175,49 @@ def ids_checksum(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4"))
 
 
-def _rank(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct ids, and the place of each id among them."""
-    if not 0 < len(ids) <= MAX_BLOCK_IDS or ids.min() < 0 or (highest := int(ids.max())) > MAX_ID:
-        raise ValueError(f"A block holds 1 to {MAX_BLOCK_IDS} ids from 0 to {MAX_ID}.")
-    used, ids = np.zeros(highest + 1, bool), ids.astype(np.intp)
-    used[ids] = True
-    alphabet, ranks = np.flatnonzero(used), np.empty(len(used), np.int16)
-    ranks[alphabet] = np.arange(len(alphabet))
-    return alphabet, ranks[ids]
-
-
 def _sealed(body: bytes) -> bytes:
     return zlib.crc32(body).to_bytes(4, "little") + body
 
 
-def _pack(ids: np.ndarray, alphabet: np.ndarray, code: bytes) -> bytes:
-    fillers, rests = np.divmod(np.diff(alphabet, prepend=0), 255)
-    gaps = np.full(len(alphabet) + fillers.sum(), 255, np.uint8)
-    gaps[np.cumsum(fillers + 1) - 1] = rests
-    return _sealed(struct.pack(_HEADER, _MAGIC, len(ids), ids_checksum(ids), len(gaps)) + gaps.tobytes() + code)
+def _lanes_and_steps(length: int) -> tuple[int, int]:
+    lanes = -(-length // _LANE_IDS)
+    return lanes, -(-length // lanes)
+
 
+def encode_block(ids: np.ndarray) -> bytes:
+    """Compress ids into a block that depends on nothing else."""
+    if not 0 < len(ids) <= MAX_BLOCK_IDS or ids.min() < 0 or ids.max() > MAX_ID:
+        raise ValueError(f"A block holds 1 to {MAX_BLOCK_IDS} ids from 0 to {MAX_ID}.")
+    occurs, (lanes, steps) = np.bincount(ids) > 0, _lanes_and_steps(len(ids))
+    symbols = np.zeros(lanes * steps, np.int32)
+    symbols[: len(ids)] = (np.cumsum(occurs, dtype=np.int32) - 1).take(ids)
+
+    model, coder = _MixingModel(np.count_nonzero(occurs), lanes), _RangeEncoder(lanes)
+    for column in symbols.reshape(lanes, steps).T.copy():
+        model.predict()
+        coder.narrow(model.total, *model.observe(column))
 
-def _unpack(block: bytes) -> tuple[int, int, np.ndarray, bytes]:
-    """The number of ids, their checksum, the alphabet and the range code."""
+    alphabet = zlib.compress(np.packbits(occurs))
+    return _sealed(struct.pack(_HEADER, _MAGIC, len(ids), ids_checksum(ids), len(alphabet)) + alphabet + coder.finish())
+
+
+def decode_block(block: bytes) -> np.ndarray:
+    """The ids of a block. Raises ``CorruptBlockError`` rather than return ids that were not written."""
     body = block[4:]
     if block != _sealed(body) or not body.startswith(_MAGIC):
         raise CorruptBlockError("A block does not match its checksum.")
-    _, length, checksum_of_ids, gap_bytes = struct.unpack_from(_HEADER, body)
-    rest = body[struct.calcsize(_HEADER) :]
-    gaps = np.frombuffer(rest, np.uint8, gap_bytes)
-    return length, checksum_of_ids, np.cumsum(gaps, dtype=np.int32)[gaps < 255], rest[gap_bytes:]
-
-
-def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
-    """Compress each array of ids by itself. A block's bytes do not depend on which others are coded with it."""
-    steps = max(map(len, blocks), default=0)
-    symbols, alphabets, ending = np.zeros((len(blocks), steps), np.int16), [], defaultdict(list)
-    for lane, ids in enumerate(blocks):
-        alphabet, symbols[lane, : len(ids)] = _rank(ids)
-        alphabets.append(alphabet)
-        ending[len(ids)].append(lane)
-
-    model = _MixingModel(np.array([len(alphabet) for alphabet in alphabets], np.int64))
-    coder, packed = _RangeEncoder(len(blocks), steps), [b""] * len(blocks)
-    for step, column in enumerate(symbols.T.copy(), 1):
-        model.predict()
-        coder.narrow(model.observe(column))
-        for lane in ending.get(step, ()):
-            packed[lane] = _pack(blocks[lane], alphabets[lane], coder.finish(lane))
-    return packed
-
-
-def decode_blocks(blocks: Sequence[bytes]) -> list[np.ndarray]:
-    """The ids of each block. Raises ``CorruptBlockError`` rather than return ids that were not written."""
-    if not blocks:
-        return []
-    lengths, checksums, alphabets, codes = zip(*map(_unpack, blocks))
-    model, coder = _MixingModel(np.array([len(alphabet) for alphabet in alphabets])), _RangeDecoder(codes)
-    symbols = np.empty((max(lengths), len(blocks)), np.int16)
+    _, length, checksum, alphabet_bytes = struct.unpack_from(_HEADER, body)
+    rest, (lanes, steps) = body[struct.calcsize(_HEADER) :], _lanes_and_steps(length)
+    occurs = np.unpackbits(np.frombuffer(zlib.decompress(rest[:alphabet_bytes]), np.uint8))
+
+    model, coder = _MixingModel(np.count_nonzero(occurs), lanes), _RangeDecoder(lanes, rest[alphabet_bytes:])
+    symbols = np.empty((steps, lanes), np.int32)
     for column in symbols:
         model.predict()
-        column[:] = symbol = model.locate(coder.target())
-        coder.narrow(model.observe(symbol))
+        column[:] = model.locate(coder.target(model.total))
+        coder.narrow(*model.observe(column))
 
-    decoded = [alphabet.take(lane[:length]) for alphabet, lane, length in zip(alphabets, symbols.T.copy(), lengths)]
-    if tuple(map(ids_checksum, decoded)) != checksums:
+    ids = np.flatnonzero(occurs).astype(np.int32).take(symbols.T.ravel()[:length])
+    if ids_checksum(ids) != checksum:
         raise CorruptBlockError("Decoded ids do not match their checksum.")
-    return decoded
+    return ids

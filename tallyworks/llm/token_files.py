@@ -1,13 +1,12 @@
 """A tokenized corpus on disk: range-coded blocks of ids, in ascending order of ``doc_id``.
 
 ``packs`` holds one Parquet file per range of ids, so Spark commits it and retries its tasks like any table. Each row
-is a pack: a few whole documents, their numbers of ids, and those ids as blocks of ``range_coder``. ``parts`` says how
-many ids come before each file, and is written last.
+is a pack: some whole documents, their numbers of ids, and those ids as a block of ``range_coder``, or as several for
+a very long document. ``parts`` says how many ids come before each file, and is written last.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -16,67 +15,75 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyworks.llm.batches import byte_strings, even_slices, gathered, offsets_of, owners, text_chunks
+from tallyworks.llm.batches import byte_strings, offsets_of, text_chunks
 from tallyworks.llm.cached_tokenizer import CachedTokenizer
 from tallyworks.llm.corpus import whole_text
-from tallyworks.llm.range_coder import CorruptBlockError, decode_blocks, encode_blocks, ids_checksum
+from tallyworks.llm.range_coder import MAX_BLOCK_IDS, CorruptBlockError, decode_block, encode_block, ids_checksum
 from tallyworks.operators.joins import broadcast_if_small
-from tallyworks.sources.folders import require_replaceable
-from tallyworks.sources.tables import write_table
 
 _PACKS = "part int, offset long, n_ids long, doc_ids array<long>, lengths array<long>, blocks array<binary>"
 _PLACES = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
-_BLOCKS_PER_PACK = 16
-
-# Packs are compressed already. Small row groups let many tasks share a file, each holding little of it at a time.
-_PACK_FILES = {"compression": "none", "parquet.enable.dictionary": False, "parquet.block.size": 8 << 20}
-
-# Enough to code about a thousand blocks side by side.
-_IDS_AT_ONCE = 4 << 20
+# Packs are large and compressed already. Small row groups let many tasks share a file, each holding little of it.
+_PACK_FILES = {
+    "compression": "none",
+    "parquet.enable.dictionary": False,
+    "parquet.block.size": 8 << 20,
+    "parquet.page.size.row.check.min": 1,
+}
 
 
 @dataclass(frozen=True)
 class TokenFormat:
-    """The id that ends each document, the ids per block, and about how much text goes into one file."""
+    """The id that ends each document, the most ids in a block, and about how much text goes into one file."""
 
     end_id: int
-    block_ids: int = 4096
+    block_ids: int = MAX_BLOCK_IDS
     text_bytes_per_file: int = 256 << 20
 
 
-def _compress(doc_ids: pa.Array, tokens: pa.ListArray, offset: int, form: TokenFormat) -> pa.RecordBatch:
-    """Packs of consecutive documents, the first of which starts at ``offset`` in its file."""
-    ids = np.insert(tokens.flatten().to_numpy(), np.cumsum(tokens.value_lengths()), form.end_id)
-    lengths = tokens.value_lengths().to_numpy().astype(np.int64) + 1
-    first_docs = np.array([0, *(docs.stop for docs in even_slices(lengths, _BLOCKS_PER_PACK * form.block_ids))])
-    first_ids = offsets_of(lengths)[first_docs]
-    packs = [np.split(run, range(form.block_ids, len(run), form.block_ids)) for run in np.split(ids, first_ids[1:-1])]
-    blocks = pa.array(encode_blocks(list(chain.from_iterable(packs))), pa.binary())
+def _stored_lengths(docs: pa.RecordBatch) -> np.ndarray:
+    return docs["ids"].value_lengths().to_numpy().astype(np.int64) + 1
+
+
+def _fill_blocks(batches: Iterable[pa.RecordBatch], block_ids: int) -> Iterator[pa.RecordBatch]:
+    """The same documents, as many at a time as fit into one block. A longer one comes alone."""
+    held = None
+    for batch in batches:
+        held = batch if held is None else pa.concat_batches([held, batch])
+        while (fitting := max(1, np.searchsorted(np.cumsum(_stored_lengths(held)), block_ids, "right"))) < len(held):
+            yield held[:fitting]
+            held = held[fitting:]
+    if held is not None:
+        yield held
+
+
+def _compress(docs: pa.RecordBatch, offset: int, form: TokenFormat) -> pa.RecordBatch:
+    """The pack of consecutive documents, the first of which starts at ``offset`` in its file."""
+    ids = np.insert(docs["ids"].flatten().to_numpy(), np.cumsum(docs["ids"].value_lengths()), form.end_id)
+    blocks = np.split(ids, range(form.block_ids, len(ids), form.block_ids))
     return pa.record_batch(
         {
-            "part": np.full(len(packs), TaskContext.get().partitionId(), np.int32),
-            "offset": offset + first_ids[:-1],
-            "n_ids": np.diff(first_ids),
-            "doc_ids": pa.ListArray.from_arrays(first_docs, doc_ids),
-            "lengths": pa.ListArray.from_arrays(first_docs, lengths),
-            "blocks": pa.ListArray.from_arrays(offsets_of([len(pack) for pack in packs]), blocks),
+            "part": pa.array([TaskContext.get().partitionId()], pa.int32()),
+            "offset": [offset],
+            "n_ids": [len(ids)],
+            "doc_ids": pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"]),
+            "lengths": [_stored_lengths(docs)],
+            "blocks": [list(map(encode_block, blocks))],
         }
     )
 
 
-def _expand(packs: pa.RecordBatch) -> pa.RecordBatch:
-    ids = np.concatenate(decode_blocks(byte_strings(packs["blocks"].flatten())))
-    lengths = packs["lengths"].flatten().to_numpy()
-    offsets, first_docs = offsets_of(lengths), offsets_of(packs["lengths"].value_lengths().to_numpy())
+def _expand(pack: pa.RecordBatch) -> pa.RecordBatch:
+    ids = np.concatenate(list(map(decode_block, byte_strings(pack["blocks"].flatten()))))
+    offsets = offsets_of(pack["lengths"].flatten().to_numpy())
     if offsets[-1] != len(ids):
         raise CorruptBlockError("The blocks do not hold as many ids as their documents have.")
-    shifts = packs["start"].to_numpy() - offsets[first_docs[:-1]]
     return pa.record_batch(
         {
-            "doc_id": packs["doc_ids"].flatten(),
-            "start": offsets[:-1] + shifts[owners(first_docs)],
-            "n_tokens": lengths,
+            "doc_id": pack["doc_ids"].flatten(),
+            "start": offsets[:-1] + pack["start"][0].as_py(),
+            "n_tokens": np.diff(offsets),
             "ids_crc32": np.fromiter(map(ids_checksum, np.split(ids, offsets[1:-1])), np.int64),
             "ids": pa.ListArray.from_arrays(offsets, ids),
         }
@@ -97,7 +104,7 @@ def _read_packs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, form: TokenFormat) -> None:
-    """Tokenize every row with a ``tokenizers`` JSON file, and store the ids in place of earlier ones in the folder.
+    """Tokenize every row with a ``tokenizers`` JSON file, and store the ids in a folder that holds none yet.
 
     A null or empty text is just the end id. Repeated rows are all written, next to each other; a hash of the text
     orders rows that share an id, and rows without one come last.
@@ -107,17 +114,16 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, form: T
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, written = CachedTokenizer(definition), 0
         encoded = (chunk.set_column(1, "ids", tokenizer.encode(chunk["text"])) for chunk in text_chunks(batches))
-        for batch in gathered(encoded, _IDS_AT_ONCE * pa.int32().byte_width):
-            packs = _compress(batch["doc_id"], batch["ids"], written, form)
-            written += packs["n_ids"].to_numpy().sum()
-            yield packs
+        for neighbours in _fill_blocks(encoded, form.block_ids):
+            pack = _compress(neighbours, written, form)
+            written += pack["n_ids"][0].as_py()
+            yield pack
 
-    require_replaceable(docs.sparkSession, f"{folder}/packs")
     packs = _in_file_order(docs, form.text_bytes_per_file).mapInArrow(write, _PACKS)
-    packs.write.options(**_PACK_FILES).parquet(f"{folder}/packs", "overwrite")
+    packs.write.options(**_PACK_FILES).parquet(f"{folder}/packs")
     parts = _read_packs(docs.sparkSession, folder).groupBy("part", "file").agg(F.sum("n_ids").alias("n_ids"))
     earlier = Window.orderBy("part").rangeBetween(Window.unboundedPreceding, -1)
-    write_table(parts.withColumn("before", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0))), f"{folder}/parts")
+    parts.withColumn("before", F.zeroifnull(F.sum("n_ids").over(earlier))).write.parquet(f"{folder}/parts")
 
 
 def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
@@ -128,13 +134,11 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in even_slices(batch["n_ids"].to_numpy(), _IDS_AT_ONCE):
-                documents = _expand(batch[rows])
-                yield documents if with_ids else documents.drop_columns("ids")
+        for documents in (_expand(batch.slice(row, 1)) for batch in batches for row in range(len(batch))):
+            yield documents if with_ids else documents.drop_columns("ids")
 
     parts = broadcast_if_small(spark.read.schema("file string, before long").parquet(f"{folder}/parts"))
     before = F.coalesce("before", F.raise_error(F.lit(f"The last write to {folder} did not finish.")))
     placed = _read_packs(spark, folder).join(parts, "file", "left").withColumn("start", before + F.col("offset"))
     schema = f"{_PLACES}, ids array<int>" if with_ids else _PLACES
-    return placed.select("start", "n_ids", "doc_ids", "lengths", "blocks").mapInArrow(read, schema)
+    return placed.select("start", "doc_ids", "lengths", "blocks").mapInArrow(read, schema)

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from tallyworks.llm import queries
 from tallyworks.llm.cached_tokenizer import CachedTokenizer
 from tallyworks.llm.corpus import tokenizer_file
-from tallyworks.llm.range_coder import MAX_BLOCK_IDS, MAX_ID, CorruptBlockError, decode_blocks, encode_blocks
+from tallyworks.llm.range_coder import MAX_BLOCK_IDS, MAX_ID, CorruptBlockError, decode_block, encode_block
 from tallyworks.llm.token_files import TokenFormat, read_token_files, write_token_files
 from tallyworks.sources.tables import write_table
 from tests.llm.support import ODD_DOCUMENTS, documents
@@ -33,18 +33,25 @@ def both_tokenizers(request):
 
 
 def bits_per_id(ids) -> float:
-    (block,) = encode_blocks([np.array(ids)])
-    assert decode_blocks([block])[0].tolist() == list(ids)
+    block = encode_block(np.array(ids))
+    assert np.array_equal(decode_block(block), ids)
     return 8 * len(block) / len(ids)
 
 
 @given(st.lists(st.lists(st.integers(0, 3) | st.integers(0, 70_000), min_size=1, max_size=300), max_size=5))
 @settings(deadline=None)
 def test_blocks_round_trip_and_do_not_depend_on_each_other(blocks):
-    together = encode_blocks([np.array(ids) for ids in blocks])
-    assert [ids.tolist() for ids in decode_blocks(together)] == blocks
-    assert [encode_blocks([np.array(ids)])[0] for ids in blocks] == together
-    assert [decode_blocks([block])[0].tolist() for block in together] == blocks
+    coded = [encode_block(np.array(ids)) for ids in blocks]
+    assert [encode_block(np.array(ids)) for ids in blocks[::-1]] == coded[::-1]
+    assert [decode_block(block).tolist() for block in coded[::-1]] == blocks[::-1]
+
+
+@pytest.mark.parametrize("length", [999, 1000, 1001, 2999, 300_001])
+def test_blocks_of_any_length_round_trip_through_their_lanes(length):
+    ids = np.minimum(np.random.default_rng(length).zipf(1.3, length), 50_000)
+    shares = np.unique_counts(ids).counts / length
+    entropy, naming_each_id_once = -shares @ np.log2(shares), 16 * len(shares) / length
+    assert bits_per_id(ids) < entropy + naming_each_id_once + 0.5
 
 
 def test_each_order_earns_its_place():
@@ -61,18 +68,19 @@ def test_each_order_earns_its_place():
 def test_the_limits_of_a_block():
     assert bits_per_id([0] * (MAX_BLOCK_IDS - 1) + [1]) < 0.1
     assert bits_per_id([MAX_ID, 0])
+    assert bits_per_id(np.arange(MAX_BLOCK_IDS)) < 22
     for ids in ([], [-1], [MAX_ID + 1], [0] * (MAX_BLOCK_IDS + 1)):
         with pytest.raises(ValueError):
-            encode_blocks([np.array(ids, int)])
+            encode_block(np.array(ids, int))
 
 
 def test_any_damage_to_a_block_is_noticed():
-    (block,) = encode_blocks([np.arange(40) % 7])
+    block = encode_block(np.arange(40) % 7)
     # Deliberately corrupted copies: each byte changed in turn, and each beginning.
     changed = [block[:at] + bytes([block[at] ^ 4]) + block[at + 1 :] for at in range(len(block))]
     for damaged in [*changed, *(block[:end] for end in range(len(block)))]:
         with pytest.raises(CorruptBlockError):
-            decode_blocks([block, damaged])
+            decode_block(damaged)
 
 
 @given(st.lists(st.lists(st.sampled_from([*"a'sé .,\n\t1東\u00a0\u0085\u2003😀", "<|endoftext|>"])).map("".join)))
@@ -100,6 +108,8 @@ def test_packs_from_a_write_that_was_stopped_are_refused(spark, tmp_path, tokeni
     write_table(spark.read.parquet(f"{tmp_path}/new/packs"), f"{tmp_path}/old/packs")
     with pytest.raises(PySparkException, match="did not finish"):
         read_token_files(spark, f"{tmp_path}/old").collect()
+    with pytest.raises(PySparkException, match="already exists"):
+        write_token_files(documents(spark, []), f"{tmp_path}/new", tokenizer_path, TokenFormat(end_id=2))
 
 
 def test_the_sample_corpus(spark, sample_dir, sample_documents, tokenizer_path):
