@@ -2,14 +2,13 @@
 
 import argparse
 import inspect
-import os
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.catalog import JOBS, STREAMS, all_queries
-from tallyworks.session import local_session
+from tallyworks.session import current_session
 from tallyworks.sources import imports
 from tallyworks.sources.csv_tables import write_csv
 from tallyworks.sources.schemas import SCHEMAS, declared_schema
@@ -58,14 +57,7 @@ def _describe() -> None:
         print(f"{title}:")
         for name, function in functions.items():
             summary = inspect.getdoc(function).splitlines()[0].replace("``", "")
-            print(f"  {name:<30}{summary}")
-
-
-def _session() -> SparkSession:
-    """The session that is active or that spark-submit has configured, or else one on all cores of this machine."""
-    if SparkSession.getActiveSession() or "PYSPARK_GATEWAY_PORT" in os.environ:
-        return SparkSession.builder.getOrCreate()
-    return local_session(os.cpu_count(), settings={"spark.log.level": "ERROR"})
+            print(f"  {name:<32} {summary}")
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -96,6 +88,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
         _describe()
         return
     try:
-        _run(_session(), args).show(truncate=60)
+        _run(current_session(), args).show(truncate=60)
     except (AnalysisException, FileExistsError) as error:
         raise SystemExit(f"tallyworks: {error}") from None

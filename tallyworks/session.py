@@ -1,5 +1,6 @@
 """A Spark session for running the library on one machine."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -24,3 +25,10 @@ def local_session(cores: int = 8, memory: str = "8g", settings: Mapping[str, str
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("tallyworks")
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+
+
+def current_session() -> SparkSession:
+    """The session that is active or that spark-submit has configured, or else one on all cores of this machine."""
+    if SparkSession.getActiveSession() or "PYSPARK_GATEWAY_PORT" in os.environ:
+        return SparkSession.builder.getOrCreate()
+    return local_session(os.cpu_count(), settings={"spark.log.level": "ERROR"})

@@ -34,7 +34,7 @@ def test_awkward_text_survives_a_csv_export(spark, tmp_path):
 
 
 def test_numbers_are_exported_as_plain_decimals_and_come_back_the_same(spark, tmp_path):
-    texts = ["12345678.0", "0.0004", "-0.0421", "0.0", "-0.00000000012345678901234567", "1" + "0" * 30 + ".0", ""]
+    texts = ["12345678.0", "0.0004", "-0.0421", "0.0", "-0.00000000012345678901234568", "1" + "0" * 30 + ".0", ""]
     rows = [(place, float(text) if text else None) for place, text in enumerate(texts)]
     exported = write_csv(literal_table(spark, rows, "place int, number double").coalesce(1), str(tmp_path))
     assert sorted(map(tuple, exported.collect())) == rows
