@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,11 +60,16 @@ STREAMS = {
 }
 
 
-def all_queries() -> dict[str, Query]:
-    """The public functions of the ``queries`` modules, domain by domain."""
+def queries_of(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions of some ``queries`` modules."""
     return {
         name: query
-        for module in (incidents, retail, dashboard, churn, forecast, quality, streams)
+        for module in modules
         for name, query in vars(module).items()
         if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def all_queries() -> dict[str, Query]:
+    """The business queries, domain by domain."""
+    return queries_of(incidents, retail, dashboard, churn, forecast, quality, streams)

@@ -9,17 +9,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyworks.plans.expected_sql import expected_sql
-from tallyworks.sources.schemas import SCHEMAS
 
 Rows = DataFrame | pa.Table | Iterable[tuple]
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
-        for table in SCHEMAS:
-            path = Path(data_dir) / f"{table}.parquet"
-            if path.exists():
-                database.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
+                database.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
         return pa.table(database.sql(statement))
 
 
