@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm.batches import CHUNK_BYTES, even_slices, text_chunks
@@ -33,6 +33,8 @@ _FOLDS = 5
 _THINNING_PASSES = 4
 _ROWS_PER_FITTING_TASK = 25_000
 
+_STORED_LEXICON = "terms array<string>, strengths array<tinyint>, base_rate double, has_trees boolean"
+
 # How far a term's share of toxic documents must surely lie from the overall share, on the way to 1.
 _EVIDENCE = {WEAK: 0.25, STRONG: 0.55}
 
@@ -65,6 +67,24 @@ class ToxicityModel:
     trees: GBTClassificationModel | None = None
     calibration: IsotonicRegressionModel | None = None
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a new folder, to score other corpora with it. It can be loaded once it is all there."""
+        if self.trees is not None:
+            self.trees.save(f"{folder}/trees")
+            self.calibration.save(f"{folder}/calibration")
+        row = self.lexicon.terms.to_pylist(), self.lexicon.strengths.ravel(), self.base_rate, self.trees is not None
+        literal_table(spark, [row], _STORED_LEXICON).write.parquet(f"{folder}/lexicon")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        """Read a stored model."""
+        row = spark.read.schema(_STORED_LEXICON).parquet(f"{folder}/lexicon").first()
+        lexicon = Lexicon(pa.array(row.terms, pa.string()), np.array(row.strengths, np.int8).reshape(-1, _FOLDS + 1))
+        if not row.has_trees:
+            return cls(lexicon, row.base_rate)
+        trees = GBTClassificationModel.load(f"{folder}/trees")
+        return cls(lexicon, row.base_rate, trees, IsotonicRegressionModel.load(f"{folder}/calibration"))
+
 
 def is_held_out() -> Column:
     """Whether a ``doc_id`` is in the fixed third whose labels are kept back for measuring the model."""
