@@ -55,6 +55,11 @@ class ShardSet:
         """One row per ``file``: its ``shard``, ``rows``, ``bytes``, and the ``first_slot`` that it holds."""
         return self.spark.read.schema(_MANIFEST).parquet(f"{self.folder}/manifest")
 
+    def sizes(self) -> DataFrame:
+        """The ``rows`` and ``bytes`` of each ``shard`` that holds any, in order."""
+        totals = (F.sum(name).alias(name) for name in ("rows", "bytes"))
+        return self.manifest().groupBy("shard").agg(*totals).orderBy("shard")
+
     def transfers(self) -> DataFrame:
         """What resharding moved to get here: ``bytes`` of a ``block``, from ``source`` to ``target``."""
         return self.spark.read.schema(_TRANSFERS).parquet(f"{self.folder}/transfers").drop("low", "high")

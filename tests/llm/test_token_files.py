@@ -91,9 +91,12 @@ def test_caching_by_word_does_not_change_the_ids(both_tokenizers, texts):
     assert cached.encode(pa.array(texts, pa.string())).to_pylist() == expected
 
 
-@pytest.mark.parametrize("rows", [[(5, "# the end id is a token too #"), *ODD_DOCUMENTS], []])
-def test_odd_rows_and_none_come_back_in_order(spark, tmp_path, tokenizer_path, rows):
-    write_token_files(documents(spark, rows), str(tmp_path), tokenizer_path, TokenFormat(end_id=2, block_ids=64))
+@pytest.mark.parametrize(
+    "rows, block_ids",
+    [([(5, "# the end id is a token too #"), *ODD_DOCUMENTS[:-1]], 64), (ODD_DOCUMENTS, 20_000), ([], 64)],
+)
+def test_odd_rows_and_none_come_back_in_order(spark, tmp_path, tokenizer_path, rows, block_ids):
+    write_token_files(documents(spark, rows), str(tmp_path), tokenizer_path, TokenFormat(2, block_ids))
     stored = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
     plain = Tokenizer.from_file(tokenizer_path)
     expected = [(doc_id, [*plain.encode(text or "", add_special_tokens=False).ids, 2]) for doc_id, text in rows]
