@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.llm.corpus import read_corpus_table, tokenizer_file
 from tallyworks.llm.decontamination import drop_contaminated
+from tallyworks.llm.jobs import run_stages
 from tallyworks.llm.queries import PIECE_MODEL
 from tallyworks.llm.secret_scan import mask_secrets
 from tallyworks.llm.simhash import SimHashConfig, drop_near_duplicates
 from tallyworks.llm.toxicity import drop_toxic, fit_toxicity, is_held_out
 from tallyworks.llm.unigram import encode_documents, load_model
 from tallyworks.sources.folders import scratch_folder
-from tallyworks.sources.tables import write_table
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +54,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each is stored under its name, by default in scratch space, and read back."""
-    output_dir = output_dir or scratch_folder(spark, "corpus")
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{output_dir}/{name}")
-    return docs
+    """Apply the stages to ``documents``. Each is stored as Parquet under its name, and read back for the next.
+
+    The folder is by default a new one in scratch space. Given that of a stopped run, the finished stages are skipped.
+    """
+    *_, encoded = run_stages(spark, STAGES, sf_dir, output_dir or scratch_folder(spark, "corpus")).values()
+    return encoded
