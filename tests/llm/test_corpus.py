@@ -10,7 +10,8 @@ from tests.support.plans import plan_of
 
 
 def test_the_training_sample_keeps_its_bound_whatever_the_partitions(spark):
-    rows, labels = spark.range(3000).toDF("doc_id"), spark.range(1000, 9000).selectExpr("id AS doc_id", "id % 2 AS toxic")
+    rows = spark.range(3000).toDF("doc_id")
+    labels = spark.range(1000, 9000).selectExpr("id AS doc_id", "id % 2 AS toxic")
     one, other = (corpus.labelled_sample(rows.repartition(n), labels, "toxic", 100).collect() for n in (1, 5))
     assert len(one) == 100 and set(one) == set(other)
     assert all(row.label == row.doc_id % 2 for row in one)
