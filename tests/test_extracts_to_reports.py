@@ -49,7 +49,8 @@ def test_the_retail_reports_put_the_extracts_before_the_flat_file(spark, awkward
         retail_jobs.report_from_extracts(spark, data_dir, output)
     cells = retail_jobs.report_from_extracts(spark, data_dir, output)
 
-    extracted = spark.read.parquet(f"{output}/extracts/order_lines").sort("file_name", "record_no").toArrow().to_pylist()
+    typed = spark.read.parquet(f"{output}/extracts/order_lines")
+    extracted = typed.sort("file_name", "record_no").toArrow().to_pylist()
     for line in extracted:
         line |= {name: line[name] and line[name].strftime("%m/%d/%Y") for name in ("order_date", "ship_date")}
     renumbered = [{**line, "row_id": number} for number, line in enumerate(extracted + flat)]
@@ -76,8 +77,9 @@ def test_the_forecast_takes_early_months_and_their_rates_from_workbooks(spark, t
 
     # The last file is deliberately damaged.
     files = {"B.xlsx": book(early[:31]), "a.xlsx": book(early[31:]), "c.xlsx": b"not a workbook"}
-    add_file(tmp_path, "housing_workbooks", [{"file_name": name, "content": content} for name, content in files.items()])
-    unified = forecast_jobs.forecast_from_extracts(spark, add_file(tmp_path, "housing_months", later), f"{tmp_path}/out")
+    add_file(tmp_path, "housing_workbooks", [{"file_name": name, "content": data} for name, data in files.items()])
+    data_dir = add_file(tmp_path, "housing_months", later)
+    unified = forecast_jobs.forecast_from_extracts(spark, data_dir, f"{tmp_path}/out")
 
     renumbered = [{**row, "row_id": number} for number, row in enumerate(early + later)]
     merged_dir = add_file(tmp_path / "merged", "housing_months", renumbered)
@@ -89,7 +91,7 @@ def test_the_forecast_takes_early_months_and_their_rates_from_workbooks(spark, t
 def test_tracking_holds_the_earlier_forecast_against_revised_actuals(spark, tmp_path):
     returns = short_returns(44)
     last = [row for row in returns if row["report_month"] == month_text(43)]
-    updates = [{**row, "report_month": month_text(month), "completions": "90"} for month in (43, 44, 45) for row in last]
+    updates = [{**row, "report_month": month_text(n), "completions": "90"} for n in (43, 44, 45) for row in last]
     add_file(tmp_path, "housing_updates", [{**row, "update_id": n, "release_no": 1} for n, row in enumerate(updates)])
     data_dir, output = add_file(tmp_path, "housing_months", returns), f"{tmp_path}/output"
     with stopped_at("forecast_tracking"):
