@@ -1,7 +1,7 @@
 """Arrow and NumPy helpers for the code that runs inside tasks. Ragged data is a flat array and its offsets."""
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +68,12 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         yield held
 
 
+def streamed_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[Iterator[pa.RecordBatch]]:
+    """For each value of a sorted numeric key, its rows in pieces of at most a batch. Groups may be of any size."""
+    pieces = (batch[start:end] for batch in batches for start, end in pairwise(run_offsets(batch[key].to_numpy())))
+    return (group for _, group in groupby(pieces, lambda piece: piece[key][0].as_py()))
+
+
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null texts end to end, and their offsets."""
     texts = texts.cast(pa.large_binary())

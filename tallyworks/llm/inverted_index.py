@@ -6,12 +6,13 @@ postings of the commonest word are spread over all segments instead of meeting i
 
 A search joins the phrases' terms with the index, and sends each phrase only to the segments that hold its rarest
 term. There, that term's positions less its offset in the phrase are the candidate starts, and the other lists thin
-them out, again from the rarest on.
+them out, again from the rarest on. A task holds one segment's lists while that segment's phrases stream past them.
 """
 
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +21,12 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm.batches import even_slices, offsets_of, owners, ranges, split_words, text_chunks
+from tallyworks.llm.batches import even_slices, offsets_of, owners, ranges, split_words, streamed_groups, text_chunks
 from tallyworks.llm.corpus import KEY, join_side, keyed_texts
 from tallyworks.sources.folders import require_replaceable
 from tallyworks.sources.tables import checkpoint
 
 SEGMENT_BYTES = 8 << 20
-PHRASES_PER_TASK = 50_000
 
 _CANDIDATES_AT_ONCE = 1 << 20
 
@@ -70,13 +70,38 @@ def _invert(segment: int, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 class _Segment:
     """Some posting lists of one segment as a single sorted array of ``list number << 32 | position``."""
 
-    def __init__(self, gaps: pa.ListArray):
+    def __init__(self, lists: pa.RecordBatch):
+        self.terms, gaps = lists["term"], lists["gaps"]
         self.sizes = gaps.value_lengths().to_numpy().astype(np.int64)
         self.offsets = offsets_of(self.sizes)
         totals = offsets_of(gaps.flatten().to_numpy())
         shifts = (np.arange(len(gaps)) << 32) - totals[self.offsets[:-1]]
         self.postings = np.append(totals[1:] + np.repeat(shifts, self.sizes), len(gaps) << 32)
 
+        directory = pc.index(self.terms, _DIRECTORY).as_py()
+        self.documents = pa.record_batch({name: lists[name][directory].values for name in KEY})
+        self.doc_offsets = np.append(0, self.positions(np.array([directory])))
+
+    def search(self, phrases: pa.Array, slop: int) -> Iterator[pa.RecordBatch]:
+        """Rows of ``_MATCHES``, a bounded number at a time."""
+        words = pc.split_pattern(phrases, " ")
+        terms = pc.index_in(words.flatten(), self.terms).fill_null(-1).to_numpy().astype(np.int64)
+        lengths = words.value_lengths().to_numpy()
+        for length in np.unique(lengths):
+            numbers = np.flatnonzero(lengths == length)
+            matrix = terms[offsets_of(lengths)[numbers, None] + np.arange(length)]
+            complete = (matrix >= 0).all(axis=1)
+            for found in self.find(matrix[complete], slop):
+                yield self._in_documents(phrases.take(numbers[complete][found[:, 0]]), length, *found.T[1:])
+
+    def _in_documents(self, phrases: pa.Array, length: int, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+        """The matches that end in the document where they start, with their words counted from its beginning."""
+        doc = np.searchsorted(self.doc_offsets, start, side="right") - 1
+        places = [start - self.doc_offsets[doc], end - self.doc_offsets[doc], end - start - length]
+        columns = [*self.documents.take(doc).columns, phrases, *places]
+        matches = pa.record_batch(columns, [*KEY, "phrase", "start", "end", "extra_words"])
+        return matches.filter(end <= self.doc_offsets[doc + 1])
+
     def positions(self, terms: np.ndarray) -> np.ndarray:
         """The lists of the terms, end to end."""
         return self.postings[ranges(self.offsets[terms], self.sizes[terms])] & 0xFFFFFFFF
@@ -112,31 +137,16 @@ class _Segment:
         return np.column_stack((phrase, start, end))
 
 
-def _search_segment(probes: pa.Table, lists: pa.Table, slop: int) -> pa.Table:
-    segment, directory = _Segment(lists["gaps"].combine_chunks()), pc.index(lists["term"], _DIRECTORY).as_py()
-    phrases = probes["phrase"].combine_chunks()
-    words = pc.split_pattern(phrases, " ")
-    terms = pc.index_in(words.flatten(), lists["term"].combine_chunks()).fill_null(-1).to_numpy().astype(np.int64)
-    lengths = words.value_lengths().to_numpy()
-
-    found = [np.empty((0, 3), np.int64)]
-    for length in np.unique(lengths):
-        numbers = np.flatnonzero(lengths == length)
-        matrix = terms[offsets_of(lengths)[numbers, None] + np.arange(length)]
-        complete = (matrix >= 0).all(axis=1)
-        for rows in segment.find(matrix[complete], slop):
-            found.append(np.column_stack((numbers[complete][rows[:, 0]], rows[:, 1:])))
-    phrase, start, end = np.concatenate(found).T
-
-    doc_offsets = np.append(0, segment.positions(np.array([directory])))
-    doc = np.searchsorted(doc_offsets, start, side="right") - 1
-    matches = {name: lists[name][directory].values.take(doc) for name in KEY} | {
-        "phrase": phrases.take(phrase),
-        "start": start - doc_offsets[doc],
-        "end": end - doc_offsets[doc],
-        "extra_words": end - start - lengths[phrase],
-    }
-    return pa.table(matches).filter(end <= doc_offsets[doc + 1])
+def _search_segments(batches: Iterator[pa.RecordBatch], slop: int) -> Iterator[pa.RecordBatch]:
+    """The matches among rows that come by segment: first its posting lists, which have no phrase, then its phrases."""
+    for pieces in streamed_groups(batches, "segment"):
+        lists, segment = [], None
+        for piece in pieces:
+            if list_count := piece["phrase"].null_count:
+                lists.append(piece[:list_count])
+            if list_count < len(piece):
+                segment = segment or _Segment(pa.concat_batches(lists))
+                yield from segment.search(piece["phrase"][list_count:], slop)
 
 
 @dataclass(frozen=True)
@@ -155,7 +165,7 @@ class PositionalIndex:
         listed = self.postings().where(F.col("term") == _DIRECTORY).select(F.inline(F.arrays_zip(*KEY, "gaps")))
         return listed.select(*KEY, F.col("gaps").cast("long").alias("n_words"))
 
-    def search(self, phrases: DataFrame, slop: int = 0, phrases_per_task: int = PHRASES_PER_TASK) -> DataFrame:
+    def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """Every occurrence of each ``phrase``, which is some of ``words_of`` a text, joined by single spaces.
 
         A match is the phrase's words in order, within one document, with at most ``slop`` other words among them.
@@ -163,30 +173,25 @@ class PositionalIndex:
         ``extra_words``, which is 0 for an exact match. A phrase that is null or empty matches nothing, one that is
         listed twice counts once, and a row that was indexed twice matches twice.
 
-        The phrases are dealt into batches, so a task holds one segment and one batch however many there are.
+        Each posting list goes to one task, once, and that task's memory does not grow with the number of phrases.
         """
-        phrases = checkpoint(phrases.select("phrase").where(~F.array_contains(F.split("phrase", " "), "")).distinct())
-        batches = -(-phrases.count() // phrases_per_task)
-        batch = F.pmod(F.xxhash64("phrase"), F.lit(max(batches, 1))).alias("batch")
-        terms = phrases.select("phrase", batch, F.explode(F.array_append(F.split("phrase", " "), _DIRECTORY)))
-        terms = terms.select("phrase", "batch", F.xxhash64("col").alias("term_hash"))
+        words = F.split("phrase", " ")
+        phrases = checkpoint(phrases.select("phrase").where(~F.array_contains(words, "")).distinct())
 
         # Terms are joined by their hash, which has a fixed width. The tasks compare the terms themselves.
-        wanted = join_side(terms.select("batch", "term_hash").distinct())
-        lists = self.postings().withColumn("term_hash", F.xxhash64("term")).join(wanted, "term_hash")
-        holders = checkpoint(lists.select("batch", "term_hash", "segment", "count"))
-        frequency = checkpoint(holders.groupBy("batch", "term_hash").agg(F.sum("count").alias("frequency")))
-        words = terms.where(F.col("term_hash") != F.xxhash64(F.lit(_DIRECTORY)))
-        rated = words.join(frequency, ["batch", "term_hash"], "left").fillna({"frequency": 0})
-        rarest = rated.groupBy("phrase", "batch").agg(F.min_by("term_hash", "frequency").alias("term_hash"))
-        probes = rarest.join(holders, ["batch", "term_hash"]).select("segment", "batch", "phrase")
-
-        def search_segment(probes_of_segment: pa.Table, lists_of_segment: pa.Table) -> pa.Table:
-            return _search_segment(probes_of_segment, lists_of_segment, slop)
-
-        asked = probes.toDF("asked_segment", "asked_batch", "phrase").groupBy("asked_segment", "asked_batch")
-        held = lists.select("segment", "batch", "term", "gaps", *KEY).groupBy("segment", "batch")
-        return asked.cogroup(held).applyInArrow(search_segment, _MATCHES)
+        term_hash = F.xxhash64("term").alias("term_hash")
+        terms = phrases.withColumn("term", F.explode(F.array_append(words, _DIRECTORY))).select("*", term_hash)
+        wanted = join_side(terms.select("term_hash").distinct())
+        lists = self.postings().select("*", term_hash).join(wanted, "term_hash", "left_semi")
+        holders = checkpoint(lists.select("term_hash", "segment", "count"))
+        frequency = checkpoint(holders.groupBy("term_hash").agg(F.sum("count").alias("frequency")))
+        rated = terms.where(F.col("term") != _DIRECTORY).join(frequency, "term_hash", "left").fillna({"frequency": 0})
+        rarest = rated.groupBy("phrase").agg(F.min_by("term_hash", "frequency").alias("term_hash"))
+        probes = rarest.join(holders, "term_hash").select("segment", "phrase")
+
+        together = lists.drop("term_hash", "count").unionByName(probes, allowMissingColumns=True)
+        in_order = together.repartition("segment").sortWithinPartitions("segment", F.col("phrase").isNotNull())
+        return in_order.mapInArrow(partial(_search_segments, slop=slop), _MATCHES)
 
 
 def build_index(docs: DataFrame, folder: str, segment_bytes: int = SEGMENT_BYTES) -> PositionalIndex:

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tallyworks.llm import queries
+from tallyworks.llm import corpus, queries
 from tallyworks.llm.corpus import read_corpus_table
 from tallyworks.llm.decontamination import contamination, drop_contaminated, index_documents
 from tallyworks.llm.inverted_index import build_index
@@ -60,9 +60,9 @@ def benchmark(spark, items):
     return literal_table(spark, items, "item_id long, text string")
 
 
-@pytest.mark.parametrize("slop", [0, 2])
-def test_search_finds_every_match_across_segments_and_batches(spark, tmp_path, slop):
-    draw = random.Random(slop)
+@pytest.mark.parametrize("slop, batch_rows", [(0, 4), (2, 4), (2, 100)])
+def test_search_finds_every_match_across_segments_and_batches(spark, tmp_path, slop, batch_rows):
+    spark, draw = spark.newSession(), random.Random(slop)
     texts = {n: draw.choices("abcde", [9, 5, 3, 2, 1], k=draw.randint(0, 30)) for n in range(60)}
     phrases = {" ".join(draw.choices("abcdez", k=draw.randint(1, 4))) for _ in range(60)}
     docs = documents(spark, [(n, " ".join(text)) for n, text in texts.items()])
@@ -75,8 +75,17 @@ def test_search_finds_every_match_across_segments_and_batches(spark, tmp_path, s
         for start in range(len(text))
         if (end := slow_match_end(text, phrase.split(), start, slop))
     )
-    found = index.search(asked, slop, phrases_per_task=20)
-    assert bag(found, "doc_id", "phrase", "start", "end", "extra_words") == expected
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    assert bag(index.search(asked, slop), "doc_id", "phrase", "start", "end", "extra_words") == expected
+
+
+def test_a_large_benchmark_whose_terms_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", 0)
+    items = [(n, f"the {prose(n, 300)}") for n in range(400)]
+    rows = [(n, f"{prose(1000 + n, 40)} the {prose(n, n % 20)}") for n in range(0, 400, 3)]
+    report = contamination(index_documents(documents(spark, rows)), benchmark(spark, items)).collect()
+    found = [(row.doc_id, row.n_words, row.n_hit, tuple(row.item_ids)) for row in report]
+    assert sorted(found) == slow_report(rows, items)
 
 
 def test_the_report_on_odd_documents_and_items(spark):
