@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tallyworks.llm.batches import CHUNK_BYTES, even_slices, offsets_of, ranges, raw_bytes, sums, text_chunks
+from tallyworks.llm.batches import CHUNK_BYTES, even_slices, offsets_of, owners, ranges, raw_bytes, sums, text_chunks
 from tallyworks.llm.corpus import keyed_texts
 from tallyworks.llm.double_array import DoubleArrayTrie
 from tallyworks.llm.word_encoder import WordEncoder
@@ -26,12 +26,16 @@ WHITESPACE_MARKER = "▁"
 UNKNOWN_PENALTY = 10.0
 UNKNOWN_TEXT = " ⁇ "
 
+# Spare spaces and the characters below the surrogates. A model that leaves this as it is needs no normaliser.
+_NORMALISER_PROBE = "a  " + "".join(map(chr, range(1, 0xD800))).replace(WHITESPACE_MARKER, "") + " "
+
 
 @dataclass(frozen=True)
 class UnigramModel:
     """A vocabulary by id. ``surfaces`` are the bytes that pieces stand for, with a space for each whitespace marker.
 
     Matching on those, and not on marked text, sends a marker in the text itself to byte fallback, so it survives.
+    Without byte fallback, all ``byte_ids`` are the unknown id. Only a model that rewrites texts has a ``normaliser``.
     """
 
     trie: DoubleArrayTrie
@@ -42,6 +46,7 @@ class UnigramModel:
     unknown_id: int
     adds_space: bool
     pieces_cross_words: bool
+    normaliser: SentencePieceProcessor | None
 
     def word_encoder(self) -> WordEncoder:
         """A fresh memory of the words encoded so far."""
@@ -49,9 +54,8 @@ class UnigramModel:
 
     def encode(self, texts: pa.Array, seen: WordEncoder | None = None) -> pa.ListArray:
         """The ids of each non-null text. Batches that share a ``word_encoder`` search each word only once."""
-        if self.adds_space:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
-        return (seen or self.word_encoder()).encode(texts)
+        ids = (seen or self.word_encoder()).encode(self._normalised(texts))
+        return self._with_unknowns_merged(ids) if self.unknown_id in self.byte_ids else ids
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each non-null list of ids stands for."""
@@ -63,6 +67,20 @@ class UnigramModel:
             return joined
         return pc.if_else(pc.starts_with(joined, " "), pc.binary_replace_slice(joined, 0, 1, ""), joined)
 
+    def _normalised(self, texts: pa.Array) -> pa.Array:
+        if self.normaliser is not None:
+            marked = pa.array(map(self.normaliser.normalize, texts.to_pylist()), pa.large_string())
+            return pc.replace_substring(marked, WHITESPACE_MARKER, " ")
+        if self.adds_space:
+            return pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+        return texts
+
+    def _with_unknowns_merged(self, ids: pa.ListArray) -> pa.ListArray:
+        flat, offsets = ids.flatten().to_numpy(), offsets_of(ids.value_lengths().to_numpy())
+        unknown, kept = flat == self.unknown_id, np.ones(len(flat), bool)
+        kept[1:] = ~(unknown[1:] & unknown[:-1]) | (np.diff(owners(offsets)) != 0)
+        return pa.ListArray.from_arrays(offsets_of(kept)[offsets], flat[kept])
+
     def _opens_word(self, data: np.ndarray) -> np.ndarray:
         is_space = data == ord(" ")
         return is_space[1:] & ~is_space[:-1] & (not self.pieces_cross_words)
@@ -128,7 +146,10 @@ def _log_scores(stored: np.ndarray) -> np.ndarray:
 
 
 def load_model(path: str) -> UnigramModel:
-    """Read a SentencePiece model file that has byte fallback and leaves texts unnormalised.
+    """Read a SentencePiece model file.
+
+    Texts survive a round trip if the model has byte fallback and does not normalise. Otherwise the file's own rules
+    rewrite them first, and each run of characters without a piece becomes one unknown id.
 
     A model that was trained by merging pairs can be read too. Its ids then decode as usual, but the pieces that are
     chosen are those of the Unigram rule and not those of the merges.
@@ -136,10 +157,7 @@ def load_model(path: str) -> UnigramModel:
     file = SentencePieceProcessor(model_file=path)
     pieces = [file.id_to_piece(number) for number in range(file.get_piece_size())]
     byte_ids = np.array([file.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
-    probe = "Aﬁ  b\t"
-    normalised = file.normalize(probe).replace(WHITESPACE_MARKER, " ")
-    if file.unk_id() in byte_ids or normalised.removeprefix(" ") != probe:
-        raise ValueError(f"{path} is not lossless: it lacks byte fallback or rewrites texts.")
+    normalised = file.normalize(_NORMALISER_PROBE).replace(WHITESPACE_MARKER, " ")
 
     surfaces = [piece.replace(WHITESPACE_MARKER, " ").encode() for piece in pieces]
     special = (file.is_control, file.is_unknown, file.is_unused, file.is_byte)
@@ -159,8 +177,9 @@ def load_model(path: str) -> UnigramModel:
         lengths=lengths,
         byte_ids=byte_ids,
         unknown_id=file.unk_id(),
-        adds_space=normalised != probe,
+        adds_space=normalised.startswith(" "),
         pieces_cross_words=any(b" " in surfaces[number].lstrip(b" ") for number in ordinary),
+        normaliser=None if normalised.removeprefix(" ") == _NORMALISER_PROBE else file,
     )
 
 
@@ -172,6 +191,7 @@ def encode_documents(docs: DataFrame, model: UnigramModel) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_byte, seen = np.isin(np.arange(len(model.surfaces)), model.byte_ids), model.word_encoder()
+        is_byte[model.unknown_id] = False
         for chunk in text_chunks(batches):
             ids = model.encode(chunk["text"], seen)
             offsets = ids.offsets.to_numpy().astype(np.int64)

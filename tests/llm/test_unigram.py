@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from tallyworks.llm import queries, word_encoder
 from tallyworks.llm.corpus import tokenizer_file
@@ -27,11 +27,14 @@ def library():
     return SentencePieceProcessor(model_file=tokenizer_file(queries.PIECE_MODEL))
 
 
-def write_unigram_model(path, scores: dict[str, float], byte_fallback: bool = True) -> str:
+def write_unigram_model(path, scores: dict[str, float], byte_fallback: bool = True, rules: str = "identity") -> str:
     """A made-up Unigram model, spelled out in the protocol buffer format of SentencePiece."""
 
+    def varint(number: int) -> bytes:
+        return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + varint(number >> 7)
+
     def message(field: int, body: bytes) -> bytes:
-        return bytes([field << 3 | 2, len(body)]) + body
+        return bytes([field << 3 | 2]) + varint(len(body)) + body
 
     def piece(text: str, score: float, kind: int) -> bytes:
         return message(1, message(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind]))
@@ -40,7 +43,8 @@ def write_unigram_model(path, scores: dict[str, float], byte_fallback: bool = Tr
     pieces += [piece(f"<0x{byte:02X}>", 0, 6) for byte in range(256 * byte_fallback)]
     pieces += [piece(text, score, 1) for text, score in scores.items()]
     trainer = message(2, b"\x18\x01\x98\x02" + bytes([byte_fallback]))
-    normalizer = message(3, message(1, b"identity") + b"\x18\x01\x20\x00")
+    spaces = b"\x18\x01\x20" + bytes([rules != "identity"]) + b"\x28\x01"
+    normalizer = message(3, SentencePieceNormalizer(rule_name=rules).serialized_normalizer_spec() + spaces)
     path.write_bytes(b"".join(pieces) + trainer + normalizer)
     return str(path)
 
@@ -57,18 +61,30 @@ def test_the_trie_finds_exactly_the_keys_at_every_position(keys, data):
 
 
 @pytest.mark.parametrize("alphabet", ["abé", "abé▁"])
-def test_ids_equal_those_of_the_library_on_a_unigram_model(tmp_path, alphabet):
+@pytest.mark.parametrize("byte_fallback", [True, False])
+@pytest.mark.parametrize("rules", ["identity", "nmt_nfkc", "nmt_nfkc_cf"])
+def test_ids_and_texts_equal_those_of_the_library_on_a_unigram_model(tmp_path, alphabet, byte_fallback, rules):
     draw = random.Random(1)
     pieces = {draw.choice(["", "▁"]) + "".join(draw.choices(alphabet, k=draw.randint(1, 4))) for _ in range(70)}
     scores = {piece: -draw.randint(1, 40) / 4 for piece in sorted(pieces | {"▁"})}
-    path = write_unigram_model(tmp_path / "unigram.model", scores)
-    texts = ["".join(draw.choices("aabbé  ж\n", k=draw.randint(0, 40))) for _ in range(500)]
-    assert load_model(path).encode(pa.array(texts)).to_pylist() == SentencePieceProcessor(path).encode(texts)
-
-
-def test_a_model_without_byte_fallback_is_refused(tmp_path):
-    with pytest.raises(ValueError, match="not lossless"):
-        load_model(write_unigram_model(tmp_path / "lossy.model", {"a": -1.5}, byte_fallback=False))
+    path = write_unigram_model(tmp_path / "unigram.model", scores, byte_fallback, rules)
+    letters = ("aabbé  ж\n", "aabbeé  жж\nAＢ\u0301")
+    texts = ["".join(draw.choices(some, k=draw.randint(0, 40))) for some in letters for _ in range(500)]
+    own, library = load_model(path), SentencePieceProcessor(path)
+    ids = own.encode(pa.array(texts))
+    assert ids.to_pylist() == library.encode(texts)
+    assert own.decode(ids).cast(pa.string()).to_pylist() == list(map(library.decode, ids.to_pylist()))
+
+
+def test_a_lossy_model_tells_which_texts_do_not_survive(spark, tmp_path):
+    lossy = load_model(write_unigram_model(tmp_path / "lossy.model", {"▁": -2.5, "a": -1.5}, False, "nmt_nfkc"))
+    encoded = encode_documents(documents(spark, [(1, "a a"), (2, "ａ\t a"), (3, "aжж"), (4, None)]), lossy)
+    assert {row.doc_id: (row.ids, row.n_byte_tokens, row.round_trip) for row in encoded.collect()} == {
+        1: ([3, 4, 3, 4], 0, True),
+        2: ([3, 4, 3, 4], 0, False),
+        3: ([3, 4, 0], 0, False),
+        4: ([], 0, True),
+    }
 
 
 def test_no_other_cut_scores_higher(model, library):
