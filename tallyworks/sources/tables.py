@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tallyworks.sources.folders import is_complete, require_replaceable, scratch_root, short_lived_folder
 from tallyworks.sources.schemas import SCHEMAS
 
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# The write option that leaves the mark for which ``is_complete`` looks, whatever the cluster's default.
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,7 +29,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def write_table(rows: DataFrame, folder: str, partition_by: list[str] | None = None) -> DataFrame:
     """Store the rows in place of any earlier table in the folder, and return the stored copy."""
     require_replaceable(rows.sparkSession, folder)
-    rows.write.mode("overwrite").option(_MARK_SUCCESS, "true").parquet(folder, partitionBy=partition_by)
+    rows.write.mode("overwrite").option(MARK_SUCCESS, "true").parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
