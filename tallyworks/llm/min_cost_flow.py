@@ -28,10 +28,25 @@ def _cheapest_paths(costs: np.ndarray, flow: np.ndarray, has_supply: np.ndarray)
     return to_sink, before_sink, before_source
 
 
+def _fill_direct_edges(price: int, costs: np.ndarray, flow: np.ndarray, left: np.ndarray, room: np.ndarray) -> bool:
+    """Send all that fits over the edges of one price, and tell whether that was anything."""
+    unplaced = left.sum()
+    for source in np.flatnonzero(left):
+        sinks = np.flatnonzero((costs[source] == price) & (room > 0))
+        amounts = np.diff(np.minimum(np.cumsum(room[sinks]), left[source]), prepend=0)
+        flow[source, sinks] += amounts
+        room[sinks] -= amounts
+        left[source] -= amounts.sum()
+    return left.sum() < unplaced
+
+
 def min_cost_flow(supplies: np.ndarray, capacities: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """How much each source sends to each sink, so that all supply is placed at the least total cost.
 
     ``costs[source, sink]`` is the price of one unit. All inputs are whole numbers that are not negative.
+
+    Paths never get cheaper, so every direct edge at the price of the cheapest path is filled after the same search.
+    With a few tiers of prices, such as same shard, same rack and elsewhere, that leaves about one search per tier.
     """
     left, room, costs = (np.array(values, np.int64) for values in (supplies, capacities, costs))
     if left.sum() > room.sum():
@@ -42,6 +57,8 @@ def min_cost_flow(supplies: np.ndarray, capacities: np.ndarray, costs: np.ndarra
     while left.any():
         to_sink, before_sink, before_source = _cheapest_paths(costs, flow, left > 0)
         sinks = [np.where(room > 0, to_sink, _UNREACHED).argmin()]
+        if _fill_direct_edges(to_sink[sinks[0]], costs, flow, left, room):
+            continue
         while (earlier := before_source[before_sink[sinks[-1]]]) >= 0:
             sinks.append(earlier)
         sources = before_sink[sinks]

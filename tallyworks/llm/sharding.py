@@ -169,10 +169,10 @@ def fit_blocks(blocks: pd.DataFrame, flow: np.ndarray, capacities: np.ndarray, s
     for source, block, rows, size in in_turn[["source", "block", "rows", "bytes"]].itertuples(index=False):
         quota, left = quotas[source], size
         while left:
-            fits = room >= left
-            if source < len(room) and fits[source] and 2 * quota[source] >= left:
+            if source < len(room) and room[source] >= left and 2 * quota[source] >= left:
                 target = source
             else:
+                fits = room >= left
                 target = np.where(fits, quota, -np.inf).argmax() if fits.any() else room.argmax()
             piece = left if rows == 1 or left - room[target] <= allowance else room[target]
             yield block, source, target, (size - left) / size, (size - left + piece) / size, piece

@@ -2,12 +2,14 @@
 
 from collections import Counter, defaultdict
 from itertools import product
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyworks.llm import min_cost_flow as solver
 from tallyworks.llm.min_cost_flow import min_cost_flow
 from tallyworks.llm.sharding import ShardConfig, reshard, write_shards
 from tests.llm.support import ODD_DOCUMENTS, assert_keeps, documents, prose
@@ -49,6 +51,15 @@ def test_no_placement_is_cheaper_than_the_flow(supplies, prices):
     assert (flow * costs).sum() == min(sum(costs[pair] for pair in zip(units, to)) for to in fitting)
 
 
+def test_a_thousand_shards_move_only_their_surplus_after_two_searches(monkeypatch):
+    monkeypatch.setattr(solver, "_cheapest_paths", search := Mock(wraps=solver._cheapest_paths))
+    supplies, capacity = np.random.default_rng(0).integers(5 * 10**9, 12 * 10**9, 1000), 8 * 10**9
+    flow = min_cost_flow(supplies, [capacity] * 1200, 1 - np.eye(1000, 1200))
+    assert flow.sum(axis=1).tolist() == supplies.tolist() and flow.sum(axis=0).max() <= capacity
+    assert flow.diagonal().tolist() == np.minimum(supplies, capacity).tolist()
+    assert search.call_count == 2
+
+
 def test_growing_moves_only_the_surplus_and_keeps_the_other_files(spark, tmp_path, three_shards):
     grown = reshard(three_shards, str(tmp_path), 4)
     stored = read_checked(grown, documents(spark, EVEN_ROWS), EVEN_ROWS)
