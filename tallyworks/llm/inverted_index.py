@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.batches import even_slices, offsets_of, owners, ranges, split_words, streamed_groups, text_chunks
 from tallyworks.llm.corpus import KEY, join_side, keyed_texts
-from tallyworks.sources.folders import require_replaceable
-from tallyworks.sources.tables import checkpoint
+from tallyworks.sources.folders import is_complete
+from tallyworks.sources.tables import MARK_SUCCESS, checkpoint
 
 SEGMENT_BYTES = 8 << 20
 
@@ -157,7 +157,9 @@ class PositionalIndex:
     folder: str
 
     def postings(self) -> DataFrame:
-        """The stored rows."""
+        """The stored rows. An index whose write was stopped is refused, because searching it would miss matches."""
+        if not is_complete(self.spark, self.folder):
+            raise FileNotFoundError(f"{self.folder} holds no finished index.")
         return self.spark.read.schema(_POSTINGS).parquet(self.folder)
 
     def documents(self) -> DataFrame:
@@ -195,13 +197,13 @@ class PositionalIndex:
 
 
 def build_index(docs: DataFrame, folder: str, segment_bytes: int = SEGMENT_BYTES) -> PositionalIndex:
-    """Index every word of every row, in place of any earlier index in the folder. A null text has no words."""
+    """Index every word of every row, into a folder that does not exist yet. A null text has no words."""
 
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_segment = TaskContext.get().partitionId() << 32
         for segment, chunk in enumerate(text_chunks(batches, segment_bytes), first_segment):
             yield from _invert(segment, chunk)
 
-    require_replaceable(docs.sparkSession, folder)
-    keyed_texts(docs).mapInArrow(invert, _POSTINGS).write.parquet(folder, "overwrite", compression="zstd")
+    postings = keyed_texts(docs).mapInArrow(invert, _POSTINGS)
+    postings.write.option(MARK_SUCCESS, "true").parquet(folder, compression="zstd")
     return PositionalIndex(docs.sparkSession, folder)

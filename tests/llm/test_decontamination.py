@@ -6,11 +6,12 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tallyworks.llm import corpus, queries
 from tallyworks.llm.corpus import read_corpus_table
 from tallyworks.llm.decontamination import contamination, drop_contaminated, index_documents
-from tallyworks.llm.inverted_index import build_index
+from tallyworks.llm.inverted_index import PositionalIndex, build_index
 from tallyworks.operators.rows import literal_table
 from tests.llm.support import ODD_DOCUMENTS, assert_keeps, bag, documents, prose
 
@@ -66,7 +67,7 @@ def test_search_finds_every_match_across_segments_and_batches(spark, tmp_path, s
     texts = {n: draw.choices("abcde", [9, 5, 3, 2, 1], k=draw.randint(0, 30)) for n in range(60)}
     phrases = {" ".join(draw.choices("abcdez", k=draw.randint(1, 4))) for _ in range(60)}
     docs = documents(spark, [(n, " ".join(text)) for n, text in texts.items()])
-    index = build_index(docs, str(tmp_path), segment_bytes=200)
+    index = build_index(docs, f"{tmp_path}/index", segment_bytes=200)
     asked = literal_table(spark, [(phrase,) for phrase in [*phrases, *phrases, "", None]], "phrase string")
     expected = Counter(
         (n, phrase, start, end, end - start - len(phrase.split()))
@@ -88,6 +89,20 @@ def test_a_large_benchmark_whose_terms_are_too_many_to_broadcast(spark, monkeypa
     assert sorted(found) == slow_report(rows, items)
 
 
+def test_an_index_never_replaces_a_table(spark, tmp_path):
+    docs, table = documents(spark, NOT_QUOTING), f"{tmp_path}/documents"
+    docs.write.parquet(table)
+    with pytest.raises(AnalysisException, match="already exists"):
+        build_index(docs, table)
+    assert spark.read.parquet(table).count() == len(NOT_QUOTING)
+
+
+def test_an_unfinished_index_is_not_searched(spark, tmp_path):
+    (tmp_path / "_temporary").mkdir()
+    with pytest.raises(FileNotFoundError, match="no finished index"):
+        contamination(PositionalIndex(spark, str(tmp_path)), benchmark(spark, ITEMS))
+
+
 def test_the_report_on_odd_documents_and_items(spark):
     rows = QUOTING + NOT_QUOTING + ODD_DOCUMENTS
     report = contamination(index_documents(documents(spark, rows)), benchmark(spark, ITEMS), slop=1).collect()
