@@ -103,6 +103,15 @@ def _read_packs(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_PACKS).parquet(f"{folder}/packs").withColumn("file", F.col("_metadata.file_name"))
 
 
+def _placed_packs(spark: SparkSession, folder: str) -> DataFrame:
+    """The packs with the ``start`` of each. The plan fails at any file that is listed but absent, or the reverse."""
+    packs, parts = _read_packs(spark, folder), spark.read.schema("file string, before long").parquet(f"{folder}/parts")
+    mismatch = F.raise_error(F.concat("file", F.lit(f" was moved, or the last write to {folder} did not finish.")))
+    absent = parts.join(packs.select("file").distinct(), "file", "left_anti").select("file")
+    files = packs.join(broadcast_if_small(parts), "file", "left").unionByName(absent, allowMissingColumns=True)
+    return files.withColumn("start", F.coalesce(F.col("before") + F.col("offset"), mismatch))
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, form: TokenFormat) -> None:
     """Tokenize every row with a ``tokenizers`` JSON file, and store the ids in a folder that holds none yet.
 
@@ -129,16 +138,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, form: T
 def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
     """Per stored document: ``doc_id``, ``start`` (the ids before it), ``n_tokens``, ``ids_crc32`` and ``ids``.
 
-    The end id is included. Reading fails if a block is damaged, or if a write was stopped before its end. To verify
-    the files, turn ``with_ids`` off: every block is still decoded, but the ids stay in the task.
+    The end id is included. Reading fails if a block is damaged, a file is missing, or a write was stopped before its
+    end. To verify the files, turn ``with_ids`` off: every block is still decoded, but the ids stay in the task.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for documents in (_expand(batch.slice(row, 1)) for batch in batches for row in range(len(batch))):
             yield documents if with_ids else documents.drop_columns("ids")
 
-    parts = broadcast_if_small(spark.read.schema("file string, before long").parquet(f"{folder}/parts"))
-    before = F.coalesce("before", F.raise_error(F.lit(f"The last write to {folder} did not finish.")))
-    placed = _read_packs(spark, folder).join(parts, "file", "left").withColumn("start", before + F.col("offset"))
     schema = f"{_PLACES}, ids array<int>" if with_ids else _PLACES
-    return placed.select("start", "doc_ids", "lengths", "blocks").mapInArrow(read, schema)
+    return _placed_packs(spark, folder).select("start", "doc_ids", "lengths", "blocks").mapInArrow(read, schema)

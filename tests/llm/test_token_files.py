@@ -115,6 +115,14 @@ def test_packs_from_a_write_that_was_stopped_are_refused(spark, tmp_path, tokeni
         write_token_files(documents(spark, []), f"{tmp_path}/new", tokenizer_path, TokenFormat(end_id=2))
 
 
+def test_a_missing_file_is_noticed(spark, tmp_path, tokenizer_path):
+    write_token_files(documents(spark, [(n, "text") for n in range(20)]), str(tmp_path), tokenizer_path, TokenFormat(2))
+    lost = max((tmp_path / "packs").glob("part-*"))
+    lost.unlink()
+    with pytest.raises(PySparkException, match=lost.name):
+        read_token_files(spark, str(tmp_path)).collect()
+
+
 def test_the_sample_corpus(spark, sample_dir, sample_documents, tokenizer_path):
     plain, expected, start = Tokenizer.from_file(tokenizer_path), [], 0
     for doc_id, text in sorted(sample_documents):
