@@ -63,6 +63,26 @@ def lift_table(scores: DataFrame, percents: Sequence[int] = range(10, 101, 10))
     return metrics.lift_table(_ranked(scores), "churn_flag", percents).withColumnRenamed("positives", "churners")
 
 
+def calibration_table(scores: DataFrame, churn_rate: Column, bands: int = 10) -> DataFrame:
+    """For each band of scores that holds any, the mean score, the churn rate that it implies, and the observed one.
+
+    The model weighs both classes alike, so it scores as if half of all subscribers left. Multiplying its odds by those
+    of the true ``churn_rate``, which the split keeps, gives the ``expected_rate``, on which a budget can be based.
+    """
+    score = F.col("churn_prob")
+    expected = safe_ratio(score * churn_rate, score * churn_rate + (1 - score) * (1 - churn_rate))
+    band = F.least(F.floor(score * bands), F.lit(bands - 1))
+    banded = scores.where(score.isNotNull()).withColumns(
+        {"score_from": band / bands, "score_to": (band + 1) / bands, "expected": expected}
+    )
+    return banded.groupBy("score_from", "score_to").agg(
+        F.count("*").alias("customers"),
+        F.avg(score).alias("mean_score"),
+        F.avg("expected").alias("expected_rate"),
+        F.avg("churn_flag").alias("observed_rate"),
+    )
+
+
 def revenue_at_risk(scores: DataFrame, by: Sequence[str] = DIMENSIONS) -> DataFrame:
     """Each group's yearly revenue, and the part of it that high-risk subscribers pay, not weighted by probability."""
     revenue = _yearly(F.col("monthly_charges")).alias("annual_revenue")

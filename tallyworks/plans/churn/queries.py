@@ -74,6 +74,13 @@ def churn_lift_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.lift_table(churn_scores(spark, data_dir))
 
 
+def churn_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the held-out subscribers in each band of scores should have left, and how many did."""
+    rows = model_rows(_subscribers(spark, data_dir))
+    _, scores = evaluation.train_and_test(rows)
+    return evaluation.calibration_table(scores, rows.agg(F.avg("churn_flag")).scalar())
+
+
 def churn_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the whole churn report and return its findings."""
     return jobs.write_churn_report(spark, data_dir, scratch_folder(spark, "churn-report"))

@@ -73,6 +73,11 @@ def retail_yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.yearly_growth(_lines(spark, data_dir))
 
 
+def retail_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's change in revenue, split among new, won-back, lost, growing and shrinking customers."""
+    return reports.revenue_bridge(_lines(spark, data_dir))
+
+
 def retail_top_subcategories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten sub-categories that earn the most."""
     return reports.top_subcategories(_lines(spark, data_dir))

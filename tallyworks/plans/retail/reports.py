@@ -53,6 +53,43 @@ def yearly_growth(lines: DataFrame) -> DataFrame:
     )
 
 
+def _customer_years(lines: DataFrame) -> DataFrame:
+    """Each year in or after which a customer ordered, with their spend ``now`` and ``before``: null without orders."""
+    orders = ORDER.roll_up(lines.where(F.col("order_id").isNotNull()), *_sums("sales"))
+    spend = orders.groupBy("customer_id", F.year("order_date").alias("number")).agg(*_sums("sales"))
+    by_year = F.map_from_entries(F.collect_list(F.struct("number", F.zeroifnull("sales"))))
+    histories = spend.groupBy("customer_id").agg(by_year.alias("by_year"), F.min("number").alias("first"))
+    active, number = F.map_keys("by_year"), F.col("number")
+    years = histories.withColumn("number", F.explode(F.array_union(active, F.transform(active, lambda year: year + 1))))
+    compared = {"now": F.try_element_at("by_year", number), "before": F.try_element_at("by_year", number - 1)}
+    return years.withColumns(compared)
+
+
+def revenue_bridge(lines: DataFrame) -> DataFrame:
+    """How each calendar year's revenue follows from that of the year before. Nothing is rounded, so the parts add up.
+
+    A customer is ``new`` in the year of their first order, ``won_back`` after a year or more without one, and ``lost``
+    in the first such year. Those who ordered in both years bring ``expansion`` or ``contraction``, and the change in
+    orders without a customer is ``unattributed``. The last year counts as far as it goes.
+    """
+    now, before = F.zeroifnull("now"), F.zeroifnull("before")
+    kinds = {
+        "unattributed": F.col("customer_id").isNull(),
+        "new": F.col("number") == F.col("first"),
+        "won_back": F.col("before").isNull(),
+        "lost": F.col("now").isNull(),
+        "expansion": now > before,
+        "contraction": now < before,
+    }
+    kind = F.coalesce(*(F.when(applies, name) for name, applies in kinds.items()))
+    changes = (F.sum(F.when(kind == name, now - before).otherwise(0)).alias(name) for name in kinds)
+    amounts = F.sum(before).alias("previous_revenue"), *changes, F.sum(now).alias("revenue")
+    years = _customer_years(lines).groupBy("number").agg(*amounts)
+    begun = years.withColumn("next", F.lead("number").over(Window.orderBy("number"))).where(F.col("next").isNotNull())
+    in_money = (F.col(name).cast("double") for name in ("previous_revenue", *kinds, "revenue"))
+    return begun.select(F.lpad("number", 4, "0").alias("year"), *in_money)
+
+
 def _listing_totals(lines: DataFrame, *by: str) -> DataFrame:
     """The lines of named products, added up by product, by the labels that they claim, and by further columns.
 

@@ -39,7 +39,14 @@ def test_filters_reach_the_scan(plan, name, pushed):
 
 
 @pytest.mark.parametrize(
-    "name", ["retail_yearly_growth", "retail_top_subcategories", "retail_key_conflicts", "panel_smooth"]
+    "name",
+    [
+        "retail_yearly_growth",
+        "retail_revenue_bridge",
+        "retail_top_subcategories",
+        "retail_key_conflicts",
+        "panel_smooth",
+    ],
 )
 def test_the_input_is_scanned_once_and_joined_to_nothing(plan, name):
     steps = plan(name)

@@ -4,15 +4,17 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyworks.plans.churn import queries as churn
+from tallyworks.plans.churn.evaluation import calibration_table
 from tallyworks.plans.dashboard import queries as dashboard
 from tallyworks.plans.forecast import queries as forecast
 from tallyworks.plans.forecast.panel import TOTAL_DISTRICT
 from tallyworks.plans.quality.queries import extract_quality_report
 from tallyworks.plans.retail import queries as retail
 from tests.support.compare import assert_same_rows
-from tests.support.tables import add_rows, order_lines
+from tests.support.tables import add_file, add_rows, order_lines
 
 RETURN = "report_month district dwelling_type surveyed completions under_construction mortgage_rate"
 
@@ -170,3 +172,32 @@ def test_each_quality_rule_counts_on_its_own_and_null_always_fails(spark, tmp_pa
         "completions": (1, 0),
     }
     assert_same_rows(extract_quality_report(spark, data_dir), [(rule, *counts) for rule, counts in wanted.items()])
+
+
+def test_the_revenue_bridge_tells_each_kind_of_customer_apart(spark, tmp_path):
+    spend = {
+        "steady": {2020: 100, 2021: 130, 2022: 90},
+        "on and off": {2020: 50, 2022: 20, 2024: 7},
+        "unpriced": {2020: None, 2021: 5},
+        None: {2021: 8},
+    }
+    orders = [(customer, f"1/1/{year}", sales) for customer in spend for year, sales in spend[customer].items()]
+    lines = [
+        {"row_id": n, "order_id": f"o{n}", "customer_id": customer, "order_date": day, "ship_date": day, "sales": sales}
+        for n, (customer, day, sales) in enumerate(orders)
+    ]
+    bridge = retail.retail_revenue_bridge(spark, add_file(tmp_path, "order_lines", lines))
+    # Previous revenue; unattributed, new, won back, lost, expansion and contraction; revenue.
+    assert {row.year: row[1:] for row in bridge.collect()} == {
+        "2020": (0, 0, 150, 0, 0, 0, 0, 150),
+        "2021": (150, 8, 0, 0, -50, 35, 0, 143),
+        "2022": (143, -8, 0, 20, -5, 0, -40, 110),
+        "2023": (110, 0, 0, 0, -110, 0, 0, 0),
+        "2024": (0, 0, 0, 7, 0, 0, 0, 7),
+    }
+
+
+def test_an_even_score_implies_the_overall_churn_rate(spark):
+    scores = spark.createDataFrame([(0.0, 0), (0.5, 0), (0.5, 1), (0.75, 0), (1.0, 1)], ["churn_prob", "churn_flag"])
+    wanted = [(0.0, 0.25, 1, 0.0, 0.0, 0.0), (0.5, 0.75, 2, 0.5, 0.25, 0.5), (0.75, 1.0, 2, 0.875, 0.75, 0.5)]
+    assert_same_rows(calibration_table(scores, F.lit(0.25), bands=4), wanted)
