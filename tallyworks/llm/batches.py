@@ -48,11 +48,18 @@ def even_slices(weights: np.ndarray, limit: int) -> list[slice]:
     return [slice(start, end) for start, end in pairwise([*cuts.tolist(), len(weights)]) if start < end]
 
 
+def release_memory() -> None:
+    """Give freed Arrow and NumPy memory back to the machine. A Python worker outlives its task, and would keep it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``limit`` bytes of ``text``, which bounds a task's working memory."""
     for batch in batches:
         for rows in even_slices(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[rows]
+    release_memory()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm.batches import CHUNK_BYTES, even_slices, text_chunks
+from tallyworks.llm.batches import CHUNK_BYTES, even_slices, release_memory, text_chunks
 from tallyworks.llm.corpus import keyed_texts, labelled_sample, whole_text
 from tallyworks.llm.spans import bind
 from tallyworks.llm.toxicity_features import FEATURES, STRONG, WEAK, count_terms, dense_features
@@ -100,6 +100,7 @@ def _features(text: Column, lexicon: Lexicon, fold: Column) -> Column:
             for part in even_slices(sizes[members], CHUNK_BYTES):
                 rows = members[part]
                 matrix[rows] = dense_features(texts.take(rows), lexicon.terms, lexicon.strengths[:, number])
+        release_memory()
         return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, len(FEATURES)), matrix.ravel())
 
     return array_to_vector(compute(text, fold))

@@ -26,6 +26,9 @@ WHITESPACE_MARKER = "▁"
 UNKNOWN_PENALTY = 10.0
 UNKNOWN_TEXT = " ⁇ "
 
+# The lattice takes many times the memory of its text, so encoding takes less text at a time than other operators.
+_ENCODED_BYTES = 1 << 20
+
 # Spare spaces and the characters below the surrogates. A model that leaves this as it is needs no normaliser.
 _NORMALISER_PROBE = "a  " + "".join(map(chr, range(1, 0xD800))).replace(WHITESPACE_MARKER, "") + " "
 
@@ -192,7 +195,7 @@ def encode_documents(docs: DataFrame, model: UnigramModel) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_byte, seen = np.isin(np.arange(len(model.surfaces)), model.byte_ids), model.word_encoder()
         is_byte[model.unknown_id] = False
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, _ENCODED_BYTES):
             ids = model.encode(chunk["text"], seen)
             offsets = ids.offsets.to_numpy().astype(np.int64)
             yield pa.record_batch(
