@@ -1,13 +1,13 @@
-"""Joins in which null is a key like any other, and a broadcast that checks its size."""
+"""Joins in which null is a key like any other, and broadcasts that check their size."""
 
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 200_000
-MAX_BROADCAST_ROW_BYTES = 1024
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -30,15 +30,35 @@ def remove_keys(rows: DataFrame, members: DataFrame, key: Sequence[str]) -> Data
     return join_null_safe(rows, members.select(*key), key, "left_anti")
 
 
+def _fetched_if_small(rows: DataFrame) -> pa.Table | None:
+    """All rows if they are within both limits. They are measured before they are sent, and computed only once."""
+    packed = rows.select(F.struct("*").alias("row"))
+    size = F.octet_length(F.col("row").cast("string")) + 8 * len(rows.columns)
+    head, all_rows = packed.withColumn("size", size).limit(MAX_BROADCAST_ROWS + 1), Window.partitionBy()
+    fits = (F.count("*").over(all_rows) <= MAX_BROADCAST_ROWS) & (F.sum("size").over(all_rows) <= MAX_BROADCAST_BYTES)
+    # A row that may not be sent becomes an empty list. Arrow refuses a null struct with non-nullable fields.
+    sent = head.select(F.slice(F.array("row"), 1, fits.cast("int")).alias("rows")).toArrow()["rows"].combine_chunks()
+    return pa.Table.from_struct_array(sent.flatten()) if len(sent.flatten()) == len(sent) else None
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """The rows marked for broadcast if they are few and short, and otherwise as they are, for a shuffle join.
+    """The rows marked for broadcast if their number and their total bytes allow it, and otherwise as they are.
 
     Spark cannot tell that an aggregate is small until it has already shuffled the large side of the join. So this
-    computes the first rows now, and fetches no more than the limits allow however long some of them are.
+    computes the first rows now. The length of a single row does not matter.
+    """
+    fetched = _fetched_if_small(rows)
+    return rows if fetched is None else F.broadcast(rows.sparkSession.createDataFrame(fetched, rows.schema))
+
+
+def join_on_few_values(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Column, salts: int = 256) -> DataFrame:
+    """An inner join on a key with so few values that a shuffle on it would leave most of the cluster idle.
+
+    A small lookup is broadcast. A large one is repeated for each salt, and the rows take theirs from ``spread_by``.
     """
-    is_short = F.octet_length(F.struct("*").cast("string")) <= MAX_BROADCAST_ROW_BYTES
-    head = rows.select(F.when(is_short, F.struct("*")).alias("row")).limit(MAX_BROADCAST_ROWS + 1).toArrow()["row"]
-    if len(head) > MAX_BROADCAST_ROWS or head.null_count:
-        return rows
-    fetched = pa.Table.from_struct_array(head.combine_chunks())
-    return F.broadcast(rows.sparkSession.createDataFrame(fetched, rows.schema))
+    pinned = broadcast_if_small(lookup)
+    if pinned is not lookup:
+        return rows.join(pinned, key)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(repeated, [key, "_salt"]).drop("_salt")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.labels import map_values
-from tallyworks.operators.joins import broadcast_if_small
+from tallyworks.operators.joins import broadcast_if_small, join_on_few_values
 from tallyworks.operators.rows import fan_out
 from tallyworks.operators.splits import stratified_holdout
 from tallyworks.plans.churn.profile import clean_subscribers
@@ -114,24 +114,33 @@ def learn_encoding(rows: DataFrame, is_training: Column | None = None) -> Encodi
     return Encoding(features, count - churned, churned)
 
 
-def with_own_features(rows: DataFrame, features: DataFrame) -> DataFrame:
-    """For each input, add the row of ``features`` that applies as ``<column>_feature``, and ``<column>_input``.
+def _numeric_features(lookup: DataFrame) -> dict[str, Column]:
+    """The details of each numeric input as a constant, since they are the same for all rows; null if there are none."""
+    kind = lookup.schema["details"].dataType
+    found = dict(lookup.where(F.col("feature").isin(*NUMERIC)).collect())
+    constants = {name: F.struct(*map(F.lit, found[name])) if name in found else F.lit(None) for name in NUMERIC}
+    return {f"{name}_feature": details.cast(kind.toNullable()) for name, details in constants.items()}
+
+
+def with_own_features(rows: DataFrame, features: DataFrame, *fields: str) -> DataFrame:
+    """For each input, add those ``fields`` of the feature that applies as ``<column>_feature``, and ``<column>_input``.
 
     The input is a number's z value, or for a level 1 over its scale. Both are null for a level without a feature.
+    Levels may be of any length.
     """
-    lookup = broadcast_if_small(features.select("feature", F.struct("*").alias("details")))
-    for name in INPUTS:
-        key = F.concat(F.lit(f"{name}_"), _level(name)) if name in CATEGORICAL else F.nvl2(name, F.lit(name), F.lit(""))
+    lookup = broadcast_if_small(features.select("feature", F.struct("mean", "scale", *fields).alias("details")))
+    for name in CATEGORICAL:
+        key = F.concat(F.lit(f"{name}_"), _level(name))
         rows = rows.join(lookup.toDF(f"{name}_key", f"{name}_feature"), key == F.col(f"{name}_key"), "left")
     inputs = {f"{name}_input": F.expr(f"1 / {name}_feature.scale") for name in CATEGORICAL}
     inputs |= {f"{name}_input": F.expr(f"({name} - {name}_feature.mean) / {name}_feature.scale") for name in NUMERIC}
-    return rows.withColumns(inputs)
+    return rows.withColumns(_numeric_features(lookup)).withColumns(inputs)
 
 
 def feature_values(rows: DataFrame, features: DataFrame) -> DataFrame:
     """Each row once per ``feature``, zeros included, with its ``value`` and ``z``, which is null without training."""
-    listed = broadcast_if_small(features.select("feature", "column", "level", "mean", "scale"))
+    listed = features.select("feature", "column", "level", "mean", "scale")
+    paired = join_on_few_values(rows.select("*", _cells()), listed, "column", spread_by=F.col("subscriber_id"))
     value = F.coalesce("number", (F.col("own_level") == F.col("level")).cast("double"))
-    paired = rows.select("*", _cells()).join(listed, "column")
     z = (value - F.col("mean")) / F.col("scale")
     return paired.select(*rows.columns, "feature", value.alias("value"), z.alias("z"))

@@ -11,7 +11,7 @@ from tallyworks.operators.joins import broadcast_if_small
 from tallyworks.operators.logistic import fit_logistic
 from tallyworks.operators.ranking import numbered
 from tallyworks.operators.rows import literal_table, union_by_name
-from tallyworks.plans.churn.features import CATEGORICAL, INPUTS, NUMERIC, learn_encoding, with_own_features
+from tallyworks.plans.churn.features import CATEGORICAL, INPUTS, NUMERIC, has_inputs, learn_encoding, with_own_features
 from tallyworks.sources.tables import write_table
 
 CHURN_THRESHOLD = 0.5
@@ -31,14 +31,15 @@ class ChurnModel:
     terms: DataFrame
 
     def with_probability(self, rows: DataFrame) -> DataFrame:
-        """Add ``churn_prob``, in a batch or a stream; null if the model is empty.
+        """Add ``churn_prob``, in a batch or a stream; null if the model is empty or a numeric input is null.
 
         A row looks up its own level in each column, so it costs the same however many levels there are.
         A level that the model has not seen counts as the baseline of its column.
         """
         terms = (F.expr(f"coalesce({name}_feature.coef * {name}_input, 0D)") for name in INPUTS)
         probability = 1 / (1 + F.exp(-sum(terms, F.col(f"{NUMERIC[0]}_feature.baseline"))))
-        return with_own_features(rows, self.terms).select(*rows.columns, probability.alias("churn_prob"))
+        described = with_own_features(rows, self.terms, "coef", "baseline")
+        return described.select(*rows.columns, F.when(has_inputs(), probability).alias("churn_prob"))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """The model rows that get a ``churn_prob``, with it, ``predicted`` and ``high_risk``."""
@@ -79,7 +80,7 @@ def train(rows: DataFrame, penalty: float = 1.0) -> ChurnModel:
     size = encoding.stayed + encoding.churned
     class_size = F.when(F.col("churn_flag") == 1, float(encoding.churned)).otherwise(float(encoding.stayed))
     alike = rows.where(is_training).groupBy(*CATEGORICAL, *NUMERIC, "churn_flag").count()
-    examples = with_own_features(alike, encoding.features).select(
+    examples = with_own_features(alike, encoding.features, "id", "varies").select(
         F.col("churn_flag").alias("label"),
         (F.col("count") * (size / 2) / class_size).alias("weight"),
         F.array(*(F.expr(f"if({name}_feature.varies, {name}_feature.id, NULL)") for name in INPUTS)).alias("ids"),
