@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import ISO_MONTH, parse_date
-from tallyworks.sources.keyed_table import KeyedTable, by_month
+from tallyworks.sources.keyed_table import KeyedTable
+from tallyworks.sources.sorted_files import by_month
 from tallyworks.sources.tables import staged
 
 ROW_KEY = ["source", "source_id"]
@@ -17,9 +18,9 @@ def _as_stored(rows: DataFrame, source: str, id_column: str) -> DataFrame:
 
 
 def returns_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The stored returns, partitioned by month."""
-    months = by_month("report_month", parse_date(F.col("report_month"), ISO_MONTH))
-    return KeyedTable(spark, folder, ROW_KEY, partitioning=months)
+    """The stored returns, partitioned by month, with each district's rows together."""
+    months = by_month("report_month", "district", parse_date(F.col("report_month"), ISO_MONTH))
+    return KeyedTable(spark, folder, ROW_KEY, layout=months)
 
 
 def merge_releases(spark: SparkSession, folder: str, base: DataFrame, updates: DataFrame) -> DataFrame:

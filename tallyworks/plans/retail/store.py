@@ -2,14 +2,16 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import join_null_safe, remove_keys
+from tallyworks.operators.ranking import top_k_per_group
 from tallyworks.operators.rows import first_row_per_key
 from tallyworks.plans.retail import tables
 from tallyworks.plans.retail.tables import ENTITIES, ORDER, Entity
-from tallyworks.sources.keyed_table import KeyedTable, by_hash, by_range
+from tallyworks.sources.keyed_table import KeyedTable
+from tallyworks.sources.sorted_files import by_hash, by_range, merged_ranges
 from tallyworks.sources.tables import run_together, staged
 
 # What orders the versions of a line. Both are null for a line that no message has touched, and null comes first.
@@ -17,6 +19,10 @@ REVISION = {"changed_at": "timestamp_ntz", "feed_id": "bigint"}
 
 _ENTITY_OF = {entity.table: entity for entity in ENTITIES}
 
+# The ids between which all other lines of a customer, product or order lie. The first is null if there are none.
+_OTHER_LINES = ("next_row_id", "last_row_id")
+_MAX_SEARCHED_RANGES = 4096
+
 
 def _revision() -> Column:
     return F.struct(*REVISION)
@@ -29,7 +35,7 @@ def unrevised(flat: DataFrame) -> DataFrame:
 
 def line_table(spark: SparkSession, folder: str) -> KeyedTable:
     """A table with a row per order line. New and recent lines have near ids, so they share few partitions."""
-    return KeyedTable(spark, folder, ["row_id"], partitioning=by_range("row_id"))
+    return KeyedTable(spark, folder, ["row_id"], layout=by_range("row_id"))
 
 
 def newest_messages(feed: DataFrame) -> DataFrame:
@@ -48,12 +54,22 @@ def accepted_messages(lines: KeyedTable, newest: DataFrame, version: int) -> Dat
     return newest.join(earlier, "row_id", "left").where(is_newer).drop("stored_revision")
 
 
+def _first_lines(entity: Entity, lines: DataFrame) -> DataFrame:
+    """Each key's first line, with the ids of its second and its last. A hot key is cut down before either shuffle."""
+    lines = lines.select("row_id", entity.key, *entity.attributes)
+    second = F.lead("row_id").over(Window.partitionBy(entity.key).orderBy("row_id"))
+    first = top_k_per_group(lines, [entity.key], ["row_id"], 2).withColumn("next_row_id", second).where("position = 1")
+    last = lines.groupBy(entity.key).agg(F.max("row_id").alias("last_row_id"))
+    return join_null_safe(first.drop("position"), last, [entity.key])
+
+
 class RetailStore:
     """The stored lines and the tables derived from them, under one folder.
 
     The lines are written first, and each derived table then catches up to their version on its own.
     So a load that is stopped halfway is finished by the next one. A stored customer, product or order keeps the
-    ``row_id`` of its first line, so that a changed line need only be compared with that.
+    ``row_id`` of its first line, so that a changed line need only be compared with that, and bounds on the ids of its
+    other lines, so that the next one is found without a scan when the first leaves.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -61,12 +77,12 @@ class RetailStore:
         self.lines = line_table(spark, f"{folder}/order_lines")
         self.derived = {name: line_table(spark, f"{folder}/{name}") for name in ("order_items", "rejects")}
         for name, entity in _ENTITY_OF.items():
-            self.derived[name] = KeyedTable(spark, f"{folder}/{name}", [entity.key], partitioning=by_hash(entity.key))
+            self.derived[name] = KeyedTable(spark, f"{folder}/{name}", [entity.key], layout=by_hash(entity.key))
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a derived table."""
         rows = self.derived[name].read()
-        return rows if name == "rejects" else rows.drop("row_id")
+        return rows if name == "rejects" else rows.drop("row_id", *_OTHER_LINES)
 
     def version(self) -> int | None:
         """The version of the lines that all derived tables have reached; None while any of them is absent."""
@@ -95,7 +111,9 @@ class RetailStore:
         for since in set(versions.values()) - {current}:
             names = [name for name, version in versions.items() if version == since]
             if since is None or self.lines.rewritten(since):
-                built = tables.normalize(self.lines.read().drop(*REVISION), "row_id")
+                flat = self.lines.read().drop(*REVISION)
+                built = tables.normalize(flat, "row_id")
+                built |= {name: _first_lines(entity, tables.valid_lines(flat)) for name, entity in _ENTITY_OF.items()}
                 run_together(self.spark, [partial(self.derived[name].replace, current, built[name]) for name in names])
             else:
                 with staged(self._touched_lines(since)) as touched:
@@ -119,18 +137,35 @@ class RetailStore:
     def _update_entity(self, entity: Entity, version: int, touched: DataFrame) -> None:
         """A key's first line is now its stored one or a touched one, unless the stored one has left the key.
 
-        Only for keys that were so deserted are the other lines searched, and only those after the deserter.
+        Only for keys that were so deserted are other lines read: the second, and if that has left too, all the rest.
         """
-        table, key = self.derived[entity.table], entity.key
-        arrivals = tables.valid_lines(touched.where("is_current")).select(table.schema.names)
+        table, key, columns = self.derived[entity.table], entity.key, ["row_id", entity.key, *entity.attributes]
+        arrivals = tables.valid_lines(touched.where("is_current")).select(columns)
         was_touched = touched.where("not is_current").select("row_id", F.lit(True).alias("stale"))
         with staged(table.lookup(touched).join(was_touched, "row_id", "left")) as stored:
-            contenders = arrivals.unionByName(stored.where(F.col("stale").isNull()).drop("stale"))
             deserted = remove_keys(stored.where("stale"), arrivals, [key, "row_id"])
-            if (earliest := deserted.agg(F.min("row_id")).first()[0]) is not None:
-                others = self.lines.related(deserted, [key]).where(F.col("row_id") > earliest)
-                contenders = contenders.union(tables.valid_lines(others).select(table.schema.names))
-            table.commit(version, entity.rows(contenders, "row_id"), withdrawn=deserted)
+            with staged(self._other_lines(deserted, key, "next_row_id").select(columns)) as seconds:
+                later = self._other_lines(remove_keys(deserted, seconds, [key]), key, "last_row_id").select(columns)
+                standing = stored.where(F.col("stale").isNull()).select(columns)
+                with staged(arrivals.union(standing).union(seconds).union(later)) as contenders:
+                    table.commit(version, self._widened(_first_lines(entity, contenders), stored, key), deserted)
+
+    def _other_lines(self, stored: DataFrame, key: str, until: str) -> DataFrame:
+        """The valid lines of some stored keys, each from its ``next_row_id`` up to the id in another column."""
+        spans = stored.where("next_row_id <= last_row_id").select(key, "next_row_id", until).toDF(key, "low", "high")
+        ranges = spans.select("low", "high").take(_MAX_SEARCHED_RANGES + 1)
+        if len(ranges) > _MAX_SEARCHED_RANGES:
+            ranges = spans.agg(F.min("low"), F.max("high")).collect()
+        found = join_null_safe(self.lines.between(merged_ranges(ranges)), spans, [key])
+        return tables.valid_lines(found.where("row_id BETWEEN low AND high"))
+
+    @staticmethod
+    def _widened(firsts: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+        """Stretch the bounds on each key's other lines over the stored ones, for the lines that were not read."""
+        known = join_null_safe(firsts, stored.select(key, *_OTHER_LINES).toDF(key, "low", "high"), [key], "left")
+        lowest = F.least("next_row_id", "low")
+        following = F.when(lowest > F.col("row_id"), lowest).when(lowest.isNotNull(), F.try_add("row_id", F.lit(1)))
+        return known.withColumns({"next_row_id": following, "last_row_id": F.greatest("last_row_id", "high")})
 
     def order_changes(self, since: int) -> DataFrame:
         """The orders inserted, updated or deleted after a version, with their last known values."""

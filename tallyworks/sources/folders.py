@@ -46,6 +46,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    file_system, path = _open(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def require_replaceable(spark: SparkSession, folder: str) -> None:
     """Refuse a location that holds anything but the files of a Spark write, which an overwrite would destroy."""
     file_system, path = _open(spark, folder)

@@ -1,7 +1,7 @@
-"""Upserts and deletes on plain, partitioned Parquet.
+"""Upserts and deletes on plain Parquet.
 
-A change is written beside the table, and finding the rows that it affects reads only the partitions that they can be
-in. The table is written again only once the changes have grown to a fair share of it.
+A change is written beside the table, and finding the rows that it affects reads only the pages that they can be in
+(see ``sorted_files``). The table is written again only once the changes have grown to a fair share of it.
 """
 
 import re
@@ -9,41 +9,16 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from tallyworks.functions.dates import month_number
 from tallyworks.operators.joins import keep_keys, remove_keys
 from tallyworks.operators.rows import first_row_per_key
-from tallyworks.sources.folders import is_complete, list_names
+from tallyworks.sources.folders import is_complete, list_names, stored_bytes
+from tallyworks.sources.sorted_files import PARTITION, POSITION, Layout, Range, covering_ranges, within, write_sorted
 from tallyworks.sources.tables import materialize_if_missing, write_table
 
-_PARTITION = "_partition"
-
-
-@dataclass(frozen=True)
-class Partitioning:
-    """A ``number`` with few values that follows from some ``columns``. A table must keep the one it was stored with."""
-
-    columns: Sequence[str]
-    number: Column
-
-
-def by_hash(*columns: str, partitions: int = 32) -> Partitioning:
-    """For keys that have no useful order."""
-    return Partitioning(columns, F.pmod(F.xxhash64(*columns), F.lit(partitions)))
-
-
-def by_range(column: str, bits: int = 20, partitions: int = 4096) -> Partitioning:
-    """For ids that rise with time. Runs of ``2 ** bits`` ids take turns among the partitions."""
-    return Partitioning([column], F.pmod(F.shiftright(F.zeroifnull(column), bits), F.lit(partitions)))
-
-
-def by_month(column: str, date: Column | None = None) -> Partitioning:
-    """By the month of a date column, or of a date that is read from the column. Rows without one go together."""
-    return Partitioning([column], F.zeroifnull(month_number(F.col(column) if date is None else date)))
-
 
 @dataclass(frozen=True)
 class _Layer:
@@ -67,14 +42,14 @@ class KeyedTable:
         folder: str,
         key: Sequence[str],
         schema: StructType | str | None = None,
-        partitioning: Partitioning | None = None,
+        layout: Layout | None = None,
         max_change_sets: int = 12,
         max_changed_share: float = 0.1,
     ):
         self.spark = spark
         self.folder = folder
         self.key = list(key)
-        self.partitioning = partitioning
+        self.layout = layout
         self.max_change_sets = max_change_sets
         self.max_changed_share = max_changed_share
         self._template = f"{folder}/schema"
@@ -87,7 +62,7 @@ class KeyedTable:
             layers = self._layers()
             if not layers:
                 raise FileNotFoundError(f"No table is stored in {self.folder}.")
-            self._schema = self.spark.read.parquet(self._template if self.partitioning else layers[0].folder).schema
+            self._schema = self.spark.read.parquet(self._template if self.layout else layers[0].folder).schema
         return self._schema
 
     def version(self) -> int | None:
@@ -101,14 +76,19 @@ class KeyedTable:
 
     def related(self, members: DataFrame, on: Sequence[str], version: int | None = None) -> DataFrame:
         """The rows that agree with one of ``members`` in columns that are not unique. Pass stored members."""
-        full, *change_sets = self._scans(self._layers(version), self._partitions_of(members, on))
+        full, *change_sets = self._scans_around(members, on, version)
         return keep_keys(self._overlay(full, change_sets), members, on)
 
     def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
         """The rows of the given keys as of a version. Other rows are dropped right at each scan. Pass stored keys."""
-        scans = self._scans(self._layers(version), self._partitions_of(keys, self.key))
+        scans = self._scans_around(keys, self.key, version)
         return self._live(self._newest([keep_keys(scan, keys, self.key) for scan in scans]))
 
+    def between(self, ranges: Sequence[Range]) -> DataFrame:
+        """The rows whose key, a single whole number, lies in one of the merged ranges."""
+        full, *change_sets = (within(scan, *self.key, ranges) for scan in self._scans(self._layers()))
+        return self._overlay(full, change_sets)
+
     def rewritten(self, since: int) -> bool:
         """Whether a full copy was written after a version."""
         return any(layer.version > since for layer in self._layers()[:1])
@@ -125,13 +105,12 @@ class KeyedTable:
         if self._has(version):
             return
         folder = self._folder(version, "full")
-        if self.partitioning is None:
+        if self.layout is None:
             self._schema = write_table(rows, folder).schema
             return
         # A partitioned write of no rows leaves no file that would tell the schema.
         self._schema = self._schema or materialize_if_missing(self.spark, self._template, lambda: rows.limit(0)).schema
-        placed = rows.withColumn(_PARTITION, self.partitioning.number.cast("int"))
-        write_table(placed.hint("rebalance", _PARTITION), folder, [_PARTITION])
+        write_sorted(rows, folder, self.layout, partitioned=True)
 
     def commit(self, version: int, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
         """Store a version that deletes the ``withdrawn`` keys and then inserts or replaces ``rows``.
@@ -147,11 +126,11 @@ class KeyedTable:
             deletes = withdrawn.select(*self.key, F.lit(2 * version).cast("long").alias("_step")).distinct()
             changes = changes.unionByName(deletes, allowMissingColumns=True)
         if 0 < len(layers) <= self.max_change_sets:
-            write_table(changes, self._folder(version, "changes"))
+            self._write_changes(changes, self._folder(version, "changes"))
             return
         full, *earlier = self._scans(layers)
         if earlier and sum(scan.count() for scan in earlier) <= self.max_changed_share * full.count():
-            write_table(self._newest([*earlier, changes]), self._folder(version, "merged"))
+            self._write_changes(self._newest([*earlier, changes]), self._folder(version, "merged"))
         else:
             self.replace(version, remove_keys(self._overlay(full, earlier), changes, self.key).union(rows))
 
@@ -166,6 +145,12 @@ class KeyedTable:
     def _folder(self, version: int, kind: str) -> str:
         return f"{self.folder}/{version:010d}-{kind}"
 
+    def _write_changes(self, changes: DataFrame, folder: str) -> None:
+        if self.layout is None or not set(self.layout.columns) <= set(self.key):
+            write_table(changes, folder)
+        else:
+            write_sorted(changes, folder, self.layout, partitioned=False)
+
     def _has(self, version: int) -> bool:
         newest = self.version()
         if newest is not None and newest > version:
@@ -192,26 +177,28 @@ class KeyedTable:
                 layers.insert(0, layer)
         return layers
 
-    def _partitions_of(self, members: DataFrame, on: Sequence[str]) -> list[int] | None:
-        """The partitions that can hold rows which agree with the members in those columns; None if any can."""
-        if self.partitioning is None or not set(self.partitioning.columns) <= set(on):
-            return None
-        return [row[0] for row in members.select(self.partitioning.number).distinct().collect()]
+    def _scan(self, layer: _Layer, positions: Sequence[Range] | None = None) -> DataFrame:
+        """A layer's rows with a ``_step``: twice the version for a delete, and one more for an insert."""
+        extra = StructField(PARTITION, IntegerType()) if layer.kind == "full" else StructField("_step", LongType())
+        reader = self.spark.read.schema(StructType([*self.schema, StructField(POSITION, LongType()), extra]))
+        rows = reader.parquet(layer.folder)
+        rows = (rows if positions is None else within(rows, POSITION, positions)).drop(POSITION, PARTITION)
+        return rows.withColumn("_step", F.lit(2 * layer.version + 1)) if layer.kind == "full" else rows
 
-    def _scans(self, layers: Sequence[_Layer], partitions: list[int] | None = None) -> list[DataFrame]:
-        """Each layer's rows with a ``_step``: twice the version for a delete, and one more for an insert."""
+    def _scans(self, layers: Sequence[_Layer]) -> list[DataFrame]:
         if not layers:
             return [self.spark.createDataFrame([], self.schema).withColumn("_step", F.lit(1)).limit(0)]
-
-        def scan(layer: _Layer) -> DataFrame:
-            extra = StructField(_PARTITION, IntegerType()) if layer.kind == "full" else StructField("_step", LongType())
-            rows = self.spark.read.schema(StructType([*self.schema, extra])).parquet(layer.folder)
-            if layer.kind != "full":
-                return rows
-            wanted = rows if partitions is None else rows.where(F.col(_PARTITION).isin(partitions))
-            return wanted.drop(_PARTITION).withColumn("_step", F.lit(2 * layer.version + 1))
-
-        return [scan(layer) for layer in layers]
+        return [self._scan(layer) for layer in layers]
+
+    def _scans_around(self, members: DataFrame, on: Sequence[str], version: int | None) -> list[DataFrame]:
+        """The scans of a version, without the pages that cannot agree with the members in those columns."""
+        layers = self._layers(version)
+        if not layers or self.layout is None or not set(self.layout.columns) <= set(on):
+            return self._scans(layers)
+        positions = covering_ranges(members, self.layout, stored_bytes(self.spark, layers[0].folder))
+        # Unless the key decides the position, a change anywhere may have moved a row away from these.
+        in_changes = positions if set(self.layout.columns) <= set(self.key) else None
+        return [self._scan(layers[0], positions), *(self._scan(layer, in_changes) for layer in layers[1:])]
 
     def _overlay(self, full: DataFrame, change_sets: Sequence[DataFrame]) -> DataFrame:
         if not change_sets:

@@ -26,10 +26,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def write_table(rows: DataFrame, folder: str, partition_by: list[str] | None = None) -> DataFrame:
+def write_table(
+    rows: DataFrame, folder: str, partition_by: list[str] | None = None, options: Mapping[str, object] | None = None
+) -> DataFrame:
     """Store the rows in place of any earlier table in the folder, and return the stored copy."""
     require_replaceable(rows.sparkSession, folder)
-    rows.write.mode("overwrite").option(MARK_SUCCESS, "true").parquet(folder, partitionBy=partition_by)
+    writer = rows.write.mode("overwrite").options(**{MARK_SUCCESS: "true", **(options or {})})
+    writer.parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tallyworks.operators.joins import remove_keys
 from tallyworks.operators.rows import union_by_name
 from tallyworks.plans.retail.tables import CUSTOMER, valid_lines
-from tallyworks.sources.keyed_table import KeyedTable, by_hash
+from tallyworks.sources.keyed_table import KeyedTable
+from tallyworks.sources.sorted_files import by_hash
 from tallyworks.sources.tables import run_together, staged
 from tallyworks.streaming.runner import UNTIL_CAUGHT_UP, LiveTable, Pace, start, stream_table
 
@@ -48,9 +49,9 @@ class CustomerActivity:
         with (
             staged(activity.groupBy(CUSTOMER.key, *CUSTOMER.attributes).agg(*_totals())) as arrived,
             staged(lines.select(_PURCHASE).na.drop().distinct()) as purchases,
-        ):
             # Looking the purchases up first keeps all other stored ones out of the anti join.
-            new = remove_keys(purchases, self.purchases.lookup(purchases, batch - 1), _PURCHASE)
+            staged(remove_keys(purchases, self.purchases.lookup(purchases, batch - 1), _PURCHASE)) as new,
+        ):
             writes = [
                 lambda: self.purchases.commit(batch, new),
                 lambda: self.customers.commit(batch, self._updated(arrived, new, batch - 1)),

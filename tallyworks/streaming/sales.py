@@ -7,7 +7,8 @@ from tallyworks.functions.dates import ISO_MONTH, US_DATE, parse_date
 from tallyworks.operators.rows import union_by_name
 from tallyworks.plans.dashboard.kpis import shown
 from tallyworks.plans.retail.store import REVISION, accepted_messages, line_table, newest_messages, unrevised
-from tallyworks.sources.keyed_table import KeyedTable, by_month
+from tallyworks.sources.keyed_table import KeyedTable
+from tallyworks.sources.sorted_files import by_month
 from tallyworks.sources.tables import read_table, run_together, staged
 from tallyworks.streaming.runner import UNTIL_CAUGHT_UP, LiveTable, Pace, start, stream_table
 
@@ -49,7 +50,7 @@ class MonthlySales:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.lines = line_table(spark, f"{folder}/lines")
-        self.orders = KeyedTable(spark, f"{folder}/orders", _ORDER_MONTH, partitioning=by_month("month_start"))
+        self.orders = KeyedTable(spark, f"{folder}/orders", _ORDER_MONTH, layout=by_month(*_ORDER_MONTH))
         self.months = KeyedTable(spark, f"{folder}/months", ["month_start"])
 
     def read(self) -> DataFrame:

@@ -1,7 +1,9 @@
-"""Looking at physical plans."""
+"""Looking at physical plans, and at how much their scans read."""
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -13,14 +15,10 @@ def plan_of(rows: DataFrame) -> str:
 
 
 @contextmanager
-def recorded_plans() -> Iterator[list[str]]:
-    """The plans of all that is checkpointed, fetched or written during the block, which a result's plan hides."""
-    plans = []
-
+def _before_each_action(inspect: Callable[[DataFrame], None]) -> Iterator[None]:
     def recording(action):
         def record_and_act(subject, *arguments, **options):
-            rows = subject._df if isinstance(subject, DataFrameWriter) else subject
-            plans.append(plan_of(rows.select("*")))
+            inspect((subject._df if isinstance(subject, DataFrameWriter) else subject).select("*"))
             return action(subject, *arguments, **options)
 
         return record_and_act
@@ -29,4 +27,38 @@ def recorded_plans() -> Iterator[list[str]]:
     with pytest.MonkeyPatch.context() as patch:
         for owner, name in ((owner, name) for owner, names in actions.items() for name in names):
             patch.setattr(owner, name, recording(getattr(owner, name)))
+        yield
+
+
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The plans of all that is checkpointed, fetched or written during the block, which a result's plan hides."""
+    plans = []
+    with _before_each_action(lambda rows: plans.append(plan_of(rows))):
         yield plans
+
+
+def _file_scans(rows: DataFrame) -> list:
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    steps = map(leaves.apply, range(leaves.size()))
+    return [step for step in steps if step.getClass().getSimpleName() == "FileSourceScanExec"]
+
+
+@contextmanager
+def rows_read(folder: str) -> Iterator[Counter]:
+    """For each table in the folder, the rows that Parquet hands to the scans of the block, before any filter.
+
+    Each scan is run once more on its own for this, with the filters that Spark has pushed into it.
+    """
+    counts, counting = Counter(), Lock()
+
+    def count(rows: DataFrame) -> None:
+        for scan in _file_scans(rows):
+            _, found, below = scan.relation().location().rootPaths().head().toString().partition(f"{folder}/")
+            if found:
+                (scan.executeColumnar() if scan.supportsColumnar() else scan.execute()).count()
+                with counting:
+                    counts[below.split("/")[0]] += scan.metrics().apply("numOutputRows").value()
+
+    with _before_each_action(count):
+        yield counts

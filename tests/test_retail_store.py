@@ -1,10 +1,12 @@
 """Merging the order feed into stored tables: in any batches, twice, and after a stop."""
 
+import random
+
 import pyarrow.compute as pc
 
 from tallyworks.plans.retail import jobs
 from tallyworks.plans.retail.store import RetailStore
-from tallyworks.plans.retail.tables import ITEM_COLUMNS
+from tallyworks.plans.retail.tables import ENTITIES, ITEM_COLUMNS, valid_lines
 from tallyworks.sources.tables import read_table
 from tests.support.compare import assert_matches_sql, assert_same_rows, expected
 from tests.support.stops import stopped_at
@@ -76,3 +78,22 @@ def test_corrections_can_delete_an_order_or_promote_its_next_line(spark, tmp_pat
     ]
     assert_same_rows(changes, wanted)
     assert_tables_follow_the_feed(spark, data_dir, f"{tmp_path}/store", tmp_path / "merged")
+
+
+def test_first_lines_stay_right_while_lines_keep_moving_between_keys(spark, tmp_path):
+    dice, store = random.Random(4), RetailStore(spark, f"{tmp_path}/store")
+
+    def line(row_id: int) -> dict:
+        keys = {entity.key: dice.choice([None, *"abcdefghijk"]) for entity in ENTITIES}
+        names = dict.fromkeys(["city", "customer_name", "product_name"], f"line {row_id}")
+        dates = {"order_date": "1/1/2024", "ship_date": dice.choice(["1/2/2024", "1/2/2024", "soon"])}
+        return {"row_id": row_id, **keys, **names, **dates}
+
+    store.seed(read_table(spark, add_file(tmp_path, "order_lines", [line(n) for n in range(0, 90, 2)]), "order_lines"))
+    store.catch_up()
+    for load in range(3):
+        feed = [line(row_id) | {"feed_id": load, "changed_at": load} for row_id in dice.sample(range(60), 25)]
+        store.merge(read_table(spark, add_file(tmp_path / str(load), "order_feed", feed), "order_feed"))
+        store.catch_up()
+    for entity in ENTITIES:
+        assert_same_rows(store.read(entity.table), entity.rows(valid_lines(store.lines.read())))

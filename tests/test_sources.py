@@ -10,7 +10,8 @@ from tallyworks.operators.rows import literal_table
 from tallyworks.sources import folders
 from tallyworks.sources.csv_tables import describe_exports, write_csv
 from tallyworks.sources.imports import import_csv, import_workbooks
-from tallyworks.sources.keyed_table import KeyedTable, by_hash
+from tallyworks.sources.keyed_table import KeyedTable
+from tallyworks.sources.sorted_files import by_hash
 from tallyworks.sources.tables import write_bucketed, write_table
 from tests.support.compare import assert_same_rows
 from tests.support.plans import plan_of
@@ -143,7 +144,7 @@ def test_a_keyed_table_behaves_like_a_dictionary_with_history(spark, tmp_path, o
 
 @pytest.mark.parametrize("members", [10, 300_000])
 def test_related_rows_are_the_same_for_few_and_for_many_members(spark, tmp_path, members):
-    table = KeyedTable(spark, str(tmp_path), ["key"], partitioning=by_hash("value"))
+    table = KeyedTable(spark, str(tmp_path), ["key"], layout=by_hash("value"))
     table.replace(0, literal_table(spark, [("a", 1), ("b", 1), ("c", -1), ("d", -1)], PAIRS))
     table.commit(1, literal_table(spark, [("b", -1), ("d", 2)], PAIRS))
     values = spark.range(members).selectExpr("int(id) AS value")
