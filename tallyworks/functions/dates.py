@@ -3,6 +3,7 @@
 import datetime
 import math
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,24 +26,42 @@ _CALENDAR = (
     (_LEAP_YEAR, "Z2", "29"),
 )
 
+# What a layout may hold beside the date. These are checked and then dropped, so no time zone can move a day.
+_TIME_FIELDS = {
+    "HH": r"[01]\d|2[0-3]",
+    "H": r"[01]?\d|2[0-3]",
+    "hh": "0[1-9]|1[0-2]",
+    "h": "0?[1-9]|1[0-2]",
+    "mm": r"[0-5]\d",
+    "ss": r"[0-5]\d",
+    "SSS": r"\d{3}",
+    "a": "[AP]M",
+    "XXX": r"Z|[+-]\d\d:\d\d",
+}
+_DATE_FIELDS = ("yyyy", "MM", "M", "dd", "d")
+
+
+def _pattern(layout: str, date_fields: Mapping[str, str]) -> str:
+    """A layout as a regular expression, given those of its date fields. Letters in single quotes are literal."""
+    tokens = [found[0] for found in re.finditer(r"'[^']*'|([A-Za-z])\1*|[^A-Za-z']+", layout)]
+    fields = {**_TIME_FIELDS, **date_fields}
+    named = sorted(token[0] for token in tokens if token in _DATE_FIELDS)
+    unknown = [token for token in tokens if token.isascii() and token.isalpha() and token not in fields]
+    if unknown or named not in (["M", "d", "y"], ["M", "y"]):
+        raise ValueError(f"{layout!r} is no date layout. It needs a year and a month, and may use {', '.join(fields)}.")
+    return "".join(f"(?:{fields[token]})" if token in fields else re.escape(token.strip("'")) for token in tokens)
+
 
 def _real_dates(layout: str) -> str:
-    tokens = re.split("(yyyy|MM?|dd?)", layout)
     alternatives = []
     for year, month, day in _CALENDAR:
-        fields = {
-            "yyyy": year,
-            "MM": month.replace("Z", "0"),
-            "M": month.replace("Z", "0?"),
-            "dd": day.replace("Z", "0"),
-            "d": day.replace("Z", "0?"),
-        }
-        alternatives.append("".join(f"(?:{fields[t]})" if t in fields else re.escape(t) for t in tokens))
+        parts = (part.replace("Z", zero) for part in (month, day) for zero in ("0", "0?"))
+        alternatives.append(_pattern(layout, dict(zip(_DATE_FIELDS, (year, *parts), strict=True))))
     return rf"\A(?:{'|'.join(alternatives)})\z"
 
 
 def is_date(text: Column, layout: str) -> Column:
-    """Whether the text is exactly a real date in a layout made of yyyy, M, MM, d, dd and separators. Never null.
+    """Whether the text is exactly a real date in a layout such as ``d.M.yyyy`` or ``yyyy-MM-dd HH:mm``. Never null.
 
     Filter on this and not on the parsed date: Spark would parse once for the filter and again for the column.
     """
@@ -50,13 +69,20 @@ def is_date(text: Column, layout: str) -> Column:
 
 
 def as_date(text: Column, layout: str) -> Column:
-    """The date of text that has passed ``is_date``. A cast costs half as much as a date formatter."""
+    """The day written in text that has passed ``is_date``. A cast costs half as much as a date formatter."""
     if layout in (ISO_DATE, ISO_MONTH):
         return text.try_cast("date")
     if layout == US_DATE:
         month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
         return F.concat(F.substring_index(text, "/", -1), F.lit("-"), month_and_day).try_cast("date")
-    return F.try_to_date(text, layout)
+    groups = r"(?<y>\d{4})", r"(?<m>\d\d)", r"(?<m>1[0-2]|0?\d)", r"(?<d>\d\d)", r"(?<d>[0-3]?\d)"
+    shape = _pattern(layout, dict(zip(_DATE_FIELDS, groups, strict=True)))
+    return F.regexp_replace(text, rf"\A{shape}\z", "${y}-${m}-${d}" if "<d>" in shape else "${y}-${m}").try_cast("date")
+
+
+def us_date_text(date: Column) -> Column:
+    """A date as M/d/yyyy. ``date_format`` goes through local midnight, and so moves a day that the zone skipped."""
+    return F.regexp_replace(date.cast("string"), r"\A(\d+)-0?(\d+)-0?(\d+)\z", "$2/$3/$1")
 
 
 def parse_date(text: Column, *layouts: str, strict: bool = False) -> Column:

@@ -20,7 +20,8 @@ def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Da
 
 def normalize_columns(rows: DataFrame) -> DataFrame:
     """Rename headers such as `` Sub-Category`` to ``sub_category``."""
-    return rows.toDF(*(re.sub("[ -]", "_", name.strip().lower()) for name in rows.columns))
+    bare = (name.removeprefix("\N{BYTE ORDER MARK}").strip() for name in rows.columns)
+    return rows.toDF(*(re.sub("[ -]", "_", name.lower()) for name in bare))
 
 
 def union_by_name(*tables: DataFrame) -> DataFrame:

@@ -25,13 +25,17 @@ _DIALECT = {
 _ALL_DECIMALS = "0.0" + "#" * 339
 
 
-def read_csv(spark: SparkSession, location: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read files whose columns stand in the order of the schema.
+def read_csv(
+    spark: SparkSession, location: str, schema: StructType | str | None = None, single_line: bool = False, **options
+) -> DataFrame:
+    """Read files whose columns stand in the order of the schema. Empty fields are null.
 
     Without a schema all columns are text, and reading fails at a file whose header differs from the others'.
-    Empty fields are null. Quoted fields may hold line breaks, so each file is read by one task.
+    Quoted fields may hold line breaks, and then a file can only be read from its start, by one task. Declare with
+    ``single_line`` that none does, and a large file is split among many.
     """
-    return spark.read.options(**_DIALECT).csv(location, schema=schema, multiLine=True, enforceSchema=schema is not None)
+    settings = {**_DIALECT, "multiLine": not single_line, "enforceSchema": schema is not None, **options}
+    return spark.read.options(**settings).csv(location, schema=schema)
 
 
 def with_plain_numbers(rows: DataFrame) -> DataFrame:

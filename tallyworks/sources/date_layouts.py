@@ -1,39 +1,81 @@
-"""Telling from its values how an extract writes dates, and bringing all extracts to one layout."""
+"""Telling from its values how an extract writes dates, bringing all to M/d/yyyy, and accounting for those lost."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.dates import ISO_DATE, US_DATE, from_serial_date, parse_date
+from tallyworks.functions.dates import ISO_DATE, US_DATE, as_date, from_serial_date, parse_date, us_date_text
 from tallyworks.functions.labels import case_label
 from tallyworks.operators.joins import broadcast_if_small, join_null_safe
+from tallyworks.operators.rows import fan_out
+
+Reader = Callable[[Column], Column]
+
+OUTCOMES = ("read", "missing", "lost")
+
+
+def _reader(pattern: str) -> Reader:
+    return lambda text: parse_date(text, pattern)
+
 
 # How each layout is read, in the order that breaks ties.
-LAYOUTS: dict[str, Callable[[Column], Column]] = {
-    "slash": lambda text: parse_date(text, US_DATE),
-    "iso": lambda text: parse_date(text, ISO_DATE),
+LAYOUTS: dict[str, Reader] = {
+    "slash": _reader(US_DATE),
+    "iso": _reader(ISO_DATE),
     "serial": lambda text: from_serial_date(F.when(text.rlike(r"\A[+-]?\d+\z"), text.try_cast("int"))),
 }
 
 
-def detect_layouts(rows: DataFrame, extract: str, column: str) -> DataFrame:
-    """For each extract, the ``layout`` that reads the most of a column's values as real dates."""
+def layouts_with(added: Mapping[str, str] | None) -> dict[str, Reader]:
+    """The standard layouts, and after them the named patterns, such as ``{"day_first": "d/M/yyyy"}``."""
+    if taken := sorted(LAYOUTS.keys() & (added or {})):
+        raise ValueError(f"Choose other names for the added layouts: {', '.join(taken)} are the standard ones.")
+    return LAYOUTS | {name: _reader(pattern) for name, pattern in (added or {}).items()}
+
+
+def detect_layouts(rows: DataFrame, extract: str, column: str, layouts: Mapping[str, Reader] = LAYOUTS) -> DataFrame:
+    """For each extract, the ``layout`` that reads the most of a column's values as real dates; the first on a tie."""
     spellings = rows.groupBy(extract, column).count()
-    readable = (F.sum(F.nvl2(read(F.col(column)), "count", F.lit(0))).alias(name) for name, read in LAYOUTS.items())
-    best = case_label({name: F.col(name) == F.greatest(*LAYOUTS) for name in LAYOUTS})
-    return spellings.groupBy(extract).agg(*readable).select(extract, best.alias("layout"))
+    readable = F.array(*(F.sum(F.nvl2(read(F.col(column)), "count", F.lit(0))) for read in layouts.values()))
+    best = case_label({name: F.col("readable")[place] == F.array_max("readable") for place, name in enumerate(layouts)})
+    return spellings.groupBy(extract).agg(readable.alias("readable")).select(extract, best.alias("layout"))
 
 
-def with_one_layout(rows: DataFrame, extract: str, columns: Sequence[str], layout: str) -> DataFrame:
-    """Add the ``layout`` that each extract's first date column shows, and rewrite all of them in the given one.
+def with_one_layout(
+    rows: DataFrame, extract: str, columns: Sequence[str], layouts: Mapping[str, Reader] = LAYOUTS
+) -> DataFrame:
+    """Add the ``layout`` that each extract's first date column shows, and rewrite all of them as M/d/yyyy.
 
-    A value that its extract's layout does not read becomes null, and no row is dropped.
+    No row is dropped. Text that the layout does not read becomes null, and is kept in ``<column>_unread``.
     """
 
     def rewritten(text: Column) -> Column:
-        date = F.coalesce(*(F.when(F.col("layout") == name, read(text)) for name, read in LAYOUTS.items()))
-        return F.date_format(date, layout)
+        readings = (F.when(F.col("layout") == name, read(text)) for name, read in layouts.items())
+        return us_date_text(F.coalesce(*readings))
+
+    found = join_null_safe(rows, broadcast_if_small(detect_layouts(rows, extract, columns[0], layouts)), [extract])
+    originals = {f"{name}_unread": F.nullif(F.col(name), F.lit("")) for name in columns}
+    uniform = found.withColumns(originals | {name: rewritten(F.col(name)) for name in columns})
+    return uniform.withColumns({f"{name}_unread": F.nvl2(name, F.lit(None), f"{name}_unread") for name in columns})
+
+
+def date_outcomes(uniform: DataFrame, extract: str, columns: Sequence[str]) -> DataFrame:
+    """The ``line_count`` of rewritten rows per extract, ``date_column``, ``stored_date`` and ``outcome``.
+
+    A value was ``read``, or it was ``missing`` (null or empty), or else it was ``lost``.
+    """
+
+    def cell(name: str) -> dict[str, object]:
+        outcome = case_label({"read": F.col(name).isNotNull(), "missing": F.col(f"{name}_unread").isNull()}, "lost")
+        return {"date_column": name, "outcome": outcome, "stored_date": F.col(name)}
+
+    cells = uniform.select(extract, "layout", fan_out(map(cell, columns)))
+    counted = cells.groupBy(cells.columns).agg(F.count("*").alias("line_count"))
+    return counted.withColumn("stored_date", as_date(F.col("stored_date"), US_DATE))
+
 
-    found = join_null_safe(rows, broadcast_if_small(detect_layouts(rows, extract, columns[0])), [extract])
-    return found.withColumns({name: rewritten(F.col(name)) for name in columns})
+def date_losses(outcomes: DataFrame, extract: str) -> DataFrame:
+    """Per extract and ``date_column``, how many values were ``read``, ``missing`` and ``lost``."""
+    columns = outcomes.groupBy(extract, "layout", "date_column")
+    return columns.pivot("outcome", list(OUTCOMES)).sum("line_count").na.fill(0, OUTCOMES)

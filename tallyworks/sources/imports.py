@@ -10,12 +10,11 @@ from pyspark.sql.types import DateType, IntegerType, LongType
 
 from tallyworks.functions.dates import ISO_DATE, ISO_MONTH, US_DATE
 from tallyworks.operators.ranking import with_position
-from tallyworks.operators.rows import normalize_columns
-from tallyworks.sources.csv_tables import read_csv
-from tallyworks.sources.date_layouts import with_one_layout
+from tallyworks.sources.csv_records import numbered_records
+from tallyworks.sources.date_layouts import date_losses, date_outcomes, layouts_with, with_one_layout
 from tallyworks.sources.raw_files import read_raw_files
 from tallyworks.sources.schemas import declared_schema
-from tallyworks.sources.tables import read_table, staged, table_path
+from tallyworks.sources.tables import read_table, staged, table_path, write_table
 from tallyworks.sources.workbooks import SheetColumn, SheetLayout, date_cell, integer_cell, parse_workbooks, text_cell
 
 _log = logging.getLogger(__name__)
@@ -24,19 +23,22 @@ _log = logging.getLogger(__name__)
 _TEXT_DATES = {"order_date": US_DATE, "ship_date": US_DATE, "log_date": ISO_DATE, "report_month": ISO_MONTH}
 _ORDER_DATES = ("order_date", "ship_date")
 
+LOST_DATES = "lost_dates"
+
 
 def _store(rows: DataFrame, data_dir: str, table: str, file_order: Sequence[str] = ()) -> DataFrame:
     """Write a new raw table in its declared schema. Absent columns and values of the wrong type are null.
 
-    If the table's numeric id is absent, the rows are numbered from 0 in ``file_order``.
+    If the table's numeric id is absent, the rows are numbered from 0: in ``file_order``, or else by ``record_no``.
     """
     schema = declared_schema(table)
     found = {name: F.col(name) for name in schema.names if name in rows.columns}
     if not found:
         raise ValueError(f"None of the columns {rows.columns} belongs to {table}, which has {schema.names}.")
     if schema[0].dataType == LongType() and schema[0].name not in found:
-        rows = with_position(rows.select(*found, *file_order), file_order)
-        found[schema[0].name] = F.col("position") - 1
+        if file_order:
+            rows = with_position(rows.select(*found, *file_order), file_order)
+        found[schema[0].name] = F.col("position" if file_order else "record_no") - 1
     if absent := [name for name in schema.names if name not in found]:
         _log.warning("The files have no column for %s, so these are null in %s.", ", ".join(absent), table)
     typed = [found.get(field.name, F.lit(None)).try_cast(field.dataType).alias(field.name) for field in schema]
@@ -44,18 +46,37 @@ def _store(rows: DataFrame, data_dir: str, table: str, file_order: Sequence[str]
     return read_table(rows.sparkSession, data_dir, table)
 
 
-def import_csv(spark: SparkSession, source: str, data_dir: str, table: str, columns: Mapping[str, str]) -> DataFrame:
+def report_lost_dates(outcomes: DataFrame, extract: str, data_dir: str, table: str) -> None:
+    """Store the dates that each extract lost as ``lost_dates/<table>``, and warn if there are any."""
+    folder = f"{data_dir}/{LOST_DATES}/{table}"
+    if lost := write_table(date_losses(outcomes, extract), folder).agg(F.sum("lost")).first()[0]:
+        _log.warning("%d dates fit no layout and are null in %s. They are counted by file in %s.", lost, table, folder)
+
+
+def import_csv(
+    spark: SparkSession,
+    source: str,
+    data_dir: str,
+    table: str,
+    columns: Mapping[str, str],
+    single_line: bool = False,
+    added_layouts: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Import CSV files that share one header. ``columns`` maps headers to names; the others match in snake case.
 
     A file with another header fails the import. Rows without an id are numbered by file name, then by their place in
-    the file. Each file may write order dates as M/d/yyyy, as yyyy-MM-dd or as spreadsheet day numbers.
+    the file. With ``single_line``, the declaration that no field holds a line break, many tasks read one large file.
+    Each file may write order dates as M/d/yyyy, as yyyy-MM-dd, as spreadsheet day numbers, or in one of the named
+    ``added_layouts``. Those that cannot be read are reported.
     """
-    # One task reads a whole file, so within a file these ids rise with the place.
-    places = {"_file": F.col("_metadata.file_path"), "_place": F.monotonically_increasing_id()}
-    with staged(normalize_columns(read_csv(spark, source).withColumns(places).withColumnsRenamed(columns))) as rows:
-        if dates := [name for name in _ORDER_DATES if name in rows.columns]:
-            rows = with_one_layout(rows.drop("layout"), "_file", dates, US_DATE)
-        return _store(rows, data_dir, table, list(places))
+    layouts = layouts_with(added_layouts)
+    with numbered_records(spark, source, columns=columns, single_line=single_line) as rows:
+        if not (dates := [name for name in _ORDER_DATES if name in rows.columns]):
+            return _store(rows, data_dir, table)
+        rows = with_one_layout(rows.drop("layout"), "extract", dates, layouts)
+        stored = _store(rows, data_dir, table)
+        report_lost_dates(date_outcomes(rows, "extract", dates), "extract", data_dir, table)
+        return stored
 
 
 def _date_text_cell(layout: str, text: Column, numeric: Column) -> Column:

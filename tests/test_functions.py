@@ -83,7 +83,13 @@ def test_the_hour_is_any_integer_before_the_first_colon(spark):
 
 
 @pytest.mark.parametrize(
-    "layout, template", [(dates.US_DATE, "{1}/{2:02}/{0:04}"), (dates.ISO_DATE, "{:04}-{:02}-{:02}")]
+    "layout, template",
+    [
+        (dates.US_DATE, "{1}/{2:02}/{0:04}"),
+        (dates.ISO_DATE, "{:04}-{:02}-{:02}"),
+        ("d/M/yyyy h:mm a", "{2}/{1:02}/{0:04} 9:05 PM"),
+        ("yyyyMMdd'T'HH:mm:ss.SSSXXX", "{:04}{:02}{:02}T23:59:59.999-11:00"),
+    ],
 )
 def test_exactly_the_days_of_the_calendar_are_dates(spark, layout, template):
     def real(*parts: int) -> datetime.date | None:
@@ -96,6 +102,12 @@ def test_exactly_the_days_of_the_calendar_are_dates(spark, layout, template):
     check(spark, lambda value: dates.parse_date(value, layout), {template.format(*day): real(*day) for day in days})
 
 
+@pytest.mark.parametrize("layout", ["d/M/yy", "HH:mm", "d MMM yyyy", "yyyy-MM-dd-dd"])
+def test_a_layout_that_cannot_be_read_is_refused(spark, layout):
+    with pytest.raises(ValueError, match="is no date layout"):
+        dates.parse_date(F.lit(""), layout)
+
+
 def test_dates_allow_no_padding_and_no_other_layout(spark):
     junk = [" 1/2/2020", "1/2/2020\n", "1/2/20", "1/2/3/2020", "001/2/2020", "2020-1-2", "2020-01-02T00", "", None]
     both = {"1/2/2020": datetime.date(2020, 1, 2), "02.01.2020": datetime.date(2020, 1, 2), **dict.fromkeys(junk)}
