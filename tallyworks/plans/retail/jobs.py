@@ -10,11 +10,13 @@ from pyspark.sql.types import DateType, StructField, StructType
 from tallyworks.functions.dates import US_DATE
 from tallyworks.operators.ranking import numbered
 from tallyworks.operators.rows import fan_out, union_by_name
-from tallyworks.plans.retail import tables
+from tallyworks.plans.retail import pricing, tables
 from tallyworks.plans.retail.store import RetailStore
 from tallyworks.sources.csv_extracts import parse_csv_extracts
+from tallyworks.sources.csv_records import numbered_records
 from tallyworks.sources.csv_tables import describe_exports, export_tables, write_csv
-from tallyworks.sources.date_layouts import with_one_layout
+from tallyworks.sources.date_layouts import date_outcomes, layouts_with, with_one_layout
+from tallyworks.sources.imports import report_lost_dates
 from tallyworks.sources.schemas import declared_schema
 from tallyworks.sources.tables import (
     cached,
@@ -80,6 +82,15 @@ def read_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(f"{tables_dir}/{name}") for name in tables.TABLE_NAMES}
 
 
+def compare_discount_cap(
+    spark: SparkSession, tables_dir: str, output_dir: str, cap: float = pricing.DISCOUNT_CAP
+) -> DataFrame:
+    """Store and return ``discount_cap``: what a cap on discounts would do to the stored tables' sub-categories."""
+    stored = read_tables(spark, tables_dir)
+    comparison = pricing.discount_cap(stored["order_items"], stored["products"], cap)
+    return write_table(comparison, f"{output_dir}/discount_cap")
+
+
 def upsert_lines(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Merge the order feed into the stored flat table, which the base lines start, and return the table."""
     store = RetailStore(spark, output_dir)
@@ -165,10 +176,50 @@ def report_from_extracts(spark: SparkSession, data_dir: str, output_dir: str) ->
     return union_by_name(*(_cells(name, rows) for name, rows in results.items()))
 
 
-def import_order_extracts(lines: DataFrame, extract: str, data_dir: str) -> DataFrame:
+def import_order_extracts(
+    lines: DataFrame, extract: str, data_dir: str, added_layouts: Mapping[str, str] | None = None
+) -> DataFrame:
     """Store order lines from extracts with different date layouts as the raw table ``order_lines``, and return it.
 
-    The column named by ``extract`` says where a line came from. It is kept, with the ``layout`` that was found there.
+    The column named by ``extract`` says where a line came from. It is kept, with the ``layout`` that was found there
+    and the text of any date that this could not read.
     """
-    uniform = with_one_layout(lines, extract, tables.DATE_COLUMNS, US_DATE)
+    uniform = with_one_layout(lines, extract, tables.DATE_COLUMNS, layouts_with(added_layouts))
     return write_table(uniform, table_path(data_dir, "order_lines"))
+
+
+def _as_order_lines(records: DataFrame, *also: str) -> DataFrame:
+    schema = declared_schema("order_lines")
+    if absent := [name for name in schema.names[1:] if name not in records.columns]:
+        raise ValueError(f"The order file has no column for {', '.join(absent)}.")
+    with_ids = records if "row_id" in records.columns else records.withColumn("row_id", F.col("record_no"))
+    return with_ids.select(*also, *schema.names)
+
+
+def import_order_csv(spark: SparkSession, source: str, data_dir: str, single_line: bool = False) -> DataFrame:
+    """Store a CSV order file of any size as the raw table ``order_lines``, with each ``record_no``, and return it.
+
+    Values stay as they are written, dates too. Declare with ``single_line`` that no field holds a line break, and the
+    file is read in parallel, to the same rows and numbers. Without a ``row_id`` column, the number serves as one.
+    """
+    with numbered_records(spark, source, declared_schema("order_lines"), single_line=single_line) as records:
+        return write_table(_as_order_lines(records, "record_no"), table_path(data_dir, "order_lines"))
+
+
+def import_dated_extracts(
+    spark: SparkSession,
+    source: str,
+    data_dir: str,
+    added_layouts: Mapping[str, str] | None = None,
+    single_line: bool = False,
+) -> DataFrame:
+    """Store CSV order extracts of any date layouts as ``order_lines``, and return what became of their dates.
+
+    Each extract is read in the layout that fits the most of its order dates: a standard one, or one of the named
+    ``added_layouts``, which may have a time of day. The numbers of lost dates go to ``lost_dates/order_lines``.
+    """
+    with numbered_records(spark, source, declared_schema("order_lines"), single_line=single_line) as records:
+        stored = import_order_extracts(_as_order_lines(records, "extract"), "extract", data_dir, added_layouts)
+    outcomes = date_outcomes(stored, "extract", tables.DATE_COLUMNS)
+    report_lost_dates(outcomes, "extract", data_dir, "order_lines")
+    return outcomes

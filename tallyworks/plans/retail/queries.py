@@ -28,6 +28,13 @@ def retail_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_report_suite(spark, f"{folder}/tables", f"{folder}/reports")
 
 
+def retail_discount_cap_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What capping discounts at 15% would do to each sub-category, and which would stop losing money."""
+    folder = scratch_folder(spark, "discount-cap")
+    jobs.build_tables(spark, data_dir, f"{folder}/tables")
+    return jobs.compare_discount_cap(spark, f"{folder}/tables", f"{folder}/pricing")
+
+
 def order_extracts_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of the standard reports over the CSV extracts and the flat order file together."""
     return jobs.report_from_extracts(spark, data_dir, scratch_folder(spark, "order-extracts"))
