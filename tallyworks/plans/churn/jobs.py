@@ -47,3 +47,17 @@ def plan_retention(spark: SparkSession, data_dir: str, output_dir: str) -> DataF
     names = list(retention.actions())
     write_tables(spark, {name: plan.where(name).drop(*names) for name in names}, output_dir)
     return plan
+
+
+def estimate_offer_impact(
+    spark: SparkSession, data_dir: str, output_dir: str, scores_dir: str | None = None
+) -> DataFrame:
+    """Store and return ``offer_impact``, the scores after the retention offers, and store their ``offer_totals``.
+
+    It reads the ``model`` that ``score_base`` has stored in ``scores_dir``, by default the output folder.
+    """
+    model = ChurnModel.load(spark, f"{scores_dir or output_dir}/{MODEL_FOLDER}")
+    impact = retention.offer_impact(read_table(spark, data_dir, "subscribers"), model)
+    stored = write_table(impact, f"{output_dir}/offer_impact")
+    write_table(retention.offer_totals(stored), f"{output_dir}/offer_totals")
+    return stored

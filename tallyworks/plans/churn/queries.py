@@ -100,3 +100,10 @@ def churn_revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which current subscribers get a contract offer, an onboarding call or a payment incentive."""
     return jobs.plan_retention(spark, data_dir, scratch_folder(spark, "churn-retention"))
+
+
+def churn_offer_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each subscriber's risk would fall if they took their retention offers, and the revenue that protects."""
+    folder = scratch_folder(spark, "churn-offers")
+    jobs.store_model(spark, data_dir, folder)
+    return jobs.estimate_offer_impact(spark, data_dir, folder)

@@ -1,15 +1,17 @@
-"""The retention playbook: which current subscribers get which offer."""
+"""The retention playbook: which current subscribers get which offer, and what the offers could save."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.plans.churn.evaluation import BILLING_MONTHS
-from tallyworks.plans.churn.features import has_inputs
 from tallyworks.plans.churn.model import HIGH_RISK_THRESHOLD, ChurnModel
 from tallyworks.plans.churn.profile import is_clean
 
 ONBOARDING_MONTHS = 3
 
+# What accepting each offer changes: a column of the subscriber, and its new level.
+OFFERS = {"contract_offer": ("contract", "Annual"), "autopay_offer": ("payment_method", "Direct debit")}
+
 
 def actions() -> dict[str, Column]:
     """Who gets each action. They are independent, and only the first needs a score."""
@@ -20,13 +22,44 @@ def actions() -> dict[str, Column]:
     }
 
 
+def _with_actions(subscribers: DataFrame, model: ChurnModel) -> DataFrame:
+    current = model.with_probability(subscribers.where(~F.col("churn").eqNullSafe("Yes")))
+    scored = current.withColumn("churn_prob", F.when(is_clean(), F.col("churn_prob")))
+    flags = {name: F.coalesce(applies, F.lit(False)) for name, applies in actions().items()}
+    revenue = (BILLING_MONTHS * F.col("monthly_charges")).cast("decimal(14,2)")
+    return scored.withColumns({"annual_revenue": revenue, **flags})
+
+
 def playbook(subscribers: DataFrame, model: ChurnModel) -> DataFrame:
     """Each subscriber who has not left, with a flag per action. ``churn_prob`` is null if the model cannot say."""
-    current = model.with_probability(subscribers.where(~F.col("churn").eqNullSafe("Yes")))
-    scored = current.withColumn("churn_prob", F.when(is_clean() & has_inputs(), F.col("churn_prob")))
-    return scored.select(
+    return _with_actions(subscribers, model).select("subscriber_id", "churn_prob", "annual_revenue", *actions())
+
+
+def offer_impact(subscribers: DataFrame, model: ChurnModel) -> DataFrame:
+    """Each scored subscriber with an offer, scored again as if they took all of theirs and nothing else changed.
+
+    Their whole ``annual_revenue`` is ``revenue_protected`` if that takes them out of high risk. The model knows what
+    goes with leaving and not what causes it, so this sizes a campaign but does not predict its result.
+    """
+    offered = _with_actions(subscribers, model).where(F.col("churn_prob").isNotNull()).where(" OR ".join(OFFERS))
+    changes = {name: F.when(F.col(offer), level).otherwise(F.col(name)) for offer, (name, level) in OFFERS.items()}
+    rescored = model.with_probability(offered.withColumnRenamed("churn_prob", "before").withColumns(changes))
+    is_saved = (F.col("before") >= HIGH_RISK_THRESHOLD) & (F.col("churn_prob") < HIGH_RISK_THRESHOLD)
+    return rescored.select(
         "subscriber_id",
-        "churn_prob",
-        (BILLING_MONTHS * F.col("monthly_charges")).cast("decimal(14,2)").alias("annual_revenue"),
-        *(F.coalesce(applies, F.lit(False)).alias(name) for name, applies in actions().items()),
+        *OFFERS,
+        "annual_revenue",
+        F.col("before").alias("churn_prob"),
+        F.col("churn_prob").alias("churn_prob_after"),
+        F.when(is_saved, F.col("annual_revenue")).otherwise(0).cast("decimal(14,2)").alias("revenue_protected"),
+    )
+
+
+def offer_totals(impact: DataFrame) -> DataFrame:
+    """One row: the subscribers with an offer, how many are at high risk before and after, and the revenue protected."""
+    return impact.agg(
+        F.count("*").alias("subscribers"),
+        F.count_if(F.col("churn_prob") >= HIGH_RISK_THRESHOLD).alias("high_risk_before"),
+        F.count_if(F.col("churn_prob_after") >= HIGH_RISK_THRESHOLD).alias("high_risk_after"),
+        F.zeroifnull(F.sum("revenue_protected")).alias("revenue_protected"),
     )
