@@ -1,5 +1,7 @@
 """Features in units of each series' own recent level, so that districts of any size can share one model."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +16,9 @@ _LAGGED = {f"{name}_lag{lag}": (name, lag) for name, lags in (("ys", FLOW_LAGS),
 FEATURES = (*_LAGGED, "month_sin", "month_cos", "rate_d12")
 
 
-def with_levels(smoothed: DataFrame) -> DataFrame:
-    """Add ``y_level`` and ``uc_level``, the means of the year before, and ``ys`` and ``ucs`` in those units."""
-    levels = {f"{target}_{measure}_level": f"{target}_{measure}" for target in TARGETS for measure in MEASURES}
+def with_levels(smoothed: DataFrame, measures: Iterable[str] = MEASURES) -> DataFrame:
+    """For each measure such as ``y``, add ``y_level``, its mean in the year before, and ``ys`` in those units."""
+    levels = {f"{target}_{measure}_level": f"{target}_{measure}" for target in TARGETS for measure in measures}
     levelled = with_trailing_levels(smoothed, levels, in_time_order(), LEVEL_MONTHS, MIN_LEVEL_MONTHS)
     return levelled.withColumns({f"{column}s": F.try_divide(column, level) for level, column in levels.items()})
 

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from tallyworks.functions.dates import ISO_MONTH
 from tallyworks.operators.ranking import with_position
 from tallyworks.operators.rows import fan_out, union_by_name
-from tallyworks.plans.forecast import accuracy, outlook, projection, store, tracking
+from tallyworks.plans.forecast import accuracy, outlook, projection, reconciliation, store, tracking
 from tallyworks.plans.forecast.config import ForecastConfig
-from tallyworks.plans.forecast.panel import as_panel, has_real_month
+from tallyworks.plans.forecast.panel import SERIES, as_panel, has_real_month
 from tallyworks.plans.forecast.run import ForecastRun, PublishingRun
 from tallyworks.sources.csv_tables import describe_exports, export_tables, with_plain_numbers
-from tallyworks.sources.tables import materialize_if_missing, read_table, write_table
+from tallyworks.sources.tables import materialize_if_missing, read_table, staged, write_table
 from tallyworks.sources.workbooks import SheetColumn, SheetLayout, ingest_workbooks, month_cell, number_cell
 
 RETURNS_SHEET = SheetLayout(
@@ -143,3 +143,16 @@ def track_forecast(
     naive = materialize_if_missing(spark, f"{output_dir}/benchmark", benchmark)
     actuals = as_panel(ForecastRun(upsert_returns(spark, data_dir, output_dir), config).smoothed, ["y"])
     return write_table(tracking.track(published, naive, actuals), f"{output_dir}/forecast_tracking")
+
+
+def reconcile_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str, config: ForecastConfig | None = None
+) -> DataFrame:
+    """Store and return ``forecast_reconciled``: the baseline forecast beside one in which all totals add up.
+
+    Feeds in the same folder stay as they are.
+    """
+    baseline = ForecastRun(read_table(spark, data_dir, "housing_months"), config).baseline
+    with staged(projection.by_month(baseline).select(*SERIES, "h", "period", "forecast")) as forecasts:
+        reconciled = reconciliation.reconcile(forecasts).withColumnRenamed("forecast", "base_forecast")
+        return write_table(reconciled, f"{output_dir}/forecast_reconciled")

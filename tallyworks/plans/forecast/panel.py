@@ -4,6 +4,8 @@ The steps work on *district months*: one row per district and ``month`` number,
 for each target. The windows then sort a third of the rows that they would with one row per series.
 """
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -44,26 +46,26 @@ def figure(column: str) -> Column:
     return to_number(F.col(column), thousands=",")
 
 
-def reported_months(returns: DataFrame) -> DataFrame:
-    """The district months that have returns, with the summed ``y`` and ``uc``. The total is one more district."""
+def reported_months(returns: DataFrame, measures: Mapping[str, str] = MEASURES) -> DataFrame:
+    """The district months that have returns, with the sum of each measure. The total is one more district."""
     parsed = returns.where(counts_in_panel() & has_real_month()).select(
         "district",
         "dwelling_type",
         month_number(as_date(F.col("report_month"), ISO_MONTH)).alias("month"),
-        *(F.coalesce(figure(column), F.lit(0.0)).alias(measure) for measure, column in MEASURES.items()),
+        *(F.coalesce(figure(column), F.lit(0.0)).alias(measure) for measure, column in measures.items()),
     )
     sums = [
         F.expr(f"sum(if(dwelling_type IN ({', '.join(map(repr, types))}), {measure}, 0D)) AS {target}_{measure}")
         for target, types in TARGETS.items()
-        for measure in MEASURES
+        for measure in measures
     ]
     months = parsed.groupingSets([["month", "district"], ["month"]], "month", "district")
     return months.agg(*sums).na.fill({"district": TOTAL_DISTRICT})
 
 
-def smooth(reported: DataFrame, length: int) -> DataFrame:
+def smooth(reported: DataFrame, length: int, measures: Iterable[str] = MEASURES) -> DataFrame:
     """Count each district's missing months as 0, then take trailing means. ``reported`` keeps the raw ``y``."""
-    months, names = in_time_order(), [f"{target}_{measure}" for target in TARGETS for measure in MEASURES]
+    months, names = in_time_order(), [f"{target}_{measure}" for target in TARGETS for measure in measures]
     raw = {f"{target}_reported": F.col(f"{target}_y") for target in TARGETS}
     dense = fill_months(reported, "month", by=["district"])
     return dense.withColumns({**raw, **{name: rolling_mean(name, months, length) for name in names}})

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from tallyworks.functions.dates import month_start
 from tallyworks.plans.forecast import accuracy, features, intervals, jobs, models, outlook, panel, projection, rates
 from tallyworks.plans.forecast.config import ForecastConfig
+from tallyworks.plans.forecast.indicators import leading_indicators
 from tallyworks.plans.forecast.panel import SERIES
+from tallyworks.plans.forecast.reconciliation import accuracy_by_level
 from tallyworks.plans.forecast.run import ForecastRun
 from tallyworks.sources.folders import scratch_folder
-from tallyworks.sources.tables import read_table
+from tallyworks.sources.tables import checkpoint, read_table
 
 
 def _returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,3 +224,18 @@ def housing_extracts_to_forecast(spark: SparkSession, data_dir: str) -> DataFram
 def forecast_tracking_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earlier forecast, the benchmark and the bands beside the actuals that the releases have brought."""
     return jobs.track_forecast(spark, data_dir, scratch_folder(spark, "forecast-tracking"))
+
+
+def forecast_reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast of every series, and the same scaled so that districts and dwelling types add up to the headline."""
+    return jobs.reconcile_forecast(spark, data_dir, scratch_folder(spark, "forecast-reconciled"))
+
+
+def reconciliation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether making the holdout forecast add up would have lowered its error, at each level of the hierarchy."""
+    return accuracy_by_level(checkpoint(_run(spark, data_dir).holdout.select(*SERIES, "period", "actual", "forecast")))
+
+
+def housing_leading_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly starts, units under construction, permits and rates lead completions, at 1 to 18 months."""
+    return leading_indicators(_returns(spark, data_dir))

@@ -28,6 +28,17 @@ def shown(value: float | None, digits: int = 1) -> float | None:
     return None if value is None else float(np.round(value, digits))
 
 
+def reconciled(month: dict[tuple[str, str], float]) -> dict[tuple[str, str], float]:
+    parts = {key: value for key, value in month.items() if key[0] != "Total" and key[1] != TOTAL}
+    if (total := sum(parts.values())) and ("Total", TOTAL) in month:
+        parts = {key: value * month["Total", TOTAL] / total for key, value in parts.items()}
+
+    def covered(target: str, district: str) -> float:
+        return sum((value for (t, d), value in parts.items() if target in (t, "Total") and district in (d, TOTAL)), 0.0)
+
+    return {key: covered(*key) for key in month}
+
+
 def ratio(top, bottom) -> float | None:
     return top / bottom if bottom and top is not None else None
 
@@ -233,6 +244,21 @@ class SlowForecast:
     def forecast_recursive(self):
         return [(*key, h, day(self.end + h), value) for key, h, value in self._future()]
 
+    def _reconciled_future(self):
+        months = {h: reconciled(dict(rows)) for h, rows in grouped((h, (k, v)) for k, h, v in self._future()).items()}
+        return [(*key, h, day(self.end + h), value, months[h][key]) for key, h, value in self._future()]
+
+    def reconciliation_backtest(self):
+        rows = [(key, h, *values[:2]) for key, origin, h, values, _ in self._backtest() if origin == self.cutoff]
+        months = {h: reconciled(dict(pairs)) for h, pairs in grouped((h, (key, f)) for key, h, _, f in rows).items()}
+        names = {(True, True): "headline", (False, True): "type", (True, False): "district", (False, False): "part"}
+        levels = grouped(
+            (names[key[0] == "Total", key[1] == TOTAL], np.abs([actual, actual - forecast, actual - months[h][key]]))
+            for key, h, actual, forecast in rows
+        )
+        sums = [(level, len(errors), *sum(errors).tolist()) for level, errors in levels.items()]
+        return [(level, count, ratio(old, size), ratio(new, size)) for level, count, size, old, new in sums]
+
     def scenario_forecast(self):
         shocks = {"Baseline": 0, "Downside_+100bp": 1, "Upside_-100bp": -1}
         return [
