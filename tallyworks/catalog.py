@@ -7,7 +7,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.plans.churn import queries as churn
-from tallyworks.plans.churn.jobs import plan_retention, score_base, write_churn_report
+from tallyworks.plans.churn.jobs import estimate_offer_impact, plan_retention, score_base, write_churn_report
 from tallyworks.plans.dashboard import queries as dashboard
 from tallyworks.plans.dashboard.jobs import write_dashboard
 from tallyworks.plans.forecast import jobs as forecast_jobs
@@ -31,9 +31,12 @@ JOBS = {
     "delay-report": incident_jobs.write_delay_report,
     "delay-from-extracts": incident_jobs.report_from_extracts,
     "order-files": retail_jobs.load_order_files,
+    "order-csv": retail_jobs.import_order_csv,
+    "order-dates": retail_jobs.import_dated_extracts,
     "retail-tables": retail_jobs.build_tables,
     "retail-reports": retail_jobs.run_report_suite,
     "retail-from-extracts": retail_jobs.report_from_extracts,
+    "discount-cap": retail_jobs.compare_discount_cap,
     "product-export": retail_jobs.export_products,
     "order-upsert": retail_jobs.upsert_lines,
     "retail-increment": retail_jobs.load_increment,
@@ -41,12 +44,14 @@ JOBS = {
     "churn-report": write_churn_report,
     "churn-scores": score_base,
     "churn-retention": plan_retention,
+    "churn-offers": estimate_offer_impact,
     "housing-workbooks": forecast_jobs.load_housing_workbooks,
     "housing-upsert": forecast_jobs.upsert_returns,
     "holdout-metrics": forecast_jobs.store_holdout_metrics,
     "forecast-publish": forecast_jobs.publish_feeds,
     "forecast-refresh": forecast_jobs.refresh_feeds,
     "forecast-from-extracts": forecast_jobs.forecast_from_extracts,
+    "forecast-reconcile": forecast_jobs.reconcile_forecast,
     "forecast-tracking": forecast_jobs.track_forecast,
 }
 

@@ -16,11 +16,20 @@ from tallyworks.sources.tables import write_table
 from tallyworks.streaming.runner import Pace
 
 
-def _renaming(text: str) -> tuple[str, str]:
-    header, separator, column = text.rpartition("=")
+def _pair(text: str) -> tuple[str, str]:
+    left, separator, right = text.rpartition("=")
     if not separator:
-        raise argparse.ArgumentTypeError(f"expected HEADER=COLUMN, not {text!r}")
-    return header, column
+        raise argparse.ArgumentTypeError(f"expected two parts joined by =, not {text!r}")
+    return left, right
+
+
+def _add_csv_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument(
+        "--single-line", action="store_true", help="no CSV field holds a line break, so read large files in parallel"
+    )
+    command.add_argument(
+        "--date-layouts", type=_pair, nargs="+", default=[], metavar="NAME=PATTERN", help="e.g. german=dd.MM.yyyy"
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -38,7 +47,10 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", metavar="DIR", help="also store the whole result as DIR/NAME")
     query.add_argument("--csv", action="store_true", help="store CSV instead of Parquet")
 
-    command("job", list(JOBS), "run a job that stores its tables").add_argument("output_dir")
+    job = command("job", list(JOBS), "run a job that stores its tables")
+    job.add_argument("output_dir")
+    job.add_argument("--cap", type=float, help="for discount-cap: the highest discount, as a fraction")
+    _add_csv_options(job)
 
     stream = command("stream", list(STREAMS), "start or resume a stream")
     stream.add_argument("output_dir")
@@ -46,9 +58,10 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command("import", list(SCHEMAS), "store CSV or XLSX files as the new input table NAME")
     load.add_argument("source", help="a file, folder or pattern; one that ends in .xlsx is read as workbooks")
-    load.add_argument("--columns", type=_renaming, nargs="+", default=[], metavar="HEADER=COLUMN")
+    load.add_argument("--columns", type=_pair, nargs="+", default=[], metavar="HEADER=COLUMN")
     load.add_argument("--sheet", help="the sheet to read, by default the first")
     load.add_argument("--header-row", type=int, default=1, help="the row of the sheet that holds the headers")
+    _add_csv_options(load)
     return parser
 
 
@@ -66,12 +79,21 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         return imports.import_unopened(spark, *places)
     if args.source.endswith(".xlsx"):
         return imports.import_workbooks(spark, *places, dict(args.columns), args.sheet, args.header_row)
-    return imports.import_csv(spark, *places, dict(args.columns))
+    return imports.import_csv(spark, *places, dict(args.columns), args.single_line, dict(args.date_layouts))
+
+
+def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    layouts = dict(args.date_layouts)
+    options = {"cap": args.cap, "single_line": args.single_line or None, "added_layouts": layouts or None}
+    given = {name: value for name, value in options.items() if value is not None}
+    if foreign := sorted(given.keys() - inspect.signature(JOBS[args.name]).parameters):
+        raise ValueError(f"The job {args.name} takes no {' and no '.join(foreign)}.")
+    return JOBS[args.name](spark, args.data_dir, args.output_dir, **given)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.command == "job":
-        return JOBS[args.name](spark, args.data_dir, args.output_dir)
+        return _job(spark, args)
     if args.command == "stream":
         return STREAMS[args.name](spark, args.data_dir, args.output_dir, Pace(args.every)).final()
     if args.command == "import":
@@ -89,5 +111,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     try:
         _run(current_session(), args).show(truncate=60)
-    except (AnalysisException, FileExistsError) as error:
+    except (AnalysisException, FileExistsError, ValueError) as error:
         raise SystemExit(f"tallyworks: {error}") from None
