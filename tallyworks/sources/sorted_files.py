@@ -36,7 +36,7 @@ Range = tuple[int, int]
 
 @dataclass(frozen=True)
 class Layout:
-    """A row's ``partition``, of few values, and its ``place`` there. A table must keep the layout it was stored with."""
+    """A row's ``partition``, of few values, and its ``place`` there. A table must keep the layout that it has."""
 
     columns: Sequence[str]
     partition: Column
