@@ -7,13 +7,13 @@ near-duplicate stage reduces repeated rows to one; the others treat each row ali
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.llm.corpus import read_corpus_table, tokenizer_file
+from tallyworks.llm.corpus import is_held_out, read_corpus_table, tokenizer_file
 from tallyworks.llm.decontamination import drop_contaminated
 from tallyworks.llm.jobs import run_stages
 from tallyworks.llm.queries import PIECE_MODEL
 from tallyworks.llm.secret_scan import mask_secrets
 from tallyworks.llm.simhash import SimHashConfig, drop_near_duplicates
-from tallyworks.llm.toxicity import drop_toxic, fit_toxicity, is_held_out
+from tallyworks.llm.toxicity import drop_toxic, fit_toxicity
 from tallyworks.llm.unigram import encode_documents, load_model
 from tallyworks.sources.folders import scratch_folder
 

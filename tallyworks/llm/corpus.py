@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import MAX_BROADCAST_ROWS, remove_keys
+from tallyworks.operators.rows import first_row_per_key
 from tallyworks.sources.folders import scratch_folder
 from tallyworks.sources.raw_files import spread
 from tallyworks.sources.tables import checkpoint, table_path, write_table
@@ -15,7 +16,7 @@ KEY = ("doc_id", "doc_hash")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``documents``, ``labels`` or ``benchmark`` with whatever columns it has."""
+    """Read ``documents``, ``labels``, ``benchmark`` or ``embeddings`` with whatever columns it has."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -67,6 +68,11 @@ def with_fresh_length(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+def is_held_out() -> Column:
+    """Whether a ``doc_id`` is in the fixed third whose labels are kept back for measuring a model."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
 def labelled_sample(rows: DataFrame, labels: DataFrame, column: str, max_rows: int) -> DataFrame:
     """The rows of at most ``max_rows`` labelled ids, chosen by a hash of the id, with their 0/1 ``label``.
 
@@ -79,3 +85,9 @@ def labelled_sample(rows: DataFrame, labels: DataFrame, column: str, max_rows: i
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(present.count(), 1)))
     chosen = present.where(draw < 2 * max_rows).orderBy(draw, "doc_id").limit(max_rows)
     return rows.join(F.broadcast(chosen), "doc_id")
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, column: str, max_rows: int) -> DataFrame:
+    """``doc_id``, whole ``text`` and ``label`` of a ``labelled_sample``. An id of many rows gives one of its texts."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
+    return first_row_per_key(labelled_sample(texts, labels, column, max_rows), ["doc_id"], [F.xxhash64("text")])

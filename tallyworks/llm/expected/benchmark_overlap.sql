@@ -3,7 +3,9 @@ WITH texts AS (
     SELECT is_item, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (
+        SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark
+    )
 ), windows AS (
     SELECT id AS item_id, unnest([words[n + 1:n + 10] FOR n IN range(greatest(len(words) - 9, 1))]) AS phrase
     FROM texts WHERE is_item AND len(words) > 0

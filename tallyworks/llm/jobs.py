@@ -9,6 +9,7 @@ from tallyworks.llm.corpus import read_corpus_table
 from tallyworks.llm.decontamination import drop_contaminated
 from tallyworks.llm.personal_data import mask_personal_data
 from tallyworks.llm.quality import drop_low_quality
+from tallyworks.llm.quality_classifier import drop_low_scoring, fit_classifier
 from tallyworks.llm.repeated_passages import remove_repeated_passages
 from tallyworks.llm.secret_scan import mask_secrets
 from tallyworks.llm.simhash import drop_near_duplicates
@@ -23,6 +24,10 @@ def _quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return drop_low_quality(docs, read_corpus_table(spark, data_dir, "labels"))
 
 
+def _classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    return drop_low_scoring(docs, fit_classifier(docs, read_corpus_table(spark, data_dir, "labels")))
+
+
 def _toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return drop_toxic(docs, fit_toxicity(docs, read_corpus_table(spark, data_dir, "labels")))
 
@@ -33,6 +38,7 @@ def _benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 CLEANING_STEPS: dict[str, Stage] = {
     "quality": _quality,
+    "quality-classifier": _classifier,
     "toxicity": _toxicity,
     "near-duplicates": lambda spark, docs, data_dir: drop_near_duplicates(docs),
     "repeated-passages": lambda spark, docs, data_dir: remove_repeated_passages(docs),

@@ -1,18 +1,21 @@
-"""The corpus operators as queries of (spark, folder of tables), each over all of ``documents``."""
+"""The corpus operators as queries of (spark, folder of tables), each over all ``documents`` or ``embeddings``."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm.corpus import read_corpus_table, tokenizer_file
+from tallyworks.llm import quality_classifier
+from tallyworks.llm.corpus import is_held_out, read_corpus_table, tokenizer_file
 from tallyworks.llm.decontamination import contamination, index_documents
+from tallyworks.llm.hard_negatives import mine_hard_negatives
 from tallyworks.llm.personal_data import CERTAIN_KINDS, find_personal_data
 from tallyworks.llm.quality import judge_quality
 from tallyworks.llm.repeated_passages import repeated_passages
 from tallyworks.llm.secret_scan import KNOWN_KINDS, find_secrets
 from tallyworks.llm.simhash import near_duplicate_groups
 from tallyworks.llm.spans import listed, of_kinds
+from tallyworks.llm.spelling import group_spellings, letter_runs
 from tallyworks.llm.token_files import TokenFormat, read_token_files, write_token_files
-from tallyworks.llm.toxicity import THRESHOLD, fit_toxicity, is_held_out, score_toxicity
+from tallyworks.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 from tallyworks.llm.unigram import encode_documents, load_model
 from tallyworks.sources.folders import scratch_folder
 
@@ -97,3 +100,22 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "tokens")
     write_token_files(_documents(spark, data_dir), folder, tokenizer_file(BYTE_LEVEL_TOKENIZER), TokenFormat(end_id=2))
     return read_token_files(spark, folder, with_ids=False)
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each frequent word, the much more frequent spelling one edit away if there is one, and the root of its group."""
+    return group_spellings(letter_runs(_documents(spark, data_dir)))
+
+
+def hard_negative_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, its five nearest of the same label, each with ten hard negatives."""
+    return mine_hard_negatives(read_corpus_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, from a classifier that never saw the labels of the held-out third."""
+    docs = _documents(spark, data_dir)
+    model = quality_classifier.fit_classifier(docs, read_corpus_table(spark, data_dir, "labels").where(~is_held_out()))
+    predicted = (F.col("score") >= quality_classifier.THRESHOLD).cast("int").alias("predicted")
+    scores = quality_classifier.score_quality(docs, model)
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted)

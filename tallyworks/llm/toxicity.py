@@ -86,11 +86,6 @@ class ToxicityModel:
         return cls(lexicon, row.base_rate, trees, IsotonicRegressionModel.load(f"{folder}/calibration"))
 
 
-def is_held_out() -> Column:
-    """Whether a ``doc_id`` is in the fixed third whose labels are kept back for measuring the model."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
-
-
 def _features(text: Column, lexicon: Lexicon, fold: Column) -> Column:
     @F.arrow_udf("array<double>")
     def compute(texts: pa.Array, folds: pa.Array) -> pa.Array:

@@ -9,7 +9,10 @@ from tallyworks.llm import queries
 from tests.support.compare import assert_same_rows, expected
 
 
-@pytest.mark.parametrize("query", [queries.benchmark_overlap, queries.passage_repeats])
+@pytest.mark.parametrize(
+    "query",
+    [queries.benchmark_overlap, queries.passage_repeats, queries.spelling_groups, queries.hard_negative_triplets],
+)
 def test_query_matches_its_sql(spark, query):
     data_dir = str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
     result, wanted = query(spark, data_dir), expected(data_dir, query.__name__)

@@ -24,6 +24,9 @@ def grown_shards(spark, data_dir):
         queries.benchmark_overlap,
         queries.passage_repeats,
         queries.token_file_round_trip,
+        queries.spelling_groups,
+        queries.hard_negative_triplets,
+        queries.quality_scores,
         grown_shards,
     ],
 )
