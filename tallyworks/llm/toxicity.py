@@ -20,17 +20,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm.batches import CHUNK_BYTES, even_slices, release_memory, text_chunks
-from tallyworks.llm.corpus import keyed_texts, labelled_sample, whole_text
-from tallyworks.llm.spans import bind
+from tallyworks.llm.corpus import keyed_texts, labelled_texts, whole_text
 from tallyworks.llm.toxicity_features import FEATURES, STRONG, WEAK, count_terms, dense_features
-from tallyworks.operators.rows import first_row_per_key, literal_table
+from tallyworks.llm.toxicity_sample import with_copies_discounted
+from tallyworks.operators.rows import literal_table
 from tallyworks.sources.raw_files import spread
 from tallyworks.sources.tables import checkpoint
 
 THRESHOLD = 0.7
 
 _FOLDS = 5
-_THINNING_PASSES = 4
 _ROWS_PER_FITTING_TASK = 25_000
 
 _STORED_LEXICON = "terms array<string>, strengths array<tinyint>, base_rate double, has_trees boolean"
@@ -44,7 +43,6 @@ class ToxicityConfig:
     """The model is fitted on a sample of at most ``max_training_rows`` labelled documents, and scores all."""
 
     max_training_rows: int = 50_000
-    max_lexicon_terms: int = 50_000
     trees: int = 20
     depth: int = 3
     learning_rate: float = 0.3
@@ -101,29 +99,6 @@ def _features(text: Column, lexicon: Lexicon, fold: Column) -> Column:
     return array_to_vector(compute(text, fold))
 
 
-def _without_near_copies(sample: DataFrame) -> DataFrame:
-    """Thin a bounded sample to about one text per label and group of near copies, and give each its ``fold``.
-
-    Otherwise every word of a toxic text that was copied a thousand times would look toxic. Near copies mostly share
-    their smallest shingle hash; the few that do not are caught by the next hash function, or the next.
-    """
-
-    def smallest_hashes(words: Column) -> Column:
-        shingles = F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)))
-        return bind(shingles, lambda hashes: F.array(*(smallest(hashes, seed) for seed in range(_THINNING_PASSES))))
-
-    def smallest(hashes: Column, seed: int) -> Column:
-        return F.array_min(F.transform(hashes, lambda value: F.xxhash64(value, F.lit(seed))))
-
-    families = bind(F.split("text", r"\s+"), smallest_hashes)
-    rows = checkpoint(sample.withColumns({"families": families, "place": F.xxhash64("text", "doc_id")}))
-    chosen = rows.select("place", "label", "families")
-    for seed in range(_THINNING_PASSES):
-        chosen = first_row_per_key(chosen.withColumn("family", F.col("families")[seed]), ["family", "label"], ["place"])
-    kept = first_row_per_key(rows.join(F.broadcast(chosen), "place", "left_semi"), ["place"], ["label"])
-    return kept.select("text", "label", "place", F.pmod("place", F.lit(_FOLDS)).cast("int").alias("fold"))
-
-
 def _count_by_fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for fold in np.unique(batch["fold"]):
@@ -138,15 +113,18 @@ def _surely_above(toxic: Column, documents: Column) -> Column:
     return (toxic + 2 - 2 * spread_of_count) / (documents + 4)
 
 
-def _learn_lexicon(sample: DataFrame, base_rate: float, max_terms: int) -> Lexicon:
+def _learn_lexicon(sample: DataFrame, base_rate: float) -> Lexicon:
+    """Every term with enough evidence. Only the bound on the sample limits their number."""
+
     def outside(fold: int, count: str) -> Column:
         return F.sum(F.when(F.col("fold") != fold, F.col(count)).otherwise(0))
 
     needed = {strength: base_rate + (1 - base_rate) * way for strength, way in _EVIDENCE.items()}
-    counts = sample.mapInArrow(_count_by_fold, "term string, documents long, toxic long, fold int")
+    lessons = sample.select(F.col("own_words").alias("text"), "label", "fold")
+    counts = lessons.mapInArrow(_count_by_fold, "term string, documents long, toxic long, fold int")
     bounds = [_surely_above(outside(fold, "toxic"), outside(fold, "documents")) for fold in range(_FOLDS + 1)]
     telling = counts.groupBy("term").agg(F.array(*bounds).alias("bounds")).where(F.array_max("bounds") >= needed[WEAK])
-    best = telling.orderBy(F.col("bounds")[_FOLDS].desc(), "term").limit(max_terms).toArrow()
+    best = telling.toArrow().sort_by("term")
     shares = pc.list_flatten(best["bounds"]).to_numpy().reshape(-1, _FOLDS + 1)
     strengths = np.select([shares >= needed[STRONG], shares >= needed[WEAK]], [STRONG, WEAK]).astype(np.int8)
     return Lexicon(best["term"].combine_chunks(), strengths)
@@ -156,31 +134,39 @@ def _tree_output(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
     return trees.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("uncalibrated"))
 
 
+def training_rows(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+    """The whole sample with its ``weight``, its ``own_words`` and a ``fold``, which equal texts share."""
+    sample = with_copies_discounted(checkpoint(labelled_texts(docs, labels, "toxic", max_rows)))
+    return sample.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).cast("int"))
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, config: ToxicityConfig = ToxicityConfig()) -> ToxicityModel:
-    """Fit on the documents that have a 0 or 1 in ``labels.toxic``. Pass only the labels that may be learned from."""
-    texts = docs.select("doc_id", whole_text().alias("text"))
-    sample = checkpoint(_without_near_copies(labelled_sample(texts, labels, "toxic", config.max_training_rows)))
-    for_trees = F.col("fold") < _FOLDS - 1
-    size, base_rate, rate_for_trees = sample.agg(
-        F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0)), F.avg(F.when(for_trees, F.col("label")))
-    ).first()
-    lexicon = _learn_lexicon(sample, base_rate, config.max_lexicon_terms)
+    """Fit on the documents that have a 0 or 1 in ``labels.toxic``. Pass only the labels that may be learned from.
+
+    Every sampled id trains either the trees or the calibration, once however many rows have it. Near copies share the
+    weight of one text.
+    """
+    sample, for_trees = training_rows(docs, labels, config.max_training_rows), F.col("fold") < _FOLDS - 1
+    toxic_share = F.zeroifnull(F.expr("sum(weight * label) / sum(weight)"))
+    totals = sample.agg(F.count("*"), toxic_share, F.avg(F.when(for_trees, F.col("label"))))
+    size, base_rate, rate_for_trees = totals.first()
+    lexicon = _learn_lexicon(sample, base_rate)
     if rate_for_trees in (None, 0, 1):
         return ToxicityModel(lexicon, base_rate)
 
-    # Split candidates come from a sample of each partition, so a layout by content makes the trees reproducible.
-    rows = sample.withColumn("features", _features(F.col("text"), lexicon, F.col("fold"))).drop("text")
+    # Split candidates come from a sample of each partition, so a layout by id makes the trees reproducible.
+    rows = sample.withColumn("features", _features(F.col("text"), lexicon, F.col("fold"))).drop("text", "own_words")
     tasks = -(-size // _ROWS_PER_FITTING_TASK)
-    rows = checkpoint(rows.repartitionById(tasks, F.hash("place")).sortWithinPartitions("place"))
+    rows = checkpoint(rows.repartitionById(tasks, F.hash("doc_id")).sortWithinPartitions("doc_id"))
     boosting = GBTClassifier(
         maxIter=config.trees, maxDepth=config.depth, stepSize=config.learning_rate, minInstancesPerNode=3, seed=0
     )
-    trees = boosting.fit(rows.where(for_trees))
+    trees = boosting.setWeightCol("weight").fit(rows.where(for_trees))
 
     # A made-up point at either end keeps the curve sensible if the calibration fold lacks a class.
-    ends = literal_table(docs.sparkSession, [(0.0, 0), (1.0, 1)], "uncalibrated double, label int")
+    ends = literal_table(docs.sparkSession, [(0, 0, 1), (1, 1, 1)], "uncalibrated double, label int, weight double")
     points = _tree_output(trees, rows.where(~for_trees)).select(*ends.columns).union(ends)
-    calibration = IsotonicRegression(featuresCol="uncalibrated", predictionCol="score").fit(points)
+    calibration = IsotonicRegression(featuresCol="uncalibrated", predictionCol="score", weightCol="weight").fit(points)
     return ToxicityModel(lexicon, base_rate, trees, calibration)
 
 
