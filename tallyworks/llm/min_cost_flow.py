@@ -1,70 +1,109 @@
-"""The transportation problem, solved by successive shortest paths. Its size is that of the two lists of shards."""
+"""The transportation problem on a sparse network, solved by successive shortest paths.
 
-import numpy as np
+Only routes with a price of their own are edges. All others pass through one hub, so the network's size is that of the
+two lists of shards and not their product.
+"""
 
-_UNREACHED = np.iinfo(np.int64).max // 4
+import math
+from collections import Counter, deque
+from collections.abc import Mapping, Sequence
 
+Route = tuple[int, int]
 
-def _cheapest_paths(costs: np.ndarray, flow: np.ndarray, has_supply: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Bellman-Ford in the residual network: the distance to each sink, and what precedes each sink and source.
 
-    A source is reached from a sink by taking back flow that it sends there, which refunds the cost.
-    """
-    sources, sinks = costs.shape
-    to_source, to_sink = np.where(has_supply, 0, _UNREACHED), np.full(sinks, _UNREACHED)
-    before_source, before_sink = np.full(sources, -1), np.full(sinks, -1)
-    improved = np.flatnonzero(has_supply)
-    while len(improved):
-        forward = to_source[improved, None] + costs[improved]
-        nearer = np.flatnonzero(forward.min(axis=0) < to_sink)
-        if not len(nearer):
-            break
-        to_sink[nearer] = forward[:, nearer].min(axis=0)
-        before_sink[nearer] = improved[forward[:, nearer].argmin(axis=0)]
-        backward = np.where(flow[:, nearer] > 0, to_sink[nearer] - costs[:, nearer], _UNREACHED)
-        improved = np.flatnonzero(backward.min(axis=1) < to_source)
-        to_source[improved] = backward[improved].min(axis=1)
-        before_source[improved] = nearer[backward[improved].argmin(axis=1)]
-    return to_sink, before_sink, before_source
+class _Network:
+    """A residual network. Edge ``e ^ 1`` runs against edge ``e``, and taking it refunds the price."""
+
+    def __init__(self, nodes: int):
+        self.leaving: list[list[int]] = [[] for _ in range(nodes)]
+        self.head, self.room, self.price = [], [], []
 
+    def add(self, tail: int, head: int, room: int, price: int = 0) -> int:
+        """Add an edge and return its number."""
+        edge = len(self.head)
+        self.leaving[tail].append(edge)
+        self.leaving[head].append(edge + 1)
+        self.head += head, tail
+        self.room += room, 0
+        self.price += price, -price
+        return edge
 
-def _fill_direct_edges(price: int, costs: np.ndarray, flow: np.ndarray, left: np.ndarray, room: np.ndarray) -> bool:
-    """Send all that fits over the edges of one price, and tell whether that was anything."""
-    unplaced = left.sum()
-    for source in np.flatnonzero(left):
-        sinks = np.flatnonzero((costs[source] == price) & (room > 0))
-        amounts = np.diff(np.minimum(np.cumsum(room[sinks]), left[source]), prepend=0)
-        flow[source, sinks] += amounts
-        room[sinks] -= amounts
-        left[source] -= amounts.sum()
-    return left.sum() < unplaced
+    def flow(self, edge: int) -> int:
+        """What has been sent over an edge."""
+        return self.room[edge ^ 1]
 
+    def distances(self, start: int) -> list[float]:
+        """The price of the cheapest path to each node, by Bellman-Ford with a queue."""
+        distance, waiting, queue = [math.inf] * len(self.leaving), {start}, deque([start])
+        distance[start] = 0
+        while queue:
+            waiting.remove(node := queue.popleft())
+            for edge in self.leaving[node]:
+                if self.room[edge] and distance[node] + self.price[edge] < distance[head := self.head[edge]]:
+                    distance[head] = distance[node] + self.price[edge]
+                    if head not in waiting:
+                        waiting.add(head)
+                        queue.append(head)
+        return distance
 
-def min_cost_flow(supplies: np.ndarray, capacities: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """How much each source sends to each sink, so that all supply is placed at the least total cost.
+    def fill_cheapest_paths(self, start: int, end: int) -> int:
+        """Send what fits along the cheapest paths, trying each edge until it fails, and return the amount."""
+        distance, untried = self.distances(start), [edges[::-1] for edges in self.leaving]
+        path, nodes, sent = [], {start}, 0
+        while untried[start]:
+            node = self.head[path[-1]] if path else start
+            if node == end:
+                sent += (amount := min(self.room[edge] for edge in path))
+                for edge in path:
+                    self.room[edge] -= amount
+                    self.room[edge ^ 1] += amount
+                path, nodes = [], {start}
+            elif not untried[node]:
+                nodes.remove(node)
+                untried[self.head[path.pop() ^ 1]].pop()
+            else:
+                head = self.head[edge := untried[node][-1]]
+                if self.room[edge] and head not in nodes and distance[node] + self.price[edge] == distance[head]:
+                    path.append(edge)
+                    nodes.add(head)
+                else:
+                    untried[node].pop()
+        return sent
 
-    ``costs[source, sink]`` is the price of one unit. All inputs are whole numbers that are not negative.
 
-    Paths never get cheaper, so every direct edge at the price of the cheapest path is filled after the same search.
-    With a few tiers of prices, such as same shard, same rack and elsewhere, that leaves about one search per tier.
+def min_cost_flow(
+    supplies: Sequence[int], capacities: Sequence[int], prices: Mapping[Route, int], other_price: int
+) -> Counter[Route]:
+    """How much goes over each (source, sink), so that all supply is placed at the least total cost.
+
+    ``prices`` has the cost of one unit on some routes, and every other costs ``other_price``, which none may exceed.
+    All inputs are whole numbers that are not negative. The work is about one search per tier of prices.
     """
-    left, room, costs = (np.array(values, np.int64) for values in (supplies, capacities, costs))
-    if left.sum() > room.sum():
-        raise ValueError(f"The capacities hold {room.sum()} in all, but {left.sum()} must be placed.")
-    if costs.shape != (len(left), len(room)) or np.any(costs < 0):
-        raise ValueError("There must be one cost, not below 0, for each source and sink.")
-    flow = np.zeros_like(costs)
-    while left.any():
-        to_sink, before_sink, before_source = _cheapest_paths(costs, flow, left > 0)
-        sinks = [np.where(room > 0, to_sink, _UNREACHED).argmin()]
-        if _fill_direct_edges(to_sink[sinks[0]], costs, flow, left, room):
-            continue
-        while (earlier := before_source[before_sink[sinks[-1]]]) >= 0:
-            sinks.append(earlier)
-        sources = before_sink[sinks]
-        amount = min(left[sources[-1]], room[sinks[0]], *flow[sources[:-1], sinks[1:]])
-        flow[sources, sinks] += amount
-        flow[sources[:-1], sinks[1:]] -= amount
-        left[sources[-1]] -= amount
-        room[sinks[0]] -= amount
-    return flow
+    unplaced = int(sum(supplies))
+    if unplaced > sum(capacities):
+        raise ValueError(f"The capacities hold {sum(capacities)} in all, but {unplaced} must be placed.")
+    if not all(0 <= price <= other_price for price in prices.values()):
+        raise ValueError(f"Each price must lie between 0 and that of the other routes, {other_price}.")
+    sources, sinks = range(len(supplies)), range(len(supplies), len(supplies) + len(capacities))
+    start, hub, end = range(sinks.stop, sinks.stop + 3)
+    network = _Network(end + 1)
+    for source, supply in zip(sources, supplies):
+        network.add(start, source, int(supply))
+    for sink, capacity in zip(sinks, capacities):
+        network.add(sink, end, int(capacity))
+    usable = {route: price for route, price in prices.items() if route[0] < len(sources) and route[1] < len(sinks)}
+    direct = {route: network.add(route[0], sinks[route[1]], unplaced, price) for route, price in usable.items()}
+    into_hub = [network.add(source, hub, unplaced, other_price) for source in sources]
+    from_hub = [network.add(hub, sink, unplaced) for sink in sinks]
+    while unplaced:
+        unplaced -= network.fill_cheapest_paths(start, end)
+
+    flow = Counter({route: network.flow(edge) for route, edge in direct.items()})
+    awaited, sink = list(map(network.flow, from_hub)), 0
+    for source, left in enumerate(map(network.flow, into_hub)):
+        while left:
+            amount = min(left, awaited[sink])
+            flow[source, sink] += amount
+            left, awaited[sink] = left - amount, awaited[sink] - amount
+            sink += not awaited[sink]
+    return +flow

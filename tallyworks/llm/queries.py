@@ -11,6 +11,7 @@ from tallyworks.llm.personal_data import CERTAIN_KINDS, find_personal_data
 from tallyworks.llm.quality import judge_quality
 from tallyworks.llm.repeated_passages import repeated_passages
 from tallyworks.llm.secret_scan import KNOWN_KINDS, find_secrets
+from tallyworks.llm.sharding import reshard, write_shards
 from tallyworks.llm.simhash import near_duplicate_groups
 from tallyworks.llm.spans import listed, of_kinds
 from tallyworks.llm.spelling import group_spellings, letter_runs
@@ -64,6 +65,21 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(docs, model).select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 
 
+def shard_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the documents in twelve shards, grow those to sixteen of equal bytes, and read back each one's place."""
+    folder = scratch_folder(spark, "shards")
+    grown = reshard(write_shards(_documents(spark, data_dir), f"{folder}/12", 12), f"{folder}/16", 16)
+    return grown.read().select(
+        "doc.doc_id",
+        "size",
+        F.crc32(F.coalesce("doc.text", F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document quote the benchmark, exactly or with two words put in, and which items."""
     index = index_documents(_documents(spark, data_dir))
@@ -85,8 +101,10 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The addresses, phone numbers, and card, account and identity numbers in each document."""
-    return find_personal_data(_documents(spark, data_dir)).select("doc_id", *_span_summary(CERTAIN_KINDS))
+    """The addresses, phone numbers, and card, account and identity numbers in each document, with their scores."""
+    scores = F.col("findings.score").cast("array<string>")
+    scored = F.size("findings").cast("long").alias("n_spans"), F.array_join(scores, ",").alias("scores")
+    return find_personal_data(_documents(spark, data_dir)).select("doc_id", *_span_summary(CERTAIN_KINDS), *scored)
 
 
 def passage_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,52 +1,34 @@
 """Corpora that are stored in shards, and changing their number or capacities while moving as few bytes as possible.
 
-A shard is an ordered list of Parquet files, named in a manifest. A hash of the text puts each document in a block,
-and blocks are what moves, so equal texts stay together unless they are too many for a shard. A minimum-cost flow
-says how many bytes each old shard sends to each new one, blocks are fitted to those amounts, and only the files that
-lose a block are read and written again. The application sees only sizes: one per block and file.
+A shard is an ordered list of Parquet files, named in a manifest. Equal texts form a block, and blocks are what moves.
+``shard_plan`` fits them to a minimum-cost flow, and only the files that lose a block are read and written again.
 
 Nothing is changed or deleted in place. A new layout has its own folder, refers to the files that it keeps, and exists
 once its manifest is complete, so a run that fails leaves the old layout as it was.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyworks.llm.min_cost_flow import min_cost_flow
+from tallyworks.llm.shard_plan import Plan, ShardConfig, plan_transfers
 from tallyworks.operators.joins import broadcast_if_small
-from tallyworks.operators.rows import literal_table
+from tallyworks.operators.rows import literal_table, union_by_name
 from tallyworks.sources.folders import as_pattern, is_complete
-from tallyworks.sources.tables import write_table
+from tallyworks.sources.tables import checkpoint, write_table
 
 _MANIFEST = "shard int, file string, rows long, bytes long, first_slot long"
-_TRANSFERS = "block int, source int, target int, low double, high double, bytes long"
-_TRANSFER_COLUMNS = ["block", "source", "target", "low", "high", "bytes"]
-_RESERVED = ("shard", "slot", "size", "block")
-
-# Multiples of this fraction spread consecutive numbers more evenly between 0 and 1 than a hash would.
-_GOLDEN_FRACTION = (5**0.5 - 1) / 2
-
-
-@dataclass(frozen=True)
-class ShardConfig:
-    """How finely shards are divided. ``slack`` is the share by which one may overfill rather than cut a block."""
-
-    blocks_per_shard: int = 1024
-    min_files_per_shard: int = 8
-    max_file_bytes: int = 512 << 20
-    slack: float = 0.005
+_TRANSFERS = "source int, target int, bytes long"
 
 
 @dataclass(frozen=True)
 class ShardSet:
-    """A stored layout."""
+    """A stored layout. Its files have the documents' own columns, and last a struct of their ``size`` and ``block``."""
 
     spark: SparkSession
     folder: str
@@ -61,124 +43,77 @@ class ShardSet:
         return self.manifest().groupBy("shard").agg(*totals).orderBy("shard")
 
     def transfers(self) -> DataFrame:
-        """What resharding moved to get here: ``bytes`` of a ``block``, from ``source`` to ``target``."""
-        return self.spark.read.schema(_TRANSFERS).parquet(f"{self.folder}/transfers").drop("low", "high")
+        """What resharding moved to get here: ``bytes`` from each ``source`` to each ``target``."""
+        return self.spark.read.schema(_TRANSFERS).parquet(f"{self.folder}/transfers")
+
+    def template(self) -> DataFrame:
+        """No rows, in the columns of the files."""
+        return self.spark.read.parquet(f"{self.folder}/schema")
 
     def read(self) -> DataFrame:
-        """The documents with their ``size``, their ``shard``, and a ``slot`` that counts from 0 in reading order."""
-        return self.scan(self.manifest()).select("doc.*", "shard", "slot").drop("block")
+        """Each row as the struct ``doc``, with its ``size``, its ``shard``, and a ``slot`` from 0 in reading order."""
+        return self.scan(self.manifest()).select("doc", "size", F.col("source").alias("shard"), "slot")
 
     def scan(self, files: DataFrame) -> DataFrame:
-        """``file``, ``shard``, ``slot`` and the stored row ``doc``, for some of the manifest's files."""
-        empty = self.spark.read.parquet(f"{self.folder}/schema")
+        """``doc``, ``size``, ``block``, ``file``, the ``source`` shard and ``slot``, for some files of the manifest."""
+        empty = self.template()
         paths = [as_pattern(unquote(file)) for file in files.select("file").toArrow()["file"].to_pylist()]
         rows = self.spark.read.schema(empty.schema).parquet(*paths) if paths else empty
-        place = rows.metadataColumn("_metadata")
-        placed = rows.select(F.struct("*").alias("doc"), place.file_path.alias("file"), place.row_index.alias("index"))
-        slot = F.col("first_slot") + F.col("index")
-        return placed.join(broadcast_if_small(files), "file").select("doc", "file", "shard", slot.alias("slot"))
-
-
-def _table(spark: SparkSession, rows: pd.DataFrame, schema: str) -> DataFrame:
-    return literal_table(spark, rows.itertuples(index=False, name=None), schema)
-
-
-def _write_files(rows: DataFrame, draw: Column, plan: pd.DataFrame, folder: str, file_bytes: int) -> pd.DataFrame:
-    """Write each ``doc`` to the target of its block, one task per file, and return the new files in order.
-
-    ``draw`` gives a row a place from 0 to 1 in its block, which decides between the pieces of a cut block and
-    between the files of a large one. So no task gets more than a file, even if one text is a third of the corpus.
-    """
-    spark = rows.sparkSession
-    plan = plan.sort_values(["target", "block", "source", "low"])
-    by_target = plan.groupby("target")["bytes"]
-    files = -(-by_target.sum() // file_bytes)
-    files_per_byte = plan["target"].map(files) / by_target.transform("sum")
-    first_file = plan["target"].map(files.cumsum() - files)
-    layout = plan.assign(
-        begin=first_file + (by_target.cumsum() - plan["bytes"]) * files_per_byte,
-        stretch=plan["bytes"] * files_per_byte / (plan["high"] - plan["low"]),
-        last=plan["target"].map(files.cumsum() - 1),
-    )
-    pieces = F.broadcast(_table(spark, layout, f"{_TRANSFERS}, begin double, stretch double, last int"))
-    own_piece = F.expr("doc.block = block and shard = source and low <= draw and draw < high")
-    number = F.expr("least(cast(begin + (draw - low) * stretch as int), last)")
-    placed = rows.withColumn("draw", draw).join(pieces, own_piece).repartitionById(int(files.sum()), number)
-
-    own_folder = f"{folder}/files-{uuid.uuid4().hex}"
-    in_order = placed.sortWithinPartitions("doc.block", "doc.doc_id", "draw").select("doc.*")
-    in_order.write.options(compression="zstd", maxRecordsPerFile=0).parquet(own_folder)
-
-    written = spark.read.schema("size long").parquet(as_pattern(own_folder))
-    sizes = written.groupBy(F.col("_metadata.file_path").alias("file")).agg(
-        F.count("*").alias("rows"), F.sum("size").alias("bytes")
-    )
-    task = F.regexp_extract("file", r"/part-(\d+)-[^/]*$", 1).cast("int")
-    listing = sizes.withColumn("task", task).toArrow().to_pandas().sort_values("task")
-    return listing.assign(shard=np.repeat(files.index, files)[listing.pop("task")])
-
-
-def _commit(layout: ShardSet, rows: DataFrame, files: list[pd.DataFrame], moved: pd.DataFrame) -> ShardSet:
-    columns = ["shard", "file", "rows", "bytes"]
-    listing = pd.concat(files)[columns] if files else pd.DataFrame(columns=columns, dtype="int64")
-    listing = listing.assign(first_slot=listing.groupby("shard")["rows"].cumsum() - listing["rows"])
-    write_table(rows.select("doc.*").limit(0), f"{layout.folder}/schema")
-    write_table(_table(layout.spark, moved, _TRANSFERS).coalesce(1), f"{layout.folder}/transfers")
-    write_table(_table(layout.spark, listing, _MANIFEST).coalesce(1), f"{layout.folder}/manifest")
+        own, place = empty.columns[-1], rows.metadataColumn("_metadata")
+        parts = rows.select(F.struct("*").dropFields(own), f"{own}.*", place.file_path, place.row_index)
+        listed = parts.toDF("doc", "size", "block", "file", "index").join(broadcast_if_small(files), "file")
+        return listed.selectExpr("doc", "size", "block", "file", "shard AS source", "first_slot + index AS slot")
+
+
+def _write_files(rows: DataFrame, plan: Plan, layout: ShardSet) -> DataFrame:
+    """Write each ``doc`` to its file, one task per file, and return the new files with their ``number`` and sizes."""
+    template, own_folder = layout.template(), f"{layout.folder}/files-{uuid.uuid4().hex}"
+    own = template.columns[-1]
+    placed = plan.place(rows).repartitionById(max(plan.files, 1), "number")
+    in_order = placed.sortWithinPartitions("block", "doc.doc_id", "source", "slot")
+    writer = in_order.select("doc.*", F.struct("size", "block").alias(own)).write
+    writer.options(compression="zstd", maxRecordsPerFile=0).parquet(own_folder)
+
+    written = layout.spark.read.schema(template.select(own).schema).parquet(as_pattern(own_folder))
+    files = written.groupBy(F.col("_metadata.file_path").alias("file"))
+    sizes = files.agg(F.count("*").alias("rows"), F.sum(f"{own}.size").alias("bytes"))
+    numbered = sizes.withColumn("number", F.regexp_extract("file", r"/part-(\d+)-[^/]*$", 1).cast("int"))
+    return numbered.join(plan.targets().withColumnRenamed("target", "shard"), "number")
+
+
+def _commit(layout: ShardSet, kept: DataFrame, written: DataFrame, transfers: DataFrame) -> ShardSet:
+    in_shard = Window.partitionBy("shard").orderBy(F.asc_nulls_first("number"), "first_slot")
+    files = union_by_name(kept, written).withColumn("first_slot", F.sum("rows").over(in_shard) - F.col("rows"))
+    write_table(transfers, f"{layout.folder}/transfers")
+    write_table(files.drop("number"), f"{layout.folder}/manifest")
     return layout
 
 
-def _new_layout(spark: SparkSession, folder: str) -> ShardSet:
-    if is_complete(spark, f"{folder}/manifest"):
+def _new_layout(template: DataFrame, folder: str) -> ShardSet:
+    if is_complete(template.sparkSession, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds a layout, to whose files others may refer.")
-    return ShardSet(spark, folder)
+    write_table(template.limit(0), f"{folder}/schema")
+    return ShardSet(template.sparkSession, folder)
 
 
-def _file_bytes(total: int, shards: int, config: ShardConfig) -> int:
-    return min(config.max_file_bytes, -(-total // (shards * config.min_files_per_shard)))
-
-
-def write_shards(docs: DataFrame, folder: str, shards: int, config: ShardConfig = ShardConfig()) -> ShardSet:
-    """Store all rows in a first layout, by a hash of the text.
+def write_shards(
+    docs: DataFrame, folder: str, capacities: int | Sequence[int], config: ShardConfig = ShardConfig()
+) -> ShardSet:
+    """Store all rows in a first layout, given each shard's capacity in bytes, or a number of equal shards.
 
-    A row's ``size`` is the UTF-8 bytes of its text, none for null, plus 1. All columns are kept, except that the
-    layout's own ``shard``, ``slot``, ``size`` and ``block`` take the place of any so named.
-    """
-    layout = _new_layout(docs.sparkSession, folder)
-    size = F.coalesce(F.octet_length("text").cast("long"), F.lit(0)) + 1
-    block = F.pmod(F.xxhash64("text"), F.lit(shards * config.blocks_per_shard)).cast("int")
-    sized = docs.drop(*_RESERVED).withColumns({"size": size, "block": block})
-    rows = sized.select(F.struct("*").alias("doc"), (F.col("block") % shards).alias("shard"))
-    plan = sized.groupBy("block").agg(F.sum("size").alias("bytes")).toArrow().to_pandas()
-    plan = plan.assign(source=plan["block"] % shards, target=plan["block"] % shards, low=0.0, high=1.0)
-    plan = plan[_TRANSFER_COLUMNS]
-    draw = F.pmod(F.xxhash64("doc.doc_id"), F.lit(1 << 32)) / (1 << 32)
-    file_bytes = _file_bytes(plan["bytes"].sum(), shards, config)
-    return _commit(layout, rows, [_write_files(rows, draw, plan, folder, file_bytes)] if len(plan) else [], plan[:0])
-
-
-def fit_blocks(blocks: pd.DataFrame, flow: np.ndarray, capacities: np.ndarray, slack: float) -> Iterator[tuple]:
-    """Realise a flow with blocks (``source``, ``block``, ``rows``, ``bytes``), as rows of ``_TRANSFER_COLUMNS``.
-
-    Heavy blocks go first, so that light ones can even out the rest. Light ones go in stored order and stay while
-    they may, so that those which leave share few files. A block that fits nowhere is cut, unless it is one row.
+    A row's ``size`` is the UTF-8 bytes of its text, none for null, plus 1. All columns are kept, whatever their names,
+    and so are repeated rows. Those of a text that is too large for a file or a shard are dealt out in input order.
     """
-    quotas, room, allowance = flow.copy(), capacities.copy(), slack * capacities.mean()
-    weight = blocks["bytes"].where(blocks["bytes"] > allowance, 0)
-    in_turn = blocks.assign(turn=-weight).sort_values(["turn", "block", "source"])
-    for source, block, rows, size in in_turn[["source", "block", "rows", "bytes"]].itertuples(index=False):
-        quota, left = quotas[source], size
-        while left:
-            if source < len(room) and room[source] >= left and 2 * quota[source] >= left:
-                target = source
-            else:
-                fits = room >= left
-                target = np.where(fits, quota, -np.inf).argmax() if fits.any() else room.argmax()
-            piece = left if rows == 1 or left - room[target] <= allowance else room[target]
-            yield block, source, target, (size - left) / size, (size - left + piece) / size, piece
-            quota[target] -= piece
-            room[target] -= piece
-            left -= piece
+    own = "_layout" + "_" * max((len(name) for name in docs.columns if name.lower().startswith("_layout")), default=0)
+    size = F.zeroifnull(F.octet_length("text").cast("long")) + 1
+    rows = docs.select(F.struct("*"), size, F.xxhash64("text"), F.lit(0)).toDF("doc", "size", "block", "source")
+    layout = _new_layout(rows.select("doc.*", F.struct("size", "block").alias(own)), folder)
+    # Rows that tie in this order are equal in all columns, so a task that is run again deals out the same rows.
+    in_order = rows.withColumn("content", F.expr("xxhash64(string(doc))")).sortWithinPartitions("block", "content")
+    numbered = in_order.withColumn("slot", F.monotonically_increasing_id())
+    written = _write_files(numbered, plan_transfers(rows, capacities, None, config), layout)
+    no_files, no_transfers = (literal_table(docs.sparkSession, [], schema) for schema in (_MANIFEST, _TRANSFERS))
+    return _commit(layout, no_files, written, no_transfers)
 
 
 def reshard(
@@ -191,33 +126,15 @@ def reshard(
     """Store a new layout of the same rows, given each new shard's capacity in bytes, or a number of equal shards.
 
     ``costs[old, new]`` is the whole-number price of moving a byte, for example more between racks. By default it is 1
-    unless the shard keeps its number, so the fewest bytes move. A shard exceeds its capacity by no more than the
-    slack, or by about a document where documents are coarser than that.
+    unless the shard keeps its number, so the fewest bytes move. Blocks move whole, so a shard may miss its share by a
+    light block for each shard that it receives from, or by about a document where documents are coarser than that.
     """
-    layout, manifest = _new_layout(old.spark, folder), old.manifest()
-    sizes = old.scan(manifest).groupBy("file", F.col("shard").alias("source"), F.col("doc.block").alias("block"))
-    parts = sizes.agg(F.count("*").alias("rows"), F.sum("doc.size").alias("bytes")).toArrow().to_pandas()
-    blocks = parts.groupby(["source", "block"], as_index=False)[["rows", "bytes"]].sum()
-
-    total = int(blocks["bytes"].sum())
-    capacities = np.array([-(-total // capacities)] * capacities if isinstance(capacities, int) else capacities)
-    if costs is None:
-        costs = 1 - np.eye(max(blocks["source"], default=0) + 1, len(capacities), dtype=np.int64)
-    supplies = np.bincount(blocks["source"], blocks["bytes"], len(costs))
-    flow = min_cost_flow(supplies, capacities, costs)
-    plan = pd.DataFrame(fit_blocks(blocks, flow, capacities, config.slack), columns=_TRANSFER_COLUMNS)
-
-    moved = plan[plan["source"] != plan["target"]]
-    files = manifest.toArrow().to_pandas().sort_values(["shard", "first_slot"])
-    affected = files["file"].isin(parts.merge(moved, on=["source", "block"])["file"])
-    rows = old.scan(_table(old.spark, files[affected], _MANIFEST))
-    if not affected.any():
-        return _commit(layout, rows, [files], moved)
-
-    # A block that stays is written again only as far as it shares a file with one that leaves.
-    rewritten = parts[parts["file"].isin(files["file"][affected])].groupby(["source", "block"])["bytes"].sum()
-    plan = plan.join(rewritten.rename("rewritten"), on=["source", "block"], how="inner")
-    plan["bytes"] = np.minimum(plan["bytes"], plan.pop("rewritten"))
-    draw = F.col("slot") * _GOLDEN_FRACTION % 1
-    new_files = _write_files(rows, draw, plan, folder, _file_bytes(total, len(capacities), config))
-    return _commit(layout, rows, [files[~affected], new_files], moved)
+    layout, manifest = _new_layout(old.template(), folder), old.manifest()
+    outline = old.scan(manifest).drop("doc")
+    plan = plan_transfers(outline, capacities, costs, config)
+    leaving = plan.place(outline).where("source != target").groupBy("file", "source", "target")
+    moves = checkpoint(leaving.agg(F.sum("size").alias("moved")))
+
+    written = _write_files(old.scan(manifest.join(moves, "file", "left_semi")), plan, layout)
+    transfers = moves.groupBy("source", "target").agg(F.sum("moved").alias("bytes"))
+    return _commit(layout, manifest.join(moves, "file", "left_anti"), written, transfers)

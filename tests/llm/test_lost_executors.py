@@ -4,7 +4,8 @@ import pytest
 
 from tallyworks.llm import queries
 from tallyworks.llm.corpus import read_corpus_table
-from tallyworks.llm.sharding import ShardConfig, reshard, write_shards
+from tallyworks.llm.shard_plan import ShardConfig
+from tallyworks.llm.sharding import reshard, write_shards
 from tallyworks.sources.folders import scratch_folder
 from tests.support.losses import losing_shuffle_output
 

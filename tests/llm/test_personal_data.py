@@ -108,6 +108,13 @@ def test_masking(spark):
     assert find_personal_data(documents(spark, [])).count() == 0
 
 
+def test_the_query_gives_each_span_the_score_that_its_context_has_moved(spark, tmp_path):
+    texts = ["seen at 10.0.0.1", "host 10.0.0.1", "version 10.0.0.1 by jo@example.com", None]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.personal_data_findings(spark, str(tmp_path)).orderBy("doc_id").select("n_spans", "scores")
+    assert found.collect() == [(1, "0.6"), (1, "0.95"), (2, "0.5,0.25"), (0, "")]
+
+
 def test_the_sample_corpus_without_python_or_a_shuffle(spark, sample_dir, sample_documents):
     result, expected = queries.personal_data_findings(spark, sample_dir), Counter()
     for doc_id, text in sample_documents:

@@ -1,18 +1,20 @@
 """The flow solver against exhaustive search, and stored layouts against their promises."""
 
+import zlib
 from collections import Counter, defaultdict
 from itertools import product
-from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyworks.llm import min_cost_flow as solver
+from tallyworks.llm import queries
 from tallyworks.llm.min_cost_flow import min_cost_flow
-from tallyworks.llm.sharding import ShardConfig, reshard, write_shards
-from tests.llm.support import ODD_DOCUMENTS, assert_keeps, documents, prose
+from tallyworks.llm.shard_plan import ShardConfig
+from tallyworks.llm.sharding import reshard, write_shards
+from tallyworks.operators import joins
+from tests.llm.support import ODD_DOCUMENTS, documents, prose
 
 FEW_FILES = ShardConfig(min_files_per_shard=2)
 EVEN_ROWS = [(n, prose(n, 5 + n % 7)) for n in range(4000)]
@@ -25,13 +27,14 @@ def shard_bytes(layout) -> Counter:
     return totals
 
 
-def read_checked(layout, docs, rows) -> list:
+def read_checked(layout, docs) -> list:
     """The stored rows, which are the given ones, with true sizes and gapless slots."""
     stored, slots = layout.read().collect(), defaultdict(list)
-    assert_keeps(layout.read().drop("size", "shard", "slot"), docs, rows)
+    assert layout.read().select("doc.*").dtypes == docs.dtypes
+    assert Counter(row.doc for row in stored) == Counter(docs.collect())
     for row in stored:
         slots[row.shard].append(row.slot)
-        assert row.size == len((row.text or "").encode()) + 1
+        assert row.size == len((row.doc.text or "").encode()) + 1
     assert all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
     return stored
 
@@ -45,29 +48,31 @@ def three_shards(spark, tmp_path_factory):
 @settings(deadline=None)
 def test_no_placement_is_cheaper_than_the_flow(supplies, prices):
     capacities, costs = np.array([1, 2, 3]), np.reshape(prices, (3, 3))
-    flow, units = min_cost_flow(supplies, capacities, costs), np.repeat(range(3), supplies)
+    cheaper = {route: price for route, price in np.ndenumerate(costs) if price < costs.max()}
+    flow, units = np.zeros((3, 3), int), np.repeat(range(3), supplies)
+    for route, amount in min_cost_flow(supplies, capacities, cheaper, costs.max()).items():
+        flow[route] = amount
     fitting = (to for to in product(range(3), repeat=len(units)) if all(to.count(n) <= capacities[n] for n in range(3)))
     assert flow.min() >= 0 and flow.sum(axis=1).tolist() == supplies and np.all(flow.sum(axis=0) <= capacities)
     assert (flow * costs).sum() == min(sum(costs[pair] for pair in zip(units, to)) for to in fitting)
 
 
-def test_a_thousand_shards_move_only_their_surplus_after_two_searches(monkeypatch):
-    monkeypatch.setattr(solver, "_cheapest_paths", search := Mock(wraps=solver._cheapest_paths))
-    supplies, capacity = np.random.default_rng(0).integers(5 * 10**9, 12 * 10**9, 1000), 8 * 10**9
-    flow = min_cost_flow(supplies, [capacity] * 1200, 1 - np.eye(1000, 1200))
-    assert flow.sum(axis=1).tolist() == supplies.tolist() and flow.sum(axis=0).max() <= capacity
-    assert flow.diagonal().tolist() == np.minimum(supplies, capacity).tolist()
-    assert search.call_count == 2
+def test_a_hundred_thousand_shards_move_only_their_surplus_over_few_routes():
+    supplies, capacity = np.random.default_rng(0).integers(5 * 10**9, 12 * 10**9, 100_000), 8 * 10**9
+    flow = min_cost_flow(supplies, [capacity] * 120_000, {(shard, shard): 0 for shard in range(100_000)}, 1)
+    sent, received = (np.bincount(ends, list(flow.values())) for ends in zip(*flow))
+    assert sent.tolist() == supplies.tolist() and received.max() <= capacity and len(flow) < 320_000
+    assert [flow[shard, shard] for shard in range(100_000)] == np.minimum(supplies, capacity).tolist()
 
 
 def test_growing_moves_only_the_surplus_and_keeps_the_other_files(spark, tmp_path, three_shards):
     grown = reshard(three_shards, str(tmp_path), 4)
-    stored = read_checked(grown, documents(spark, EVEN_ROWS), EVEN_ROWS)
+    stored = read_checked(grown, documents(spark, EVEN_ROWS))
     share = sum(row.size for row in stored) / 4
     assert all(abs(size - share) < 0.005 * share for size in shard_bytes(grown).values())
 
-    before = dict(three_shards.read().select("doc_id", "shard").collect())
-    moved = sum(row.size for row in stored if row.shard != before[row.doc_id])
+    before = dict(three_shards.read().select("doc.doc_id", "shard").collect())
+    moved = sum(row.size for row in stored if row.shard != before[row.doc.doc_id])
     assert moved == sum(row.bytes for row in grown.transfers().collect()) < 1.01 * share
     kept_files = grown.manifest().join(three_shards.manifest(), ["shard", "file"]).count()
     assert kept_files >= 0.6 * three_shards.manifest().count()
@@ -94,17 +99,46 @@ def test_equal_texts_stay_together_unless_they_overfill_a_shard(spark, tmp_path)
     docs = documents(spark, rows)
     grown = reshard(write_shards(docs, f"{tmp_path}/2", 2, FEW_FILES), f"{tmp_path}/6", 6, config=FEW_FILES)
     homes = defaultdict(set)
-    for row in read_checked(grown, docs, rows):
-        homes[row.text].add(row.shard)
+    for row in read_checked(grown, docs):
+        homes[row.doc.text].add(row.shard)
     assert {text for text, shards in homes.items() if len(shards) > 1} == {prose(0, 10)}
     sizes = shard_bytes(grown).values()
     assert len(sizes) == 6 and max(sizes) < 1.02 * min(sizes)
 
 
+def test_no_small_group_is_parted_beside_a_hot_text_even_if_the_plan_is_not_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    docs = spark.range(120_000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'hot text', 'no ' || id div 6) AS text")
+    grown = reshard(write_shards(docs, f"{tmp_path}/2", 2, FEW_FILES), f"{tmp_path}/6", 6, config=FEW_FILES)
+    homes = grown.read().select("doc.text", "shard").distinct().groupBy("text").count()
+    assert [row.text for row in homes.where("count > 1").collect()] == ["hot text"]
+
+
+def test_rows_that_are_equal_in_all_columns_are_spread_over_files_and_shards(spark, tmp_path):
+    docs = spark.range(100_000, numPartitions=1).selectExpr("nullif(id % 2, 0) AS doc_id", "'the same' AS text")
+    layout = write_shards(docs, str(tmp_path), 4, FEW_FILES)
+    files = [row.rows for row in layout.manifest().collect()]
+    assert sum(files) == 100_000 and max(files) < 1.01 * 100_000 / 8 and len(shard_bytes(layout)) == 4
+
+
 @pytest.mark.parametrize("rows", [ODD_DOCUMENTS, []])
 def test_odd_rows_and_none_survive_growing_and_shrinking(spark, tmp_path, rows):
-    docs = documents(spark, rows)
-    layout = write_shards(docs.withColumn("shard", docs.text), f"{tmp_path}/3", 3, FEW_FILES)
+    clashing = "shard", "slot", "size", "block", "number", "_layout", "_LAYOUT_", "_metadata"
+    docs = documents(spark, rows).selectExpr("*", *(f"'own {name}' AS {name}" for name in clashing))
+    layout = write_shards(docs, f"{tmp_path}/3", 3, FEW_FILES)
     for shards in (5, 2):
         layout = reshard(layout, f"{tmp_path}/{shards}", shards, config=FEW_FILES)
-        assert all(0 <= row.shard < shards for row in read_checked(layout, docs, rows))
+        assert all(0 <= row.shard < shards for row in read_checked(layout, docs))
+
+
+def test_the_sample_corpus_gives_sixteen_gapless_shards_of_nearly_equal_bytes(spark, sample_dir, sample_documents):
+    rows, shards = queries.shard_places(spark, sample_dir).collect(), defaultdict(list)
+    texts = ((doc_id, (text or "").encode()) for doc_id, text in sample_documents)
+    wanted = [(doc_id, len(text) + 1, zlib.crc32(text), "bytes", None) for doc_id, text in texts]
+    assert sorted((*row[:4], row.grown_shard) for row in rows) == sorted(wanted)
+
+    for row in rows:
+        shards[row.shard].append(row)
+    sizes = [sum(row.size for row in shards[number]) for number in range(16)]
+    assert len(shards) == 16 and max(sizes) < 1.02 * min(sizes)
+    assert all(sorted(row.slot for row in members) == list(range(len(members))) for members in shards.values())
