@@ -30,6 +30,9 @@ from tallyworks.llm.sparse_suffixes import (
 from tallyworks.operators.joins import join_null_safe
 from tallyworks.sources.tables import checkpoint
 
+# The key with 0 for a null id, which the hash still tells apart. A window and a join on it share one shuffle.
+_PLAIN_KEY = ["plain_id", "doc_hash"]
+
 
 def _anchored_documents(texts: DataFrame, config: RepeatConfig) -> DataFrame:
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,9 +41,19 @@ def _anchored_documents(texts: DataFrame, config: RepeatConfig) -> DataFrame:
     return texts.mapInArrow(select, f"doc_id long, doc_hash long, n_words long, anchors array<{ANCHOR}>")
 
 
+def _with_plain_id(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("plain_id", F.zeroifnull("doc_id"))
+
+
+def _one_per_document(rows: DataFrame) -> DataFrame:
+    """One of the rows that share a key. Each task passes on only one, so a much repeated row crowds no other task."""
+    copy = F.row_number().over(Window.partitionBy(*_PLAIN_KEY).orderBy("doc_id"))
+    return _with_plain_id(rows).withColumn("copy", copy).where("copy = 1").drop("copy")
+
+
 def _shared_anchors(anchored: DataFrame, config: RepeatConfig) -> DataFrame:
     """Per document, the anchors whose head occurs again, each with its ``bucket``."""
-    anchors = anchored.select(*KEY, F.inline("anchors"))
+    anchors = _one_per_document(anchored).select(*KEY, F.inline("anchors"))
     heads = checkpoint(anchors.groupBy("head").count().where("count > 1"))
     buckets = F.ceil(F.col("count") / config.bucket_rows)
     bucket = F.xxhash64("head", F.pmod(F.xxhash64("doc_hash", "position"), buckets))
@@ -53,7 +66,8 @@ def _sorted_suffixes(texts: DataFrame, shared: DataFrame) -> DataFrame:
         for chunk in text_chunks(batches):
             yield from cut_suffixes(chunk)
 
-    suffixes = join_null_safe(texts, shared, KEY).mapInArrow(cut, SUFFIXES)
+    anchored = _one_per_document(texts).join(_with_plain_id(shared).drop("doc_id"), _PLAIN_KEY)
+    suffixes = anchored.select(*KEY, "text", "anchors").mapInArrow(cut, SUFFIXES)
     return suffixes.repartition("bucket").sortWithinPartitions("bucket", "suffix")
 
 
