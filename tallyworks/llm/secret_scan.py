@@ -8,6 +8,7 @@ import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +19,17 @@ from tallyworks.llm.spans import bind, matches, replaced, span
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """An alphabet in which keys are written. A run of it is a finding if some window reaches ``min_bits``."""
+    """An ASCII alphabet in which keys are written. A run of it is a finding if some window reaches ``min_bits``."""
 
     name: str
     alphabet: str
     window: int
     min_bits: float
 
+    def __post_init__(self) -> None:
+        if not (self.alphabet.isascii() and self.alphabet.isprintable()):
+            raise ValueError(f"The alphabet of {self.name} must be printable ASCII.")
+
     @property
     def run(self) -> str:
         """The pattern of a run that fills at least one window."""
@@ -35,14 +40,21 @@ class CharacterClass:
 CHARACTER_CLASSES = (
     CharacterClass("hex", string.hexdigits, 16, 2.75),
     CharacterClass("base36", string.digits + string.ascii_uppercase, 20, 3.4),
+    CharacterClass("lower36", string.digits + string.ascii_lowercase, 20, 3.4),
     CharacterClass("base64", string.digits + string.ascii_letters + "+/_-", 20, 3.7),
 )
 
 _NAME_PART = "(?:(?:[A-Z]?[a-z]{2,}+)++|[A-Z]++|[a-z])?+[0-9]*+"
 
+# Pairs of letters that words hardly ever have, whereas one random pair in six is among them.
+_ODD_PAIR = "q[a-tv-z]|j[b-df-hj-np-tv-z]|[b-df-hj-mpqstv-xz]x|v[b-df-hjkmnpqtv-xz]|w[cgjpqvz]|[cfgkmpy][jq]|[cfkp][vw]"
+
+# Sixteen or more letters of one case with such a pair are no word.
+_GIBBERISH = "|".join(f"(?<!{one})(?={one}{{16}}){one}*?(?={one}{{2}})(?i:{_ODD_PAIR})" for one in ("[a-z]", "[A-Z]"))
+
 # A candidate in which one of these is found is no secret, however varied its characters are.
 ALLOW_LIST = (
-    f"^{_NAME_PART}(?:[+/_-]{_NAME_PART})*+$",  # words, numbers, identifiers and paths
+    f"^(?!.*?(?:{_GIBBERISH})){_NAME_PART}(?:[+/_-]{_NAME_PART})*+$",  # words, numbers, identifiers and paths
     "(?i)^[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}$",  # UUIDs
     "^sha(?:1|256|384|512)-",  # integrity digests of web resources
     "(?i)example|sample|dummy|placeholder|changeme|xxxxxx",  # stand-ins from documentation
@@ -61,32 +73,35 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
     """The highest Shannon entropy, in bits per character, of any window in a run of the class.
 
     The entropy of a window of size w is ``log2(w) - S / w``, where S sums ``n log2(n)`` over its character counts.
-    Each step counts one character out and one in, and corrects S by just those two terms.
+    Each step counts one character out and one in, and corrects S by just those two terms. Their counts are read off
+    the part of the window that stays, so S is all that is carried along. The window starts full of a filler.
     """
     width = characters.window
-    term = F.lit([0.0, *(n * math.log2(n) for n in range(1, width + 1))])
+    terms = [0.0, *(n * math.log2(n) for n in range(1, width + 1))]
+    gains = F.lit([more - fewer for fewer, more in pairwise(terms)])
+
+    def corrections(padded: Column) -> Column:
+        def gain(staying: Column, at: Column) -> Column:
+            others = F.replace(staying, F.substring(padded, at, 1).cast("string"))
+            return gains[width - 1 - F.octet_length(others)]
 
-    def window(counts: Column, total: Column, lowest: Column) -> Column:
-        return F.struct(counts.alias("counts"), total.alias("total"), lowest.alias("lowest"))
+        def correction(leaving: Column) -> Column:
+            staying = F.substring(padded, leaving + 1, width - 1).cast("string")
+            return gain(staying, leaving + width) - gain(staying, leaving)
 
-    def recount(state: Column, symbol: Column, change: int, is_full: Column) -> Column:
-        counts, before = state["counts"], F.element_at(state["counts"], symbol)
-        total = state["total"] - term[before] + term[before + change]
-        updated = F.concat(
-            F.slice(counts, 1, symbol - 1), F.array(before + change), F.slice(counts, symbol + 1, F.size(counts))
-        )
-        return window(updated, total, F.least(state["lowest"], F.when(is_full, total)))
+        return F.transform(F.sequence(F.lit(1), F.octet_length(padded) - width), correction)
 
-    def slide(symbols: Column) -> Column:
-        def step(state: Column, i: Column) -> Column:
-            shrunk = F.when(i < width, state).otherwise(recount(state, symbols[i - width], -1, F.lit(False)))
-            return bind(shrunk, lambda rest: recount(rest, symbols[i], 1, i >= width - 1))
+    def state(total: Column, lowest: Column) -> Column:
+        return F.struct(total.alias("total"), F.least(total, lowest).alias("lowest"))
 
-        empty = window(F.array_repeat(F.lit(0), len(characters.alphabet)), F.lit(0.0), term[width])
-        return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), empty, step)["lowest"]
+    def lowest_sum(steps: Column) -> Column:
+        filled = F.aggregate(F.slice(steps, 1, width), F.lit(terms[width]), lambda total, step: total + step)
+        rest, first = F.slice(steps, width + 1, F.size(steps)), state(filled, F.lit(math.inf))
+        return F.aggregate(rest, first, lambda so_far, step: state(so_far["total"] + step, so_far["lowest"]))["lowest"]
 
-    symbols = F.transform(F.split(run, ""), lambda character: F.instr(F.lit(characters.alphabet), character))
-    return F.round(math.log2(width) - bind(symbols, slide) / width, 6)
+    # Bytes, unlike text, can be cut at any place without walking up to it.
+    steps = bind(F.concat(F.lit(bytes(width)), run.cast("binary")), corrections)
+    return F.round(math.log2(width) - bind(steps, lowest_sum) / width, 6)
 
 
 def _known_shapes(text: Column) -> list[Column]:

@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import string
 from collections import Counter
 
 import pytest
@@ -77,6 +78,37 @@ def test_the_allow_list_suppresses_what_only_looks_random(spark):
     assert all(findings(spark, harmless, allow_list=()))
 
 
+@pytest.mark.parametrize(
+    "alphabet, length",
+    [
+        (string.ascii_uppercase, 32),
+        (string.ascii_lowercase, 32),
+        (string.ascii_lowercase + string.digits, 20),
+        (string.ascii_uppercase + string.digits, 20),
+        (string.digits + "ABCDEF", 32),
+        (string.ascii_letters, 32),
+        (string.ascii_letters + string.digits + "+/", 40),
+    ],
+)
+def test_nearly_all_random_keys_of_each_shape_are_found(spark, alphabet, length):
+    draw = random.Random(length)
+    texts = [f"the key {''.join(draw.choices(alphabet, k=length))} is new" for _ in range(300)]
+    assert sum(map(bool, findings(spark, texts))) >= 0.95 * len(texts)
+
+
+def test_long_real_words_are_no_keys(spark):
+    long_words = """
+        pneumonoultramicroscopicsilicovolcanoconiosis donaudampfschifffahrtsgesellschaft anticonstitutionnellement
+        kraftfahrzeughaftpflichtversicherung electroencefalografistas supercalifragilisticexpialidocious
+    """.split()
+    assert not any(findings(spark, [form(word) for word in long_words for form in (str.lower, str.upper, str.title)]))
+
+
+def test_a_key_at_the_end_of_a_megabyte_run_is_found(spark):
+    blob = "Ab/1" * 250_000 + RANDOM_KEY
+    assert findings(spark, [blob]) == [[("entropy_base64", blob)]]
+
+
 def test_long_runs_and_many_findings(spark):
     long_run, many = findings(spark, ["ab12" * 25_000, "é token=0f1e2d3c4b5a69788796 " * 3000])
     assert [kind for kind, _ in long_run] == ["hex"]
