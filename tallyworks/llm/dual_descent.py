@@ -5,8 +5,8 @@ between 0 and ``cost``, and the weights are the sum of the rows times their vari
 variable to its best value given all others.
 
 The rows stay in their partitions. In each pass every task descends on its own variables, counting its change to the
-weights once per task, which makes it safe to add all changes up (Ma et al., 2015). The gap between the two objectives
-bounds the distance from the optimum, and ends the fit.
+weights once per task, which makes it safe to add all changes up, and each pass starts with momentum from the last (Ma
+et al., 2017). The gap between the two objectives bounds the distance from the optimum, and ends the fit.
 """
 
 import logging
@@ -54,9 +54,9 @@ Valuation = Callable[[np.ndarray, np.ndarray], SparseRows]
 def descend(
     rows: SparseRows, signs: np.ndarray, duals: np.ndarray, weights: np.ndarray, cost: float, tasks: int, seed: int
 ) -> None:
-    """Improve ``duals`` and ``weights`` in place. Rows that rest at 0 beyond the margin are passed over."""
+    """Improve ``duals`` and ``weights`` in place, ending within the bounds. Rows at 0 beyond the margin are skipped."""
     curvature = tasks * (rows.totals(rows.values**2) + 1)
-    unsettled = np.flatnonzero((duals > 0) | (signs * rows.margins(weights) < 1))
+    unsettled = np.flatnonzero((duals != 0) | (signs * rows.margins(weights) < 1))
     dice, offsets = np.random.default_rng(seed), rows.offsets.tolist()
     for _ in range(_SWEEPS_PER_PASS):
         for row in dice.permutation(unsettled).tolist():
@@ -88,7 +88,7 @@ def _run_pass(
             duals = np.concatenate((duals, own))
     if block is not None:
         change = (weights - start) / tasks
-        moved = np.flatnonzero(change)
+        moved = np.flatnonzero(change).astype(np.int32)
         result = {"block": block, "duals": duals, "moved": moved, "by": change[moved], "loss": loss}
         yield pa.RecordBatch.from_pylist([result])
     release_memory()
@@ -102,20 +102,25 @@ def fit_hinge_loss(
     ``blocks`` is a checkpoint of ``features`` and a 0/1 ``label``, with one ``block`` number per partition. It fixes
     the order of the rows, so a task that is run again gives the same result. The application holds a number per row.
     """
-    weights, duals, tasks = np.zeros(size + 1), {}, blocks.rdd.getNumPartitions()
-    schema = "block long, duals array<double>, moved array<long>, by array<double>, loss double"
+    tasks, context = blocks.rdd.getNumPartitions(), blocks.sparkSession.sparkContext
+    schema = "block long, duals array<double>, moved array<int>, by array<double>, loss double"
+    weights, duals = start, start_duals = np.zeros(size + 1), {}
     for number in range(max_passes):
-        state = blocks.sparkSession.sparkContext.broadcast((weights, duals))
+        state = context.broadcast((start, start_duals))
         results = blocks.mapInArrow(partial(_run_pass, state, valued, cost, tasks, number), schema).toArrow()
         state.destroy()
 
-        results = results.sort_by("block")
-        objective = weights @ weights / 2 + cost * results["loss"].to_numpy().sum()
-        gap = objective - (sum(map(np.sum, duals.values())) - weights @ weights / 2)
-        if gap <= tolerance * objective:
-            return weights
-        for block, own, moved, change in zip(*results.select(["block", "duals", "moved", "by"]).columns):
+        earlier, earlier_duals, weights, duals = weights, duals, start.copy(), {}
+        for block, own, moved, change, _ in zip(*results.sort_by("block").columns):
             duals[block.as_py()] = own.values.to_numpy()
             weights[moved.values.to_numpy()] += change.values.to_numpy()
+        objective = start @ start / 2 + cost * results["loss"].to_numpy().sum()
+        gap = objective - (sum(map(np.sum, duals.values())) - weights @ weights / 2)
+        if gap <= tolerance * objective:
+            return start
+
+        momentum = number / (number + 3)
+        start = weights + momentum * (weights - earlier)
+        start_duals = {block: own + momentum * (own - earlier_duals.get(block, 0)) for block, own in duals.items()}
     _log.warning("After %d passes the fit may still be %.1f%% from its optimum.", max_passes, 100 * gap / objective)
     return weights
