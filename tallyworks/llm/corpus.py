@@ -50,10 +50,15 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
 
 
+def is_few(rows: DataFrame) -> bool:
+    """Whether stored rows of fixed width may be broadcast."""
+    return rows.count() <= MAX_BROADCAST_ROWS
+
+
 def join_side(rows: DataFrame) -> DataFrame:
     """Compute rows of fixed width once, and mark them for broadcast if they turn out to be few."""
     rows = checkpoint(rows)
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if is_few(rows) else rows
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:

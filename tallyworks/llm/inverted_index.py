@@ -4,12 +4,14 @@ The corpus is indexed in segments of a few megabytes, where it is read. Words ar
 and each term has one row per segment with the gaps between its positions. So building needs no shuffle, and the
 postings of the commonest word are spread over all segments instead of meeting in one task.
 
-A search joins the phrases' terms with the index, and sends each phrase only to the segments that hold its rarest
-term. There, that term's positions less its offset in the phrase are the candidate starts, and the other lists thin
-them out, again from the rarest on. A task holds one segment's lists while that segment's phrases stream past them.
+Each row also lists the words that follow its term in that segment. A search sends a phrase only to the segments that
+hold its rarest pair of neighbouring words, which far fewer do than hold any one word, and fetches only the lists that
+those phrases need. There, the rarest term's positions less its offset in the phrase are the candidate starts, and the
+other lists thin them out, again from the rarest on. A task holds one segment's lists while its phrases stream past.
 """
 
 import string
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -21,8 +23,18 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm.batches import even_slices, offsets_of, owners, ranges, split_words, streamed_groups, text_chunks
-from tallyworks.llm.corpus import KEY, join_side, keyed_texts
+from tallyworks.llm.batches import (
+    byte_strings,
+    even_slices,
+    offsets_of,
+    owners,
+    ranges,
+    split_words,
+    streamed_groups,
+    text_chunks,
+)
+from tallyworks.llm.corpus import KEY, is_few, join_side, keyed_texts
+from tallyworks.operators.ranking import numbered
 from tallyworks.sources.folders import is_complete
 from tallyworks.sources.tables import MARK_SUCCESS, checkpoint
 
@@ -37,7 +49,11 @@ _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 # The row of this term, which is no word, lists a segment's documents; its gaps are their numbers of words.
 _DIRECTORY = ""
 
-_POSTINGS = "segment long, term string, count int, gaps array<int>, doc_id array<long>, doc_hash array<long>"
+# A following word is stored as these bits of its CRC-32. The second value stands for any word, or none.
+_FOLLOWER_BITS = (1 << 24) - 1
+_ANY_FOLLOWER = -1
+
+_POSTINGS = "segment long, term string, gaps array<int>, followers array<int>, doc_id array<long>, doc_hash array<long>"
 _MATCHES = "doc_id long, doc_hash long, phrase string, start long, end long, extra_words long"
 
 
@@ -46,25 +62,49 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), F.lit(_WORD), 0)
 
 
-def _postings(segment: int, terms: pa.Array, offsets: np.ndarray, gaps: np.ndarray, keys: list) -> pa.RecordBatch:
-    lists = pa.ListArray.from_arrays(offsets, gaps.astype(np.int32))
-    columns = [pa.repeat(segment, len(terms)), terms.cast(pa.string()), lists.value_lengths(), lists, *keys]
-    return pa.record_batch(columns, ["segment", "term", "count", "gaps", *KEY])
+def _postings(segment: int, terms: pa.Array, gaps: pa.Array, followers: pa.Array, keys: list) -> pa.RecordBatch:
+    columns = [pa.repeat(segment, len(terms)), terms.cast(pa.string()), gaps, followers, *keys]
+    return pa.record_batch(columns, ["segment", "term", "gaps", "followers", *KEY])
+
+
+def _position_gaps(terms: np.ndarray) -> pa.Array:
+    positions = np.sort(terms << 32 | np.arange(len(terms))).astype(np.int32)
+    offsets = offsets_of(np.bincount(terms))
+    gaps = np.diff(positions, prepend=np.int32(0))
+    gaps[offsets[:-1]] = positions[offsets[:-1]]
+    return pa.ListArray.from_arrays(offsets, gaps)
+
+
+def _followers(terms: np.ndarray, spellings: pa.Array) -> pa.Array:
+    codes = np.fromiter(map(zlib.crc32, byte_strings(spellings)), np.int64) & _FOLLOWER_BITS
+    pairs = np.sort(terms[:-1] << 32 | codes[terms[1:]])
+    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+    return pa.ListArray.from_arrays(np.searchsorted(pairs, np.arange(len(spellings) + 1) << 32), pairs.astype(np.int32))
 
 
 def _invert(segment: int, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     words, doc_offsets = split_words(pc.ascii_lower(docs["text"]), _SEPARATORS)
-    whole = np.array([0, len(docs)])
-    keys = [pa.ListArray.from_arrays(whole, docs[name]) for name in KEY]
-    yield _postings(segment, pa.array([_DIRECTORY]), whole, np.diff(doc_offsets), keys)
+    listed = np.diff(doc_offsets).astype(np.int32), *(docs[name] for name in KEY)
+    lengths, *keys = (pa.ListArray.from_arrays([0, len(docs)], values) for values in listed)
+    yield _postings(segment, pa.array([_DIRECTORY]), lengths, pa.nulls(1, lengths.type), keys)
 
     terms = words.indices.to_numpy().astype(np.int64)
-    positions = np.sort(terms << 32 | np.arange(len(terms))) & 0xFFFFFFFF
-    offsets = offsets_of(np.bincount(terms))
-    gaps = np.diff(positions, prepend=0)
-    gaps[offsets[:-1]] = positions[offsets[:-1]]
     no_keys = [pa.nulls(len(words.dictionary), pa.list_(pa.int64()))] * len(KEY)
-    yield _postings(segment, words.dictionary, offsets, gaps, no_keys)
+    yield _postings(segment, words.dictionary, _position_gaps(terms), _followers(terms, words.dictionary), no_keys)
+
+
+def _signs_of(phrases: DataFrame, slop: int) -> DataFrame:
+    """Each ``sign`` of each phrase, and of how many (``enough``) a segment with a match surely has one.
+
+    The signs are the pairs of neighbouring words, of which each word that is put in breaks one. If that could break
+    them all, they are the single words.
+    """
+    has_pairs = F.size("words") - 1 > slop
+    places = phrases.withColumn("words", F.split("phrase", " ")).select("*", F.posexplode("words").alias("at", "term"))
+    following = F.crc32(F.get("words", F.col("at") + 1)).bitwiseAND(_FOLLOWER_BITS).cast("int")
+    paired = places.withColumn("follower", F.when(has_pairs, following).otherwise(_ANY_FOLLOWER))
+    enough = F.when(has_pairs, slop + 1).otherwise(1).alias("enough")
+    return paired.where("follower IS NOT NULL").select("phrase", F.xxhash64("term", "follower").alias("sign"), enough)
 
 
 class _Segment:
@@ -167,6 +207,31 @@ class PositionalIndex:
         listed = self.postings().where(F.col("term") == _DIRECTORY).select(F.inline(F.arrays_zip(*KEY, "gaps")))
         return listed.select(*KEY, F.col("gaps").cast("long").alias("n_words"))
 
+    def probes(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
+        """Each ``phrase`` with each ``segment`` that has one of its rarest signs, and so may hold a match."""
+        distinct = phrases.select("phrase").where(~F.array_contains(F.split("phrase", " "), "")).distinct()
+        signs = _signs_of(checkpoint(distinct), slop)
+        follower = F.explode(F.array_append("followers", _ANY_FOLLOWER))
+        present = self.postings().withColumn("follower", follower).withColumn("sign", F.xxhash64("term", "follower"))
+        wanted = join_side(signs.select("sign").distinct())
+        holders = checkpoint(present.select("sign", "segment").join(wanted, "sign", "left_semi"))
+
+        rated = signs.join(checkpoint(holders.groupBy("sign").count()), "sign", "left")
+        rarest = numbered(rated, [F.zeroifnull("count"), "sign"], by=["phrase"]).where("position <= enough")
+        return rarest.join(holders, "sign").select("segment", "phrase").distinct()
+
+    def _lists_for(self, probes: DataFrame) -> DataFrame:
+        """The lists of the probes' terms: of just their segments if those are few enough to broadcast.
+
+        Terms are joined by their hash, which has a fixed width. The tasks compare the terms themselves.
+        """
+        term_hash = F.xxhash64("term").alias("term_hash")
+        terms = probes.withColumn("term", F.explode(F.array_append(F.split("phrase", " "), _DIRECTORY)))
+        needed = checkpoint(terms.select("segment", term_hash).distinct())
+        wanted = F.broadcast(needed) if is_few(needed) else join_side(needed.select("term_hash").distinct())
+        lists = self.postings().drop("followers").select("*", term_hash)
+        return lists.join(wanted, wanted.columns, "left_semi").drop("term_hash")
+
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """Every occurrence of each ``phrase``, which is some of ``words_of`` a text, joined by single spaces.
 
@@ -177,21 +242,8 @@ class PositionalIndex:
 
         Each posting list goes to one task, once, and that task's memory does not grow with the number of phrases.
         """
-        words = F.split("phrase", " ")
-        phrases = checkpoint(phrases.select("phrase").where(~F.array_contains(words, "")).distinct())
-
-        # Terms are joined by their hash, which has a fixed width. The tasks compare the terms themselves.
-        term_hash = F.xxhash64("term").alias("term_hash")
-        terms = phrases.withColumn("term", F.explode(F.array_append(words, _DIRECTORY))).select("*", term_hash)
-        wanted = join_side(terms.select("term_hash").distinct())
-        lists = self.postings().select("*", term_hash).join(wanted, "term_hash", "left_semi")
-        holders = checkpoint(lists.select("term_hash", "segment", "count"))
-        frequency = checkpoint(holders.groupBy("term_hash").agg(F.sum("count").alias("frequency")))
-        rated = terms.where(F.col("term") != _DIRECTORY).join(frequency, "term_hash", "left").fillna({"frequency": 0})
-        rarest = rated.groupBy("phrase").agg(F.min_by("term_hash", "frequency").alias("term_hash"))
-        probes = rarest.join(holders, "term_hash").select("segment", "phrase")
-
-        together = lists.drop("term_hash", "count").unionByName(probes, allowMissingColumns=True)
+        probes = checkpoint(self.probes(phrases, slop))
+        together = self._lists_for(probes).unionByName(probes, allowMissingColumns=True)
         in_order = together.repartition("segment").sortWithinPartitions("segment", F.col("phrase").isNotNull())
         return in_order.mapInArrow(partial(_search_segments, slop=slop), _MATCHES)
 
@@ -205,5 +257,6 @@ def build_index(docs: DataFrame, folder: str, segment_bytes: int = SEGMENT_BYTES
             yield from _invert(segment, chunk)
 
     postings = keyed_texts(docs).mapInArrow(invert, _POSTINGS)
-    postings.write.option(MARK_SUCCESS, "true").parquet(folder, compression="zstd")
+    # The second version of the format stores sorted numbers as their differences.
+    postings.write.options(**{MARK_SUCCESS: "true", "parquet.writer.version": "v2"}).parquet(folder, compression="zstd")
     return PositionalIndex(docs.sparkSession, folder)

@@ -89,6 +89,17 @@ def test_a_large_benchmark_whose_terms_are_too_many_to_broadcast(spark, monkeypa
     assert sorted(found) == slow_report(rows, items)
 
 
+@pytest.mark.parametrize("slop", [0, 2])
+def test_phrases_of_common_words_go_to_few_segments(spark, tmp_path, slop):
+    # Nearly every word is in every segment, so a phrase's rarest word would send it to most of them.
+    docs = documents(spark, [(n, prose(n, 500, vocabulary=1000)) for n in range(200)])
+    index = build_index(docs, f"{tmp_path}/index", segment_bytes=35_000)
+    phrases = literal_table(spark, [(prose(n, 10, vocabulary=1000),) for n in range(195, 1195)], "phrase string")
+    segments = index.postings().select("segment").distinct().count()
+    assert segments >= 20 and index.probes(phrases, slop).count() < 0.002 * 1000 * segments
+    assert bag(index.search(phrases, slop), "doc_id", "start") == {(n, 0): 1 for n in range(195, 200)}
+
+
 def test_an_index_never_replaces_a_table(spark, tmp_path):
     docs, table = documents(spark, NOT_QUOTING), f"{tmp_path}/documents"
     docs.write.parquet(table)
