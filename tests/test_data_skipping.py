@@ -91,7 +91,9 @@ def test_a_load_of_a_thousand_lines_reads_a_small_share_of_each_retail_table(spa
         store.catch_up()
         changes = store.order_changes(since=0).collect()
     assert 0 < read["order_lines"] < 0.08 * LINES
-    assert all(0 < read[name] < 0.08 * LINES / 2 for name in ("orders", "customers", "products"))
+    # Orders are looked up three times: for the update, and before and after it for the report.
+    for name, share in {"orders": 0.16, "customers": 0.04, "products": 0.04}.items():
+        assert 0 < read[name] < share * LINES / 2, name
 
     assert {row.order_id for row in changes} >= {f"o{n // 2}" for n in ids if n % 10 and n % 2 == 0}
     deserted = {f"c{n}": f"name {n + LINES // 2}" for n in ids if n % 10 == 0 and n < LINES // 2}
