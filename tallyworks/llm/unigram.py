@@ -5,8 +5,10 @@ the Viterbi algorithm picks among them, for all new words of a batch at once. Ro
 read: there is no shuffle, and only the vocabulary is broadcast.
 """
 
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,10 @@ UNKNOWN_TEXT = " ⁇ "
 # The lattice takes many times the memory of its text, so encoding takes less text at a time than other operators.
 _ENCODED_BYTES = 1 << 20
 
+# A step over arrays costs as much as about this many plain ones, so fewer stretches are finished one by one.
+_FEW_STRETCHES = 8
+_LISTED_CHARS = 1024
+
 # Spare spaces and the characters below the surrogates. A model that leaves this as it is needs no normaliser.
 _NORMALISER_PROBE = "a  " + "".join(map(chr, range(1, 0xD800))).replace(WHITESPACE_MARKER, "") + " "
 
@@ -114,21 +120,28 @@ class UnigramModel:
         return lattice, np.append(0, following[np.maximum.accumulate(reach) == following])
 
     def _best_path(self, lattice: np.ndarray, stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The best pieces and their last characters, in text order. All stretches advance a character at a time."""
+        """The best pieces and their last characters, in text order.
+
+        All stretches advance a character at a time, until only the few longest are left.
+        """
         firsts, sizes = stretches[:-1], np.diff(stretches)
         scores = np.append(self.scores, -np.inf)
         # The best score up to each character, with one more slot before each stretch for its empty beginning.
         best = np.zeros(len(lattice) + len(sizes))
         choice = np.empty(len(lattice), np.int32)
-        active = np.arange(len(sizes))
-        for depth in range(sizes.max(initial=0)):
-            active = active[sizes[active] > depth]
+        active, depth = np.arange(len(sizes)), 0
+        while len(active) > _FEW_STRETCHES:
             chars = firsts[active] + depth
             slots, width = chars + active + 1, min(depth + 1, lattice.shape[1])
             options = lattice[chars, -width:]
             totals = scores[options] + best[slots[:, None] + np.arange(-width, 0)]
             winners = np.arange(len(active)), totals.argmax(axis=1)
             best[slots], choice[chars] = totals[winners], options[winners]
+            depth += 1
+            active = active[sizes[active] > depth]
+        for stretch in active:
+            rest, beginning = slice(firsts[stretch] + depth, stretches[stretch + 1]), firsts[stretch] + stretch
+            choice[rest] = np.fromiter(_choices(lattice[rest], scores, best[beginning:][: depth + 1]), np.int32)
 
         on_path = np.zeros(len(lattice), bool)
         chars = stretches[1:] - 1
@@ -140,6 +153,18 @@ class UnigramModel:
         return np.flatnonzero(on_path), choice[on_path]
 
 
+def _choices(lattice: np.ndarray, scores: np.ndarray, so_far: np.ndarray) -> Iterator[int]:
+    """The best piece to end at each further character of one stretch, given the best scores up to there."""
+    width = lattice.shape[1]
+    recent = deque([0.0] * width + so_far[-width:].tolist(), maxlen=width)
+    for first in range(0, len(lattice), _LISTED_CHARS):
+        part = lattice[first : first + _LISTED_CHARS]
+        for options, option_scores in zip(part.tolist(), scores[part].tolist()):
+            totals = list(map(add, option_scores, recent))
+            recent.append(max(totals))
+            yield options[totals.index(recent[-1])]
+
+
 def _log_scores(stored: np.ndarray) -> np.ndarray:
     """The stored scores, unless all are whole numbers: those are merge ranks, which Zipf's law turns into logs."""
     if np.any(stored != np.rint(stored)):

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
-from tallyworks.llm import queries, word_encoder
+from tallyworks.llm import queries, unigram, word_encoder
 from tallyworks.llm.corpus import tokenizer_file
 from tallyworks.llm.double_array import DoubleArrayTrie
 from tallyworks.llm.unigram import UNKNOWN_TEXT, decode_documents, encode_documents, load_model
@@ -76,6 +76,16 @@ def test_ids_and_texts_equal_those_of_the_library_on_a_unigram_model(tmp_path, a
     assert own.decode(ids).cast(pa.string()).to_pylist() == list(map(library.decode, ids.to_pylist()))
 
 
+@pytest.mark.parametrize("few_stretches", [0, 1, unigram._FEW_STRETCHES, 10**6])
+def test_long_runs_that_cannot_be_cut_get_the_ids_of_the_library(tmp_path, monkeypatch, few_stretches):
+    monkeypatch.setattr(unigram, "_FEW_STRETCHES", few_stretches)
+    draw = random.Random(2)
+    pieces = {"".join(draw.choices("aé", k=draw.randint(1, 6))) for _ in range(60)} | {"▁", "aa", "aé", "éa", "éé"}
+    path = write_unigram_model(tmp_path / "unigram.model", {one: -draw.randint(1, 12) / 4 for one in sorted(pieces)})
+    texts = ["".join(draw.choices("aé", k=size)) for size in (5000, *range(30), 1023, 1024, 1025)] + ["a" * 3000]
+    assert load_model(path).encode(pa.array(texts)).to_pylist() == SentencePieceProcessor(path).encode(texts)
+
+
 def test_a_lossy_model_tells_which_texts_do_not_survive(spark, tmp_path):
     lossy = load_model(write_unigram_model(tmp_path / "lossy.model", {"▁": -2.5, "a": -1.5}, False, "nmt_nfkc"))
     encoded = encode_documents(documents(spark, [(1, "a a"), (2, "ａ\t a"), (3, "aжж"), (4, None)]), lossy)
