@@ -39,6 +39,8 @@ class CharacterClass:
 # Narrowest first. Each threshold lies about two standard deviations below the entropy of a random window.
 CHARACTER_CLASSES = (
     CharacterClass("hex", string.hexdigits, 16, 2.75),
+    CharacterClass("upper26", string.ascii_uppercase, 20, 3.25),
+    CharacterClass("lower26", string.ascii_lowercase, 20, 3.25),
     CharacterClass("base36", string.digits + string.ascii_uppercase, 20, 3.4),
     CharacterClass("lower36", string.digits + string.ascii_lowercase, 20, 3.4),
     CharacterClass("base64", string.digits + string.ascii_letters + "+/_-", 20, 3.7),

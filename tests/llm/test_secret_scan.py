@@ -96,6 +96,14 @@ def test_nearly_all_random_keys_of_each_shape_are_found(spark, alphabet, length)
     assert sum(map(bool, findings(spark, texts))) >= 0.95 * len(texts)
 
 
+@pytest.mark.parametrize("name, alphabet", [("upper26", string.ascii_uppercase), ("lower26", string.ascii_lowercase)])
+def test_nine_in_ten_of_the_shortest_keys_of_one_case_are_found(spark, name, alphabet):
+    draw = random.Random(3)
+    keys = ["".join(draw.choices(alphabet, k=20)) for _ in range(2000)]
+    found = findings(spark, [f"the key {key} is new" for key in keys])
+    assert sum(spans == [(f"entropy_{name}", key)] for key, spans in zip(keys, found)) >= 0.9 * len(keys)
+
+
 def test_long_real_words_are_no_keys(spark):
     long_words = """
         pneumonoultramicroscopicsilicovolcanoconiosis donaudampfschifffahrtsgesellschaft anticonstitutionnellement
