@@ -11,7 +11,7 @@ from tallyworks.operators.rows import first_row_per_key
 from tallyworks.plans.retail import tables
 from tallyworks.plans.retail.tables import ENTITIES, ORDER, Entity
 from tallyworks.sources.keyed_table import KeyedTable
-from tallyworks.sources.sorted_files import by_hash, by_range, merged_ranges
+from tallyworks.sources.sorted_files import by_hash, by_range
 from tallyworks.sources.tables import run_together, staged
 
 # What orders the versions of a line. Both are null for a line that no message has touched, and null comes first.
@@ -21,7 +21,6 @@ _ENTITY_OF = {entity.table: entity for entity in ENTITIES}
 
 # The ids between which all other lines of a customer, product or order lie. The first is null if there are none.
 _OTHER_LINES = ("next_row_id", "last_row_id")
-_MAX_SEARCHED_RANGES = 4096
 
 
 def _revision() -> Column:
@@ -153,10 +152,7 @@ class RetailStore:
     def _other_lines(self, stored: DataFrame, key: str, until: str) -> DataFrame:
         """The valid lines of some stored keys, each from its ``next_row_id`` up to the id in another column."""
         spans = stored.where("next_row_id <= last_row_id").select(key, "next_row_id", until).toDF(key, "low", "high")
-        ranges = spans.select("low", "high").take(_MAX_SEARCHED_RANGES + 1)
-        if len(ranges) > _MAX_SEARCHED_RANGES:
-            ranges = spans.agg(F.min("low"), F.max("high")).collect()
-        found = join_null_safe(self.lines.between(merged_ranges(ranges)), spans, [key])
+        found = join_null_safe(self.lines.between(spans), spans, [key])
         return tables.valid_lines(found.where("row_id BETWEEN low AND high"))
 
     @staticmethod

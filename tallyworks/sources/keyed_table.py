@@ -15,8 +15,9 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tallyworks.operators.joins import keep_keys, remove_keys
 from tallyworks.operators.rows import first_row_per_key
-from tallyworks.sources.folders import is_complete, list_names, stored_bytes
-from tallyworks.sources.sorted_files import PARTITION, POSITION, Layout, Range, covering_ranges, within, write_sorted
+from tallyworks.sources import sorted_files
+from tallyworks.sources.folders import is_complete, list_names
+from tallyworks.sources.sorted_files import PARTITION, POSITION, Layout, Range, within, write_sorted
 from tallyworks.sources.tables import materialize_if_missing, write_table
 
 
@@ -33,7 +34,7 @@ class KeyedTable:
     Every version is one Spark write into a folder of its own, and counts once that write has finished.
     So readers never see half a change, and a job that was stopped simply writes the same version again.
     Null is a key like any other. There must be one writer at a time. A table that is given a ``schema``
-    reads as empty until its first version is stored.
+    reads as empty until its first version is stored. Searches and changes refuse a copy of another ``layout``.
     """
 
     def __init__(
@@ -53,6 +54,7 @@ class KeyedTable:
         self.max_change_sets = max_change_sets
         self.max_changed_share = max_changed_share
         self._template = f"{folder}/schema"
+        self._sorted_copies: set[str] = set()
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     @property
@@ -84,9 +86,11 @@ class KeyedTable:
         scans = self._scans_around(keys, self.key, version)
         return self._live(self._newest([keep_keys(scan, keys, self.key) for scan in scans]))
 
-    def between(self, ranges: Sequence[Range]) -> DataFrame:
-        """The rows whose key, a single whole number, lies in one of the merged ranges."""
-        full, *change_sets = (within(scan, *self.key, ranges) for scan in self._scans(self._layers()))
+    def between(self, spans: DataFrame) -> DataFrame:
+        """At least the rows whose key, a single whole number, lies between the ``low`` and ``high`` of a span."""
+        layers = self._layers()
+        ranges = sorted_files.covering_spans(spans, layers[0].folder) if layers else []
+        full, *change_sets = (within(scan, *self.key, ranges) for scan in self._scans(layers))
         return self._overlay(full, change_sets)
 
     def rewritten(self, since: int) -> bool:
@@ -111,6 +115,7 @@ class KeyedTable:
         # A partitioned write of no rows leaves no file that would tell the schema.
         self._schema = self._schema or materialize_if_missing(self.spark, self._template, lambda: rows.limit(0)).schema
         write_sorted(rows, folder, self.layout, partitioned=True)
+        self._sorted_copies.add(folder)
 
     def commit(self, version: int, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
         """Store a version that deletes the ``withdrawn`` keys and then inserts or replaces ``rows``.
@@ -120,7 +125,7 @@ class KeyedTable:
         """
         if self._has(version):
             return
-        rows, layers = rows.select(self.schema.names), self._layers()
+        rows, layers = rows.select(self.schema.names), self._sorted_layers()
         changes = rows.withColumn("_step", F.lit(2 * version + 1).cast("long"))
         if withdrawn is not None:
             deletes = withdrawn.select(*self.key, F.lit(2 * version).cast("long").alias("_step")).distinct()
@@ -177,6 +182,14 @@ class KeyedTable:
                 layers.insert(0, layer)
         return layers
 
+    def _sorted_layers(self, version: int | None = None) -> list[_Layer]:
+        """The layers of a version, once its full copy is known to have the table's layout."""
+        layers = self._layers(version)
+        if layers and self.layout and layers[0].folder not in self._sorted_copies:
+            sorted_files.require_layout(self.spark, layers[0].folder, self.layout)
+            self._sorted_copies.add(layers[0].folder)
+        return layers
+
     def _scan(self, layer: _Layer, positions: Sequence[Range] | None = None) -> DataFrame:
         """A layer's rows with a ``_step``: twice the version for a delete, and one more for an insert."""
         extra = StructField(PARTITION, IntegerType()) if layer.kind == "full" else StructField("_step", LongType())
@@ -192,10 +205,10 @@ class KeyedTable:
 
     def _scans_around(self, members: DataFrame, on: Sequence[str], version: int | None) -> list[DataFrame]:
         """The scans of a version, without the pages that cannot agree with the members in those columns."""
-        layers = self._layers(version)
+        layers = self._sorted_layers(version)
         if not layers or self.layout is None or not set(self.layout.columns) <= set(on):
             return self._scans(layers)
-        positions = covering_ranges(members, self.layout, stored_bytes(self.spark, layers[0].folder))
+        positions = sorted_files.covering_ranges(members, self.layout, layers[0].folder)
         # Unless the key decides the position, a change anywhere may have moved a row away from these.
         in_changes = positions if set(self.layout.columns) <= set(self.key) else None
         return [self._scan(layers[0], positions), *(self._scan(layer, in_changes) for layer in layers[1:])]

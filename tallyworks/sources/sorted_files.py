@@ -5,15 +5,17 @@ A batch's positions then reach the scan as a filter, and Parquet's own minima an
 groups and pages. There is no index to keep up. The filter only ever lets too much through: the join stays exact.
 """
 
+from bisect import bisect
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import batched
+from itertools import accumulate, batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import month_number
+from tallyworks.sources.folders import list_names, stored_bytes
 from tallyworks.sources.tables import write_table
 
 POSITION = "_position"
@@ -36,8 +38,9 @@ Range = tuple[int, int]
 
 @dataclass(frozen=True)
 class Layout:
-    """A row's ``partition``, of few values, and its ``place`` there. A table must keep the layout that it has."""
+    """A row's ``partition``, of few values, and its ``place`` there. The ``name`` is stored with the rows."""
 
+    name: str
     columns: Sequence[str]
     partition: Column
     place: Column
@@ -51,30 +54,41 @@ class Layout:
 def by_hash(*columns: str, partitions: int = 32) -> Layout:
     """For keys that have no useful order."""
     hashed = F.xxhash64(*columns)
-    return Layout(columns, F.pmod(hashed, F.lit(partitions)), hashed)
+    return Layout(f"hash({', '.join(columns)}, {partitions})", columns, F.pmod(hashed, F.lit(partitions)), hashed)
 
 
 def by_range(column: str, bits: int = 20, partitions: int = 4096) -> Layout:
     """For ids that rise with time. Runs of ``2 ** bits`` ids take turns among the partitions."""
     number = F.zeroifnull(column).cast("long")
-    return Layout([column], F.pmod(F.shiftright(number, bits), F.lit(partitions)), number)
+    partition = F.pmod(F.shiftright(number, bits), F.lit(partitions))
+    return Layout(f"range({column}, {bits}, {partitions})", [column], partition, number)
 
 
 def by_month(column: str, then_by: str, date: Column | None = None) -> Layout:
     """By the month of a date column, or of a date that is read from it, and then by the hash of another column."""
     month = F.zeroifnull(month_number(F.col(column) if date is None else date))
-    return Layout([column, then_by], month, F.xxhash64(then_by))
+    return Layout(f"month({column}, {then_by})", [column, then_by], month, F.xxhash64(then_by))
 
 
 def write_sorted(rows: DataFrame, folder: str, layout: Layout, partitioned: bool) -> None:
     """Store the rows with their position, in files whose positions do not overlap; if asked, a folder per partition."""
-    placed, folders = rows.withColumn(POSITION, layout.position), [PARTITION] if partitioned else []
+    placed = rows.withColumn(POSITION, layout.position).withMetadata(POSITION, {"layout": layout.name})
+    folders = [PARTITION] if partitioned else []
     if partitioned:
         placed = placed.withColumn(PARTITION, layout.partition.cast("int"))
     in_order = placed.repartitionByRange(POSITION).sortWithinPartitions(*folders, POSITION)
     write_table(in_order, folder, folders or None, {"parquet.page.row.count.limit": PAGE_ROWS})
 
 
+def require_layout(spark: SparkSession, folder: str, layout: Layout) -> None:
+    """Refuse files whose footer names another layout, or none, since a search would miss rows in them."""
+    parts = [name for name in list_names(spark, folder) if name.startswith((PARTITION, "part-"))]
+    if parts:
+        fields = spark.read.parquet(f"{folder}/{parts[0]}").schema
+        if not any(field.name == POSITION and field.metadata.get("layout") == layout.name for field in fields):
+            raise ValueError(f"{folder} is not sorted by this layout, {layout.name}. Build the table again.")
+
+
 def merged_ranges(ranges: Iterable[Range]) -> list[Range]:
     """The same whole numbers as the fewest ranges, in order. A range includes both its ends."""
     merged = []
@@ -86,16 +100,37 @@ def merged_ranges(ranges: Iterable[Range]) -> list[Range]:
     return merged
 
 
-def covering_ranges(members: DataFrame, layout: Layout, stored_bytes: int) -> list[Range]:
-    """Ranges that hold the positions of all members: their very own if they are few, else one range per partition."""
-    positions = members.select(layout.position.alias(POSITION))
-    spans = positions.groupBy(F.shiftright(POSITION, _PLACE_BITS)).agg(
-        F.min(POSITION).alias("low"), F.max(POSITION).alias("high"), F.approx_count_distinct(POSITION).alias("keys")
+def covering_ranges(members: DataFrame, layout: Layout, folder: str) -> list[Range]:
+    """Ranges that hold the positions of all members, for a search of the partitioned copy in the folder.
+
+    A partition with few members gets their very own positions, and a crowded one a single range. So a long run of new
+    ids does not cost the scattered corrections beside it their page skipping.
+    """
+    positions, partition = members.select(layout.position.alias(POSITION)), f"shiftright({POSITION}, {_PLACE_BITS})"
+    summary = positions.groupBy(F.expr(partition).alias(PARTITION)).agg(
+        F.approx_count_distinct(POSITION).alias("keys"), F.min(POSITION).alias("low"), F.max(POSITION).alias("high")
     )
-    spans = spans.collect()
-    if sum(span["keys"] for span in spans) > min(stored_bytes // BYTES_PER_SOUGHT_KEY, MAX_SOUGHT_KEYS):
-        return merged_ranges((span.low, span.high) for span in spans)
-    return merged_ranges((position, position) for position in positions.distinct().toArrow()[0].to_pylist())
+    spans = sorted(summary.drop(PARTITION).collect())
+    counts = [span["keys"] for span in spans]
+    affordable = stored_bytes(members.sparkSession, folder) // BYTES_PER_SOUGHT_KEY
+    if sum(counts) > affordable:
+        partitions = sum(name.startswith(PARTITION) for name in list_names(members.sparkSession, folder))
+        counts = [count for count in counts if count * partitions <= affordable]
+    sparse = bisect(list(accumulate(counts)), min(affordable, MAX_SOUGHT_KEYS))
+
+    ranges = [(span.low, span.high) for span in spans[sparse:]]
+    if sparse:
+        listed = ", ".join(str(span.low >> _PLACE_BITS) for span in spans[:sparse])
+        sought = positions.where(f"{partition} IN ({listed})").distinct().toArrow()[0].to_pylist()
+        ranges += zip(sought, sought)
+    return merged_ranges(ranges)
+
+
+def covering_spans(spans: DataFrame, folder: str) -> list[Range]:
+    """Ranges that hold each span from ``low`` to ``high``: a single one, if they are many for the copy's size."""
+    most = min(stored_bytes(spans.sparkSession, folder) // BYTES_PER_SOUGHT_KEY, MAX_SOUGHT_KEYS)
+    ranges = spans.select("low", "high").take(most + 1)
+    return merged_ranges(ranges if len(ranges) <= most else spans.agg(F.min("low"), F.max("high")).collect())
 
 
 def _search_tree(column: str, ranges: Sequence[Range]) -> str:

@@ -13,6 +13,7 @@ from tallyworks.sources import sorted_files
 from tallyworks.sources.keyed_table import KeyedTable
 from tallyworks.sources.schemas import SCHEMAS
 from tallyworks.sources.sorted_files import by_hash, by_range, merged_ranges, within
+from tallyworks.sources.tables import write_table
 from tallyworks.streaming.customers import CustomerActivity
 from tests.support.compare import assert_same_rows
 from tests.support.plans import rows_read
@@ -65,7 +66,7 @@ def test_a_thousand_keys_read_a_page_each(spark, tmp_path):
 
 
 @pytest.mark.parametrize("layout", [by_hash, partial(by_range, bits=10, partitions=8)])
-@pytest.mark.parametrize("max_keys", [0, 1000])
+@pytest.mark.parametrize("max_keys", [0, 60, 1000])
 def test_keys_are_found_whether_they_are_sought_one_by_one_or_as_ranges(spark, tmp_path, monkeypatch, layout, max_keys):
     monkeypatch.setattr(sorted_files, "BYTES_PER_SOUGHT_KEY", 1)
     monkeypatch.setattr(sorted_files, "MAX_SOUGHT_KEYS", max_keys)
@@ -76,6 +77,50 @@ def test_keys_are_found_whether_they_are_sought_one_by_one_or_as_ranges(spark, t
     assert_same_rows(table.lookup(literal_table(spark, [*wanted, *wanted, (77_777,)], "id long")), wanted)
 
 
+@pytest.fixture
+def numbered_table(spark, tmp_path, short_pages) -> KeyedTable:
+    table = KeyedTable(spark, f"{tmp_path}/table", ["id"], layout=by_range("id", bits=14))
+    table.replace(0, spark.range(LINES))
+    return table
+
+
+def test_scattered_corrections_read_a_page_each_beside_a_long_run_of_new_ids(spark, tmp_path, numbered_table):
+    batch = spark.range(0, LINES, 400).union(spark.range(LINES - 1000, 2 * LINES))
+    with rows_read(str(tmp_path)) as read:
+        found = numbered_table.lookup(batch).collect()
+    assert_same_rows(found, {(n,) for n in (*range(0, LINES, 400), *range(LINES - 1000, LINES))})
+    assert 0 < read["table"] <= 1000 * sorted_files.PAGE_ROWS + 2**14
+
+
+def test_thousands_of_short_spans_read_about_a_page_each(spark, tmp_path, numbered_table):
+    with rows_read(str(tmp_path)) as read:
+        found = numbered_table.between(spark.range(0, LINES, 80).selectExpr("id AS low", "id AS high")).collect()
+    assert_same_rows(found, [(n,) for n in range(0, LINES, 80)])
+    assert 0 < read["table"] < 0.06 * LINES
+
+
+def test_too_many_spans_become_one_and_none_find_nothing(spark, numbered_table, monkeypatch):
+    monkeypatch.setattr(sorted_files, "MAX_SOUGHT_KEYS", 1)
+    spans = literal_table(spark, [(5, 6), (9, 9)], "low long, high long")
+    assert_same_rows(numbered_table.between(spans), [(n,) for n in range(5, 10)])
+    assert numbered_table.between(spans.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("was_sorted", [True, False])
+def test_a_copy_of_another_layout_can_be_read_and_sorted_anew_but_not_searched_or_changed(spark, tmp_path, was_sorted):
+    rows, keys = spark.range(100), spark.range(0, 100, 7)
+    if was_sorted:
+        KeyedTable(spark, str(tmp_path), ["id"], layout=by_range("id")).replace(0, rows)
+    else:
+        write_table(rows, f"{tmp_path}/0000000000-full")
+    table = KeyedTable(spark, str(tmp_path), ["id"], "id long", layout=by_hash("id"))
+    for attempt in (partial(table.lookup, keys), partial(table.commit, 1, keys)):
+        with pytest.raises(ValueError, match="not sorted by this layout"):
+            attempt()
+    table.replace(1, table.read())
+    assert_same_rows(KeyedTable(spark, str(tmp_path), ["id"], "id long", layout=by_hash("id")).lookup(keys), keys)
+
+
 def test_a_load_of_a_thousand_lines_reads_a_small_share_of_each_retail_table(spark, tmp_path, short_pages):
     store = RetailStore(spark, str(tmp_path))
     store.seed(lines(spark.range(LINES)))
