@@ -4,10 +4,11 @@ import hashlib
 import random
 import re
 from collections import Counter
+from collections.abc import Iterable
 
 from tallyworks.llm import queries
 from tallyworks.llm.personal_data import CERTAIN_KINDS, find_personal_data, mask_personal_data
-from tests.llm.support import ODD_DOCUMENTS, assert_keeps, bag, documents
+from tests.llm.support import ODD_DOCUMENTS, assert_keeps, bag, documents, prose
 from tests.support.plans import plan_of
 
 
@@ -36,6 +37,35 @@ def slow_spans(text: str | None) -> list[tuple[str, int, int]]:
     ]
 
 
+def mod97(value: str) -> bool:
+    compact = value.replace(" ", "")
+    return int("".join(str(int(character, 36)) for character in compact[4:] + compact[:4])) % 97 == 1
+
+
+def weighted_sum(value: str, weights: Iterable[int]) -> int:
+    return sum(digit * weight for digit, weight in zip(digits(value), weights))
+
+
+# For each further kind: a telling word, its shapes (# is any digit, % one from 2 to 5), and its check digit rule.
+PLANTED_KINDS = {
+    "iban": ("account", ["DE" + "#" * 20, "GB## WEST #### #### #### ##", "NO## #### #### ###"], mod97),
+    "routing_number": ("Routing", ["#" * 9], lambda value: weighted_sum(value, [3, 7, 1] * 3) % 10 == 0),
+    "social_insurance": ("SIN", ["#" * 9, "### ### ###", "###-###-###"], luhn),
+    "health_number": ("NHS", ["#" * 10, "### ### ####"], lambda value: weighted_sum(value, range(10, 0, -1)) % 11 == 0),
+    "social_security": ("SSN", ["%##-%#-%###"], None),
+    "local_phone": ("call", ["(%##) %##-####", "%##.%##.####", "%##-%##-####"], None),
+}
+
+
+def made_up_number(draw: random.Random, kind: str) -> str:
+    _, shapes, is_valid = PLANTED_KINDS[kind]
+    choices = {"#": "0123456789", "%": "2345"}
+    while True:
+        value = "".join(draw.choice(choices.get(mark, mark)) for mark in draw.choice(shapes))
+        if is_valid is None or is_valid(value):
+            return value
+
+
 def findings(spark, *texts: str) -> list[list[tuple]]:
     rows = sorted(find_personal_data(documents(spark, enumerate(texts))).collect())
     return [[(one.kind, texts[n][one.start : one.end], one.score) for one in found] for n, found in rows]
@@ -73,6 +103,19 @@ def test_check_digits_confirm_or_drop_a_proposal(spark):
     ]
 
 
+def test_planted_numbers_of_every_further_kind_are_found_unless_a_check_digit_is_wrong(spark):
+    draw = random.Random(1)
+    valid = [(kind, made_up_number(draw, kind)) for kind in PLANTED_KINDS for _ in range(200)]
+    mistyped = [(kind, f"{value[:-1]}{(int(value[-1]) + 1) % 10}") for kind, value in valid if PLANTED_KINDS[kind][2]]
+    planted = valid + mistyped
+    texts = [
+        f"{prose(n, 12)} {PLANTED_KINDS[kind][0]}{draw.choice([' ', ': ', ' no. '])}{value}{draw.choice('.,) ')} end"
+        for n, (kind, value) in enumerate(planted)
+    ]
+    found = findings(spark, *texts)
+    assert [one for one, spans in zip(planted, found) if one in {span[:2] for span in spans}] == valid
+
+
 def test_context_words_move_the_score_but_never_drop_a_certain_kind(spark):
     card = "4111-1111-1111-1111"
     assert findings(

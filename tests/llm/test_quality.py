@@ -1,10 +1,13 @@
-"""Text statistics against their definitions, and learned rules against planted ones and held-out labels."""
+"""Text statistics against their definitions; learned rules against a plain search, planted ones and held-out labels."""
 
+import math
 import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.llm import queries
@@ -29,6 +32,39 @@ def slow_statistics(doc_id: int | None, text: str | None) -> tuple:
     return doc_id, len(words), sum(map(len, words)), symbols, duplicates, repeats, failed
 
 
+def slow_rules(features: dict[str, list[int]], target: list[bool]) -> list[tuple]:
+    """Sequential covering that tries every cut on every row: each rule's cuts, its rows, and how many are hits."""
+
+    def passing(cuts: list[tuple], rows: list[int]) -> list[int]:
+        return [row for row in rows if all((features[name][row] > value) == above for name, above, value in cuts)]
+
+    def hits(rows: list[int]) -> int:
+        return sum(target[row] for row in rows)
+
+    def gain(cut: tuple, rows: list[int]) -> float:
+        kept = passing([cut], rows)
+        return hits(kept) and hits(kept) * math.log2(hits(kept) * len(rows) / (len(kept) * hits(rows)))
+
+    def grow(rows: list[int], room: int) -> list[tuple]:
+        gaps = {name: list(pairwise(sorted({column[row] for row in rows}))) for name, column in features.items()}
+        cuts = [(name, above, sum(gap) / 2) for name in features for above in (True, False) for gap in gaps[name]]
+        best = max(cuts, key=lambda cut: gain(cut, rows), default=None)
+        return [best, *grow(passing([best], rows), room - 1)] if room and best and gain(best, rows) > 0 else []
+
+    rules, rows = [], sorted(range(len(target)), key=target.__getitem__)
+    while hits(rows):
+        grown = grow([row for at, row in enumerate(rows) if at % 3 != 2], 4)
+        tested = [passing(grown[:length], rows[2::3]) for length in range(len(grown) + 1)]
+        worth = [(hits(some) + 1) / (len(some) + 2) for some in tested]
+        pruned = grown[: worth.index(max(worth))]
+        covered = passing(pruned, rows)
+        if max(worth) <= 0.5 or 2 * hits(covered) - len(covered) < 3:
+            break
+        rules.append(({(name, above): value for name, above, value in pruned}, len(covered), hits(covered)))
+        rows = [row for row in rows if row not in covered]
+    return rules
+
+
 def labels(spark, rows):
     return literal_table(spark, rows, "doc_id long, quality int")
 
@@ -64,6 +100,25 @@ def test_planted_conjunctions_are_recovered_from_noisy_labels(spark):
     assert held_out.where(~verdict.eqNullSafe(as_sql)).isEmpty()
 
 
+@pytest.mark.parametrize("seed", range(8))
+def test_the_rules_are_those_of_a_search_of_every_cut(seed):
+    draw = np.random.default_rng(seed)
+    features = {name: draw.integers(8, size=400) for name in "abc"}
+    target = ((features["a"] > 4) & (features["b"] < 4) | (features["c"] == 6)) ^ (draw.random(400) < 0.08)
+    learned = [
+        ({(one.feature, one.above): one.value for one in rule.thresholds}, rule.covered, rule.correct)
+        for rule in learn_rules(features, target)
+    ]
+    assert len(learned) >= 2
+    assert learned == slow_rules({name: column.tolist() for name, column in features.items()}, target.tolist())
+
+
+@pytest.mark.parametrize("names", ["ab", "ba"])
+def test_of_equally_good_features_the_earlier_is_chosen(names):
+    values = np.arange(90) % 2
+    assert list(map(str, learn_rules(dict.fromkeys(names, values), values == 1))) == [f"{names[0]} > 0.5"]
+
+
 def test_labels_of_one_class_or_without_a_pattern():
     constant = {"a": np.zeros(90)}
     assert learn_rules(constant, np.zeros(90, bool)) == []

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from tallyworks.llm import queries
+from tallyworks.llm import corpus, queries
 from tallyworks.llm.components import component_roots
 from tallyworks.llm.simhash import SimHashConfig, drop_near_duplicates, near_duplicate_groups, viable_pairs
 from tallyworks.operators.rows import literal_table
@@ -58,6 +58,13 @@ def test_groups_equal_those_of_all_pairs_however_buckets_are_split(spark, config
     )
 
 
+def test_groups_are_the_same_when_no_bucket_list_may_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", 0)
+    rows = near_copies(300)
+    found = near_duplicate_groups(documents(spark, rows), SimHashConfig(bucket_rows=40)).collect()
+    assert Counter((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found) == slow_groups(rows)
+
+
 def test_chains_prune_pairs_whose_differences_come_too_early():
     second, third, fourth = 1 << 16, 1 << 32, 1 << 48
     differences = [second + third + fourth, 7 * fourth, 3 * second, second + 3 * third, 7 * third]
