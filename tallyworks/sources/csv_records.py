@@ -20,6 +20,11 @@ from tallyworks.sources.tables import staged
 _MALFORMED = "_malformed"
 _SPLIT = ["_file", "_split_start"]
 
+# A line that ends inside a quoted field, or is only the end of one. A quote within a bare field, as in 12", opens none.
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
+_FIELD = f'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
+_HALF_A_RECORD = f'^(?:(?:{_FIELD},)*+"{_QUOTED_TEXT}|{_QUOTED_TEXT}")$'
+
 
 def _is_record(single_line: bool) -> Column:
     """False for a line of white space, which only one of Spark's two readers skips. Fails on half a quoted field."""
@@ -28,7 +33,7 @@ def _is_record(single_line: bool) -> Column:
     if not single_line:
         return has_text
     advice = F.format_string("A quoted field of %s seems to hold a line break, against the declaration.", "_file")
-    return F.when(F.regexp_count(line, F.lit('"')) % 2 == 1, F.raise_error(advice)).otherwise(has_text)
+    return F.when(line.rlike(_HALF_A_RECORD), F.raise_error(advice)).otherwise(has_text)
 
 
 @contextmanager

@@ -92,6 +92,24 @@ def test_a_wrong_declaration_fails_the_import(spark, tmp_path):
     assert not (tmp_path / "order_lines.parquet").exists()
 
 
+@pytest.mark.parametrize("single_line", [True, False])
+def test_an_inch_mark_beside_junk_or_in_an_uneven_record_is_no_line_break(spark, tmp_path, single_line):
+    lines = ['many,12" ruler,A', '2,3" nail', '3,"a, ""b""",5" tack,extra', f'junk,{"x" * 200_000}",B']
+    (tmp_path / "in.csv").write_text("\n".join(["Quantity,Product Name,City", *lines]))
+    wanted = [(None, '12" ruler', "A"), (2, '3" nail', None), (3, 'a, "b"', '5" tack'), (None, lines[3][5:-2], "B")]
+    with numbered_records(spark, f"{tmp_path}/in.csv", declared_schema("order_lines"), {}, single_line) as records:
+        assert_same_rows(records.drop("extract"), [(*row, number) for number, row in enumerate(wanted, 1)])
+
+
+@pytest.mark.parametrize(
+    "record", ['"a\nb",x,y', 'x,"a, ""b""\nc",y', 'x,y,"a\n\nb, ""c"""', 'x,y,"a\n"', '2",y,"\nb"']
+)
+def test_a_line_break_is_noticed_in_any_column(spark, tmp_path, record):
+    (tmp_path / "in.csv").write_text(f"Station,Code,Line\n{record}\n")
+    with pytest.raises(Exception, match="seems to hold a line break"):
+        import_csv(spark, f"{tmp_path}/in.csv", str(tmp_path), "delay_log", {}, single_line=True)
+
+
 def test_declared_types_follow_moved_headers_and_a_missing_column_is_named(spark, tmp_path):
     (tmp_path / "in.csv").write_text("Quantity,Note.1,Row ID\nmany,007,5\n2,,6\n")
     with numbered_records(spark, f"{tmp_path}/in.csv", declared_schema("order_lines")) as records:
