@@ -40,7 +40,7 @@ def merge_releases(spark: SparkSession, folder: str, base: DataFrame, updates: D
     release = F.when(F.col("source") == "update", F.col("release_no"))
     stands = F.col("newest").isNull() | release.eqNullSafe(F.col("newest"))
     with staged(rivals.unionByName(offered.withColumn("is_stored", F.lit(False)))) as contenders:
-        newest = contenders.groupBy(RETURN_KEY).agg(F.max(release).alias("newest"))
+        newest = contenders.groupBy(RETURN_KEY).agg(F.max(release).alias("newest")).hint("merge")
         known = contenders.groupBy(offered.columns).agg(F.max("is_stored").alias("is_stored"))
         # What changes are the stored rows that fall and the new rows that stand.
         with staged(known.join(newest, RETURN_KEY, "left").where(stands != F.col("is_stored"))) as changes:

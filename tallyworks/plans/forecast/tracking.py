@@ -17,7 +17,9 @@ def track(forecast: DataFrame, benchmark: DataFrame, actuals: DataFrame) -> Data
     """
     naive = benchmark.select(*FEED_NAMES, "h", round_half_even(F.col("naive"), 1).alias("naive_forecast"))
     observed = actuals.select(*FEED_NAMES, round_half_even(F.col("y"), 1).alias("actual"))
-    compared = forecast.join(observed.join(naive, list(FEED_NAMES)).withColumnsRenamed(FEED_NAMES), _KEY)
+    # Stored forecasts compress so well that Spark would take millions of rows for a table small enough to broadcast.
+    benchmarked = observed.join(naive.hint("merge"), list(FEED_NAMES)).withColumnsRenamed(FEED_NAMES)
+    compared = forecast.hint("merge").join(benchmarked, _KEY)
     inside = (F.expr(f"actual BETWEEN pi_lower_{band} AND pi_upper_{band} AS inside_{band}") for band in BANDS)
     model = F.col("completions_value").alias("model_forecast")
     return compared.select(*_KEY, "h", "actual", model, "naive_forecast", *inside)

@@ -79,7 +79,8 @@ class KeyedTable:
     def related(self, members: DataFrame, on: Sequence[str], version: int | None = None) -> DataFrame:
         """The rows that agree with one of ``members`` in columns that are not unique. Pass stored members."""
         full, *change_sets = self._scans_around(members, on, version)
-        return keep_keys(self._overlay(full, change_sets), members, on)
+        # Columns that repeat are tiny on disk, so their stored size does not tell whether a broadcast would fit.
+        return keep_keys(self._overlay(full, change_sets), members.hint("merge"), on)
 
     def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
         """The rows of the given keys as of a version. Other rows are dropped right at each scan. Pass stored keys."""

@@ -1,4 +1,5 @@
 import csv
+import re
 from pathlib import Path
 
 import pytest
@@ -76,6 +77,20 @@ def test_holdout_metrics_are_stored_once_and_a_cut_off_write_does_not_count(spar
     assert files_in(stored) == before
 
 
+def test_tracking_broadcasts_no_table_with_a_row_per_district_and_month(spark, tmp_path):
+    returns = short_returns(44)
+    last = [row for row in returns if row["report_month"] == month_text(43)]
+    updates = [{**row, "report_month": month_text(44), "update_id": n, "release_no": 1} for n, row in enumerate(last)]
+    add_file(tmp_path, "housing_updates", updates)
+    with recorded_plans() as plans:
+        tracked = jobs.track_forecast(spark, add_file(tmp_path, "housing_months", returns), f"{tmp_path}/output")
+    assert_same_rows(tracked.groupBy("h").count(), [(1, 9)])
+
+    joins = re.findall(r"(\w+Join) \[(.*)", "\n".join(plans))
+    monthly = [kind for kind, key in joins if "district" in key and re.search("(period|date|report_month)#", key)]
+    assert monthly == ["SortMergeJoin"] * 4
+
+
 @pytest.mark.parametrize("batches", [[[3], [1], [2]], [[1, 2], [2, 3], [1, 2, 3]]])
 def test_releases_may_arrive_out_of_order_and_twice(spark, awkward_dir, tmp_path, batches):
     base, updates = (read_table(spark, awkward_dir, name) for name in ("housing_months", "housing_updates"))
