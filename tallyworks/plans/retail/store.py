@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import join_null_safe, remove_keys
 from tallyworks.operators.ranking import top_k_per_group
-from tallyworks.operators.rows import first_row_per_key
+from tallyworks.operators.rows import first_row_per_key, union_by_name
 from tallyworks.plans.retail import tables
 from tallyworks.plans.retail.tables import ENTITIES, ORDER, Entity
 from tallyworks.sources.keyed_table import KeyedTable
@@ -53,13 +53,19 @@ def accepted_messages(lines: KeyedTable, newest: DataFrame, version: int) -> Dat
     return newest.join(earlier, "row_id", "left").where(is_newer).drop("stored_revision")
 
 
-def _first_lines(entity: Entity, lines: DataFrame) -> DataFrame:
-    """Each key's first line, with the ids of its second and its last. A hot key is cut down before either shuffle."""
-    lines = lines.select("row_id", entity.key, *entity.attributes)
-    second = F.lead("row_id").over(Window.partitionBy(entity.key).orderBy("row_id"))
-    first = top_k_per_group(lines, [entity.key], ["row_id"], 2).withColumn("next_row_id", second).where("position = 1")
-    last = lines.groupBy(entity.key).agg(F.max("row_id").alias("last_row_id"))
-    return join_null_safe(first.drop("position"), last, [entity.key])
+def _first_lines(entity: Entity, lines: DataFrame, among: DataFrame) -> DataFrame:
+    """Each key's first line, with the id of its second, and of its last ``among`` rows that include the lines.
+
+    The last id is only a bound, so those rows need not be valid. A hot key is cut down before either shuffle.
+    """
+    # The key in a form that sorts fast and is never null. A null-safe join would shuffle both sides once more.
+    group = {"_hash": F.xxhash64(entity.key), "_key": F.ifnull(entity.key, F.lit("")), "_no_key": F.isnull(entity.key)}
+    lines = lines.withColumns(group).select(*group, "row_id", *entity.attributes)
+    second = F.lead("row_id").over(Window.partitionBy(*group).orderBy("row_id"))
+    first = top_k_per_group(lines, list(group), ["row_id"], 2).withColumn("next_row_id", second).where("position = 1")
+    last = among.withColumns(group).groupBy(*group).agg(F.max("row_id").alias("last_row_id"))
+    key = F.when(~F.col("_no_key"), F.col("_key")).alias(entity.key)
+    return first.join(last.hint("merge"), list(group)).select("row_id", key, *entity.attributes, *_OTHER_LINES)
 
 
 class RetailStore:
@@ -110,20 +116,25 @@ class RetailStore:
         for since in set(versions.values()) - {current}:
             names = [name for name, version in versions.items() if version == since]
             if since is None or self.lines.rewritten(since):
-                flat = self.lines.read().drop(*REVISION)
-                built = tables.normalize(flat, "row_id")
-                built |= {name: _first_lines(entity, tables.valid_lines(flat)) for name, entity in _ENTITY_OF.items()}
-                run_together(self.spark, [partial(self.derived[name].replace, current, built[name]) for name in names])
+                run_together(self.spark, [partial(self._build, name, current) for name in names])
             else:
                 with staged(self._touched_lines(since)) as touched:
                     run_together(self.spark, [partial(self._update, name, current, touched) for name in names])
 
+    def _build(self, name: str, version: int) -> None:
+        """Derive one table from all lines. Items and rejects keep the order of the lines, if those are one copy."""
+        flat, table = self.lines.read().drop(*REVISION), self.derived[name]
+        if name in _ENTITY_OF:
+            table.replace(version, _first_lines(_ENTITY_OF[name], tables.valid_lines(flat), among=flat))
+        else:
+            table.replace(version, tables.normalize(flat, "row_id")[name], in_place=self.lines.rewritten(version - 1))
+
     def _touched_lines(self, since: int) -> DataFrame:
-        """The lines that changed after a version, both as they were and as they are (``is_current``)."""
-        keys = self.lines.changed_keys(since)
-        was = self.lines.lookup(keys, since).withColumn("is_current", F.lit(False))
-        now = self.lines.lookup(keys).withColumn("is_current", F.lit(True))
-        return was.union(now).drop(*REVISION)
+        """The lines that changed after a version, whole as they are (``is_current``), and the keys they bore."""
+        earlier = self.lines.lookup(self.lines.changed_keys(since), since)
+        was = earlier.select("row_id", *(entity.key for entity in ENTITIES)).withColumn("is_current", F.lit(False))
+        now = self.lines.changed_rows(since).drop(*REVISION).withColumn("is_current", F.lit(True))
+        return union_by_name(now, was)
 
     def _update(self, name: str, version: int, touched: DataFrame) -> None:
         """Derive again, in one table, every key that a touched line bore before or bears now."""
@@ -141,13 +152,16 @@ class RetailStore:
         table, key, columns = self.derived[entity.table], entity.key, ["row_id", entity.key, *entity.attributes]
         arrivals = tables.valid_lines(touched.where("is_current")).select(columns)
         was_touched = touched.where("not is_current").select("row_id", F.lit(True).alias("stale"))
-        with staged(table.lookup(touched).join(was_touched, "row_id", "left")) as stored:
-            deserted = remove_keys(stored.where("stale"), arrivals, [key, "row_id"])
-            with staged(self._other_lines(deserted, key, "next_row_id").select(columns)) as seconds:
-                later = self._other_lines(remove_keys(deserted, seconds, [key]), key, "last_row_id").select(columns)
-                standing = stored.where(F.col("stale").isNull()).select(columns)
-                with staged(arrivals.union(standing).union(seconds).union(later)) as contenders:
-                    table.commit(version, self._widened(_first_lines(entity, contenders), stored, key), deserted)
+        with (
+            staged(table.lookup(touched).join(was_touched, "row_id", "left")) as stored,
+            staged(remove_keys(stored.where("stale"), arrivals.hint("merge"), [key, "row_id"])) as deserted,
+            staged(self._other_lines(deserted, key, "next_row_id").select(columns)) as seconds,
+        ):
+            later = self._other_lines(remove_keys(deserted, seconds, [key]), key, "last_row_id").select(columns)
+            standing = stored.where(F.col("stale").isNull()).select(columns)
+            with staged(arrivals.union(standing).union(seconds).union(later)) as contenders:
+                firsts = _first_lines(entity, contenders, among=contenders)
+                table.commit(version, self._widened(firsts, stored, key), deserted)
 
     def _other_lines(self, stored: DataFrame, key: str, until: str) -> DataFrame:
         """The valid lines of some stored keys, each from its ``next_row_id`` up to the id in another column."""
@@ -168,7 +182,7 @@ class RetailStore:
         orders = self.derived[ORDER.table]
         keys, values = orders.changed_keys(since), F.struct(*ORDER.attributes)
         before = orders.lookup(keys, since).select(ORDER.key, values.alias("before"))
-        after = orders.lookup(keys).select(ORDER.key, values.alias("after"))
+        after = orders.changed_rows(since).select(ORDER.key, values.alias("after"))
         pairs = join_null_safe(before, after, [ORDER.key], "full")
         change = F.when(F.col("before").isNull(), "insert").when(F.col("after").isNull(), "delete").otherwise("update")
         return (

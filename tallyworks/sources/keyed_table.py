@@ -102,11 +102,17 @@ class KeyedTable:
         """At least the keys that changed after a version: all keys, if the table was rewritten since."""
         if self.rewritten(since):
             return reduce(DataFrame.union, self._scans(self._layers() + self._layers(since))).select(self.key)
-        later = self._scans([layer for layer in self._layers() if layer.version > since])
-        return reduce(DataFrame.union, later).where(F.col("_step") > 2 * since + 1).select(self.key)
+        return reduce(DataFrame.union, self._changes_after(since)).select(self.key)
+
+    def changed_rows(self, since: int) -> DataFrame:
+        """The current rows of the ``changed_keys``. The full copy is read only if it was rewritten since."""
+        return self.read() if self.rewritten(since) else self._live(self._newest(self._changes_after(since)))
+
+    def replace(self, version: int, rows: DataFrame, in_place: bool = False) -> None:
+        """Store a version as a full copy. Does nothing if that version has been stored before.
 
-    def replace(self, version: int, rows: DataFrame) -> None:
-        """Store a version as a full copy. Does nothing if that version has been stored before."""
+        Rows that come straight from a full copy of the same layout can be written ``in_place``, without a shuffle.
+        """
         if self._has(version):
             return
         folder = self._folder(version, "full")
@@ -115,7 +121,7 @@ class KeyedTable:
             return
         # A partitioned write of no rows leaves no file that would tell the schema.
         self._schema = self._schema or materialize_if_missing(self.spark, self._template, lambda: rows.limit(0)).schema
-        write_sorted(rows, folder, self.layout, partitioned=True)
+        write_sorted(rows, folder, self.layout, partitioned=True, in_place=in_place)
         self._sorted_copies.add(folder)
 
     def commit(self, version: int, rows: DataFrame, withdrawn: DataFrame | None = None) -> None:
@@ -204,6 +210,10 @@ class KeyedTable:
             return [self.spark.createDataFrame([], self.schema).withColumn("_step", F.lit(1)).limit(0)]
         return [self._scan(layer) for layer in layers]
 
+    def _changes_after(self, since: int) -> list[DataFrame]:
+        later = self._scans([layer for layer in self._layers() if layer.version > since])
+        return [scan.where(F.col("_step") > 2 * since + 1) for scan in later]
+
     def _scans_around(self, members: DataFrame, on: Sequence[str], version: int | None) -> list[DataFrame]:
         """The scans of a version, without the pages that cannot agree with the members in those columns."""
         layers = self._sorted_layers(version)

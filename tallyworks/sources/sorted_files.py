@@ -6,10 +6,10 @@ groups and pages. There is no index to keep up. The filter only ever lets too mu
 """
 
 from bisect import bisect
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import accumulate, batched
+from itertools import accumulate, batched, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,13 @@ PAGE_ROWS = 256
 BYTES_PER_SOUGHT_KEY = 8 << 10
 MAX_SOUGHT_KEYS = 1 << 17
 
+# Planning the filter takes the application a millisecond a key, and no executor can help. So a long list of keys must
+# also save more than it costs: each needs as many bytes as a small cluster scans in that time.
+_SHORT_LIST = 1 << 13
+_BYTES_PER_PLANNED_KEY = 1 << 20
+
 _PLACE_BITS = 40
+_BLOCK_BITS = 18
 _RANGES_PER_SCAN = 4096
 # Parquet gets a list of up to ten values as ten comparisons. Of a longer one, pages see only the least and greatest.
 _RANGES_PER_LEAF = 10
@@ -38,12 +44,17 @@ Range = tuple[int, int]
 
 @dataclass(frozen=True)
 class Layout:
-    """A row's ``partition``, of few values, and its ``place`` there. The ``name`` is stored with the rows."""
+    """A row's ``partition``, of few values, and its ``place`` there. The ``name`` is stored with the rows.
+
+    A layout that knows how its keys spread has ``block_bits``: for a number of tasks, how many low bits of the position
+    make a block that one task can write. That spares a sample, for which Spark would compute all rows twice.
+    """
 
     name: str
     columns: Sequence[str]
     partition: Column
     place: Column
+    block_bits: Callable[[int], int] | None = None
 
     @property
     def position(self) -> Column:
@@ -53,15 +64,16 @@ class Layout:
 
 def by_hash(*columns: str, partitions: int = 32) -> Layout:
     """For keys that have no useful order."""
-    hashed = F.xxhash64(*columns)
-    return Layout(f"hash({', '.join(columns)}, {partitions})", columns, F.pmod(hashed, F.lit(partitions)), hashed)
+    name, hashed = f"hash({', '.join(columns)}, {partitions})", F.xxhash64(*columns)
+    partition = F.pmod(hashed, F.lit(partitions))
+    return Layout(name, columns, partition, hashed, lambda tasks: _PLACE_BITS - (tasks // partitions).bit_length())
 
 
 def by_range(column: str, bits: int = 20, partitions: int = 4096) -> Layout:
     """For ids that rise with time. Runs of ``2 ** bits`` ids take turns among the partitions."""
     number = F.zeroifnull(column).cast("long")
     partition = F.pmod(F.shiftright(number, bits), F.lit(partitions))
-    return Layout(f"range({column}, {bits}, {partitions})", [column], partition, number)
+    return Layout(f"range({column}, {bits}, {partitions})", [column], partition, number, lambda tasks: _BLOCK_BITS)
 
 
 def by_month(column: str, then_by: str, date: Column | None = None) -> Layout:
@@ -70,13 +82,23 @@ def by_month(column: str, then_by: str, date: Column | None = None) -> Layout:
     return Layout(f"month({column}, {then_by})", [column, then_by], month, F.xxhash64(then_by))
 
 
-def write_sorted(rows: DataFrame, folder: str, layout: Layout, partitioned: bool) -> None:
-    """Store the rows with their position, in files whose positions do not overlap; if asked, a folder per partition."""
+def write_sorted(rows: DataFrame, folder: str, layout: Layout, partitioned: bool, in_place: bool = False) -> None:
+    """Store the rows with their position, in files that hold whole runs of them; if asked, a folder per partition.
+
+    Rows that come straight from files of this layout lie in such runs already, and may be written ``in_place``.
+    """
     placed = rows.withColumn(POSITION, layout.position).withMetadata(POSITION, {"layout": layout.name})
     folders = [PARTITION] if partitioned else []
     if partitioned:
         placed = placed.withColumn(PARTITION, layout.partition.cast("int"))
-    in_order = placed.repartitionByRange(POSITION).sortWithinPartitions(*folders, POSITION)
+    if in_place:
+        runs = placed
+    elif layout.block_bits:
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        runs = placed.repartition(F.shiftright(POSITION, layout.block_bits(tasks)))
+    else:
+        runs = placed.repartitionByRange(POSITION)
+    in_order = runs.sortWithinPartitions(*folders, POSITION)
     write_table(in_order, folder, folders or None, {"parquet.page.row.count.limit": PAGE_ROWS})
 
 
@@ -100,27 +122,40 @@ def merged_ranges(ranges: Iterable[Range]) -> list[Range]:
     return merged
 
 
+def _affordable_keys(table_bytes: int) -> int:
+    """How many keys are worth seeking one by one in a table of that size."""
+    worth_planning = max(_SHORT_LIST, table_bytes // _BYTES_PER_PLANNED_KEY)
+    return min(table_bytes // BYTES_PER_SOUGHT_KEY, worth_planning, MAX_SOUGHT_KEYS)
+
+
 def covering_ranges(members: DataFrame, layout: Layout, folder: str) -> list[Range]:
     """Ranges that hold the positions of all members, for a search of the partitioned copy in the folder.
 
-    A partition with few members gets their very own positions, and a crowded one a single range. So a long run of new
-    ids does not cost the scattered corrections beside it their page skipping.
+    A partition with few members for its size gets their very own positions, and a crowded one a single range. So a long
+    run of new ids does not cost the scattered corrections beside it their page skipping.
     """
     positions, partition = members.select(layout.position.alias(POSITION)), f"shiftright({POSITION}, {_PLACE_BITS})"
     summary = positions.groupBy(F.expr(partition).alias(PARTITION)).agg(
         F.approx_count_distinct(POSITION).alias("keys"), F.min(POSITION).alias("low"), F.max(POSITION).alias("high")
     )
-    spans = sorted(summary.drop(PARTITION).collect())
-    counts = [span["keys"] for span in spans]
-    affordable = stored_bytes(members.sparkSession, folder) // BYTES_PER_SOUGHT_KEY
-    if sum(counts) > affordable:
-        partitions = sum(name.startswith(PARTITION) for name in list_names(members.sparkSession, folder))
-        counts = [count for count in counts if count * partitions <= affordable]
-    sparse = bisect(list(accumulate(counts)), min(affordable, MAX_SOUGHT_KEYS))
-
-    ranges = [(span.low, span.high) for span in spans[sparse:]]
+    spark, spans = members.sparkSession, sorted(summary.drop(PARTITION).collect())
+    sparse, affordable = spans, _affordable_keys(stored_bytes(spark, folder))
+    if sum(span["keys"] for span in spans) > affordable:
+        stored = set(list_names(spark, folder))
+        named = {f"{PARTITION}={span.low >> _PLACE_BITS}": span for span in spans}
+        sparse = [
+            span
+            for name, span in named.items()
+            if name in stored and span["keys"] * BYTES_PER_SOUGHT_KEY <= stored_bytes(spark, f"{folder}/{name}")
+        ]
+        sparse = sparse[: bisect(list(accumulate(span["keys"] for span in sparse)), affordable)]
+
+    crowded = sorted((span.low, span.high) for span in set(spans) - set(sparse))
+    # Crowded neighbours share a range, or the filter would grow with the table while it skips next to nothing.
+    gaps = [(end, start) for (_, end), (start, _) in pairwise(crowded)]
+    ranges = crowded + [(end, start) for end, start in gaps if (start >> _PLACE_BITS) - (end >> _PLACE_BITS) == 1]
     if sparse:
-        listed = ", ".join(str(span.low >> _PLACE_BITS) for span in spans[:sparse])
+        listed = ", ".join(str(span.low >> _PLACE_BITS) for span in sparse)
         sought = positions.where(f"{partition} IN ({listed})").distinct().toArrow()[0].to_pylist()
         ranges += zip(sought, sought)
     return merged_ranges(ranges)
@@ -128,7 +163,7 @@ def covering_ranges(members: DataFrame, layout: Layout, folder: str) -> list[Ran
 
 def covering_spans(spans: DataFrame, folder: str) -> list[Range]:
     """Ranges that hold each span from ``low`` to ``high``: a single one, if they are many for the copy's size."""
-    most = min(stored_bytes(spans.sparkSession, folder) // BYTES_PER_SOUGHT_KEY, MAX_SOUGHT_KEYS)
+    most = _affordable_keys(stored_bytes(spans.sparkSession, folder))
     ranges = spans.select("low", "high").take(most + 1)
     return merged_ranges(ranges if len(ranges) <= most else spans.agg(F.min("low"), F.max("high")).collect())
 
@@ -150,7 +185,8 @@ def within(scan: DataFrame, column: str, ranges: Sequence[Range]) -> DataFrame:
     def part(some: Sequence[Range]) -> DataFrame:
         rows = scan.where(_search_tree(column, some))
         if column == POSITION and PARTITION in scan.columns:
-            partitions = sorted({end >> _PLACE_BITS for span in some for end in span})
+            crossed = (range(low >> _PLACE_BITS, (high >> _PLACE_BITS) + 1) for low, high in some)
+            partitions = sorted(set().union(*crossed))
             rows = rows.where(f"{PARTITION} IN ({', '.join(map(str, partitions))})")
         # A lambda keeps the filter out of whole-stage code generation, where a large tree would outgrow its method.
         return rows.where(f"exists(array({column}), value -> true)") if len(some) > 64 else rows

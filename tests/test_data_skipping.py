@@ -92,6 +92,14 @@ def test_scattered_corrections_read_a_page_each_beside_a_long_run_of_new_ids(spa
     assert 0 < read["table"] <= 1000 * sorted_files.PAGE_ROWS + 2**14
 
 
+def test_a_batch_that_hits_every_page_gets_a_short_filter(spark, numbered_table):
+    batch, copy = spark.range(0, LINES, 2), f"{numbered_table.folder}/0000000000-full"
+    assert len(sorted_files.covering_ranges(batch, numbered_table.layout, copy)) == 1
+    assert numbered_table.lookup(batch).agg(F.count("*"), F.sum("id")).first() == (LINES // 2, sum(range(0, LINES, 2)))
+    spans = spark.range(0, LINES, 8).selectExpr("id AS low", "id + 4 AS high")
+    assert sorted_files.covering_spans(spans, copy) == [(0, LINES - 4)]
+
+
 def test_thousands_of_short_spans_read_about_a_page_each(spark, tmp_path, numbered_table):
     with rows_read(str(tmp_path)) as read:
         found = numbered_table.between(spark.range(0, LINES, 80).selectExpr("id AS low", "id AS high")).collect()

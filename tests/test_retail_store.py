@@ -1,6 +1,7 @@
 """Merging the order feed into stored tables: in any batches, twice, and after a stop."""
 
 import random
+import re
 
 import pyarrow.compute as pc
 
@@ -9,6 +10,7 @@ from tallyworks.plans.retail.store import RetailStore
 from tallyworks.plans.retail.tables import ENTITIES, ITEM_COLUMNS, valid_lines
 from tallyworks.sources.tables import read_table
 from tests.support.compare import assert_matches_sql, assert_same_rows, expected
+from tests.support.plans import recorded_plans
 from tests.support.stops import stopped_at
 from tests.support.tables import add_file
 
@@ -80,6 +82,26 @@ def test_corrections_can_delete_an_order_or_promote_its_next_line(spark, tmp_pat
     assert_tables_follow_the_feed(spark, data_dir, f"{tmp_path}/store", tmp_path / "merged")
 
 
+def test_a_load_samples_nothing_and_reads_whole_stored_lines_only_to_build_the_tables(spark, tmp_path):
+    line = {"order_date": "1/1/2024", "ship_date": "1/2/2024", "customer_id": "c", "product_id": "p"}
+    lines = [{**line, "row_id": n, "order_id": order, "city": str(n)} for n, order in enumerate(["", None, "", None])]
+    add_file(tmp_path, "order_lines", [*lines[:3], {**lines[3], "ship_date": "soon"}])
+    feed = [{**lines[n], "ship_date": "soon", "feed_id": n, "changed_at": 0} for n in (0, 1)]
+    data_dir, store = add_file(tmp_path, "order_feed", feed), RetailStore(spark, f"{tmp_path}/store")
+    store.seed(read_table(spark, data_dir, "order_lines"))
+    with recorded_plans() as build:
+        store.catch_up()
+    with recorded_plans() as update:
+        changes = jobs.load_increment(spark, data_dir, f"{tmp_path}/store").select("order_id", "change", "city")
+        assert_same_rows(changes, [("", "update", "2"), (None, "delete", "1")])
+
+    assert "rangepartitioning" not in "".join(build + update)
+    assert "".join(build).count("Exchange") == 3 * len(ENTITIES)
+    stored_scans = re.findall(r"FileScan parquet \[(.*?)\].*order_lines/\d+-full", "\n".join(update))
+    assert stored_scans and not any("profit" in columns for columns in stored_scans)
+    assert_tables_follow_the_feed(spark, data_dir, f"{tmp_path}/store", tmp_path / "merged")
+
+
 def test_first_lines_stay_right_while_lines_keep_moving_between_keys(spark, tmp_path):
     dice, store = random.Random(4), RetailStore(spark, f"{tmp_path}/store")
 

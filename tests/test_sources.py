@@ -136,6 +136,7 @@ def test_a_keyed_table_behaves_like_a_dictionary_with_history(spark, tmp_path, o
         assert_same_rows(table.read(), states[-1].items())
         changed = {key for key, _ in states[-1].items() ^ states[-2].items()}
         assert changed <= {row.key for row in table.changed_keys(version - 1).collect()}
+        assert_same_rows(table.changed_rows(version - 1), table.lookup(table.changed_keys(version - 1)))
 
     wanted = literal_table(spark, [(None,), ("a",), ("a",)], "key string")
     assert_same_rows(table.lookup(wanted, version=2), [(k, v) for k, v in states[3].items() if k in (None, "a")])
