@@ -51,14 +51,15 @@ def with_plain_numbers(rows: DataFrame) -> DataFrame:
     return places.select(*columns).toDF(*rows.columns)
 
 
-def write_csv(rows: DataFrame, folder: str) -> DataFrame:
+def write_csv(rows: DataFrame, folder: str, header: bool = True) -> DataFrame:
     """Export the rows in place of any earlier export, one headed file per task, and return them as read back.
 
-    Null and empty text are both written as an empty field, so both come back as null.
+    Null and empty text are both written as an empty field, so both come back as null. Without a ``header``, the files
+    can be joined end to end.
     """
     require_replaceable(rows.sparkSession, folder)
-    with_plain_numbers(rows).write.mode("overwrite").options(**_DIALECT).csv(folder, emptyValue="")
-    return read_csv(rows.sparkSession, folder, rows.schema)
+    with_plain_numbers(rows).write.mode("overwrite").options(**_DIALECT).csv(folder, header=header, emptyValue="")
+    return read_csv(rows.sparkSession, folder, rows.schema, header=header)
 
 
 def export_tables(spark: SparkSession, tables: Mapping[str, DataFrame], output_dir: str) -> dict[str, DataFrame]:

@@ -49,6 +49,12 @@ def test_an_empty_export_replaces_the_earlier_one_and_keeps_its_header(spark, tm
         assert_same_rows(describe_exports(spark, str(tmp_path), ["pairs"], "name"), [("pairs", len(rows), "key,value")])
 
 
+def test_an_export_without_a_header_keeps_its_first_row(spark, tmp_path):
+    rows = [("a", 1), ("b", 2)]
+    assert_same_rows(write_csv(literal_table(spark, rows, PAIRS), str(tmp_path), header=False), rows)
+    assert sorted("".join(file.read_text() for file in tmp_path.glob("*.csv")).splitlines()) == ["a,1", "b,2"]
+
+
 @pytest.mark.parametrize("write", [write_csv, write_table])
 def test_a_write_never_replaces_foreign_files(spark, tmp_path, write):
     (tmp_path / "notes.txt").write_text("keep")
